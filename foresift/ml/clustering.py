@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foresift.ml.training import laid_out
 from foresift.operators.tiles import as_matrix
-from foresift.runtime import SEED, cached, concurrently, ship_with_tasks, small_table
+from foresift.runtime import SEED, concurrently, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
@@ -46,15 +46,14 @@ def kmeans_elbow(points: DataFrame, cluster_counts: Sequence[int], passes: int =
     """
     spark = points.sparkSession
     rows, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    placed = laid_out(points, rows, width or 0, len(cluster_counts))
-    with cached(placed.select(array_to_vector("vector").alias("features"))) as features:
+    vectors = points.select("id", array_to_vector("vector").alias("features"))
+    features = laid_out(vectors, rows, width or 0, len(cluster_counts))
 
-        def centres(count: int) -> np.ndarray:
-            found = KMeans(k=count, maxIter=passes, seed=seed).fit(features).clusterCenters()
-            return np.array(found + found[-1:] * (count - len(found)))
-
-        clusterings = concurrently(spark, centres, cluster_counts if features.count() else [])
+    def centres(count: int) -> np.ndarray:
+        found = KMeans(k=count, maxIter=passes, seed=seed).fit(features).clusterCenters()
+        return np.array(found + found[-1:] * (count - len(found)))
 
+    clusterings = concurrently(spark, centres, cluster_counts if rows else [])
     listed = ((len(one), number, centre) for one in clusterings for number, centre in enumerate(one.tolist()))
     clusters = small_table(spark, listed, "cluster_count int, cluster_no int, centre array<double>")
     tallies = points.select("vector").mapInArrow(

@@ -9,13 +9,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.arrays import array_of, double_sql
+from foresift.ml.ensembles import BoostedClassifier, BoostedRegressor, ForestClassifier, ForestRegressor
 from foresift.ml.training import TrainingSet
 from foresift.operators.splits import uniform
 from foresift.runtime import SEED, concurrently, small_table
@@ -153,7 +153,7 @@ class Forest(Learner):
         if classes == 2:
             return self.fit_weighted(data.weighted(balanced=False))
         rows = data.rows.select("features", _class_label(F.col("label"), classes))
-        return Fitted(RandomForestClassifier(**self._settings()).fit(rows))
+        return Fitted(ForestClassifier(**self._settings()).fit(rows))
 
     def fit_weighted(self, rows: DataFrame) -> Classifier:
         """Fit to rows with a 0/1 ``label`` and a ``weight``.
@@ -161,7 +161,7 @@ class Forest(Learner):
         The variance of such a label is half its Gini impurity, so regression trees split the same way. They
         are used because MLlib's classifier merges leaves that agree on the class, losing their probabilities.
         """
-        return Fitted(RandomForestRegressor(weightCol="weight", **self._settings()).fit(rows))
+        return Fitted(ForestRegressor(weightCol="weight", **self._settings()).fit(rows))
 
 
 def decision_tree(depth: int, min_leaf: int = 1) -> Forest:
@@ -214,10 +214,10 @@ class Boosting(Learner):
             "seed": self.seed,
         }
 
-    def regressor(self) -> GBTRegressor:
+    def regressor(self) -> BoostedRegressor:
         """The MLlib estimator for a numeric label."""
         # MLlib's squared loss has no factor of one half, so its steps are twice as long.
-        return GBTRegressor(**self._settings() | {"stepSize": self.rate / 2})
+        return BoostedRegressor(**self._settings() | {"stepSize": self.rate / 2})
 
     def _fit(self, data: TrainingSet) -> Classifier:
         rows = data.weighted(self.balanced).withColumn("stopping", uniform("id", seed=self.seed) < self.stopping_share)
@@ -225,7 +225,7 @@ class Boosting(Learner):
 
         def against_rest(label: int) -> Classifier:
             binary = rows.select("features", "weight", "stopping", _class_label(F.col("label") == label, 2))
-            return Fitted(GBTClassifier(weightCol="weight", **self._settings(), **stopping).fit(binary))
+            return Fitted(BoostedClassifier(weightCol="weight", **self._settings(), **stopping).fit(binary))
 
         if len(data.class_rows) == 2:
             return against_rest(1)

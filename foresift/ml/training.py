@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -14,30 +13,43 @@ from pyspark.sql import functions as F
 from foresift.functions.arrays import constant
 from foresift.operators.ordering import with_position
 from foresift.operators.profiling import value_counts
-from foresift.runtime import cached
+from foresift.runtime import materialize
 
 _CELLS_PER_TASK = 4_000_000
 _FEWEST_ROWS_PER_TASK = 1_000
 
 
 def laid_out(examples: DataFrame, rows: int, width: int, fits: int = 1) -> DataFrame:
-    """Place examples by their ``id``, so that seeded fits repeat whatever the input's layout, also on a retry.
+    """Materialize examples in the order of their ``id``, so that seeded fits repeat whatever the input's layout.
 
+    A fit makes hundreds of passes, and each ships the lineage of its rows to every task. Cutting the lineage
+    here keeps that small, and a lost executor has only to read its rows again.
     Small inputs are split only as far as it takes for ``fits`` simultaneous fits to occupy all cores.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(rows * width / _CELLS_PER_TASK), min(cores // fits, rows // _FEWEST_ROWS_PER_TASK), 1)
-    return examples.repartition(tasks, "id").sortWithinPartitions("id")
+    return materialize(examples.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached ``rows`` of ``id``, ``features`` and ``label``, with their width and the rows of each class."""
+    """Materialized ``rows`` of ``id``, ``features`` and ``label``, with their width and the rows of each class."""
 
     rows: DataFrame
     width: int
     class_rows: Sequence[int]
 
+    @classmethod
+    def of(cls, examples: DataFrame, classes: int, fits: int = 1, width: int | None = None) -> TrainingSet:
+        """Ready ``examples`` (``id``, ``vector`` and a ``label`` below ``classes``) for ``fits`` fits at a time."""
+        counts = dict(examples.groupBy("label").count().collect())
+        if width is None:
+            width = examples.select(F.size("vector")).first()[0] if counts else 0
+        # Stating the width spares MLlib a pass to find it before every fit.
+        features = array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": width}})
+        rows = laid_out(examples.select("id", features, F.col("label").cast("double")), sum(counts.values()), width, fits)
+        return cls(rows, width, [counts.get(label, 0) for label in range(classes)])
+
     @property
     def size(self) -> int:
         return sum(self.class_rows)
@@ -53,24 +65,6 @@ class TrainingSet:
         return self.rows.withColumn("weight", F.lit(weights)[F.col("label").cast("int")] if balanced else F.lit(1.0))
 
 
-@contextmanager
-def training_set(examples: DataFrame, classes: int, fits: int = 1, width: int | None = None) -> Iterator[TrainingSet]:
-    """Hold ``examples`` (``id``, ``vector`` and a ``label`` below ``classes``) ready for ``fits`` fits at a time."""
-    counts = dict(examples.groupBy("label").count().collect())
-    if width is None:
-        width = examples.select(F.size("vector")).first()[0] if counts else 0
-    placed = laid_out(examples.select("id", "vector", "label"), sum(counts.values()), width, fits)
-    # Stating the sizes spares MLlib a pass to find them before every fit.
-    rows = placed.select(
-        "id",
-        array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": width}}),
-        F.col("label").cast("double"),
-    )
-    with cached(rows):
-        rows.count()
-        yield TrainingSet(rows, width, [counts.get(label, 0) for label in range(classes)])
-
-
 def class_balance(df: DataFrame, label: str) -> DataFrame:
     """Per class: its ``class_code`` in sorted order from 0, ``row_count``, ``share`` and ``balanced_weight``."""
     classes = with_position(value_counts(df, label), [], [label], "position", "classes")

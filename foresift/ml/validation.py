@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.ml.learners import Classifier, Forest, Learner, fit_all, score_all
-from foresift.ml.training import TrainingSet, training_set
+from foresift.ml.training import TrainingSet
 from foresift.operators.reshape import stack, union_all
 from foresift.runtime import SEED, concurrently, materialize
 
@@ -28,8 +28,7 @@ def fit_and_score(
 
     Both frames have ``id``, ``vector`` and ``label``. ``fits`` says how many such calls run side by side.
     """
-    with training_set(train, classes, fits * len(learners)) as data:
-        models = fit_all(data, learners)
+    models = fit_all(TrainingSet.of(train, classes, fits * len(learners)), learners)
     columns = {name: f"_model_{index}" for index, name in enumerate(models)}
     scored = score_all(test, {columns[name]: model for name, model in models.items()})
     per_model = stack({name: F.col(column) for name, column in columns.items()}, "model", "chances")
@@ -57,8 +56,10 @@ def draw_settings(grid: Mapping[str, Iterable], count: int, seed: int = SEED) ->
 
 def _times_drawn(tree: int, seed: int) -> str:
     """SQL: how often a row is in a tree's bootstrap sample. It depends only on the row's ``id``."""
-    draw = f"shiftrightunsigned(xxhash64({seed}, {tree}, id), 11)"
-    return f"CASE {' '.join(f'WHEN {draw} < {int(edge * 2**53)} THEN {n}D' for n, edge in enumerate(_BAG_EDGES))} ELSE 9D END"
+    # As text, the tree's number stays out of the generated code, which all trees can therefore share.
+    draw = f"shiftrightunsigned(xxhash64('{seed}/{tree}', id), 11)"
+    cases = " ".join(f"WHEN {draw} < {int(edge * 2**53)} THEN {times}D" for times, edge in enumerate(_BAG_EDGES))
+    return f"CASE {cases} ELSE {len(_BAG_EDGES)}D END"
 
 
 def out_of_bag_curve(data: TrainingSet, forest: Forest, tree_counts: Sequence[int]) -> DataFrame:

@@ -8,9 +8,8 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -60,16 +59,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block, such as the passes of a model fit."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage, which adaptive execution would otherwise shrink by its small input."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
