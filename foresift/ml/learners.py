@@ -89,6 +89,33 @@ class OneAgainstRest(Classifier):
         return gains / (gains.sum() or 1)
 
 
+def _with_cut(cut: Column) -> Column:
+    """The features, extended by the number of the cut between two classes that a row is asked about."""
+    return array_to_vector(F.array_append(vector_to_array("_own"), cut.cast("double")))
+
+
+@dataclass(frozen=True)
+class Ordinal(Classifier):
+    """One binary model that says, for any cut between ordered classes, if a row lies above (Li and Lin, 2006)."""
+
+    above: Classifier
+    classes: int
+
+    def score(self, df: DataFrame, output: str) -> DataFrame:
+        columns = [f"_above_{cut}" for cut in range(self.classes - 1)]
+        df = df.withColumn("_own", F.col("features"))
+        for cut, column in enumerate(columns):
+            df = self.above.score(df.withColumn("features", _with_cut(F.lit(cut))), column)
+        # Sorting repairs the rare row that is judged likelier to pass a higher cut than a lower one.
+        passed = F.sort_array(array_of(["1", *(f"{column}[1]" for column in columns), "0"]), asc=False)
+        shares = F.zip_with(*(F.slice(passed, start, self.classes) for start in (1, 2)), lambda low, high: low - high)
+        return df.withColumns({output: shares, "features": F.col("_own")}).drop("_own", *columns)
+
+    def importances(self) -> np.ndarray:
+        gains = self.above.importances()[:-1]
+        return gains / (gains.sum() or 1)
+
+
 class Learner(ABC):
     """The settings of a model that is yet to be fitted."""
 
@@ -176,7 +203,7 @@ def bagged_trees(trees: int, depth: int, min_leaf: int = 1) -> Forest:
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient-boosted trees; one model per class when there are more than two.
+    """Gradient-boosted trees. Many classes take a model each or, if they are ``ordered``, share a single one.
 
     Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of the features. With a
     ``stopping_share``, that part of the training rows is set aside to stop once more trees no longer help.
@@ -189,6 +216,7 @@ class Boosting(Learner):
     row_share: float = 1.0
     feature_share: float = 1.0
     balanced: bool = False
+    ordered: bool = False
     stopping_share: float = 0.0
     bins: int = 32
     seed: int = SEED
@@ -223,14 +251,18 @@ class Boosting(Learner):
         rows = data.weighted(self.balanced).withColumn("stopping", uniform("id", seed=self.seed) < self.stopping_share)
         stopping = {"validationIndicatorCol": "stopping", "validationTol": 0.0} if self.stopping_share else {}
 
-        def against_rest(label: int) -> Classifier:
-            binary = rows.select("features", "weight", "stopping", _class_label(F.col("label") == label, 2))
-            return Fitted(BoostedClassifier(weightCol="weight", **self._settings(), **stopping).fit(binary))
+        def binary(examples: DataFrame, is_positive: Column) -> Classifier:
+            labelled = examples.select("features", "weight", "stopping", _class_label(is_positive, 2))
+            return Fitted(BoostedClassifier(weightCol="weight", **self._settings(), **stopping).fit(labelled))
 
-        if len(data.class_rows) == 2:
-            return against_rest(1)
-        members = concurrently(rows.sparkSession, against_rest, data.present)
-        return OneAgainstRest(dict(zip(data.present, members)), len(data.class_rows))
+        classes, label = len(data.class_rows), F.col("label")
+        if classes == 2:
+            return binary(rows, label == 1)
+        if self.ordered:
+            cuts = rows.withColumnRenamed("features", "_own").selectExpr("*", f"explode(sequence(0, {classes - 2})) AS cut")
+            return Ordinal(binary(cuts.withColumn("features", _with_cut(F.col("cut"))), label > F.col("cut")), classes)
+        members = concurrently(rows.sparkSession, lambda code: binary(rows, label == code), data.present)
+        return OneAgainstRest(dict(zip(data.present, members)), classes)
 
 
 def fit_all(data: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Classifier]:

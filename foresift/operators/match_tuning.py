@@ -23,59 +23,22 @@ from foresift.limits import TILE_ROWS
 from foresift.operators.metrics import f1_score
 from foresift.operators.reshape import union_all
 from foresift.operators.splits import uniform
-from foresift.operators.tiles import map_tiles
+from foresift.operators.tiles import map_tiles, sparse_products
 from foresift.runtime import materialize, ship_with_tasks, small_table, task_count
 
 ship_with_tasks(__name__)
 
 _FIRST_PROBE_TILES = 4
 _STANDARD_ERRORS = 4.5
-_CHUNK_ROWS = 64
-# A gram that joins more than this share of a block's pairs is cheaper to count by matrix product.
-_DENSE_SHARE = 1 / 1000
 _SETTING = ["gram_length", "threshold_percent"]
 
 
-def _postings(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the code of every gram in a block."""
-    grams = table["grams"].combine_chunks()
-    return np.repeat(np.arange(len(grams)), grams.value_lengths().to_numpy()), grams.flatten().to_numpy()
-
-
-def _shared_grams(probes: pa.Table, items: pa.Table):
-    """Yield slices of the probes, each with its matrix of grams shared with every item."""
-    (probe_rows, probe_codes), (item_rows, item_codes) = _postings(probes), _postings(items)
-    codes, grams = np.unique(np.concatenate([probe_codes, item_codes]), return_inverse=True)
-    probe_grams, item_grams = np.split(grams, [len(probe_codes)])
-    in_probes, in_items = (np.bincount(side, minlength=len(codes)) for side in (probe_grams, item_grams))
-    common = in_probes * in_items > _DENSE_SHARE * len(probes) * len(items)
-    column = np.cumsum(common) - 1
-
-    def indicators(rows: np.ndarray, grams: np.ndarray, height: int) -> np.ndarray:
-        matrix = np.zeros((height, common.sum()), np.float32)
-        matrix[rows[common[grams]], column[grams[common[grams]]]] = 1
-        return matrix
-
-    left, right = indicators(probe_rows, probe_grams, len(probes)), indicators(item_rows, item_grams, len(items))
-    holders, first_holder = item_rows[np.argsort(item_grams)], np.cumsum(in_items) - in_items
-    rare_rows, rare_grams = probe_rows[~common[probe_grams]], probe_grams[~common[probe_grams]]
-    for start in range(0, len(probes), _CHUNK_ROWS):
-        chunk = slice(start, start + _CHUNK_ROWS)
-        shared = left[chunk] @ right.T
-        rare = slice(*np.searchsorted(rare_rows, [chunk.start, chunk.stop]))
-        lengths = in_items[rare_grams[rare]]
-        offsets = np.repeat(first_holder[rare_grams[rare]] - np.cumsum(lengths) + lengths, lengths)
-        cells = np.repeat(rare_rows[rare] - start, lengths) * len(items) + holders[offsets + np.arange(len(offsets))]
-        np.add.at(shared.reshape(-1), cells, np.float32(1))
-        yield chunk, shared
-
-
 def _count_false_matches(thresholds: Sequence[int], probes: pa.Table, items: pa.Table) -> pa.Table:
     """Per probe and threshold: the items of another source and another key that are at least that similar."""
     probe_sizes, item_sizes = (side["size"].to_numpy().astype(np.float64) for side in (probes, items))
     labels = [(probes[name].to_numpy(), items[name].to_numpy()) for name in ("source", "key")]
     reached = []
-    for chunk, shared in _shared_grams(probes, items):
+    for chunk, shared in sparse_products(probes, items):
         percent = (100 * shared / (probe_sizes[chunk, None] + item_sizes - shared)).astype(np.uint8)
         for of_probes, of_items in labels:
             percent *= of_probes[chunk, None] != of_items
@@ -85,9 +48,9 @@ def _count_false_matches(thresholds: Sequence[int], probes: pa.Table, items: pa.
 
 def _true_matches(grammed: DataFrame, settings: DataFrame) -> DataFrame:
     """Per setting: the exact ``true_positives`` and ``false_negatives``."""
-    left, right = (grammed.selectExpr("cell", "key", f"struct(source, size, grams) AS {side}") for side in "ab")
+    left, right = (grammed.selectExpr("cell", "key", f"struct(source, size, codes) AS {side}") for side in "ab")
     pairs = left.join(right, ["cell", "key"]).where("a.source < b.source").selectExpr(
-        "cell AS gram_length", "size(array_intersect(a.grams, b.grams)) AS shared", "a.size + b.size AS sizes"
+        "cell AS gram_length", "size(array_intersect(a.codes, b.codes)) AS shared", "a.size + b.size AS sizes"
     )
     levels = pairs.groupBy("gram_length", F.expr("100L * shared DIV (sizes - shared) AS percent")).count()
     return settings.join(levels, "gram_length", "left").groupBy(_SETTING).agg(
@@ -150,7 +113,7 @@ def threshold_sweep(
     per_length = (
         F.struct(
             F.lit(length).alias("cell"),
-            F.transform(char_ngrams(F.col(text), length), lambda gram: F.xxhash64(gram)).alias("grams"),
+            F.transform(char_ngrams(F.col(text), length), lambda gram: F.xxhash64(gram)).alias("codes"),
         )
         for length in gram_lengths
     )
@@ -160,7 +123,7 @@ def threshold_sweep(
         F.col(key).alias("key"),
         F.inline(F.array(*per_length)),
     )
-    grammed = materialize(grammed.withColumn("size", F.size("grams")))
+    grammed = materialize(grammed.withColumn("size", F.size("codes")))
     exact = materialize(_true_matches(grammed, settings))
     counts = _with_false_matches(exact, grammed, gram_lengths, list(threshold_percents), tolerance)
 

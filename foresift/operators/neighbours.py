@@ -25,7 +25,7 @@ from foresift.limits import TILE_ROWS
 from foresift.operators.ordering import top_k
 from foresift.operators.reshape import collect_categories
 from foresift.operators.splits import uniform
-from foresift.operators.tiles import as_matrix, map_tiles
+from foresift.operators.tiles import as_matrix, chunks, first_per_row, map_tiles
 from foresift.runtime import materialize, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
@@ -38,7 +38,6 @@ APPROXIMATE = 0.25
 _MAX_CELLS = 16_384
 _SAMPLES_PER_CELL = 24
 _CENTRE_PASSES = 6
-_CHUNK_ROWS = 256
 _COLUMNS = "space int, id bigint, label int, vector array<double>"
 _FOUND = "space int, id bigint, label int, neighbour_id bigint, neighbour_label int, distance double"
 
@@ -47,16 +46,12 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * left).sum(1)[:, None] - 2 * left @ right.T + (right * right).sum(1)
 
 
-def _chunks(rows: int) -> Iterator[slice]:
-    return (slice(start, start + _CHUNK_ROWS) for start in range(0, rows, _CHUNK_ROWS))
-
-
 def _fit_centres(sample: pa.Table) -> pa.Table:
     """A few passes of k-means over one space's sample."""
     vectors = as_matrix(sample.sort_by("draw")["vector"])
     centres = vectors[: sample["cells"][0].as_py()]
     for _ in range(_CENTRE_PASSES):
-        home = np.concatenate([_squared_distances(vectors[rows], centres).argmin(1) for rows in _chunks(len(vectors))])
+        home = np.concatenate([_squared_distances(vectors[rows], centres).argmin(1) for rows in chunks(len(vectors))])
         sums, members = np.zeros_like(centres), np.bincount(home, minlength=len(centres))
         np.add.at(sums, home, vectors)
         centres = sums[members > 0] / members[members > 0, None]
@@ -80,7 +75,7 @@ def _route(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for space in batch["space"].unique():
             in_space = batch.filter(batch["space"].to_numpy() == space.as_py())
             first_cell, matrix = centres.value[space.as_py()]
-            for rows in (in_space[chunk] for chunk in _chunks(len(in_space))):
+            for rows in (in_space[chunk] for chunk in chunks(len(in_space))):
                 reach = rows["reach"].to_numpy() if "reach" in rows.column_names else None
                 visits = _cells_within(as_matrix(rows["vector"]), matrix, reach)
                 cells = (first_cell + visits.nonzero()[1]).astype(np.int32)
@@ -99,13 +94,13 @@ def _search_tile(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
     half_norms, last = (known * known).sum(1) / 2, min(k, len(known)) - 1
     slack = 1e-9 * (half_norms.max() + (sought * sought).sum(1))
     found = []
-    for chunk in _chunks(len(sought)):
+    for chunk in chunks(len(sought)):
         rough = half_norms - sought[chunk] @ known.T
         query, point = (rough <= (np.partition(rough, last)[:, last] + slack[chunk])[:, None]).nonzero()
         query = query + chunk.start
         distance = np.sqrt(np.square(sought[query] - known[point]).sum(1))
-        order = np.lexsort((point, distance, query))
-        best = order[(np.arange(len(query)) - np.searchsorted(query, query) < k) & (distance[order] <= radius[query])]
+        best = first_per_row(query, distance, k)
+        best = best[distance[best] <= radius[query[best]]]
         found.append((query[best], point[best], distance[best]))
     query, point, distance = (np.concatenate(part) for part in zip(*found))
     columns = {name: queries[name].take(query) for name in ("space", "id", "label")}

@@ -1,27 +1,59 @@
-"""Exact top-k search of documents by TF-IDF cosine."""
+"""Exact top-k search of documents by TF-IDF cosine.
+
+Joining questions to documents on their terms would pair everything with everything through words like
+"the". Instead, Spark builds one sparse vector per text, blocks of questions are multiplied with blocks of
+documents, and only each block's best few leave the task.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.text import terms
 from foresift.operators.joins import join_balanced
 from foresift.operators.ordering import top_k
-from foresift.runtime import materialize, task_count
+from foresift.operators.tiles import first_per_row, map_tiles, sparse_products
+from foresift.runtime import materialize, ship_with_tasks, task_count
+
+ship_with_tasks(__name__)
+
+_DECIMALS = 9
 
 
 def _term_counts(texts: DataFrame, key: str) -> DataFrame:
-    """Per text and term: its ``count``. Shuffling whole texts first is cheaper than shuffling their terms."""
-    placed = texts.repartition(task_count(texts.sparkSession), key)
-    return placed.select(key, F.explode(terms(F.col("text"))).alias("term")).groupBy(key, "term").count()
+    """Per ``id`` and ``term``: its ``count``. Shuffling whole texts first is cheaper than shuffling their terms."""
+    placed = texts.select(F.col(key).alias("id"), "text").repartition(task_count(texts.sparkSession), "id")
+    return placed.select("id", F.explode(terms(F.col("text"))).alias("term")).groupBy("id", "term").count()
 
 
-def _unit_weights(counts: DataFrame, rarity: DataFrame, key: str, weight: str) -> DataFrame:
-    """Per text and known term: its TF-IDF ``weight`` in a vector of length 1."""
-    raw = F.col("count") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-    return join_balanced(counts, rarity, ["term"]).select(key, "term", (raw / length).alias(weight))
+def _vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per text: the ``codes`` and ``weights`` of the terms that any question has, and the whole vector's ``length``."""
+    weighted = join_balanced(counts, vocabulary, ["term"]).withColumn("weight", F.expr("count * idf"))
+    packed = weighted.groupBy("id").agg(
+        F.expr("collect_list(IF(asked, struct(code, weight), NULL)) AS entries"),
+        F.expr("sqrt(sum(weight * weight)) AS length"),
+    )
+    return packed.selectExpr("0 AS cell", "id", "entries.code AS codes", "entries.weight AS weights", "length")
+
+
+def _best_in_tile(k: int, questions: pa.Table, documents: pa.Table) -> pa.Table:
+    documents = documents.sort_by("id")
+    question_lengths, document_lengths = questions["length"].to_numpy(), documents["length"].to_numpy()
+    last, found = min(k, len(documents)), []
+    for chunk, products in sparse_products(questions, documents):
+        cosines = products / question_lengths[chunk, None] / document_lengths
+        rounded = cosines.round(_DECIMALS)
+        question, document = ((rounded >= np.partition(rounded, -last)[:, [-last]]) & (cosines > 0)).nonzero()
+        best = first_per_row(question, -rounded[question, document], k)
+        found.append((question[best] + chunk.start, document[best], cosines[question[best], document[best]]))
+    question, document, similarity = (np.concatenate(part) for part in zip(*found))
+    ids = {"item_id": questions["id"].take(question), "doc_id": documents["id"].take(document)}
+    return pa.table({**ids, "similarity": similarity})
 
 
 def retrieve(documents: DataFrame, questions: DataFrame, k: int) -> DataFrame:
@@ -30,20 +62,28 @@ def retrieve(documents: DataFrame, questions: DataFrame, k: int) -> DataFrame:
     Returns ``item_id``, ``place``, ``doc_id`` and ``similarity``. Similarities are compared at 9 decimals
     and ties go to the smaller id. Documents that share no term with a question are never returned.
     """
-    counts = materialize(_term_counts(documents, "doc_id"))
-    idf = F.log((1 + documents.count()) / (1 + F.count("*"))) + 1
-    rarity = materialize(counts.groupBy("term").agg(idf.alias("idf")))
-    postings = _unit_weights(counts, rarity, "doc_id", "in_document")
-    asked = materialize(_unit_weights(_term_counts(questions, "item_id"), rarity, "item_id", "in_question"))
-    scores = join_balanced(postings, asked, ["term"]).groupBy("item_id", "doc_id").agg(
-        F.expr("sum(in_document * in_question) AS similarity")
+    sizes = questions.count(), documents.count()
+    in_documents, in_questions = _term_counts(documents, "doc_id"), _term_counts(questions, "item_id")
+    mentions = in_documents.selectExpr("term", "false AS asked").union(in_questions.selectExpr("term", "true"))
+    counted = mentions.groupBy("term").agg(F.expr("count_if(NOT asked) AS holders"), F.expr("max(asked) AS asked"))
+    vocabulary = materialize(
+        counted.where("holders > 0").selectExpr(
+            "term", "asked", "monotonically_increasing_id() AS code", f"ln({1 + sizes[1]} / (1 + holders)) + 1 AS idf"
+        )
+    )
+    hits = map_tiles(
+        _vectors(in_questions, vocabulary.where("asked")),
+        _vectors(in_documents, vocabulary),
+        {0: sizes},
+        partial(_best_in_tile, k),
+        "item_id bigint, doc_id bigint, similarity double",
     )
-    best = top_k(scores, [F.round("similarity", 9).desc(), "doc_id"], k, ["item_id"])
+    best = top_k(hits, [F.round("similarity", _DECIMALS).desc(), "doc_id"], k, ["item_id"])
     return best.select("item_id", "place", "doc_id", "similarity")
 
 
 def assemble_contexts(hits: DataFrame, documents: DataFrame, separator: str = "\n\n") -> DataFrame:
     """Per question with hits: the ``context`` made of its documents' texts in order of place."""
     passages = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    with_text = join_balanced(hits.select("item_id", "place", "doc_id"), documents, ["doc_id"])
+    with_text = join_balanced(documents, materialize(hits), ["doc_id"])
     return with_text.groupBy("item_id").agg(F.array_join(passages, separator).alias("context"))

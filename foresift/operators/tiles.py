@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,15 @@ from foresift.runtime import ship_with_tasks, small_table, task_count
 
 ship_with_tasks(__name__)
 
+# Rows of a block that are worked on at a time, so that their results stay in the processor's cache.
+_CHUNK_ROWS = 128
+# A code that joins more than this share of a block's pairs is cheaper to handle by a dense product.
+_DENSE_SHARE = 1 / 1000
+
+
+def chunks(rows: int) -> Iterator[slice]:
+    return (slice(start, start + _CHUNK_ROWS) for start in range(0, rows, _CHUNK_ROWS))
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a two-dimensional array."""
@@ -23,6 +32,51 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def first_per_row(rows: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
+    """Indices of the ``k`` smallest ``keys`` of each of the sorted ``rows``; the earlier entry wins a tie."""
+    return np.lexsort((keys, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+
+
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes = vectors["codes"].combine_chunks()
+    rows = np.repeat(np.arange(len(codes)), codes.value_lengths().to_numpy())
+    if "weights" in vectors.column_names:
+        return rows, codes.flatten().to_numpy(), vectors["weights"].combine_chunks().flatten().to_numpy()
+    return rows, codes.flatten().to_numpy(), np.ones(len(rows), np.float32)
+
+
+def sparse_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield chunks of the left vectors, each with its matrix of dot products with all right vectors.
+
+    A vector is a list of distinct ``codes`` with their ``weights``; without that column, all weights are 1.
+    Common codes go through a dense matrix product, and rare ones through an inverted index.
+    """
+    (left_rows, left_codes, left_weights), (right_rows, right_codes, right_weights) = _entries(left), _entries(right)
+    distinct, numbers = np.unique(np.concatenate([left_codes, right_codes]), return_inverse=True)
+    left_codes, right_codes = np.split(numbers, [len(left_codes)])
+    in_left, in_right = (np.bincount(codes, minlength=len(distinct)) for codes in (left_codes, right_codes))
+    is_common = in_left * in_right > _DENSE_SHARE * len(left) * len(right)
+
+    def dense(height: int, rows: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        matrix, kept = np.zeros((height, is_common.sum()), weights.dtype), is_common[codes]
+        matrix[rows[kept], is_common.cumsum()[codes[kept]] - 1] = weights[kept]
+        return matrix
+
+    left_dense = dense(len(left), left_rows, left_codes, left_weights)
+    right_dense = dense(len(right), right_rows, right_codes, right_weights)
+    index, index_starts = np.argsort(right_codes), np.cumsum(in_right) - in_right
+    rare = np.flatnonzero(~is_common[left_codes])
+    for chunk in chunks(len(left)):
+        products = left_dense[chunk] @ right_dense.T
+        entries = rare[slice(*np.searchsorted(left_rows[rare], [chunk.start, chunk.stop]))]
+        partners = in_right[left_codes[entries]]
+        starts = np.repeat(index_starts[left_codes[entries]] - np.cumsum(partners) + partners, partners)
+        ours, theirs = np.repeat(entries, partners), index[starts + np.arange(len(starts))]
+        cells = (left_rows[ours] - chunk.start) * len(right) + right_rows[theirs]
+        np.add.at(products.reshape(-1), cells, left_weights[ours] * right_weights[theirs])
+        yield chunk, products
+
+
 def map_tiles(
     left: DataFrame,
     right: DataFrame,
