@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foresift.functions.arrays import array_of, dot
 from foresift.ml.components import Scaler, fit_scaler
 from foresift.operators.reshape import stack
-from foresift.runtime import concurrently, small_table
+from foresift.runtime import concurrently, materialize, small_table
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,9 @@ class PolynomialModels:
         """Fit one model per penalty, each from a single pass that sums the normal equations."""
         raw = train.select(array_of(f"`{name}`" for name in inputs).alias("inputs"))
         scaler = fit_scaler(raw, "inputs", len(inputs))
-        rows = _with_terms(train, inputs, scaler, degree).select(
-            array_to_vector("_terms").alias("features"), F.col(outcome).alias("label")
-        )
-        mean, spread = train.agg(F.avg(outcome), F.stddev_pop(outcome)).first()
+        examples = _with_terms(train, inputs, scaler, degree)
+        rows = materialize(examples.select(array_to_vector("_terms").alias("features"), F.col(outcome).alias("label")))
+        mean, spread = rows.agg(F.avg("label"), F.stddev_pop("label")).first()
 
         def solve(penalty: Penalty) -> tuple[float | None, Sequence[float]]:
             if not spread:
