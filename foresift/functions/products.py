@@ -40,7 +40,7 @@ def parse_price(text: Column, *, grouping: bool = True) -> Column:
     if grouping:
         text = F.regexp_replace(text, "(?<=[0-9])[   ](?=[0-9])", "")
     number = F.regexp_extract(text, "[0-9]+(?:[.,][0-9]+)?", 0)
-    return F.translate(number, ",", ".").try_cast("double")
+    return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
 
 
 def _sorted_text(entries: Column) -> Column:
@@ -49,7 +49,7 @@ def _sorted_text(entries: Column) -> Column:
 
 def _quantities(name: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(name, F.lit(pattern), 0)
-    return _sorted_text(F.split(F.translate(F.array_join(found, ","), " ", ""), ","))
+    return _sorted_text(F.split(F.replace(F.array_join(found, ","), F.lit(" ")), ","))
 
 
 def product_parameters(name: Column, words: ProductWords = MEDICINE_WORDS) -> dict[str, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def normalize_text(text: Column, alphabet: str = "а-яa-z0-9") -> Column:
     """Lower-case, spell ё as е, and reduce everything outside ``alphabet`` to single inner spaces."""
-    return F.trim(F.regexp_replace(F.translate(F.lower(text), "ё", "е"), f"[^{alphabet}]+", " "))
+    return F.trim(F.regexp_replace(F.replace(F.lower(text), F.lit("ё"), F.lit("е")), f"[^{alphabet}]+", " "))
 
 
 def char_ngrams(text: Column, length: int) -> Column:

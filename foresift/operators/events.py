@@ -49,14 +49,11 @@ def window_counts(windows: Mapping[str, timedelta]) -> list[Column]:
     return [F.expr(f"count_if(age <= {interval_sql(span)}) AS count_{name}") for name, span in windows.items()]
 
 
-def history_stats(
-    history: DataFrame, key: str, distinct: Mapping[str, Column], measures: Mapping[str, str]
-) -> DataFrame:
-    """Per entity: events, exact ``distinct`` counts, ages, and mean, deviation and range of ``measures``."""
+def history_stats(history: DataFrame, key: str, measures: Mapping[str, str]) -> DataFrame:
+    """Per entity: events, their ages, and the mean, deviation and range of each column in ``measures``."""
     summaries = {"mean": F.avg, "std": sample_std, "min": F.min, "max": F.max}
     return history.groupBy(key).agg(
         F.count("*").alias("event_count"),
-        *(F.count_distinct(value).alias(name) for name, value in distinct.items()),
         F.min("age_days").alias("age_min"),
         F.avg("age_days").alias("age_mean"),
         F.max("age_days").alias("age_max"),
@@ -82,6 +79,11 @@ def category_activity(
     )
 
 
+def category_count(dimension: str) -> Column:
+    """Aggregate over :func:`category_activity`: how many different categories of a dimension occur."""
+    return F.expr(f"count_if(dimension = '{dimension}')")
+
+
 def category_entropy(dimension: str) -> Column:
     """Aggregate over :func:`category_activity`: the entropy of a dimension, exactly 0 below two categories."""
     count = f"IF(dimension = '{dimension}', event_count, NULL)"

@@ -2,7 +2,7 @@
 
 A plain window sorts each group in one task. Here a sample of the rows cuts the order into slabs of about
 equal size, the window runs within each slab, and a small table of slab totals carries the result across
-the cuts. Only groups that a cut passes through appear in that table, so it has at most two rows per cut.
+the cuts. Only groups that a cut passes through need that table, so it has at most three rows per slab.
 The sample affects only the balance of the work, never the result.
 
 ``order`` is always ascending with nulls first (see :func:`descending`) and should be unique within a group.
@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from foresift.limits import SLAB_ROWS
-from foresift.runtime import SEED
+from foresift.runtime import SEED, task_count
 
 Order = Sequence[Column | str]
 
 _MAX_SLABS = 16_384
 _SAMPLES_PER_SLAB = 32
-_SLAB_COLUMNS = ("_group", "_key", "_slab", "_is_cut")
+_CELL = ["_cut_group", "_slab"]
 
 
 def descending(number: Column | str) -> list[Column]:
@@ -34,15 +34,20 @@ def descending(number: Column | str) -> list[Column]:
 
 
 def _cut_into_slabs(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame | None:
-    """``df`` with each row's slab and whether its group is cut; None if all rows fit into one slab."""
+    """``df`` with each row's ``_slab`` and ``_cut_group``; None if all rows fit into one slab.
+
+    ``_cut_group`` names the row's group if a cut passes through it, and is the same for all other rows.
+    """
     rows = df.count()
     slabs = min(math.ceil(rows / SLAB_ROWS.of(df.sparkSession)), _MAX_SLABS)
     if slabs <= 1:
         return None
+    # Slabs are hashed to tasks, which evens out only if there are several of them per task.
+    slabs = min(max(slabs, 2 * task_count(df.sparkSession)), _MAX_SLABS, rows)
     group = F.struct(F.lit(0).alias("_all"), *by)
     terms = (F.col(term) if isinstance(term, str) else term for term in order)
     key = F.struct(F.xxhash64(group).alias("group"), *(term.alias(f"term_{i}") for i, term in enumerate(terms)))
-    keyed = df.withColumns({"_group": group, "_key": key})
+    keyed = df.withColumns({"_key": key, "_slab": F.lit(0)})
 
     stride = min(_SAMPLES_PER_SLAB, rows // slabs)
     sample = keyed.select("_key").sample(slabs * stride / rows, SEED)
@@ -50,15 +55,18 @@ def _cut_into_slabs(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame
     as_json, cut_count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
     cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(keyed.schema["_key"].dataType)))
 
-    # A row's slab is the number of cuts below its key, found by binary search.
-    steps = F.lit([1 << power for power in range(cut_count.bit_length(), -1, -1)])
-    slab = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < F.col("_key"), below + step).otherwise(below),
-    )
-    lower, upper = (F.get(cuts["group"], F.col("_slab") - back) == F.col("_key.group") for back in (1, 0))
-    return keyed.withColumn("_slab", slab).withColumn("_is_cut", lower | upper)
+    # A row's slab is the number of cuts below its key. Each projection is one step of a binary search.
+    slab, key = F.col("_slab"), F.col("_key")
+    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
+        keyed = keyed.withColumn("_slab", slab + F.when(F.get(cuts, slab + (step - 1)) < key, step).otherwise(0))
+    is_cut = (F.get(cuts["group"], slab - 1) == key["group"]) | (F.get(cuts["group"], slab) == key["group"])
+    return keyed.withColumn("_cut_group", F.struct(F.when(is_cut, group).alias("group"))).drop("_key")
+
+
+def _with_carry(local: DataFrame, per_cell: DataFrame, carry: Column, final: Mapping[str, Column]) -> DataFrame:
+    """Complete the results within slabs by ``final``, which may use ``_carry``: null unless the group is cut."""
+    carried = per_cell.select(*_CELL, F.when(F.col("_cut_group.group").isNotNull(), carry).alias("_carry"))
+    return local.join(F.broadcast(carried), _CELL, "left").withColumns(dict(final)).drop(*_CELL, "_carry")
 
 
 def running_sums(
@@ -71,7 +79,7 @@ def running_sums(
     """Add, within each group, the ``sums`` of non-null values up to and including each row, and ``totals``."""
     totals = totals or {}
     slabbed = _cut_into_slabs(df, by, order)
-    window = Window.partitionBy(*(by if slabbed is None else ("_group", "_slab"))).orderBy(*order)
+    window = Window.partitionBy(*by, *([] if slabbed is None else ["_slab"])).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = {name: F.sum(value).over(so_far) for name, value in sums.items()}
@@ -79,20 +87,16 @@ def running_sums(
     if slabbed is None:
         return df.withColumns(local)
 
-    per_slab = slabbed.where("_is_cut").groupBy("_group", "_slab")
-    all_slabs = Window.partitionBy("_group")
+    per_cell = slabbed.groupBy(_CELL).agg(*(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()))
+    all_slabs = Window.partitionBy("_cut_group")
     earlier_slabs = all_slabs.orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(
         *(F.sum(name).over(earlier_slabs).alias(name) for name in sums),
         *(F.sum(name).over(all_slabs).alias(name) for name in totals),
     )
-    carried = per_slab.agg(*(F.sum(value).alias(name) for name, value in {**sums, **totals}.items())).select(
-        "_group", "_slab", carry.alias("_carry")
-    )
     final = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in sums}
     final |= {name: F.coalesce(F.col("_carry")[name], name) for name in totals}
-    joined = slabbed.withColumns(local).join(F.broadcast(carried), ["_group", "_slab"], "left")
-    return joined.withColumns(final).drop(*_SLAB_COLUMNS, "_carry")
+    return _with_carry(slabbed.withColumns(local), per_cell, carry, final)
 
 
 def with_position(
@@ -108,11 +112,10 @@ def with_previous(df: DataFrame, by: Sequence[str], column: str, previous: str)
     slabbed = _cut_into_slabs(df, by, [column])
     if slabbed is None:
         return df.withColumn(previous, F.lag(column).over(Window.partitionBy(*by).orderBy(column)))
-    slab_ends = slabbed.where("_is_cut").groupBy("_group", "_slab").agg(F.max(column).alias("_carry"))
-    carried = slab_ends.withColumn("_carry", F.lag("_carry").over(Window.partitionBy("_group").orderBy("_slab")))
-    local = slabbed.withColumn(previous, F.lag(column).over(Window.partitionBy("_group", "_slab").orderBy(column)))
-    joined = local.join(F.broadcast(carried), ["_group", "_slab"], "left")
-    return joined.withColumn(previous, F.coalesce(previous, "_carry")).drop(*_SLAB_COLUMNS, "_carry")
+    local = slabbed.withColumn(previous, F.lag(column).over(Window.partitionBy(*by, "_slab").orderBy(column)))
+    per_cell = slabbed.groupBy(_CELL).agg(F.max(column).alias("last"))
+    carry = F.lag("last").over(Window.partitionBy("_cut_group").orderBy("_slab"))
+    return _with_carry(local, per_cell, carry, {previous: F.coalesce(previous, "_carry")})
 
 
 def centred_mean(df: DataFrame, by: Sequence[str], position: str, value: str, reach: int, result: str) -> DataFrame:

@@ -25,6 +25,10 @@ LOOKBACK = {
 }
 RECENT_EVENTS = 3
 
+# The columns that count the different categories of a dimension, and those that give its entropy.
+DISTINCT_COUNTS = {"type_count": "type", "active_days": "day", "source_count": "source", "context_count": "context"}
+ENTROPIES = {"type_entropy": "type", "context_entropy": "context", "source_entropy": "source"}
+
 _TIME_ORDER = ("event_ts", "event_id")
 
 
@@ -63,16 +67,19 @@ class LeadHistory:
         """The same history with the join done once, for when several summaries are needed."""
         return LeadHistory(self.leads, materialize(self.events))
 
+    def volume(self) -> DataFrame:
+        """Per lead with history: its number of events, and their ages, prices and sources."""
+        return point_in_time.history_stats(self.events, KEY, {"price": "event_price", "source": "src_slot"})
+
+    def gaps(self) -> DataFrame:
+        """Per lead with history: the hours between its events."""
+        return point_in_time.gap_stats(self.events, KEY, "event_ts")
+
     def stats(self) -> DataFrame:
-        """Per lead: volume, variety and age of its history, and the prices and sources in it."""
-        distinct = {
-            "type_count": F.col("event_type"),
-            "active_days": F.to_date("event_ts"),
-            "source_count": F.col("src_slot"),
-            "context_count": F.col("ctx_seq"),
-        }
-        stats = point_in_time.history_stats(self.events, KEY, distinct, {"price": "event_price", "source": "src_slot"})
-        return self._for_every_lead(stats).fillna(0, ["event_count", *distinct])
+        """Per lead: :meth:`volume`, and how many different types, days, sources and contexts it has."""
+        counts = ["event_count", *DISTINCT_COUNTS]
+        stats = self._for_every_lead(self.volume(), self._variety().select(KEY, *DISTINCT_COUNTS))
+        return stats.select(KEY, *counts, *stats.drop(KEY, *counts).columns).fillna(0, counts)
 
     def activity(self, dimensions: Sequence[str], windows: Mapping[str, timedelta] | None = None) -> DataFrame:
         """Per lead, dimension and category that occurs: events, their ages and their counts in ``windows``."""
@@ -88,12 +95,7 @@ class LeadHistory:
 
     def pattern(self) -> DataFrame:
         """Per lead: the gaps between its events, its busiest day, and the entropy of what it did."""
-        varied = ["type", "context", "source"]
-        variety = self.activity([*varied, "day"]).groupBy(KEY).agg(
-            point_in_time.category_peak("day").alias("peak_day_events"),
-            *(point_in_time.category_entropy(name).alias(f"{name}_entropy") for name in varied),
-        )
-        return self._for_every_lead(point_in_time.gap_stats(self.events, KEY, "event_ts"), variety)
+        return self._for_every_lead(self.gaps(), self._variety().drop(*DISTINCT_COUNTS))
 
     def ends(self) -> DataFrame:
         """Per lead: its first event as the struct ``earliest`` and its last ones as ``latest_<n>``."""
@@ -111,10 +113,22 @@ class LeadHistory:
             KEY, "last_type", "last_price", "last_source", *texts, "price_change", "price_vs_assignment"
         )
 
+    def _variety(self) -> DataFrame:
+        return self.activity(list(DISTINCT_COUNTS.values())).groupBy(KEY).agg(*variety())
+
     def _for_every_lead(self, *blocks: DataFrame) -> DataFrame:
         return attach_features(self.leads.select(KEY), blocks, KEY)
 
 
+def variety() -> list[Column]:
+    """Aggregates over :meth:`LeadHistory.activity`: the distinct counts, the busiest day and the entropies."""
+    return [
+        *(point_in_time.category_count(dimension).alias(name) for name, dimension in DISTINCT_COUNTS.items()),
+        point_in_time.category_peak("day").alias("peak_day_events"),
+        *(point_in_time.category_entropy(dimension).alias(name) for name, dimension in ENTROPIES.items()),
+    ]
+
+
 def last_event_numbers() -> dict[str, Column]:
     """Over :meth:`LeadHistory.ends`. If an end event has no price, no other event stands in for it."""
     price = F.col("latest_1.event_price")

@@ -61,8 +61,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a compute-heavy stage, which adaptive execution would otherwise shrink by its small input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Tasks for a compute-heavy stage, which adaptive execution would otherwise shrink by its small input.
+
+    The count is never that of an ordinary shuffle, or Spark would drop a repartition after one as redundant.
+    """
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) + 1)
 
 
 def spread(df: DataFrame) -> DataFrame:
