@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.feature import PCA
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.arrays import constant
 from foresift.operators.reshape import collect_categories
+from foresift.operators.tiles import as_lists, as_matrix
 from foresift.runtime import small_table
 
 # Eigenvalues and weights below this are rounding noise.
@@ -32,15 +33,14 @@ class Scaler:
         return replace(self, divides=False)
 
     @property
-    def total_variance(self) -> float:
-        """The summed variance of the elements that :meth:`apply` gives on the fitted rows."""
-        return float(np.count_nonzero(self.deviation) if self.divides else np.square(self.deviation).sum())
+    def factors(self) -> np.ndarray:
+        """What each centred element is multiplied by."""
+        inverse = np.divide(1, self.deviation, out=np.zeros_like(self.mean), where=self.deviation > 0)
+        return inverse if self.divides else np.ones_like(inverse)
 
     @property
     def steps(self) -> list[list[float]]:
-        """Per element: what to subtract, and what to multiply by."""
-        factors = np.divide(1, self.deviation, out=np.zeros_like(self.mean), where=self.deviation > 0)
-        return np.column_stack([self.mean, factors if self.divides else np.ones_like(factors)]).tolist()
+        return np.column_stack([self.mean, self.factors]).tolist()
 
     def apply(self, values: Column | str) -> Column:
         """Standardize an array. Elements that were constant become 0."""
@@ -82,53 +82,65 @@ class Components:
     """
 
     scaler: Scaler
+    correlation: np.ndarray
     variances: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, column: str, scaler: Scaler) -> Components:
-        """Decompose the population covariance of the scaled ``column``. One fit serves any number of components."""
-        width = len(scaler.mean)
-        if not scaler.total_variance:
-            return cls(scaler, np.zeros(width), np.eye(width))
-        vectors = df.select(array_to_vector(scaler.apply(column)).alias("features"))
-        model = PCA(k=width, inputCol="features", outputCol="projected").fit(vectors)
-        variances, weights = model.explainedVariance.toArray() * scaler.total_variance, model.pc.toArray()
-        weights = weights * np.sign(weights[np.abs(weights).round(12).argmax(0), np.arange(width)])
-        return cls(scaler, *(np.where(np.abs(part) < _NEGLIGIBLE, 0.0, part) for part in (variances, weights)))
+    def fit(cls, df: DataFrame, column: str, width: int) -> Components:
+        """The components of the standardized ``column``. One fit serves any number of them.
+
+        Spark reduces the rows to their correlation matrix. That is decomposed by NumPy and not by MLlib's
+        ``PCA``, whose bundled solver fails when several folds call it at once.
+        """
+        scaler, correlation = fit_scaler(df, column, width), np.eye(width)
+        if scaler.deviation.any():
+            vectors = df.select(array_to_vector(column).alias("features"))
+            correlation = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray())
+        return cls._decompose(scaler, correlation)
+
+    @classmethod
+    def _decompose(cls, scaler: Scaler, correlation: np.ndarray) -> Components:
+        spreads = scaler.deviation * scaler.factors
+        variances, weights = (part[..., ::-1] for part in np.linalg.eigh(correlation * np.outer(spreads, spreads)))
+        weights = weights * np.sign(weights[np.abs(weights).round(12).argmax(0), np.arange(len(weights))])
+        cleaned = (np.where(np.abs(part) < _NEGLIGIBLE, 0.0, part) for part in (variances, weights))
+        return cls(scaler, correlation, *cleaned)
+
+    def without_scaling(self) -> Components:
+        """The components of the same rows if they are only centred. This takes no further pass."""
+        return self._decompose(self.scaler.centre_only(), self.correlation)
 
     def count_for(self, share: float) -> int:
         """The fewest leading components that keep more than ``share`` of the variance; 0 without variance."""
         enough = self.variances.cumsum() > share * self.variances.sum()
         return int(enough.argmax()) + 1 if enough.any() else 0
 
-    def project(self, df: DataFrame, column: str, count: int, output: str) -> DataFrame:
-        """Add ``output``: the array of a row's coordinates on the first ``count`` components."""
-        axes = constant(self.weights[:, :count].T.tolist(), "array<array<double>>")
+    def project(self, values: Column | str, count: int) -> Column:
+        """The array of a row's coordinates on the first ``count`` components, by one matrix product per batch."""
+        mean, axes = self.scaler.mean, self.scaler.factors[:, None] * self.weights[:, :count]
 
-        def coordinates(values: Column) -> Column:
-            return F.transform(
-                axes, lambda axis: F.aggregate(F.zip_with(values, axis, lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
-            )
+        @F.arrow_udf("array<double>")
+        def coordinates(batch: pa.Array) -> pa.Array:
+            return as_lists((as_matrix(batch) - mean) @ axes)
 
-        return df.withColumn(output, F.transform(F.array(self.scaler.apply(column)), coordinates)[0])
+        return coordinates(values)
 
     def variance_profile(self, spark: SparkSession, share: float) -> DataFrame:
         """Per component: the variance it keeps, the mean squared error of stopping there, and if it is ``needed``."""
-        total, width, needed = float(self.variances.sum()), len(self.variances), self.count_for(share)
+        width = len(self.variances)
         rows = (
-            (
-                number,
-                variance,
-                variance / total if total else None,
-                float(self.variances[:number].sum()) / total if total else None,
-                float(self.variances[number:].sum()) / width,
-                number <= needed,
-            )
+            (number, variance, float(self.variances[:number].sum()), float(self.variances[number:].sum()))
             for number, variance in enumerate(self.variances.tolist(), 1)
         )
-        shares = "variance_share double, cumulative_share double"
-        return small_table(spark, rows, f"component_no int, eigenvalue double, {shares}, reconstruction_mse double, needed boolean")
+        return small_table(spark, rows, "component_no int, eigenvalue double, kept double, lost double").selectExpr(
+            "component_no",
+            "eigenvalue",
+            "try_divide(eigenvalue, kept + lost) AS variance_share",
+            "try_divide(kept, kept + lost) AS cumulative_share",
+            f"lost / {width} AS reconstruction_mse",
+            f"component_no <= {self.count_for(share)} AS needed",
+        )
 
     def loadings(self, spark: SparkSession, count: int) -> DataFrame:
         """Per zero-based ``position`` in the array: its ``pc<i>_weight`` in the first ``count`` components."""

@@ -11,10 +11,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.functions.arrays import array_of, dot
+from foresift.functions.arrays import array_of, double_sql
 from foresift.ml.components import Scaler, fit_scaler
 from foresift.operators.reshape import stack
-from foresift.runtime import concurrently, materialize, small_table
+from foresift.runtime import materialize, small_table
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,10 @@ def _monomials(width: int, degree: int) -> list[tuple[int, ...]]:
     return [term for power in range(1, degree + 1) for term in combinations_with_replacement(range(width), power)]
 
 
-def _with_terms(df: DataFrame, inputs: Sequence[str], scaler: Scaler, degree: int) -> DataFrame:
-    terms = (" * ".join(f"_scaled[{index}]" for index in term) for term in _monomials(len(inputs), degree))
-    scaled = df.withColumn("_scaled", scaler.apply(array_of(f"`{name}`" for name in inputs)))
-    return scaled.withColumn("_terms", array_of(terms))
+def _terms(inputs: Sequence[str], scaler: Scaler, degree: int) -> list[str]:
+    """SQL for each product of standardized inputs."""
+    scaled = [f"(`{name}` - {double_sql(mean)}) * {double_sql(by)}" for name, (mean, by) in zip(inputs, scaler.steps)]
+    return [" * ".join(scaled[index] for index in term) for term in _monomials(len(inputs), degree)]
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,8 @@ class PolynomialModels:
         """Fit one model per penalty, each from a single pass that sums the normal equations."""
         raw = train.select(array_of(f"`{name}`" for name in inputs).alias("inputs"))
         scaler = fit_scaler(raw, "inputs", len(inputs))
-        examples = _with_terms(train, inputs, scaler, degree)
-        rows = materialize(examples.select(array_to_vector("_terms").alias("features"), F.col(outcome).alias("label")))
+        features = array_to_vector(array_of(_terms(inputs, scaler, degree))).alias("features")
+        rows = materialize(train.select(features, F.col(outcome).alias("label")))
         mean, spread = rows.agg(F.avg("label"), F.stddev_pop("label")).first()
 
         def solve(penalty: Penalty) -> tuple[float | None, Sequence[float]]:
@@ -71,14 +71,17 @@ class PolynomialModels:
             ).fit(rows)
             return model.intercept, model.coefficients.toArray().tolist()
 
-        fits = concurrently(train.sparkSession, solve, penalties.values())
-        return cls(inputs, outcome, degree, scaler, dict(zip(penalties, fits)))
+        return cls(inputs, outcome, degree, scaler, {name: solve(penalty) for name, penalty in penalties.items()})
 
     def residuals(self, df: DataFrame) -> DataFrame:
         """Each row once per ``model``, with its ``prediction`` and ``residual``."""
-        predictions = {name: dot(F.col("_terms"), weights) + F.lit(start) for name, (start, weights) in self.fits.items()}
-        with_terms = _with_terms(df, self.inputs, self.scaler, self.degree)
-        predicted = with_terms.select(*df.columns, stack(predictions, "model", "prediction"))
+        terms = _terms(self.inputs, self.scaler, self.degree)
+
+        def predict(intercept: float | None, weights: Sequence[float]) -> Column:
+            return F.lit(intercept) + F.expr(" + ".join(f"{double_sql(w)} * {term}" for w, term in zip(weights, terms)))
+
+        predictions = {name: predict(*fit) for name, fit in self.fits.items()}
+        predicted = df.select("*", stack(predictions, "model", "prediction"))
         return predicted.withColumn("residual", F.col(self.outcome) - F.col("prediction"))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:

@@ -25,7 +25,7 @@ from foresift.limits import TILE_ROWS
 from foresift.operators.ordering import top_k
 from foresift.operators.reshape import collect_categories
 from foresift.operators.splits import uniform
-from foresift.operators.tiles import as_matrix, chunks, first_per_row, map_tiles
+from foresift.operators.tiles import as_lists, as_matrix, chunks, first_per_row, map_tiles
 from foresift.runtime import materialize, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
@@ -56,7 +56,7 @@ def _fit_centres(sample: pa.Table) -> pa.Table:
         sums, members = np.zeros_like(centres), np.bincount(home, minlength=len(centres))
         np.add.at(sums, home, vectors)
         centres = sums[members > 0] / members[members > 0, None]
-    return pa.table({"space": sample["space"][: len(centres)], "centre": list(centres)})
+    return pa.table({"space": sample["space"][: len(centres)], "centre": as_lists(centres)})
 
 
 def _cells_within(vectors: np.ndarray, centres: np.ndarray, reach: np.ndarray | None) -> np.ndarray:

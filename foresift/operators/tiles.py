@@ -32,6 +32,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Undo :func:`as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def first_per_row(rows: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
     """Indices of the ``k`` smallest ``keys`` of each of the sorted ``rows``; the earlier entry wins a tie."""
     return np.lexsort((keys, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]

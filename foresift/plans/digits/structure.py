@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from foresift.functions.arrays import dominant
 from foresift.ml.clustering import kmeans_elbow
-from foresift.ml.components import Components, Scaler, fit_scaler
+from foresift.ml.components import Components
 from foresift.ml.learners import Logistic
 from foresift.ml.validation import fit_and_score
 from foresift.operators.joins import join_balanced
 from foresift.operators.metrics import accuracy
-from foresift.operators.reshape import union_all, union_tagged
+from foresift.operators.reshape import union_all
 from foresift.operators.splits import deal_folds
 from foresift.plans.digits.recognition import DIGITS, PIXELS, as_examples
 from foresift.plans.job import Job, output
@@ -31,16 +31,12 @@ _FOLDS = 7
 def _score_fold(folded: DataFrame, fold: int) -> DataFrame:
     """One fold's images under the three classifiers, with scaling and components fitted to the other folds."""
     is_test = F.col("fold") == fold
-    scaler = fit_scaler(folded.where(~is_test), "vector", PIXELS)
-    components = Components.fit(folded.where(~is_test), "vector", scaler)
+    components = Components.fit(folded.where(~is_test), "vector", PIXELS)
     widths = {"full": PIXELS, "pca_95": components.count_for(VARIANCE_KEPT), "pca_2": 2}
 
     def score(model: str) -> DataFrame:
-        if model == "full":
-            rows = folded.withColumn("vector", scaler.apply("vector"))
-        else:
-            rows = components.project(folded, "vector", widths[model], "vector")
-        rows = rows.withColumn("components", F.lit(widths[model]))
+        vector = components.scaler.apply("vector") if model == "full" else components.project("vector", widths[model])
+        rows = folded.withColumns({"vector": vector, "components": F.lit(widths[model])})
         return fit_and_score(rows.where(~is_test), rows.where(is_test), {model: Logistic()}, DIGITS, _FOLDS)
 
     return union_all(concurrently(folded.sparkSession, score, widths))
@@ -67,14 +63,11 @@ class DigitStructure(Job):
     @output
     def projection(self) -> DataFrame:
         """Each image on the first two components of raw and of standardized pixels, with its digit's centre."""
-
-        def project(scaler: Scaler) -> DataFrame:
-            points = Components.fit(self.images, "pixels", scaler).project(self.images, "pixels", 2, "point")
-            return points.selectExpr("image_id", "label", "point[0] AS pc1", "point[1] AS pc2")
-
-        scalers = {"raw": self._scaler.centre_only(), "standard": self._scaler}
-        variants = dict(zip(scalers, concurrently(self.images.sparkSession, project, scalers.values())))
-        points, keys = materialize(union_tagged(variants, "scaling")), ["scaling", "label"]
+        variants = {"raw": self._components.without_scaling(), "standard": self._components}
+        planes = self.images.withColumns({name: variant.project("pixels", 2) for name, variant in variants.items()})
+        stacked = planes.unpivot(["image_id", "label"], list(variants), "scaling", "point")
+        points = materialize(stacked.selectExpr("scaling", "image_id", "label", "point[0] AS pc1", "point[1] AS pc2"))
+        keys = ["scaling", "label"]
         centres = points.groupBy(keys).agg(F.avg("pc1").alias("centre_pc1"), F.avg("pc2").alias("centre_pc2"))
         return join_balanced(points, centres, keys).select(*points.columns, "centre_pc1", "centre_pc2")
 
@@ -94,13 +87,9 @@ class DigitStructure(Job):
         """Centres and costs of k-means on the raw pixels, for each number of clusters."""
         return kmeans_elbow(as_examples(self.images), CLUSTER_COUNTS).withColumnRenamed("row_count", "image_count")
 
-    @cached_property
-    def _scaler(self) -> Scaler:
-        return fit_scaler(self.images, "pixels", PIXELS)
-
     @cached_property
     def _components(self) -> Components:
-        return Components.fit(self.images, "pixels", self._scaler)
+        return Components.fit(self.images, "pixels", PIXELS)
 
 
 def pca_variance_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foresift.limits import TOPIC_COLUMNS
 from foresift.ml.clustering import kmeans_elbow
-from foresift.ml.components import Components, fit_scaler
+from foresift.ml.components import Components
 from foresift.ml.encoding import ALL_ROWS, Encoder, Preparation
 from foresift.ml.learners import Boosting, Forest, Logistic, bagged_trees, decision_tree, fit_all, score_all
 from foresift.ml.oversampling import balanced, synthetic_rows
@@ -127,14 +127,15 @@ def test_synthetic_rows_lie_between_near_neighbours_of_their_class(examples, eit
 def test_components_equal_the_eigenvectors_from_numpy(spark, examples):
     points = np.column_stack([POINTS @ np.triu(np.ones((4, 4))) + 50, np.full(600, 0.1)])
     rows = examples(points, [0] * 600)
-    components = Components.fit(rows, "vector", fit_scaler(rows, "vector", 5))
+    components = Components.fit(rows, "vector", 5)
     scaled = np.column_stack([(points[:, :4] - points[:, :4].mean(0)) / points[:, :4].std(0), np.zeros(600)])
     variances, axes = (part[..., ::-1] for part in np.linalg.eigh(scaled.T @ scaled / 600))
     axes = axes[:, :2] * np.sign(axes[np.abs(axes[:, :2]).argmax(0), [0, 1]])
-    projected = fetch(components.project(rows, "vector", 2, "point").orderBy("id"))
+    projected = fetch(rows.withColumn("point", components.project("vector", 2)).orderBy("id"))
     profile = fetch(components.variance_profile(spark, 0.9))
     assert np.stack(projected.point) == pytest.approx(scaled @ axes)
     assert fetch(components.loadings(spark, 2)).to_numpy()[:, 1:] == pytest.approx(axes)
+    assert components.without_scaling().variances == pytest.approx(np.linalg.eigvalsh(np.cov(points.T, ddof=0))[::-1])
     assert profile.eigenvalue.tolist() == pytest.approx(variances)
     assert profile.reconstruction_mse[1] == pytest.approx(np.mean((scaled - scaled @ axes @ axes.T) ** 2))
     assert profile.needed.tolist() == (profile.cumulative_share.shift(fill_value=0) <= 0.9).tolist()
@@ -176,7 +177,7 @@ def test_topics_separate_two_vocabularies(spark, table, columns):
     rows = [(i, [*draw.choice(words[i % 2], 6, replace=False).tolist(), f"rare{i}"]) for i in range(200)]
     with limits(spark, {TOPIC_COLUMNS: columns}):
         corpus = Corpus(table([*rows, (200, [])], "id bigint, terms array<string>"))
-        (model,) = fit_topics(corpus, [2], passes=10, starts=2)
+        (model,) = fit_topics(corpus, [2], steps=10, starts=2)
         mixes, top = np.stack(fetch(model.mixes().orderBy("id")).mix), fetch(model.top_terms(10))
     assert len(corpus.column_names) <= columns
     assert mixes[200].tolist() == [0.5, 0.5] and mixes.sum(1) == pytest.approx(1)

@@ -128,7 +128,7 @@ def test_two_components_lose_accuracy_and_most_components_do_not(spark, folder):
 
 
 def test_topics_line_up_with_the_cuisines_that_they_never_saw(spark, folder):
-    job = RecipeTopics.load(spark, folder, passes=15, topic_counts=(2, 5))
+    job = RecipeTopics.load(spark, folder, steps=15, topic_counts=(2, 5))
     mixes = fetch(job.mixes)
     agreement = pd.crosstab(mixes.cuisine, mixes.dominant_topic)
     assert len(mixes) == job.recipes.count()
