@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from foresift import plans
 from foresift.plans.budgets.forecast import BudgetForecast
 from foresift.plans.budgets.overruns import CostRegression
 from foresift.plans.credit.applicants import Applicants
@@ -70,9 +74,18 @@ JOBS: dict[str, type[Job]] = {
 }
 
 
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions under ``plans`` that turn a session and a data folder into one table."""
+    shape = {"spark": "SparkSession", "folder": "str", "return": "DataFrame"}
+    modules = (importlib.import_module(one.name) for one in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."))
+    functions = (found for module in modules for found in inspect.getmembers(module, inspect.isfunction))
+    return {name: function for name, function in functions if function.__annotations__ == shape}
+
+
 def _plain_settings(job: type[Job]) -> dict[str, object]:
     """The settings of a job that can be given as text, with their defaults."""
-    return {field.name: field.default for field in fields(job) if isinstance(field.default, int | float | str | Fraction)}
+    plain = (int, float, str, Fraction)
+    return {field.name: field.default for field in fields(job) if isinstance(field.default, plain)}
 
 
 def parse_settings(job: type[Job], assignments: Sequence[str]) -> dict[str, object]:
@@ -94,6 +107,16 @@ def describe_jobs() -> str:
     return "\n".join(lines).replace("``", "")
 
 
+def describe_queries() -> str:
+    """Every query with its purpose."""
+    return "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in find_queries().items())
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one query on a data folder and write its result as a Parquet table."""
+    find_queries()[args.query](spark, args.data).write.parquet(args.out)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a data folder and write its outputs as Parquet tables."""
     job = JOBS[args.job]
@@ -139,6 +162,7 @@ def _follow_leads(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "job": {"choices": JOBS, "metavar": "job", "help": "one of the names that 'jobs' lists"},
+        "query": {"choices": find_queries(), "metavar": "query", "help": "one of the names that 'queries' lists"},
         "data": {"help": "folder with the input tables"},
         "out": {"help": "where to write; nothing that is there already is replaced"},
         "scores": {"help": "CSV file or folder of lead_id and score"},
@@ -152,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         "run": (_run, "job data out --only --set"),
+        "query": (_query, "query data out"),
         "rank-leads": (_rank_leads, "data out --validate --set"),
         "check-scores": (_check_scores, "data scores"),
         "load-salaries": (_load_salaries, "data store"),
@@ -159,9 +184,10 @@ def _parser() -> argparse.ArgumentParser:
         "fit-scorer": (_fit_scorer, "data store"),
         "follow-leads": (_follow_leads, "inbox store --every --files-per-batch"),
     }
-    parser = argparse.ArgumentParser(prog="foresift", description="Rankings, matches, forecasts and decisions on Spark.")
+    parser = argparse.ArgumentParser(prog="foresift", description="Rankings, matches, forecasts and decisions.")
     choices = parser.add_subparsers(dest="command", required=True)
     choices.add_parser("jobs", help="List the jobs with their settings and outputs.")
+    choices.add_parser("queries", help="List the single queries.")
     for name, (action, names) in commands.items():
         command = choices.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
@@ -173,8 +199,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command and return its exit status."""
     args = _parser().parse_args(argv)
-    if args.command == "jobs":
-        print(describe_jobs())
+    if listing := {"jobs": describe_jobs, "queries": describe_queries}.get(args.command):
+        print(listing())
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foresift").setLevel(logging.INFO)

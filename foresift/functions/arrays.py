@@ -29,10 +29,14 @@ def array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>)")
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array; null if any element is."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def dot(values: Column, weights: Iterable[float]) -> Column:
     """The dot product of an array with fixed weights."""
-    products = F.zip_with(values, constant([float(w) for w in weights], "array<double>"), lambda x, w: x * w)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return array_sum(F.zip_with(values, constant(list(weights), "array<double>"), lambda value, weight: value * weight))
 
 
 def dominant(shares: Column) -> Column:
@@ -42,4 +46,4 @@ def dominant(shares: Column) -> Column:
 
 def array_entropy(shares: Column) -> Column:
     """The entropy, in nats, of shares that sum to 1."""
-    return F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log(share + 1e-12))
+    return -array_sum(F.transform(shares, lambda share: share * F.log(share + 1e-12)))

@@ -38,7 +38,7 @@ def parse_price(text: Column, *, grouping: bool = True) -> Column:
     With ``grouping``, a single space between digits sets off thousands instead of ending the number.
     """
     if grouping:
-        text = F.regexp_replace(text, "(?<=[0-9])[   ](?=[0-9])", "")
+        text = F.regexp_replace(text, "(?<=[0-9])[ \u00a0\u202f](?=[0-9])", "")
     number = F.regexp_extract(text, "[0-9]+(?:[.,][0-9]+)?", 0)
     return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
 

@@ -259,7 +259,7 @@ class Boosting(Learner):
         if classes == 2:
             return binary(rows, label == 1)
         if self.ordered:
-            cuts = rows.withColumnRenamed("features", "_own").selectExpr("*", f"explode(sequence(0, {classes - 2})) AS cut")
+            cuts = rows.selectExpr("*", "features AS _own", f"explode(sequence(0, {classes - 2})) AS cut")
             return Ordinal(binary(cuts.withColumn("features", _with_cut(F.col("cut"))), label > F.col("cut")), classes)
         members = concurrently(rows.sparkSession, lambda code: binary(rows, label == code), data.present)
         return OneAgainstRest(dict(zip(data.present, members)), classes)
@@ -285,4 +285,5 @@ def importance_table(spark: SparkSession, features: Sequence[str], models: Mappi
     rows = [(name, *row.tolist(), float(row.mean())) for name, row in zip(features, shares)]
     ranked = sorted(rows, key=lambda row: (-row[-1], row[0]))
     columns = ", ".join(f"{name}_importance double" for name in (*models, "mean"))
-    return small_table(spark, ((*row, place) for place, row in enumerate(ranked, 1)), f"feature string, {columns}, place int")
+    placed = ((*row, place) for place, row in enumerate(ranked, 1))
+    return small_table(spark, placed, f"feature string, {columns}, place int")

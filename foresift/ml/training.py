@@ -47,7 +47,8 @@ class TrainingSet:
             width = examples.select(F.size("vector")).first()[0] if counts else 0
         # Stating the width spares MLlib a pass to find it before every fit.
         features = array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": width}})
-        rows = laid_out(examples.select("id", features, F.col("label").cast("double")), sum(counts.values()), width, fits)
+        vectors = examples.select("id", features, F.col("label").cast("double"))
+        rows = laid_out(vectors, sum(counts.values()), width, fits)
         return cls(rows, width, [counts.get(label, 0) for label in range(classes)])
 
     @property
@@ -69,7 +70,11 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
     """Per class: its ``class_code`` in sorted order from 0, ``row_count``, ``share`` and ``balanced_weight``."""
     classes = with_position(value_counts(df, label), [], [label], "position", "classes")
     return classes.selectExpr(
-        f"`{label}`", "int(position - 1) AS class_code", "row_count", "share", "1 / (classes * share) AS balanced_weight"
+        f"`{label}`",
+        "int(position - 1) AS class_code",
+        "row_count",
+        "share",
+        "1 / (classes * share) AS balanced_weight",
     )
 
 

@@ -11,13 +11,15 @@ from itertools import accumulate, batched, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresift.ml.learners import Classifier, Forest, Learner, fit_all, score_all
+from foresift.ml.learners import Classifier, ClassShares, Forest, Learner, fit_all, score_all
 from foresift.ml.training import TrainingSet
 from foresift.operators.reshape import stack, union_all
 from foresift.runtime import SEED, concurrently, materialize
 
 # How often a row enters a bootstrap sample of a large table: the cumulative Poisson(1) probabilities.
 _BAG_EDGES = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(9)))
+# The sample of a table with this many rows is empty with a chance of 2e-22.
+_NEVER_EMPTY_ROWS = 50
 _TREES_PER_PASS = 25
 
 
@@ -71,8 +73,10 @@ def out_of_bag_curve(data: TrainingSet, forest: Forest, tree_counts: Sequence[in
     spark, single = data.rows.sparkSession, replace(forest, trees=1)
 
     def grow(tree: int) -> Classifier:
-        bag = data.rows.withColumn("weight", F.expr(_times_drawn(tree, forest.seed)))
-        return replace(single, seed=forest.seed + tree).fit_weighted(bag.where("weight > 0"))
+        bag = data.rows.withColumn("weight", F.expr(_times_drawn(tree, forest.seed))).where("weight > 0")
+        if data.size < _NEVER_EMPTY_ROWS and bag.isEmpty():
+            return ClassShares([0.5, 0.5], data.width)
+        return replace(single, seed=forest.seed + tree).fit_weighted(bag)
 
     def tally(trees: Sequence[tuple[int, Classifier]]) -> DataFrame:
         """Per row and forest size: the votes of those of ``trees`` that belong to the forest and lack the row."""
@@ -82,7 +86,8 @@ def out_of_bag_curve(data: TrainingSet, forest: Forest, tree_counts: Sequence[in
         ballots = (f"IF({_times_drawn(tree, forest.seed)} = 0, tree_{tree}[1], NULL)" for tree, _ in trees)
         voted = materialize(scored.selectExpr("id", "label", f"array({', '.join(ballots)}) AS ballots"))
         in_forest = F.expr(f"array_compact(slice(ballots, 1, greatest(tree_count - {trees[0][0]}, 0))) AS votes")
-        return voted.withColumn("tree_count", F.explode(F.lit(list(tree_counts)))).select("tree_count", "id", "label", in_forest)
+        per_forest = voted.withColumn("tree_count", F.explode(F.lit(list(tree_counts))))
+        return per_forest.select("tree_count", "id", "label", in_forest)
 
     trees = list(enumerate(concurrently(spark, grow, range(max(tree_counts)))))
     votes = union_all(concurrently(spark, tally, batched(trees, _TREES_PER_PASS)))

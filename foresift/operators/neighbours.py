@@ -168,8 +168,8 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, reach: flo
     bounded = queries.join(kth, ["space", "id"], "left").select(
         *names, "cell", radius.alias("radius"), (radius * reach).alias("reach")
     )
-    routed = materialize(bounded.mapInArrow(route, f"{_COLUMNS}, cell int, radius double, reach double, cells array<int>"))
-    visits = routed.withColumn("cell", F.explode(F.array_remove("cells", F.col("cell"))))
+    routed = bounded.mapInArrow(route, f"{_COLUMNS}, cell int, radius double, reach double, cells array<int>")
+    visits = materialize(routed).withColumn("cell", F.explode(F.array_remove("cells", F.col("cell"))))
     return nearest(at_home.drop("place").unionByName(search(visits, points, cell_sizes)))
 
 
@@ -187,9 +187,10 @@ def vote(neighbours: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.expr("count_if(distance = 0) AS twins"),
         F.expr("sum(try_divide(1, distance)) AS weight"),
     )
+    weight = "twins, IF(twins > 0, 0, weight)"
     return tallies.groupBy(*keys).agg(
         F.expr("min(nearest).neighbour_id AS nearest_id"),
         F.expr("min(nearest).distance AS nearest_distance"),
         F.expr("max_by(neighbour_label, struct(heads, -neighbour_label)) AS uniform_prediction"),
-        F.expr("max_by(neighbour_label, struct(twins, IF(twins > 0, 0, weight), -neighbour_label)) AS weighted_prediction"),
+        F.expr(f"max_by(neighbour_label, struct({weight}, -neighbour_label)) AS weighted_prediction"),
     )

@@ -135,6 +135,8 @@ def top_k(df: DataFrame, order: Order, k: int, by: Sequence[str] = (), place: st
 
     Spark keeps only ``k`` rows per group in each task before it shuffles, so large groups cost nothing extra.
     """
+    if not by:
+        df = df.orderBy(*order).limit(k)
     numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(place) <= k)
 

@@ -85,5 +85,7 @@ def retrieve(documents: DataFrame, questions: DataFrame, k: int) -> DataFrame:
 def assemble_contexts(hits: DataFrame, documents: DataFrame, separator: str = "\n\n") -> DataFrame:
     """Per question with hits: the ``context`` made of its documents' texts in order of place."""
     passages = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    with_text = join_balanced(documents, materialize(hits), ["doc_id"])
+    hits = materialize(hits)
+    found = materialize(join_balanced(documents, hits.select("doc_id").distinct(), ["doc_id"], "left_semi"))
+    with_text = join_balanced(hits, found, ["doc_id"])
     return with_text.groupBy("item_id").agg(F.array_join(passages, separator).alias("context"))

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresift.functions.text import char_ngrams
+from foresift.functions.text import char_ngrams, jaccard
 from foresift.limits import TILE_ROWS
 from foresift.operators.joins import join_balanced
 from foresift.runtime import SEED, materialize, task_count
@@ -41,7 +41,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
     sizes = F.size("grams_a") + F.size("grams_b")
     reaches = shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
     return pairs.where((F.col("block_a") == F.col("block_b")) & reaches).select(
-        "text_a", "text_b", (shared / (sizes - shared)).alias("similarity")
+        "text_a", "text_b", jaccard(F.col("grams_a"), F.col("grams_b")).alias("similarity")
     )
 
 

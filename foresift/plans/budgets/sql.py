@@ -35,7 +35,9 @@ FROM project_budgets WHERE category IS NOT NULL GROUP BY category
 
 TOP_BUDGET_OVERRUNS_SQL = """
 SELECT company_id,
-    (row_number() OVER (PARTITION BY company_id ORDER BY budget_actual / budget_planned DESC, project_id))::INT AS place,
+    (row_number() OVER (
+        PARTITION BY company_id ORDER BY budget_actual / budget_planned DESC, project_id
+    ))::INT AS place,
     project_id, category, department, budget_planned, budget_actual, budget_actual / budget_planned AS overrun_ratio,
     (overrun_ratio - 1) * 100 AS overrun_percent, budget_actual - budget_planned AS delta
 FROM project_budgets WHERE budget_actual IS NOT NULL AND budget_planned != 0 QUALIFY place <= 10

@@ -62,7 +62,8 @@ CREDIT_CONFUSION_MATRIX_SQL = f"""
 WITH {_OUTCOMES},
 cells AS (
     SELECT a.class_name AS actual, p.class_name AS predicted,
-        (SELECT count(*) FROM outcomes o WHERE o.actual = a.class_name AND o.predicted = p.class_name) AS applicant_count
+        (SELECT count(*) FROM outcomes o WHERE o.actual = a.class_name AND o.predicted = p.class_name)
+            AS applicant_count
     FROM classes a, classes p
 )
 SELECT *, applicant_count / greatest(sum(applicant_count) OVER (PARTITION BY actual), 1) AS row_share FROM cells

@@ -29,7 +29,8 @@ winners AS (
         first(neighbour_label ORDER BY weight DESC, neighbour_label) AS weighted_prediction
     FROM votes GROUP BY image_id
 )
-SELECT image_id, label, neighbour_id AS nearest_id, distance AS nearest_distance, uniform_prediction, weighted_prediction
+SELECT image_id, label, neighbour_id AS nearest_id, distance AS nearest_distance,
+    uniform_prediction, weighted_prediction
 FROM neighbours JOIN winners USING (image_id) WHERE place = 1
 """
 

@@ -30,7 +30,8 @@ FROM vocabulary, corpus QUALIFY place <= 20
 """
 
 CONTEXT_RETRIEVAL_SQL = f"""
-WITH in_documents AS (SELECT *, count(*) AS n FROM (SELECT doc_id, {_terms("text")} AS term FROM documents) GROUP BY ALL),
+WITH
+in_documents AS (SELECT *, count(*) AS n FROM (SELECT doc_id, {_terms("text")} AS term FROM documents) GROUP BY ALL),
 in_questions AS (SELECT *, count(*) AS n FROM (SELECT item_id, {_terms("text")} AS term FROM benchmark) GROUP BY ALL),
 rarity AS (
     SELECT term, ln((1 + (SELECT count(*) FROM documents)) / (1 + count(*))) + 1 AS idf FROM in_documents GROUP BY term

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foresift.functions.arrays import array_sum
 from foresift.operators.ordering import dedupe_first
 from foresift.runtime import ship_with_tasks, task_count
 from foresift.timeseries.frames import Series
@@ -24,8 +25,7 @@ from foresift.timeseries.least_squares import fit_orders
 
 ship_with_tasks(__name__)
 
-COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma", "regression")
-_FIT_ARRAYS = (*COEFFICIENTS, "residuals")
+_FIT_ARRAYS = ("ar", "ma", "seasonal_ar", "seasonal_ma", "regression", "residuals")
 
 
 class Order(NamedTuple):
@@ -48,16 +48,35 @@ def _fit_series(orders: np.ndarray, period: int, batches: Iterator[pa.RecordBatc
             for name, numbers in zip(Order._fields, orders.T):
                 fitted = fitted.append_column(name, pa.array(numbers, pa.int32()))
             for name in _FIT_ARRAYS:
-                fitted = fitted.append_column(name, pa.array([fit and fit[name] for fit in fits], pa.list_(pa.float64())))
+                arrays = pa.array([fit[name] if fit else None for fit in fits], pa.list_(pa.float64()))
+                fitted = fitted.append_column(name, arrays)
             yield fitted
 
 
-def _total(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+def _differenced(values: Column, lags: Sequence[int]) -> Column:
+    """An array after taking its differences at each of ``lags`` in turn."""
+    for lag in lags:
+        length = F.greatest(F.size(values) - lag, F.lit(0))
+        values = F.zip_with(F.slice(values, lag + 1, length), F.slice(values, 1, length), lambda now, then: now - then)
+    return values
 
 
-def _appended(values: Column, value: Column) -> Column:
-    return F.concat(values, F.array(value))
+def _integrated(changes: Column, history: Column, lag: int, horizon: int) -> Column:
+    """The values that follow ``history`` if they differ by ``changes`` from those ``lag`` months earlier."""
+
+    def extend(known: Column, change: Column) -> Column:
+        return F.array_append(known, F.element_at(known, -lag) + change)
+
+    return F.slice(F.aggregate(changes, F.slice(history, -lag, lag), extend), -horizon, horizon)
+
+
+def _add_weighted(weight: Column, total: Column, value: Column) -> Column:
+    return total + weight * value
+
+
+def best_first() -> list[Column | str]:
+    """The order of a series' fits from the lowest AIC, the simplest first on ties, to the failed ones."""
+    return [F.asc_nulls_last("aic"), *Order._fields]
 
 
 @dataclass(frozen=True)
@@ -82,10 +101,10 @@ class Arima:
         """
         placed = df.repartition(task_count(df.sparkSession), *self.series.keys)
         packed = self.series.pack(placed, [self.value, *self.regressors, *keep])
-        regressor_changes = F.array(*(self._differenced(F.col(name)) for name in self.regressors))
+        regressor_changes = F.array(*(_differenced(F.col(name), self.differences) for name in self.regressors))
         inputs = packed.where(F.size(self.value) > sum(self.differences)).withColumns(
             {
-                "changes": self._differenced(F.col(self.value)),
+                "changes": _differenced(F.col(self.value), self.differences),
                 "regressor_changes": regressor_changes.cast("array<array<double>>"),
             }
         )
@@ -94,7 +113,7 @@ class Arima:
         fits = inputs.mapInArrow(partial(_fit_series, np.array(self.orders), self.period), schema)
 
         months = F.size("changes")
-        variance = _total(F.transform("residuals", lambda shock: shock * shock)) / months
+        variance = array_sum(F.transform("residuals", lambda shock: shock * shock)) / months
         estimated = F.expr(" + ".join(Order._fields)) + len(self.regressors) + 1
         return (
             fits.withColumn("noise_variance", variance)
@@ -122,55 +141,38 @@ class Arima:
 
         ``future`` holds an array of ``horizon`` values for each regressor.
         """
-        steps = F.sequence(F.lit(1), F.lit(horizon))
+        # The regressors explain a part of every change, past and future; the rest is the ARMA error.
         explained = F.array_repeat(F.lit(0.0), F.size("changes") + horizon)
         for index, (name, ahead) in enumerate(zip(self.regressors, future, strict=True)):
-            changes, weight = self._differenced(F.concat(name, ahead)), F.col("regression")[index]
+            changes, weight = _differenced(F.concat(name, ahead), self.differences), F.col("regression")[index]
             explained = F.zip_with(explained, changes, partial(_add_weighted, weight))
-        path = models.withColumn("_explained", explained)
-        errors = F.transform("changes", lambda change, month: change - F.col("_explained")[month])
-        path = path.withColumn("_errors", F.aggregate(steps, errors, lambda known, _: _appended(known, self._next(known))))
-        ahead = F.slice(F.zip_with("_errors", "_explained", lambda error, part: error + part), -horizon, horizon)
+        steps = F.sequence(F.lit(1), F.lit(horizon))
+        past_errors = F.transform("changes", lambda change, month: change - F.col("_explained")[month])
+        errors = F.aggregate(steps, past_errors, lambda known, _: F.array_append(known, self._next_error(known)))
+
+        ahead = F.slice(F.zip_with(errors, "_explained", lambda error, part: error + part), -horizon, horizon)
         for undone in reversed(range(len(self.differences))):
-            history = self._differenced(F.col(self.value), self.differences[:undone])
+            history = _differenced(F.col(self.value), self.differences[:undone])
             ahead = _integrated(ahead, history, self.differences[undone], horizon)
-        ends = path.withColumns({"last_time": F.element_at(self.series.time, -1), "_ahead": ahead})
-        rows = ends.select(*models.columns, "last_time", "_ahead", F.explode(steps).alias("step"))
-        return rows.withColumn("forecast", F.expr("_ahead[step - 1]")).drop("_ahead")
+        paths = models.withColumn("_explained", explained).withColumn("forecast", ahead).withColumn("step", steps)
+        last_time = F.element_at(self.series.time, -1).alias("last_time")
+        return paths.select(*models.columns, last_time, F.inline(F.arrays_zip("step", "forecast")))
 
-    def _differenced(self, values: Column, lags: Sequence[int] | None = None) -> Column:
-        for lag in self.differences if lags is None else lags:
-            length = F.greatest(F.size(values) - lag, F.lit(0))
-            values = F.zip_with(F.slice(values, lag + 1, length), F.slice(values, 1, length), lambda now, then: now - then)
-        return values
-
-    def _next(self, errors: Column) -> Column:
+    def _next_error(self, errors: Column) -> Column:
         """The expected ARMA error of the month after ``errors``, future shocks being zero."""
+        month = F.size(errors)
+        return self._lagged_sum(F.col("residuals"), month, "ma", 1) - self._lagged_sum(errors, month, "ar", -1)
+
+    def _lagged_sum(self, values: Column, month: Column, factor: str, sign: int) -> Column:
+        """The ordinary times the seasonal polynomial of ``factor``, applied at ``month``. Unknown values are 0."""
+        ordinary, seasonal = (
+            F.expr(f"array_prepend(transform({name}, coefficient -> {sign} * coefficient), 1D)")
+            for name in (factor, f"seasonal_{factor}")
+        )
 
-        def filtered(values: Column, ordinary: str, seasonal: str, sign: int) -> Column:
-            def at(lag: Column) -> Column:
-                return F.coalesce(F.get(values, F.size(errors) - lag), F.lit(0.0))
-
-            short, long = (F.expr(f"concat(array(1D), transform({name}, c -> {sign} * c))") for name in (ordinary, seasonal))
-            return _total(
-                F.transform(long, lambda b, years: b * _total(F.transform(short, lambda a, lag: a * at(lag + years * self.period))))
-            )
-
-        return filtered(F.col("residuals"), "ma", "seasonal_ma", 1) - filtered(errors, "ar", "seasonal_ar", -1)
-
-
-def _add_weighted(weight: Column, total: Column, value: Column) -> Column:
-    return total + weight * value
-
-
-def _integrated(changes: Column, history: Column, lag: int, horizon: int) -> Column:
-    """The values that follow ``history`` if they differ by ``changes`` from those ``lag`` months earlier."""
-    path = F.aggregate(
-        changes, F.slice(history, -lag, lag), lambda known, change: _appended(known, F.element_at(known, -lag) + change)
-    )
-    return F.slice(path, -horizon, horizon)
-
+        def of_season(outer: Column, seasons: Column) -> Column:
+            latest = month - seasons * self.period
+            terms = F.transform(ordinary, lambda inner, lag: inner * F.nvl(F.get(values, latest - lag), F.lit(0.0)))
+            return outer * array_sum(terms)
 
-def best_first() -> list[Column | str]:
-    """The order of a series' fits from the lowest AIC, the simplest first on ties, to the failed ones."""
-    return [F.asc_nulls_last("aic"), *Order._fields]
+        return array_sum(F.transform(seasonal, of_season))

@@ -11,6 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foresift.functions.arrays import array_sum
 from foresift.functions.numeric import student_two_sided
 from foresift.operators.reshape import stack
 from foresift.runtime import ship_with_tasks, task_count
@@ -132,9 +133,8 @@ def stationarity_tests(df: DataFrame, series: Series, columns: Sequence[str]) ->
 
 def with_residual_tests(models: DataFrame, residuals: str) -> DataFrame:
     """Test an array of residuals for zero mean (``t_statistic``, ``t_p_value``) and a unit root (``adf_p_value``)."""
-    count, zero = F.size(residuals), F.lit(0.0)
-    mean = F.aggregate(residuals, zero, lambda total, value: total + value) / count
-    mean_square = F.aggregate(residuals, zero, lambda total, value: total + value * value) / count
+    count = F.size(residuals)
+    mean, mean_square = array_sum(residuals) / count, array_sum(F.transform(residuals, lambda e: e * e)) / count
     tested = models.withColumn("t_statistic", F.try_divide(mean * F.sqrt(count - 1), F.sqrt(mean_square - mean * mean)))
     return tested.withColumns(
         {

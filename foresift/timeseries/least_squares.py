@@ -80,7 +80,8 @@ def _minimize(shocks_at: _Shocks, parameters: np.ndarray, free: np.ndarray) -> t
         trial_shocks, trial_slopes = shocks_at(trial)
         gains = errors[active] - np.square(trial_shocks).sum(1)
         better, improved = gains > 0, active[gains > 0]
-        parameters[improved], shocks[improved], slopes[improved] = trial[better], trial_shocks[better], trial_slopes[better]
+        parameters[improved] = trial[better]
+        shocks[improved], slopes[improved] = trial_shocks[better], trial_slopes[better]
         errors[improved] -= gains[better]
         caution[active] *= np.where(better, 1 / 3, 5)
         active = active[~(np.abs(gains) <= _SMALLEST_GAIN * errors[active])]

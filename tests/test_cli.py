@@ -22,8 +22,16 @@ def test_every_job_and_output_is_described(capsys):
         assert job.output_names() and all(f"    {output}: " in listing for output in job.output_names())
 
 
+def test_a_listed_query_can_be_run_by_name(spark, capsys, tmp_path):
+    main(["queries"])
+    assert "leakage_audit: Count the events" in capsys.readouterr().out
+    main(["query", "leakage_audit", sample_folder("sf0.001"), f"{tmp_path}/audit"])
+    assert spark.read.parquet(f"{tmp_path}/audit").first().future_events > 0
+
+
 def test_settings_take_the_type_of_their_default():
-    assert parse_settings(ProductMatching, ["threshold=0.9", "gram_length=2"]) == {"threshold": Fraction(9, 10), "gram_length": 2}
+    settings = parse_settings(ProductMatching, ["threshold=0.9", "gram_length=2"])
+    assert settings == {"threshold": Fraction(9, 10), "gram_length": 2}
     with pytest.raises(ValueError, match="Unknown settings"):
         parse_settings(ProductMatching, ["offers=x"])
 
@@ -41,7 +49,8 @@ def test_a_job_reads_csv_and_writes_all_its_outputs(spark, tmp_path):
 
 
 def test_outputs_follow_the_settings_and_are_never_replaced(spark, tmp_path):
-    command = ["run", "portfolio", sample_folder("sf0.001"), str(tmp_path), "--only", "company_totals", "--set", "budget=1e6"]
+    options = ["--only", "company_totals", "--set", "budget=1e6"]
+    command = ["run", "portfolio", sample_folder("sf0.001"), str(tmp_path), *options]
     main(command)
     assert 0 < fetch(spark.read.parquet(f"{tmp_path}/company_totals")).total_spend.max() <= 1e6
     with pytest.raises(AnalysisException, match="already exists"):

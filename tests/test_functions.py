@@ -17,7 +17,8 @@ def apply(table):
     """Evaluate a function of one column on each of some values."""
 
     def evaluate(function, kind, values):
-        return [row[0] for row in table(([value] for value in values), f"x {kind}").select(function(F.col("x"))).collect()]
+        rows = table(([value] for value in values), f"x {kind}")
+        return [row[0] for row in rows.select(function(F.col("x"))).collect()]
 
     return evaluate
 
@@ -27,8 +28,8 @@ def test_prices_are_read_through_separators_and_words(apply):
         "787 ₽": 787,
         "285,80 руб": 285.8,
         "1 834 ₽": 1834,
-        "1 052,75 руб.": 1052.75,
-        "1 2 3": 123,
+        "1\u00a0052,75 руб.": 1052.75,
+        "1\u202f2 3": 123,
         "1  834": 1,
         "от 120-150 руб": 120,
         "-5.": 5,
@@ -87,7 +88,8 @@ def test_only_real_day_first_dates_are_read(apply):
 def test_elapsed_time_ignores_the_clock_change_of_the_session_zone(spark, table):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     try:
-        night = table([(datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 4, 0, 0, 1))], "a timestamp_ntz, b timestamp_ntz")
+        times = datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 4, 0, 0, 1)
+        night = table([times], "a timestamp_ntz, b timestamp_ntz")
         assert night.select(dates.in_units(F.col("b") - F.col("a"), dates.HOUR)).first()[0] == 5400.000001 / 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

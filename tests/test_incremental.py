@@ -65,7 +65,12 @@ def test_salary_batches_may_come_in_any_order_and_twice(spark, tmp_path):
 
 def test_an_invalid_revision_does_not_replace_a_salary(spark, table, tmp_path):
     # The unreadable date is made up for the test.
-    lines = [(2, 1, " 15.01.2020", 20.0), (1, 1, "01.01.2020", 10.0), (3, 1, "01.01.2020", None), (4, 1, "32.01.2020", 40.0)]
+    lines = [
+        (2, 1, " 15.01.2020", 20.0),
+        (1, 1, "01.01.2020", 10.0),
+        (3, 1, "01.01.2020", None),
+        (4, 1, "32.01.2020", 40.0),
+    ]
     store = SalaryStore(spark, str(tmp_path))
     store.load(table(lines, ddl(SALARY_REPORTS.columns)))
     assert store.series().select("salary", "reports", "usable").collect() == [(20, 2, False)]

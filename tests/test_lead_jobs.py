@@ -56,7 +56,8 @@ def by_lead(df):
 
 def test_history_ends_just_before_the_cutoff_and_windows_include_their_edge(history):
     ages = [-TICK, timedelta(0), TICK, 7 * DAY, 7 * DAY + TICK, None]
-    counts = by_lead(history(["a", "quiet"], [*(("a", age) for age in ages), ("A", DAY), (None, DAY)]).lookback_counts())
+    events = [*(("a", age) for age in ages), ("A", DAY), (None, DAY)]
+    counts = by_lead(history(["a", "quiet"], events).lookback_counts())
     assert (counts["a"].count_6h, counts["a"].count_7d, counts["a"].count_10d) == (1, 2, 3)
     assert set(counts["quiet"][3:]) == {0}
 
@@ -80,7 +81,11 @@ def test_activity_pattern_by_hand(history):
 
 
 def test_the_last_event_counts_even_without_a_price(history):
-    events = [("a", DAY, "search", 5.0, 2.0, "c01"), ("a", HOUR, "favorite", 7.0, 3.0, None), ("a", HOUR, None, None, 4.0, "c02")]
+    events = [
+        ("a", DAY, "search", 5.0, 2.0, "c01"),
+        ("a", HOUR, "favorite", 7.0, 3.0, None),
+        ("a", HOUR, None, None, 4.0, "c02"),
+    ]
     found = history(["a"], events).last_events().first()
     assert found[1:4] == (None, None, 4)
     assert found[4:] == ("nan__c02", "favorite__nan", "search__c01", "favorite__nan", "nan__c02", None, None)
@@ -90,11 +95,13 @@ def test_future_events_change_no_feature_and_odd_categories_get_their_own_column
     known = [("a", DAY, kind, 2.0, 3.0, "type_x") for kind in ("Search", "search", "it's `odd`", "")]
     future = [("a", -HOUR, "betrayal", 9.0, 25.0, "c03"), ("b", timedelta(0), "search", 1.0, 1.0, "c01")]
     before, after = (
-        FeatureTable.build(history(["a", "b"], events), f"{tmp_path}/{len(events)}") for events in (known, known + future)
+        FeatureTable.build(history(["a", "b"], events), f"{tmp_path}/{len(events)}")
+        for events in (known, known + future)
     )
     assert_same_rows(after.rows, before.rows, tolerance=0)
     row = by_lead(before.rows)["a"].asDict()
-    assert sorted(count for name, count in row.items() if name.startswith("type_") and name.endswith("_count_7d")) == [0, 1, 1, 1, 1]
+    per_type = [count for name, count in row.items() if name.startswith("type_") and name.endswith("_count_7d")]
+    assert sorted(per_type) == [0, 1, 1, 1, 1]
     (base_numbers, base_texts), (all_numbers, all_texts) = before.columns(BASE), before.columns(ENHANCED)
     assert set(LEAD_NUMBERS) < set(base_numbers) < set(all_numbers)
     assert base_texts == list(LEAD_CATEGORIES)
@@ -120,13 +127,14 @@ def test_rules_compare_exact_fractions_and_demotion_wins(history, either_strateg
 
 def test_separate_csv_files_give_the_same_leads(spark, tmp_path):
     leads, events = load_leads_and_events(spark, sample_folder("sf0.001"))
-    files = {"train": leads.where("target IS NOT NULL"), "test": leads.where("target IS NULL").drop("target"), "events": events}
+    train, test = leads.where("target IS NOT NULL"), leads.where("target IS NULL").drop("target")
+    files = {"train": train, "test": test, "events": events}
     for name, rows in files.items():
         write_csv(rows, f"{tmp_path}/{name}.csv")
     for found, expected in zip(load_leads_and_events(spark, str(tmp_path)), (leads, events)):
         assert_same_rows(found, expected, tolerance=0)
     with pytest.raises(DuplicateKeyError):
-        LeadFiles(files["train"], leads.drop("target"), events)
+        LeadFiles(train, leads.drop("target"), events)
 
 
 def test_logistic_probabilities_equal_those_of_newtons_method(spark):

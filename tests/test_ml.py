@@ -45,7 +45,9 @@ def test_encoding_by_hand(table):
 
 
 def test_each_fold_is_encoded_without_its_own_rows(spark, either_strategy):
-    rows = spark.range(90).selectExpr("int(id / 30) + 1 AS fold", "IF(id % 4 = 0, NULL, id) AS x", "string(int(id / 20)) AS kind")
+    rows = spark.range(90).selectExpr(
+        "int(id / 30) + 1 AS fold", "IF(id % 4 = 0, NULL, id) AS x", "string(int(id / 20)) AS kind"
+    )
     preparation = Preparation(["x"], ["kind"])
     encoders = preparation.fit_folds(rows, 3)
     assert encoders[1] == preparation.fit(rows.where("fold != 1"))
@@ -119,7 +121,8 @@ def test_synthetic_rows_lie_between_near_neighbours_of_their_class(examples, eit
     assert (found.base_id != found.neighbour_id).all()
     assert labels[found.base_id].tolist() == labels[found.neighbour_id].tolist() == found.label.tolist()
     assert np.stack(found.vector) == pytest.approx(bases + found.fraction.to_numpy()[:, None] * (neighbours - bases))
-    closer = np.linalg.norm(bases[:, None] - POINTS, axis=2) < np.linalg.norm(bases - neighbours, axis=1)[:, None] - 1e-9
+    reach = np.linalg.norm(bases - neighbours, axis=1, keepdims=True)
+    closer = np.linalg.norm(bases[:, None] - POINTS, axis=2) < reach - 1e-9
     assert ((closer & (labels == found.label.to_numpy()[:, None])).sum(1) <= 5).mean() >= 0.9
     assert_same_rows(synthetic_rows(rows.repartition(5), 4).drop("vector"), found.drop(columns="vector"))
 
@@ -143,7 +146,8 @@ def test_components_equal_the_eigenvectors_from_numpy(spark, examples):
 
 def test_cluster_costs_belong_to_the_returned_centres(examples):
     points = POINTS + 20 * (np.arange(600) % 3)[:, None]
-    for count, clusters in fetch(kmeans_elbow(examples(points, [0] * 600), [2, 3]).orderBy("cluster_no")).groupby("cluster_count"):
+    elbow = fetch(kmeans_elbow(examples(points, [0] * 600), [2, 3]).orderBy("cluster_no"))
+    for count, clusters in elbow.groupby("cluster_count"):
         distances = np.square(points[:, None] - np.stack(clusters.centre)).sum(2)
         assert clusters.row_count.tolist() == np.bincount(distances.argmin(1)).tolist()
         assert clusters.total_cost.tolist() == pytest.approx([distances.min(1).sum()] * count)

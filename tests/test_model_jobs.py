@@ -82,11 +82,13 @@ def test_cost_regression_generalizes_to_the_latest_year(spark, folder):
 
 def test_oversampling_uses_only_training_applicants(spark, folder):
     job = Applicants.load(spark, folder)
-    vectors = fetch(job.features.where("subset = 'train'")).pivot(index="prospect_id", columns="feature", values="feature_value")
+    cells = fetch(job.features.where("subset = 'train'"))
+    vectors = cells.pivot(index="prospect_id", columns="feature", values="feature_value")
     synthetic, vectors = fetch(job.synthetic), vectors.fillna(0)
     base, neighbour = (vectors.loc[synthetic[end]].to_numpy() for end in ("base_id", "neighbour_id"))
     assert fetch(job.encoding).feature.tolist() == sorted(vectors.columns)
-    assert np.stack(synthetic.features) == pytest.approx(base + synthetic.fraction.to_numpy()[:, None] * (neighbour - base))
+    fractions = synthetic.fraction.to_numpy()[:, None]
+    assert np.stack(synthetic.features) == pytest.approx(base + fractions * (neighbour - base))
     plane = fetch(job.balanced_projection)
     assert plane.approved_flag.value_counts().nunique() == 1
     assert [plane.pc1.mean(), plane.pc1.corr(plane.pc2)] == pytest.approx([0, 0], abs=1e-9)

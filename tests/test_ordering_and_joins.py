@@ -18,7 +18,8 @@ def skewed(table):
     """Half of the rows in one group, a null group, many ties, and some groups of a single row."""
     draw = random.Random(1)
     groups = ["hot"] * 10 + [None] * 4 + ["Я", "a", "A", ""]
-    rows = [(draw.choice([*groups, f"solo{i}"]), i, draw.choice([None, -0.0, 0.0, 1.5, draw.random()])) for i in range(600)]
+    values = [None, -0.0, 0.0, 1.5]
+    rows = [(draw.choice([*groups, f"solo{i}"]), i, draw.choice([*values, draw.random()])) for i in range(600)]
     return table(rows, "key string, id int, x double")
 
 
@@ -34,7 +35,8 @@ def _largest_task_share(spark, df):
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_sums_equal_a_plain_window(skewed, either_strategy, by):
     window = Window.partitionBy(*by).orderBy(F.desc_nulls_last("x"), "id")
-    expected = skewed.withColumns({"so_far": F.sum("id").over(window), "all": F.sum("id").over(Window.partitionBy(*by))})
+    total = F.sum("id")
+    expected = skewed.withColumns({"so_far": total.over(window), "all": total.over(Window.partitionBy(*by))})
     amount = F.col("id")
     found = ordering.running_sums(skewed, by, [*ordering.descending("x"), "id"], {"so_far": amount}, {"all": amount})
     assert_same_rows(found, expected)

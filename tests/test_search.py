@@ -37,7 +37,10 @@ def texts():
 
 def all_similar(texts, length, threshold):
     grams = {text: {f" {text} "[i : i + length] for i in range(max(1, len(text) + 3 - length))} for text in texts}
-    pairs = {frozenset((a, b)): Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b])) for a, b in combinations(texts, 2)}
+    pairs = {
+        frozenset((a, b)): Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b]))
+        for a, b in combinations(texts, 2)
+    }
     return {pair: float(similarity) for pair, similarity in pairs.items() if similarity >= threshold}
 
 
@@ -128,7 +131,8 @@ def test_votes_prefer_twins_then_weight_then_the_smaller_label(table):
 
 def test_retrieval_breaks_ties_by_id_and_needs_a_shared_term(table, either_strategy):
     copies = [(doc_id, "Red fox, red hen") for doc_id in range(300, 100, -1)]
-    documents = table([*copies, (1, "blue whale"), (2, None), (3, "a b c"), (4, "red whale")], "doc_id bigint, text string")
+    others = [(1, "blue whale"), (2, None), (3, "a b c"), (4, "red whale")]
+    documents = table(copies + others, "doc_id bigint, text string")
     questions = table([(1, "RED fox?"), (2, "whale unheard"), (3, "unheard"), (4, None)], "item_id bigint, text string")
     hits = retrieve(documents, questions, 3)
     assert sorted(row[:3] for row in hits.collect()) == [(1, 1, 101), (1, 2, 102), (1, 3, 103), (2, 1, 4), (2, 2, 1)]

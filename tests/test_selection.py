@@ -21,7 +21,8 @@ def walk(costs, budget, most=None):
 
 def select(table, groups, budget, most=None):
     rows = ((key, turn, cost) for key, costs in groups.items() for turn, cost in enumerate(costs))
-    picks = select_under_budget(table(rows, "key string, turn int, cost double"), ["turn"], "cost", budget, ["key"], most)
+    candidates = table(rows, "key string, turn int, cost double")
+    picks = select_under_budget(candidates, ["turn"], "cost", budget, ["key"], most)
     found = picks.orderBy("turn").collect()
     return {key: [(row.turn, row.pick_order, row.spent) for row in found if row.key == key] for key in groups}
 
@@ -41,7 +42,8 @@ def test_random_groups_equal_the_walk(table, either_strategy, most):
     def costs(count):
         return [draw.choice([None, -1.0, 0.0] + [round(draw.expovariate(1 / 30), 2)] * 40) for _ in range(count)]
 
-    groups = {"huge": costs(150), "large": costs(60), None: costs(40), "small": costs(5), "free": [0.0] * 40, "dear": [101.0]}
+    groups = {"huge": costs(150), "large": costs(60), None: costs(40), "small": costs(5)}
+    groups |= {"free": [0.0] * 40, "dear": [101.0]}
     assert select(table, groups, 100, most) == {key: walk(costs, 100, most) for key, costs in groups.items()}
 
 

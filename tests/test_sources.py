@@ -25,7 +25,8 @@ def write(path: Path, content: str) -> str:
 def test_csv_keeps_awkward_text_and_microseconds(spark, table, tmp_path):
     columns = {"id": "int", "name": "string", "at": "timestamp_ntz", "x": "double"}
     names = ['a, "b"', " Мебель ", "two\nlines", "back\\slash\\", "#1", "null", None]
-    rows = table(((i, name, datetime(2025, 9, 1, 3, 4, 5, i), 0.1 + i / 3) for i, name in enumerate(names)), ddl(columns))
+    lines = ((i, name, datetime(2025, 9, 1, 3, 4, 5, i), 0.1 + i / 3) for i, name in enumerate(names))
+    rows = table(lines, ddl(columns))
     write_csv(rows, f"{tmp_path}/new/rows.csv")
     assert_same_rows(read_table(spark, f"{tmp_path}/new/rows.csv", columns), rows, tolerance=0)
     with pytest.raises(AnalysisException, match="already exists"):

@@ -35,7 +35,8 @@ def test_box_stats_equal_numpy(distribution, either_strategy):
     for key, values in VALUES.items():
         q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
         inside = [value for value in values if q1 - 1.5 * (q3 - q1) <= value <= q3 + 1.5 * (q3 - q1)]
-        assert found[key] == pytest.approx([len(values), q1, median, q3, min(inside), max(inside), len(values) - len(inside)])
+        outliers = len(values) - len(inside)
+        assert found[key] == pytest.approx([len(values), q1, median, q3, min(inside), max(inside), outliers])
 
 
 def test_histograms_share_their_bins(distribution):

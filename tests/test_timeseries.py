@@ -55,7 +55,8 @@ def run_filter(numerator, denominator, inputs):
 
 def test_resampling_fills_inner_months(table):
     days = [date(2023, 12, 31), date(2024, 3, 1), date(2024, 3, 31), None]
-    months = resample_monthly(table((("a", day) for day in days), "key string, day date"), SERIES, "day", {"n": F.count("*")})
+    rows = table((("a", day) for day in days), "key string, day date")
+    months = resample_monthly(rows, SERIES, "day", {"n": F.count("*")})
     assert {row.month: row.n for row in months.collect()} == {
         date(2023, 12, 31): 1,
         date(2024, 1, 31): None,
@@ -94,7 +95,8 @@ def test_bisection_finds_the_best_of_all_boxcox_powers(monthly):
 
 def test_correlogram_solves_the_yule_walker_equations(monthly):
     x = run_filter([1], [1, -0.6, 0.2], np.random.default_rng(2).normal(size=61))
-    found = fetch(autocorrelations(monthly({"a": x, "flat": [2] * 30, "short": [1, 2, 4]}), SERIES, "x").orderBy("lag_no"))
+    series = monthly({"a": x, "flat": [2] * 30, "short": [1, 2, 4]})
+    found = fetch(autocorrelations(series, SERIES, "x").orderBy("lag_no"))
     covariances = np.correlate(x - x.mean(), x - x.mean(), "full")[60:90]
     acf = covariances / covariances[0]
     pacf = [np.linalg.solve(acf[abs(np.subtract.outer(range(k), range(k)))], acf[1 : k + 1])[-1] for k in range(1, 30)]
@@ -119,18 +121,21 @@ def dickey_fuller_by_separate_regressions(x):
 
 def test_unit_root_tests_equal_separate_regressions(monthly):
     noise = np.random.default_rng(3).normal(size=200)
-    testable = {"noise": noise, "walk": noise.cumsum(), "lagged": run_filter([1], [1, -0.5, 0.1, 0.4], noise), "short": noise[:9]}
+    lagged = run_filter([1], [1, -0.5, 0.1, 0.4], noise)
+    testable = {"noise": noise, "walk": noise.cumsum(), "lagged": lagged, "short": noise[:9]}
     degenerate = {"flat": [3] * 40, "line": np.arange(40), "tiny": [1, 5, 2]}
     found = {row.key: row for row in stationarity_tests(monthly(testable | degenerate), SERIES, ["x"]).collect()}
     for key, x in testable.items():
-        assert (found[key].used_lag, found[key].adf_statistic) == pytest.approx(dickey_fuller_by_separate_regressions(x))
+        expected = dickey_fuller_by_separate_regressions(x)
+        assert (found[key].used_lag, found[key].adf_statistic) == pytest.approx(expected)
     assert found["noise"].p_value < 0.001 < 0.05 < found["walk"].p_value
     assert all(found[key][3:] == (None, None, None) for key in degenerate)
 
 
 def test_residual_tests_notice_a_bias(table):
     noise = np.random.default_rng(4).normal(size=100)
-    models = table([(0, (noise - noise.mean()).tolist()), (1, (noise + 1).tolist()), (2, None)], "key int, e array<double>")
+    residuals = [(noise - noise.mean()).tolist(), (noise + 1).tolist(), None]
+    models = table(enumerate(residuals), "key int, e array<double>")
     fair, biased, missing = with_residual_tests(models, "e").orderBy("key").collect()
     assert fair.t_p_value == pytest.approx(1)
     assert biased.t_statistic == pytest.approx((noise.mean() + 1) / noise.std(ddof=1) * 10)
@@ -152,7 +157,8 @@ def test_least_squares_reaches_a_minimum_near_the_planted_coefficients():
 
 
 def test_a_seasonal_forecast_is_the_path_without_further_shocks(monthly):
-    changes = run_filter(*reversed(lag_polynomials([0.5], [0.3], [], [-0.6])), np.random.default_rng(6).normal(size=150))
+    noise = np.random.default_rng(6).normal(size=150)
+    changes = run_filter(*reversed(lag_polynomials([0.5], [0.3], [], [-0.6])), noise)
     differencing = np.convolve([1, -1], [1, *[0] * 11, -1])
     x = run_filter([1], differencing, changes)
     arima = Arima(SERIES, "x", [Order(0, 0), Order(1, 1, 1, 1)], differences=(12, 1))
@@ -170,7 +176,8 @@ def test_a_seasonal_forecast_is_the_path_without_further_shocks(monthly):
 def test_regressors_are_weighed_and_carried_into_the_forecast(monthly):
     draw = np.random.default_rng(7)
     plan = draw.uniform(1e6, 5e6, 60)
-    series = {"a": np.column_stack([1.2 * plan + draw.normal(0, 1e3, 60), plan]), "constant": np.column_stack([plan, [7] * 60])}
+    spent = 1.2 * plan + draw.normal(0, 1e3, 60)
+    series = {"a": np.column_stack([spent, plan]), "constant": np.column_stack([plan, [7] * 60])}
     arima = Arima(SERIES, "x", [Order(2, 1)], regressors=["z"])
     ahead = fetch(arima.forecast(arima.fit(monthly(series)), 12, [F.slice("z", -12, 12)]).orderBy("step"))
     assert ahead[ahead.key == "a"].forecast.tolist() == pytest.approx(1.2 * plan[-12:], rel=0.01)
