@@ -34,4 +34,4 @@ TILE_ROWS = Limit("spark.foresift.tileRows", 4_096)
 MAX_CATEGORIES = Limit("spark.foresift.maxCategories", 10_000)
 
 # Most term columns in a topic model; beyond it, rare terms share columns.
-TOPIC_COLUMNS = Limit("spark.foresift.topicColumns", 1 << 20)
+TOPIC_COLUMNS = Limit("spark.foresift.topicColumns", 1 << 18)

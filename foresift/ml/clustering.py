@@ -50,7 +50,8 @@ def kmeans_elbow(points: DataFrame, cluster_counts: Sequence[int], passes: int =
     features = laid_out(vectors, rows, width or 0, len(cluster_counts))
 
     def centres(count: int) -> np.ndarray:
-        found = KMeans(k=count, maxIter=passes, seed=seed).fit(features).clusterCenters()
+        # The block solver fails when there are fewer distinct points than clusters.
+        found = KMeans(k=count, maxIter=passes, seed=seed, solver="row").fit(features).clusterCenters()
         return np.array(found + found[-1:] * (count - len(found)))
 
     clusterings = concurrently(spark, centres, cluster_counts if rows else [])

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foresift.operators.joins import join_balanced
+from foresift.operators.joins import attach_group_row
 from foresift.operators.ordering import running_sums
 from foresift.runtime import materialize
 
@@ -63,7 +63,7 @@ class Distribution:
     def moments(self) -> DataFrame:
         """Per group: ``value_count``, ``mean``, ``squared_deviations`` from it, and the sample ``std``."""
         mean = "IF(count(*) = 1, min(value), sum(value * copies) / sum(copies)) AS mean"
-        centred = self._with_group_columns(self.counts.groupBy(*self.by).agg(F.expr(mean)))
+        centred = attach_group_row(self.counts, self.counts.groupBy(*self.by).agg(F.expr(mean)), self.by)
         sums = centred.groupBy(*self.by).agg(
             F.sum("copies").alias("value_count"),
             F.min("mean").alias("mean"),
@@ -76,7 +76,7 @@ class Distribution:
         boxes = self.quantiles().drop("min_value", "max_value")
         reach = _WHISKER_REACH * (F.col("q3") - F.col("q1"))
         inside = F.col("value").between(F.round(F.col("q1") - reach, 6), F.round(F.col("q3") + reach, 6))
-        return self._with_group_columns(boxes).groupBy(*boxes.columns).agg(
+        return attach_group_row(self.counts, boxes, self.by).groupBy(*boxes.columns).agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
             F.sum(F.when(inside, 0).otherwise(F.col("copies"))).alias("outlier_count"),
@@ -118,7 +118,8 @@ class Distribution:
         number = F.col("point_no")
         at = F.when(number == points, high).otherwise(low + (high - low) * (number - 1) / (points - 1))
         distance = (at - F.col("value")) / F.col("bandwidth")
-        on_grid = self._with_group_columns(widths).selectExpr("*", f"explode(sequence(1, {points})) AS point_no")
+        kernels = attach_group_row(self.counts, widths, self.by)
+        on_grid = kernels.selectExpr("*", f"explode(sequence(1, {points})) AS point_no")
         summed = on_grid.groupBy(*widths.columns, "point_no").agg(
             F.sum(F.col("copies") * F.exp(distance * distance * -0.5)).alias("mass")
         )
@@ -129,9 +130,3 @@ class Distribution:
     def _range(self) -> tuple[float, float]:
         low, high = self.counts.agg(F.min("value"), F.max("value")).first()
         return (0.0, 0.0) if low is None else (low, high)
-
-    def _with_group_columns(self, per_group: DataFrame) -> DataFrame:
-        """The counts, each with its group's row of ``per_group``. A null group is a group like any other."""
-        group = F.struct(F.lit(0).alias("_all"), *self.by)
-        lookup = materialize(per_group.withColumn("_group", group).drop(*self.by))
-        return join_balanced(self.counts.withColumn("_group", group), lookup, ["_group"]).drop("_group")

@@ -7,9 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from foresift.limits import BROADCAST_BYTES, SLAB_ROWS
-from foresift.runtime import SEED, task_count
+from foresift.runtime import SEED, materialize, task_count
 
 # The heaviest keys are salted; any other key then holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
@@ -22,13 +23,24 @@ class DuplicateKeyError(ValueError):
 
 def _row_bytes(df: DataFrame) -> Column:
     """Roughly what a row of ``df`` takes up in a broadcast hash table."""
-    sizes = [str(32 + 8 * len(df.columns))]
-    for name, kind in df.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif "<" in kind:
-            sizes.append(f"coalesce(4 * octet_length(to_json(`{name}`)), 0)")
-    return F.expr(" + ".join(sizes))
+    sizes = (_extra_bytes(f"`{field.name}`", field.dataType) for field in df.schema)
+    return F.expr(" + ".join([f"{32 + 8 * len(df.columns)}L", *sizes]))
+
+
+def _extra_bytes(value: str, kind: DataType) -> str:
+    """SQL: what a value takes up beyond its eight bytes in a row."""
+    match kind:
+        case StringType() | BinaryType():
+            size = f"octet_length({value})"
+        case ArrayType(elementType=NumericType()):
+            size = f"8L * array_size({value})"
+        case StructType():
+            size = " + ".join(["8", *(f"8 + {_extra_bytes(f'{value}.`{one.name}`', one.dataType)}" for one in kind)])
+        case ArrayType() | MapType():
+            size = f"4L * octet_length(to_json({value}))"
+        case _:
+            size = "0"
+    return f"coalesce({size}, 0)"
 
 
 def require_unique(df: DataFrame, key: Sequence[str]) -> int:
@@ -101,6 +113,20 @@ def _hot_key_test(facts: DataFrame, on: list[str], hot_rows: int) -> Column | No
     return F.expr(f"{key} IN ({', '.join(f'{row.key}L' for row in hot)})") if hot else None
 
 
+def group_key(by: Sequence[str]) -> Column:
+    """One never-null value that identifies a row's group, also when ``by`` is empty or holds nulls."""
+    return F.struct(F.lit(0).alias("_all"), *by)
+
+
+def attach_group_row(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the columns of its group's row in ``per_group``; rows whose group has none drop out.
+
+    This does the work of an aggregate over a window, without bringing any group together in one task.
+    """
+    lookup = materialize(per_group.withColumn("_group", group_key(by)).drop(*by))
+    return join_balanced(df.withColumn("_group", group_key(by)), lookup, ["_group"]).drop("_group")
+
+
 def attach_features(anchors: DataFrame, blocks: Sequence[DataFrame], key: str) -> DataFrame:
     """Add blocks that have at most one row per ``key``, keeping the anchors that a block lacks."""
     return reduce(lambda table, block: table.join(block, key, "left"), blocks, anchors)

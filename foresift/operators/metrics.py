@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.functions.numeric import ratio_or_zero
-from foresift.operators.joins import attach_row, join_balanced
+from foresift.operators.joins import attach_group_row
 from foresift.operators.ordering import running_sums
 from foresift.operators.reshape import distinct_values
 from foresift.runtime import materialize
@@ -58,9 +58,9 @@ def ranking_quality(df: DataFrame, label: str, score: str, by: Sequence[str] = (
 def threshold_curves(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Every point of each group's ROC and precision-recall curves, with the group's ``roc_auc``."""
     counts = materialize(threshold_counts(df, label, score, by))
-    areas = materialize(_ranking_quality(counts, by).select(*by, "roc_auc"))
+    areas = _ranking_quality(counts, by).select(*by, "roc_auc")
     predicted = F.col("true_positives") + F.col("false_positives")
-    return (join_balanced(counts, areas, by) if by else attach_row(counts, areas)).select(
+    return attach_group_row(counts, areas, by).select(
         *by,
         "threshold",
         "true_positives",

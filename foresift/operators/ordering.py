@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from foresift.limits import SLAB_ROWS
+from foresift.operators.joins import group_key
 from foresift.runtime import SEED, task_count
 
 Order = Sequence[Column | str]
@@ -44,7 +45,7 @@ def _cut_into_slabs(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame
         return None
     # Slabs are hashed to tasks, which evens out only if there are several of them per task.
     slabs = min(max(slabs, 2 * task_count(df.sparkSession)), _MAX_SLABS, rows)
-    group = F.struct(F.lit(0).alias("_all"), *by)
+    group = group_key(by)
     terms = (F.col(term) if isinstance(term, str) else term for term in order)
     key = F.struct(F.xxhash64(group).alias("group"), *(term.alias(f"term_{i}") for i, term in enumerate(terms)))
     keyed = df.withColumns({"_key": key, "_slab": F.lit(0)})

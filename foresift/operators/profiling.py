@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from foresift.functions.arrays import array_of, constant
 from foresift.operators.distributions import Distribution
-from foresift.operators.joins import attach_row, join_balanced
+from foresift.operators.joins import attach_group_row, attach_row
 from foresift.operators.ordering import top_k
 from foresift.runtime import materialize, small_table
 
@@ -86,7 +86,7 @@ def with_share(df: DataFrame, by: Sequence[str], amount: str, share: str) -> Dat
     """Add each row's share of its group's total ``amount``; null where that total is 0."""
     df = materialize(df)
     totals = df.groupBy(*by).agg(F.sum(amount).alias("_total"))
-    return join_balanced(df, totals, by).select(*df.columns, F.try_divide(amount, "_total").alias(share))
+    return attach_group_row(df, totals, by).select(*df.columns, F.try_divide(amount, "_total").alias(share))
 
 
 def keep_top_categories(df: DataFrame, column: str, k: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresift.operators.joins import attach_row, join_balanced
+from foresift.operators.joins import attach_group_row
 
 
 def min_max_scale(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
@@ -20,4 +20,4 @@ def min_max_scale(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] =
         F.expr(f"try_divide(`{column}` - `_low_{name}`, `_high_{name}` - `_low_{name}`) AS `{name}`")
         for name, column in columns.items()
     )
-    return (join_balanced(df, ranges, by, "left") if by else attach_row(df, ranges)).select(*df.columns, *scaled)
+    return attach_group_row(df, ranges, by).select(*df.columns, *scaled)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numeric import to_cents
 from foresift.limits import WALK_ROWS
-from foresift.operators.joins import join_balanced
+from foresift.operators.joins import group_key, join_balanced
 from foresift.operators.ordering import Order, running_sums
 from foresift.operators.reshape import union_all
 from foresift.runtime import materialize
@@ -36,7 +36,7 @@ def select_under_budget(
     cap = _NO_CAP if max_picks is None else max_picks
     # Each waiting row carries the state of its group's walk: the money that is free and the rows picked.
     waiting = df.select(
-        F.struct(F.lit(0).alias("_all"), *by).alias("walk"),
+        group_key(by).alias("walk"),
         F.struct(*order).alias("turn"),
         to_cents(F.col(cost)).alias("cost"),
         F.struct("*").alias("item"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions.text import char_ngrams, jaccard
 from foresift.limits import TILE_ROWS
-from foresift.operators.joins import join_balanced
+from foresift.operators.joins import group_key, join_balanced
 from foresift.runtime import SEED, materialize, task_count
 
 # A text may miss this many of its grams and still be signed by pairs of grams, whose number is quadratic.
@@ -25,8 +25,8 @@ _MAX_PAIRED_SLACK = 22
 
 def _number_texts(df: DataFrame, text: str, gram_length: int, within: Sequence[str]) -> DataFrame:
     """The distinct texts with an ``id``, their ``grams`` and the ``block`` of values that a match must share."""
-    distinct = df.select(F.col(text).alias("text"), F.struct(F.lit(0), *within).alias("block")).dropna()
-    spread = distinct.repartition(task_count(df.sparkSession), "text").distinct()
+    distinct = df.select(F.col(text).alias("text"), group_key(within).alias("block")).dropna().distinct()
+    spread = distinct.repartition(task_count(df.sparkSession), "text")
     return materialize(
         spread.withColumns({"id": F.monotonically_increasing_id(), "grams": char_ngrams(F.col("text"), gram_length)})
     )

@@ -13,7 +13,7 @@ from foresift.ml.clustering import kmeans_elbow
 from foresift.ml.components import Components
 from foresift.ml.learners import Logistic
 from foresift.ml.validation import fit_and_score
-from foresift.operators.joins import join_balanced
+from foresift.operators.joins import attach_group_row
 from foresift.operators.metrics import accuracy
 from foresift.operators.reshape import union_all
 from foresift.operators.splits import deal_folds
@@ -69,7 +69,7 @@ class DigitStructure(Job):
         points = materialize(stacked.selectExpr("scaling", "image_id", "label", "point[0] AS pc1", "point[1] AS pc2"))
         keys = ["scaling", "label"]
         centres = points.groupBy(keys).agg(F.avg("pc1").alias("centre_pc1"), F.avg("pc2").alias("centre_pc2"))
-        return join_balanced(points, centres, keys).select(*points.columns, "centre_pc1", "centre_pc2")
+        return attach_group_row(points, centres, keys)
 
     @output
     def classifier_comparison(self) -> DataFrame:

@@ -34,9 +34,9 @@ def invalid_lines(reports: DataFrame) -> DataFrame:
 
 
 def _latest_reports(reports: DataFrame) -> DataFrame:
-    return _checked(reports).where("reason IS NULL").groupBy(_MONTH).agg(
-        F.max(F.struct("line_id", "salary")).alias("latest"), F.count("*").alias("reports")
-    )
+    latest = F.struct(F.max("line_id").alias("line_id"), F.max_by("salary", "line_id").alias("salary"))
+    months = _checked(reports.dropna(subset=["salary"])).groupBy(_MONTH)
+    return months.agg(latest.alias("latest"), F.count("month_start").alias("reports")).where("reports > 0")
 
 
 def _judged(latest: DataFrame) -> DataFrame:

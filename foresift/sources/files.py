@@ -54,7 +54,7 @@ def read_csv(
     date_format: str = "yyyy-MM-dd",
     multiline: bool = True,
 ) -> DataFrame:
-    """Read header CSV with quoted fields. An empty field is null; columns with a blank header are dropped.
+    """Read header CSV with quoted fields. Empty fields and NaN are null; columns with a blank header are dropped.
 
     ``columns`` maps names to types and is matched to the header by name; without it, types are inferred.
     Turn ``multiline`` off when no field holds a line break, so that one large file can be split.
@@ -65,10 +65,12 @@ def read_csv(
         header=True, sep=sep, escape='"', multiLine=multiline, dateFormat=date_format, mode="FAILFAST"
     )
     if columns is None:
-        return reader.csv(path, inferSchema=True).drop(*blank)
-    in_file_order = {name: columns.get(name, "string") for name in header}
-    # Spark can check that all files of a folder share one header only if no header cell is blank.
-    return _declared(reader.csv(path, schema=ddl(in_file_order), enforceSchema=bool(blank)), columns, path)
+        rows = reader.csv(path, inferSchema=True).drop(*blank)
+    else:
+        in_file_order = {name: columns.get(name, "string") for name in header}
+        # Spark can check that all files of a folder share one header only if no header cell is blank.
+        rows = _declared(reader.csv(path, schema=ddl(in_file_order), enforceSchema=bool(blank)), columns, path)
+    return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name, kind in rows.dtypes if kind == "double"})
 
 
 def read_json(spark: SparkSession, path: str, columns: Columns, *, multiline: bool = True) -> DataFrame:

@@ -155,7 +155,7 @@ def test_cluster_costs_belong_to_the_returned_centres(examples):
 
 
 def test_clusters_stay_empty_when_points_run_out(examples):
-    assert sorted(fetch(kmeans_elbow(examples(np.ones((4, 2)), [0] * 4), [3])).row_count) == [0, 0, 4]
+    assert sorted(fetch(kmeans_elbow(examples(np.ones((4, 64)), [0] * 4), [3])).row_count) == [0, 0, 4]
 
 
 def test_penalized_regressions_meet_their_optimality_conditions(spark, table):

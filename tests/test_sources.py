@@ -39,6 +39,10 @@ def test_csv_columns_are_matched_by_name_and_blank_headers_dropped(spark, tmp_pa
     assert read_csv(spark, path, {"name": "string", "Цена": "double"}).collect() == [("a,b", 5), (None, None)]
 
 
+def test_not_a_number_is_read_as_missing(spark, tmp_path):
+    assert read_csv(spark, write(tmp_path / "x.csv", "x\nNaN\n1.5\n"), {"x": "double"}).collect() == [(None,), (1.5,)]
+
+
 def test_csv_with_semicolons_and_day_first_dates(spark, tmp_path):
     path = write(tmp_path / "salary_reports.csv", "line_id;series_id;month_text;salary\n1;2;01.02.1996;15.3\n")
     assert SALARY_REPORTS.load(spark, str(tmp_path)).collect() == [(1, 2, "01.02.1996", 15.3)]
