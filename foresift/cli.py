@@ -8,8 +8,6 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import fields
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +34,7 @@ from foresift.plans.planning.portfolio import Portfolio
 from foresift.plans.quality.profiles import InputProfile
 from foresift.plans.salaries.forecast import SalaryForecast
 from foresift.plans.salaries.series import SalaryStore
+from foresift.plans.settings import describe_settings, parse_settings
 from foresift.plans.texts.contexts import Contexts
 from foresift.plans.texts.recipes import RecipeTopics
 from foresift.session import build_session
@@ -82,27 +81,12 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {name: function for name, function in functions if function.__annotations__ == shape}
 
 
-def _plain_settings(job: type[Job]) -> dict[str, object]:
-    """The settings of a job that can be given as text, with their defaults."""
-    plain = (int, float, str, Fraction)
-    return {field.name: field.default for field in fields(job) if isinstance(field.default, plain)}
-
-
-def parse_settings(job: type[Job], assignments: Sequence[str]) -> dict[str, object]:
-    """Read ``name=value`` texts as settings of ``job``, each in the type of its default."""
-    defaults = _plain_settings(job)
-    given = dict(assignment.split("=", 1) for assignment in assignments)
-    if unknown := sorted(given.keys() - defaults.keys()):
-        raise ValueError(f"Unknown settings {unknown}; choose from {list(defaults)}")
-    return {name: type(defaults[name])(text) for name, text in given.items()}
-
-
 def describe_jobs() -> str:
     """Every job with its settings and outputs."""
     lines = []
     for name, job in JOBS.items():
         lines.append(f"{name}: {job.__doc__.splitlines()[0]}")
-        lines += [f"    --set {setting}={default}" for setting, default in _plain_settings(job).items()]
+        lines += [f"    --set {setting}={default}" for setting, default in describe_settings(job).items()]
         lines += [f"    {output}: {getattr(job, output).__doc__.splitlines()[0]}" for output in job.output_names()]
     return "\n".join(lines).replace("``", "")
 

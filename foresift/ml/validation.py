@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-import math
 import random
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
-from itertools import accumulate, batched, product
+from collections.abc import Iterable, Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresift.ml.learners import Classifier, ClassShares, Forest, Learner, fit_all, score_all
+from foresift.ml.learners import Learner, fit_all, score_all
 from foresift.ml.training import TrainingSet
 from foresift.operators.reshape import stack, union_all
 from foresift.runtime import SEED, concurrently, materialize
 
-# How often a row enters a bootstrap sample of a large table: the cumulative Poisson(1) probabilities.
-_BAG_EDGES = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(9)))
-# The sample of a table with this many rows is empty with a chance of 2e-22.
-_NEVER_EMPTY_ROWS = 50
-_TREES_PER_PASS = 25
-
 
 def fit_and_score(
     train: DataFrame, test: DataFrame, learners: Mapping[str, Learner], classes: int, fits: int = 1
@@ -54,48 +46,3 @@ def draw_settings(grid: Mapping[str, Iterable], count: int, seed: int = SEED) ->
     """``count`` different combinations of the grid's values, the same ones for the same seed."""
     combinations = [dict(zip(grid, values)) for values in product(*grid.values())]
     return random.Random(seed).sample(combinations, min(count, len(combinations)))
-
-
-def _times_drawn(tree: int, seed: int) -> str:
-    """SQL: how often a row is in a tree's bootstrap sample. It depends only on the row's ``id``."""
-    # As text, the tree's number stays out of the generated code, which all trees can therefore share.
-    draw = f"shiftrightunsigned(xxhash64('{seed}/{tree}', id), 11)"
-    cases = " ".join(f"WHEN {draw} < {int(edge * 2**53)} THEN {times}D" for times, edge in enumerate(_BAG_EDGES))
-    return f"CASE {cases} ELSE {len(_BAG_EDGES)}D END"
-
-
-def out_of_bag_curve(data: TrainingSet, forest: Forest, tree_counts: Sequence[int]) -> DataFrame:
-    """The error of a binary forest by ``tree_count``, each row judged only by trees that were not grown on it.
-
-    MLlib does not reveal which rows a tree saw, so every tree is fitted here to its own hashed bootstrap
-    weights. Smaller forests are the first trees of the largest. Also returns ``row_count`` and ``scored_rows``.
-    """
-    spark, single = data.rows.sparkSession, replace(forest, trees=1)
-
-    def grow(tree: int) -> Classifier:
-        bag = data.rows.withColumn("weight", F.expr(_times_drawn(tree, forest.seed))).where("weight > 0")
-        if data.size < _NEVER_EMPTY_ROWS and bag.isEmpty():
-            return ClassShares([0.5, 0.5], data.width)
-        return replace(single, seed=forest.seed + tree).fit_weighted(bag)
-
-    def tally(trees: Sequence[tuple[int, Classifier]]) -> DataFrame:
-        """Per row and forest size: the votes of those of ``trees`` that belong to the forest and lack the row."""
-        scored = data.rows
-        for tree, model in trees:
-            scored = model.score(scored, f"tree_{tree}")
-        ballots = (f"IF({_times_drawn(tree, forest.seed)} = 0, tree_{tree}[1], NULL)" for tree, _ in trees)
-        voted = materialize(scored.selectExpr("id", "label", f"array({', '.join(ballots)}) AS ballots"))
-        in_forest = F.expr(f"array_compact(slice(ballots, 1, greatest(tree_count - {trees[0][0]}, 0))) AS votes")
-        per_forest = voted.withColumn("tree_count", F.explode(F.lit(list(tree_counts))))
-        return per_forest.select("tree_count", "id", "label", in_forest)
-
-    trees = list(enumerate(concurrently(spark, grow, range(max(tree_counts)))))
-    votes = union_all(concurrently(spark, tally, batched(trees, _TREES_PER_PASS)))
-    per_row = votes.groupBy("tree_count", "id", "label").agg(
-        F.expr("try_divide(sum(aggregate(votes, 0D, (total, vote) -> total + vote)), sum(size(votes))) AS chance")
-    )
-    return per_row.groupBy("tree_count").agg(
-        F.count("*").alias("row_count"),
-        F.count("chance").alias("scored_rows"),
-        F.expr("avg(int(int(chance > 0.5) != label)) AS oob_error"),
-    )

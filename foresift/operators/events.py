@@ -16,7 +16,6 @@ from foresift.functions.dates import DAY, HOUR, in_units, interval_sql
 from foresift.functions.numeric import sample_std
 from foresift.operators.joins import join_many_to_one
 from foresift.operators.ordering import top_k, with_previous
-from foresift.operators.reshape import stack
 from foresift.runtime import materialize
 
 
@@ -66,12 +65,17 @@ def history_stats(history: DataFrame, key: str, measures: Mapping[str, str]) ->
     )
 
 
+def by_category(events: DataFrame, keep: Sequence[str], dimensions: Mapping[str, Column]) -> DataFrame:
+    """The ``keep`` columns of each event, once per ``dimension`` in which its ``category`` is not null."""
+    categorized = events.select(*keep, *(category.alias(name) for name, category in dimensions.items()))
+    return categorized.unpivot(list(keep), list(dimensions), "dimension", "category").where("category IS NOT NULL")
+
+
 def category_activity(
     history: DataFrame, key: str, dimensions: Mapping[str, Column], windows: Mapping[str, timedelta] | None = None
 ) -> DataFrame:
     """Per entity, ``dimension`` and non-null ``category``: events, their least and mean age, window counts."""
-    tagged = history.select(key, "age", "age_days", stack(dimensions, "dimension", "category"))
-    return tagged.where("category IS NOT NULL").groupBy(key, "dimension", "category").agg(
+    return by_category(history, [key, "age", "age_days"], dimensions).groupBy(key, "dimension", "category").agg(
         F.count("*").alias("event_count"),
         F.min("age_days").alias("min_age_days"),
         F.avg("age_days").alias("mean_age_days"),

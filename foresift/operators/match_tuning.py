@@ -1,9 +1,10 @@
 """Judging n-gram lengths and similarity thresholds for matching, against keys that are taken as the truth.
 
 True pairs come from an equi-join on the key and are counted exactly. False matches cannot be listed: at a
-low threshold nearly every pair is one. They are counted in blocks instead, by comparing probe items with
-the whole table. Small tables are probed completely, which is exact. For large ones, probes are added until
-every count is known closely enough, so the work grows with the table and not with its square.
+low threshold nearly every pair is one. To count them, all items are hashed into a ring of blocks, and each
+block is compared with itself and its next neighbours on the ring. Every pair is then seen with the same known
+chance, independently of any other pair, so the error of the scaled-up count is known whatever the data.
+The reach along the ring grows until that error is small enough, or until the count is exact.
 """
 
 from __future__ import annotations
@@ -21,36 +22,32 @@ from foresift.functions.numeric import ratio_or_zero
 from foresift.functions.text import char_ngrams
 from foresift.limits import TILE_ROWS
 from foresift.operators.metrics import f1_score
-from foresift.operators.reshape import union_all
-from foresift.operators.splits import uniform
-from foresift.operators.tiles import map_tiles, sparse_products
-from foresift.runtime import materialize, ship_with_tasks, small_table, task_count
+from foresift.operators.overlap import cross_source_pairs
+from foresift.operators.reshape import distinct_values, stack
+from foresift.operators.tiles import reduce_tiles, sparse_products
+from foresift.runtime import SEED, materialize, ship_with_tasks, small_table, task_count
 
 ship_with_tasks(__name__)
 
-_FIRST_PROBE_TILES = 4
-_STANDARD_ERRORS = 4.5
+_STANDARD_ERRORS = 5
+# Added to a count when judging its error, so that seeing no pair is not taken as proof that there is none.
+_UNSEEN_PAIRS = 5
 _SETTING = ["gram_length", "threshold_percent"]
 
 
-def _count_false_matches(thresholds: Sequence[int], probes: pa.Table, items: pa.Table) -> pa.Table:
-    """Per probe and threshold: the items of another source and another key that are at least that similar."""
-    probe_sizes, item_sizes = (side["size"].to_numpy().astype(np.float64) for side in (probes, items))
-    labels = [(probes[name].to_numpy(), items[name].to_numpy()) for name in ("source", "key")]
-    reached = []
-    for chunk, shared in sparse_products(probes, items):
-        percent = (100 * shared / (probe_sizes[chunk, None] + item_sizes - shared)).astype(np.uint8)
-        for of_probes, of_items in labels:
-            percent *= of_probes[chunk, None] != of_items
-        reached.extend(np.bincount(row, minlength=101)[::-1].cumsum()[::-1][thresholds] for row in percent)
-    return pa.table({"gram_length": probes["cell"], "id": probes["id"], "matches": reached})
+def _with_grams(items: DataFrame, source: str, key: str, text: str, gram_lengths: Sequence[int]) -> DataFrame:
+    """Per item and ``gram_length``: its ``source``, its ``key``, and the ``size`` and hashed ``codes`` of its grams."""
+    codes = {n: F.transform(char_ngrams(F.col(text), n), lambda gram: F.xxhash64(gram)) for n in gram_lengths}
+    grammed = items.repartition(task_count(items.sparkSession), source, key).select(
+        F.col(source).alias("source"), F.col(key).alias("key"), stack(codes, "gram_length", "codes")
+    )
+    return materialize(grammed.withColumn("size", F.size("codes")))
 
 
 def _true_matches(grammed: DataFrame, settings: DataFrame) -> DataFrame:
     """Per setting: the exact ``true_positives`` and ``false_negatives``."""
-    left, right = (grammed.selectExpr("cell", "key", f"struct(source, size, codes) AS {side}") for side in "ab")
-    pairs = left.join(right, ["cell", "key"]).where("a.source < b.source").selectExpr(
-        "cell AS gram_length", "size(array_intersect(a.codes, b.codes)) AS shared", "a.size + b.size AS sizes"
+    pairs = cross_source_pairs(grammed, ["gram_length", "key"], "source").selectExpr(
+        "gram_length", "size(array_intersect(a.codes, b.codes)) AS shared", "a.size + b.size AS sizes"
     )
     levels = pairs.groupBy("gram_length", F.expr("100L * shared DIV (sizes - shared) AS percent")).count()
     return settings.join(levels, "gram_length", "left").groupBy(_SETTING).agg(
@@ -59,38 +56,71 @@ def _true_matches(grammed: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def _count_in_tile(thresholds: list[int], left: pa.Table, right: pa.Table) -> pa.Table:
+    """Per threshold: the pairs of two blocks that differ in source and in key, yet are at least that similar."""
+    left_sizes, right_sizes = (side["size"].to_numpy().astype(np.float64) for side in (left, right))
+    labels = [(left[name].to_numpy(), right[name].to_numpy()) for name in ("source", "key")]
+    by_percent = np.zeros(101, np.int64)
+    for chunk, shared in sparse_products(left, right):
+        percent = (100 * shared / (left_sizes[chunk, None] + right_sizes - shared)).astype(np.uint8)
+        for of_left, of_right in labels:
+            percent *= of_left[chunk, None] != of_right
+        by_percent += np.bincount(percent.ravel(), minlength=101)
+    at_least = by_percent[::-1].cumsum()[::-1][thresholds]
+    # A block that is compared with itself shows each pair twice.
+    seen = at_least if left["offset"][0].as_py() else at_least // 2
+    lengths = left["gram_length"].take([0] * len(thresholds))
+    return pa.table({"gram_length": lengths, "threshold_percent": thresholds, "seen": seen})
+
+
+def _false_matches_at(
+    grammed: DataFrame, blocks: int, offsets: range, lengths: list[int], thresholds: list[int]
+) -> DataFrame:
+    """Per setting: the false matches ``newly_seen`` between blocks that lie one of ``offsets`` apart."""
+    placed = grammed.where(F.col("gram_length").isin(lengths)).select(
+        "gram_length",
+        F.pmod(F.xxhash64(F.lit(SEED), "source", "key"), F.lit(blocks)).alias("block"),
+        F.xxhash64("source").alias("source"),
+        F.xxhash64("key").alias("key"),
+        "size",
+        "codes",
+        F.explode(F.sequence(F.lit(offsets[0]), F.lit(offsets[-1]))).alias("offset"),
+    )
+    moved = placed.withColumn("block", F.pmod(F.col("block") + F.col("offset"), F.lit(blocks)))
+    counts = reduce_tiles(
+        placed,
+        moved,
+        ["gram_length", "block", "offset"],
+        len(lengths) * blocks * len(offsets),
+        partial(_count_in_tile, thresholds),
+        "gram_length int, threshold_percent int, seen bigint",
+    )
+    return counts.groupBy(_SETTING).agg(F.sum("seen").alias("newly_seen"))
+
+
 def _with_false_matches(
     exact: DataFrame, grammed: DataFrame, gram_lengths: Sequence[int], thresholds: list[int], tolerance: float
 ) -> DataFrame:
-    """Add ``false_positives``, doubling the probes until its error is within ``tolerance`` at every setting."""
-    coded = grammed.withColumns({"source": F.xxhash64("source"), "key": F.xxhash64("key")})
-    items = coded.count() // len(gram_lengths)
-    kernel = partial(_count_false_matches, thresholds)
-    batches: list[DataFrame] = []
-    done, share = 0.0, min(1.0, _FIRST_PROBE_TILES * TILE_ROWS.of(coded.sparkSession) / max(items, 1))
-    while True:
-        probes = coded.where((uniform("id") >= done) & (uniform("id") < share))
-        sizes = dict.fromkeys(gram_lengths, (math.ceil(items * (share - done)), items))
-        counted = map_tiles(probes, coded, sizes, kernel, "gram_length int, id bigint, matches array<bigint>")
-        per_probe = counted.groupBy("gram_length", "id").agg(
-            F.expr(f"array({', '.join(f'double(sum(matches[{i}]))' for i in range(len(thresholds)))}) AS matches")
-        )
-        levels = per_probe.select("gram_length", F.explode(F.map_from_arrays(F.lit(thresholds), "matches")))
-        sums = levels.groupBy("gram_length", F.col("key").alias("threshold_percent")).agg(
-            F.expr("count(*) AS probes"), F.expr("sum(value) AS total"), F.expr("sum(value * value) AS squares")
-        )
-        batches.append(materialize(sums))
-        mean, variance = "sum(total) / sum(probes)", "sum(squares) / sum(probes) - pow(sum(total) / sum(probes), 2)"
-        # Every pair has two ends that could be the probe, hence the halves.
-        estimate = union_all(batches).groupBy(_SETTING).agg(
-            F.expr(f"bigint(round({mean} * {items} / 2)) AS false_positives"),
-            F.expr(f"sqrt(abs({variance}) * (1 / sum(probes) - 1 / {max(items, 1)})) * {items} / 2 AS error"),
-        )
-        both = exact.join(estimate, _SETTING, "left").fillna(0)
-        allowed = tolerance * (F.col("true_positives") + F.col("false_positives"))
-        if share == 1.0 or both.where(F.col("error") * _STANDARD_ERRORS > allowed).isEmpty():
-            return both.drop("error")
-        done, share = share, min(1.0, 2 * share)
+    """Add ``false_positives``, reaching further for each gram length until all its settings are within tolerance."""
+    block_rows = TILE_ROWS.of(grammed.sparkSession) / 2
+    # On a ring of odd length, any two blocks are exactly one offset of at most half the ring apart.
+    blocks = math.ceil(grammed.count() / len(gram_lengths) / block_rows) | 1
+    seen, chance = F.col("seen"), F.col("chance")
+    error = _STANDARD_ERRORS * F.sqrt((seen + _UNSEEN_PAIRS) * (1 - chance)) / chance
+    is_vague = error > tolerance * (F.col("true_positives") + seen / chance)
+
+    counts = exact.withColumns({"seen": F.lit(0), "chance": F.lit(0.0)})
+    lengths, nearest = list(gram_lengths), 0
+    while lengths:
+        furthest = min(2 * nearest + 1, blocks // 2)
+        found = _false_matches_at(grammed, blocks, range(nearest, furthest + 1), lengths, thresholds)
+        updates = {
+            "seen": seen + F.coalesce("newly_seen", F.lit(0)),
+            "chance": F.when(F.col("gram_length").isin(lengths), (2 * furthest + 1) / blocks).otherwise(chance),
+        }
+        counts = materialize(counts.join(found, _SETTING, "left").withColumns(updates).drop("newly_seen"))
+        lengths, nearest = distinct_values(counts.where(is_vague), "gram_length"), furthest + 1
+    return counts.withColumn("false_positives", F.round(seen / chance).cast("bigint"))
 
 
 def threshold_sweep(
@@ -105,26 +135,13 @@ def threshold_sweep(
     """Precision, recall and F1 of cross-source matching for each gram length and threshold (1 to 100).
 
     ``items`` has one row per source and key. ``false_positives`` is within ``tolerance`` times the number
-    of predicted pairs. ``best_for_length`` and ``best_overall`` mark the highest F1, then precision, recall.
+    of predicted pairs; a tolerance of 0 makes it exact. ``best_for_length`` and ``best_overall`` mark the
+    highest F1, then precision, then recall.
     """
-    spark = items.sparkSession
     grid = [(length, percent) for length in gram_lengths for percent in threshold_percents]
-    settings = small_table(spark, grid, "gram_length int, threshold_percent int")
-    per_length = (
-        F.struct(
-            F.lit(length).alias("cell"),
-            F.transform(char_ngrams(F.col(text), length), lambda gram: F.xxhash64(gram)).alias("codes"),
-        )
-        for length in gram_lengths
-    )
-    grammed = items.repartition(task_count(spark), key).select(
-        F.xxhash64(source, key).alias("id"),
-        F.col(source).alias("source"),
-        F.col(key).alias("key"),
-        F.inline(F.array(*per_length)),
-    )
-    grammed = materialize(grammed.withColumn("size", F.size("codes")))
-    exact = materialize(_true_matches(grammed, settings))
+    settings = small_table(items.sparkSession, grid, "gram_length int, threshold_percent int")
+    grammed = _with_grams(items, source, key, text, gram_lengths)
+    exact = _true_matches(grammed, settings)
     counts = _with_false_matches(exact, grammed, gram_lengths, list(threshold_percents), tolerance)
 
     right = F.col("true_positives")

@@ -65,9 +65,12 @@ def _cells_within(vectors: np.ndarray, centres: np.ndarray, reach: np.ndarray |
     home = to_centres.argmin(1)
     if reach is None:
         return home[:, None] == np.arange(len(centres))
-    between = np.sqrt(np.maximum(_squared_distances(centres[home], centres), 1e-12))
-    to_border = (to_centres - to_centres.min(1, keepdims=True)) / (2 * between)
-    return to_border <= reach[:, None] * (1 + 1e-9) + 1e-9
+    # Far from the origin, squared distances are small differences of large numbers. In doubt, a cell is visited.
+    rounding = 1e-12 * ((np.square(vectors).sum(1) + np.square(reach))[:, None] + np.square(centres).sum(1)) + 1e-300
+    between = np.sqrt(np.abs(_squared_distances(centres[home], centres)) + rounding)
+    # The border with another cell lies this far away, times twice the distance between the two centres.
+    lead = to_centres - to_centres.min(1, keepdims=True)
+    return lead <= 2 * between * reach[:, None] + rounding
 
 
 def _route(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,21 +87,44 @@ def _route(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
 
 
+def _shortlists(
+    sought: np.ndarray, known: np.ndarray, radius: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield index pairs of queries and points, among which are each query's ``k`` nearest within its radius.
+
+    They come from a single-precision matrix product, with a margin wide enough for its rounding errors.
+    """
+    origin, single = known.mean(0), np.finfo(np.float32)
+    unit = max(np.abs(side - origin).max(initial=0) for side in (sought, known)) or 1.0
+    sought, known = (((side - origin) / unit).astype(np.float32) for side in (sought, known))
+    query_norms, point_norms = np.square(sought).sum(1), np.square(known).sum(1)
+    reach, last = np.square(radius / unit), min(k, len(known)) - 1
+    error = 8 * (known.shape[1] + 4) * single.eps
+
+    def with_margin(squared_distance: np.ndarray, query: np.ndarray | slice) -> np.ndarray:
+        bound = squared_distance * (1 + error) - query_norms[query] * (1 - error) + single.tiny
+        return bound.clip(max=single.max).astype(np.float32)
+
+    for chunk in chunks(len(sought)):
+        # Squared distances, less the query's own norm, which does not affect their order.
+        rough = point_norms + (-2 * sought[chunk]) @ known.T
+        hopeful = np.flatnonzero(rough.min(1) <= with_margin(reach[chunk], chunk))
+        rough, query = rough[hopeful], hopeful + chunk.start
+        kth = np.partition(rough, last)[:, last] + query_norms[query]
+        row, point = (rough <= with_margin(np.minimum(kth, reach[query]), query)[:, None]).nonzero()
+        yield query[row], point
+
+
 def _search_tile(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
     """Each query's ``k`` nearest points of a block, as far as they lie within its ``radius``.
 
-    A matrix product shortlists them. Their distances are then taken from plain differences, so that equal
-    vectors are at exactly 0 and copies tie exactly, whichever block they are in.
+    Distances are taken from plain differences, so that equal vectors are at exactly 0 and copies tie
+    exactly, whichever block they are in.
     """
     points = points.sort_by("id")
     sought, known, radius = as_matrix(queries["vector"]), as_matrix(points["vector"]), queries["radius"].to_numpy()
-    half_norms, last = (known * known).sum(1) / 2, min(k, len(known)) - 1
-    slack = 1e-9 * (half_norms.max() + (sought * sought).sum(1))
     found = []
-    for chunk in chunks(len(sought)):
-        rough = half_norms - sought[chunk] @ known.T
-        query, point = (rough <= (np.partition(rough, last)[:, last] + slack[chunk])[:, None]).nonzero()
-        query = query + chunk.start
+    for query, point in _shortlists(sought, known, radius, k):
         distance = np.sqrt(np.square(sought[query] - known[point]).sum(1))
         best = first_per_row(query, distance, k)
         best = best[distance[best] <= radius[query[best]]]

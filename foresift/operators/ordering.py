@@ -1,8 +1,8 @@
 """Positions, running sums and neighbours within ordered groups of any size.
 
-A plain window sorts each group in one task. Here a sample of the rows cuts the order into slabs of about
-equal size, the window runs within each slab, and a small table of slab totals carries the result across
-the cuts. Only groups that a cut passes through need that table, so it has at most three rows per slab.
+A plain window sorts each group in one task. Here a sample of the rows finds the groups that are too large
+for that and cuts them into slabs of about equal size. The window runs within each slab, and a small table
+of slab totals carries the result across the cuts. Without a large group, the plain window is all that runs.
 The sample affects only the balance of the work, never the result.
 
 ``order`` is always ascending with nulls first (see :func:`descending`) and should be unique within a group.
@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,9 +25,18 @@ from foresift.runtime import SEED, task_count
 
 Order = Sequence[Column | str]
 
+# Bounds the sample, the cuts that travel in the plan and the slab totals that are broadcast.
 _MAX_SLABS = 16_384
 _SAMPLES_PER_SLAB = 32
-_CELL = ["_cut_group", "_slab"]
+_SLAB = ["_cut_group", "_slab"]
+
+
+class _Cuts(NamedTuple):
+    """The sorted array of ``keys`` at which slabs end, their ``count``, and the hashes of the ``groups`` they cut."""
+
+    keys: Column
+    count: int
+    groups: list[int]
 
 
 def descending(number: Column | str) -> list[Column]:
@@ -34,40 +44,62 @@ def descending(number: Column | str) -> list[Column]:
     return [F.isnull(number), F.negative(number)]
 
 
+def _find_cuts(keys: DataFrame) -> _Cuts | None:
+    """Where to cut the groups that exceed a slab; None if there are none. ``_key`` starts with the ``group``."""
+    spark = keys.sparkSession
+    rows, slab_rows = keys.count(), SLAB_ROWS.of(spark)
+    if rows <= slab_rows:
+        return None
+    # Slabs are hashed to tasks, which evens out only if there are several of them per task.
+    slabs = min(max(math.ceil(rows / slab_rows), 4 * task_count(spark)), _MAX_SLABS, rows)
+    stride = min(_SAMPLES_PER_SLAB, rows // slabs)
+    rate = slabs * stride / rows
+
+    same_group = Window.partitionBy("_key.group")
+    sample = keys.sample(rate, SEED).withColumns(
+        {"place": F.row_number().over(same_group.orderBy("_key")), "size": F.count("*").over(same_group)}
+    )
+    chosen = sample.where((F.col("size") > rate * slab_rows) & (F.col("place") % stride == 0))
+    as_json, count, groups = chosen.agg(
+        F.to_json(F.collect_list("_key")), F.count("*"), F.collect_set("_key.group")
+    ).first()
+    if not count:
+        return None
+    return _Cuts(F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema["_key"].dataType))), count, groups)
+
+
 def _cut_into_slabs(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame | None:
-    """``df`` with each row's ``_slab`` and ``_cut_group``; None if all rows fit into one slab.
+    """``df`` with each row's ``_slab`` and its ``_cut_group``, which is null unless the group is cut.
 
-    ``_cut_group`` names the row's group if a cut passes through it, and is the same for all other rows.
+    Returns None if no group needs cutting.
     """
-    rows = df.count()
-    slabs = min(math.ceil(rows / SLAB_ROWS.of(df.sparkSession)), _MAX_SLABS)
-    if slabs <= 1:
-        return None
-    # Slabs are hashed to tasks, which evens out only if there are several of them per task.
-    slabs = min(max(slabs, 2 * task_count(df.sparkSession)), _MAX_SLABS, rows)
     group = group_key(by)
     terms = (F.col(term) if isinstance(term, str) else term for term in order)
-    key = F.struct(F.xxhash64(group).alias("group"), *(term.alias(f"term_{i}") for i, term in enumerate(terms)))
-    keyed = df.withColumns({"_key": key, "_slab": F.lit(0)})
-
-    stride = min(_SAMPLES_PER_SLAB, rows // slabs)
-    sample = keyed.select("_key").sample(slabs * stride / rows, SEED)
-    chosen = F.filter(F.sort_array(F.collect_list("_key")), lambda _, index: index % stride == stride - 1)
-    as_json, cut_count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(keyed.schema["_key"].dataType)))
+    keyed = df.withColumn(
+        "_key", F.struct(F.xxhash64(group).alias("group"), *(term.alias(f"term_{i}") for i, term in enumerate(terms)))
+    )
+    cuts = _find_cuts(keyed.select("_key"))
+    if cuts is None:
+        return None
+    is_large = F.expr(f"_key.group IN ({', '.join(f'{code}L' for code in cuts.groups)})")
+    keyed = keyed.withColumns({"_cut_group": F.when(is_large, group), "_slab": F.lit(0)})
 
     # A row's slab is the number of cuts below its key. Each projection is one step of a binary search.
-    slab, key = F.col("_slab"), F.col("_key")
-    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
-        keyed = keyed.withColumn("_slab", slab + F.when(F.get(cuts, slab + (step - 1)) < key, step).otherwise(0))
-    is_cut = (F.get(cuts["group"], slab - 1) == key["group"]) | (F.get(cuts["group"], slab) == key["group"])
-    return keyed.withColumn("_cut_group", F.struct(F.when(is_cut, group).alias("group"))).drop("_key")
+    slab = F.col("_slab")
+    for step in (1 << bit for bit in reversed(range(cuts.count.bit_length()))):
+        lies_beyond = F.col("_cut_group").isNotNull() & (F.get(cuts.keys, slab + (step - 1)) < F.col("_key"))
+        keyed = keyed.withColumn("_slab", slab + F.when(lies_beyond, step).otherwise(0))
+    return keyed.drop("_key")
+
+
+def _slabs_of_cut_groups(slabbed: DataFrame) -> GroupedData:
+    return slabbed.where(F.col("_cut_group").isNotNull()).groupBy(_SLAB)
 
 
-def _with_carry(local: DataFrame, per_cell: DataFrame, carry: Column, final: Mapping[str, Column]) -> DataFrame:
+def _with_carry(local: DataFrame, per_slab: DataFrame, carry: Column, final: Mapping[str, Column]) -> DataFrame:
     """Complete the results within slabs by ``final``, which may use ``_carry``: null unless the group is cut."""
-    carried = per_cell.select(*_CELL, F.when(F.col("_cut_group.group").isNotNull(), carry).alias("_carry"))
-    return local.join(F.broadcast(carried), _CELL, "left").withColumns(dict(final)).drop(*_CELL, "_carry")
+    carried = per_slab.select(*_SLAB, carry.alias("_carry"))
+    return local.join(F.broadcast(carried), _SLAB, "left").withColumns(dict(final)).drop(*_SLAB, "_carry")
 
 
 def running_sums(
@@ -88,7 +120,8 @@ def running_sums(
     if slabbed is None:
         return df.withColumns(local)
 
-    per_cell = slabbed.groupBy(_CELL).agg(*(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()))
+    amounts = {**sums, **totals}
+    per_slab = _slabs_of_cut_groups(slabbed).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
     all_slabs = Window.partitionBy("_cut_group")
     earlier_slabs = all_slabs.orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(
@@ -97,7 +130,7 @@ def running_sums(
     )
     final = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in sums}
     final |= {name: F.coalesce(F.col("_carry")[name], name) for name in totals}
-    return _with_carry(slabbed.withColumns(local), per_cell, carry, final)
+    return _with_carry(slabbed.withColumns(local), per_slab, carry, final)
 
 
 def with_position(
@@ -114,9 +147,9 @@ def with_previous(df: DataFrame, by: Sequence[str], column: str, previous: str)
     if slabbed is None:
         return df.withColumn(previous, F.lag(column).over(Window.partitionBy(*by).orderBy(column)))
     local = slabbed.withColumn(previous, F.lag(column).over(Window.partitionBy(*by, "_slab").orderBy(column)))
-    per_cell = slabbed.groupBy(_CELL).agg(F.max(column).alias("last"))
+    per_slab = _slabs_of_cut_groups(slabbed).agg(F.max(column).alias("last"))
     carry = F.lag("last").over(Window.partitionBy("_cut_group").orderBy("_slab"))
-    return _with_carry(local, per_cell, carry, {previous: F.coalesce(previous, "_carry")})
+    return _with_carry(local, per_slab, carry, {previous: F.coalesce(previous, "_carry")})
 
 
 def centred_mean(df: DataFrame, by: Sequence[str], position: str, value: str, reach: int, result: str) -> DataFrame:

@@ -9,6 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.arrays import constant
+from foresift.operators.joins import join_balanced
+from foresift.runtime import materialize
+
+
+def shared_items(df: DataFrame, value: str, source: str, min_sources: int) -> DataFrame:
+    """The rows whose ``value`` occurs in at least ``min_sources`` different sources."""
+    holders = df.select(value, source).distinct().groupBy(value).count()
+    shared = materialize(holders.where(F.col("count") >= min_sources).select(value))
+    return join_balanced(df, shared, [value], "left_semi")
+
+
+def cross_source_pairs(df: DataFrame, on: Sequence[str], source: str) -> DataFrame:
+    """The unordered pairs of rows from different sources that agree in ``on``, as structs ``a`` and ``b``.
+
+    ``df`` has at most one row per ``on`` and source, so no value gives more pairs than the sources do.
+    """
+    left, right = (df.select(*on, F.struct(*df.drop(*on).columns).alias(side)) for side in "ab")
+    return left.join(right, list(on)).where(F.col("a")[source] < F.col("b")[source])
 
 
 def venn_regions(df: DataFrame, value: str, source: str) -> DataFrame:

@@ -21,7 +21,7 @@ def union_tagged(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
     return union_all(df.select(F.lit(key).alias(tag), "*") for key, df in frames.items())
 
 
-def stack(values: Mapping[str, Column], name: str, value: str) -> Column:
+def stack(values: Mapping[object, Column], name: str, value: str) -> Column:
     """A generator of one row per expression, holding its key as ``name`` and its result as ``value``."""
     return F.inline(F.array(*(F.struct(F.lit(key).alias(name), item.alias(value)) for key, item in values.items())))
 

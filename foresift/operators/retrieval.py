@@ -18,13 +18,23 @@ from foresift.functions.text import terms
 from foresift.operators.joins import join_balanced
 from foresift.operators.ordering import top_k
 from foresift.operators.tiles import first_per_row, map_tiles, sparse_products
-from foresift.runtime import materialize, ship_with_tasks, task_count
+from foresift.runtime import materialize, ship_with_tasks, spread, task_count
 
 ship_with_tasks(__name__)
 
 _DECIMALS = 9
 
 
+def _vocabulary(documents: DataFrame, questions: DataFrame, document_count: int) -> DataFrame:
+    """Per ``term`` of the documents: a unique ``code``, its smoothed ``idf``, and whether any question ``asked`` it."""
+    texts = documents.selectExpr("text", "false AS asked").union(questions.selectExpr("text", "true"))
+    mentions = spread(texts).select("asked", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+    counted = mentions.groupBy("term").agg(F.expr("count_if(NOT asked) AS holders"), F.max("asked").alias("asked"))
+    idf = F.log((1 + document_count) / (1 + F.col("holders"))) + 1
+    code = F.monotonically_increasing_id()
+    return materialize(counted.where("holders > 0").select("term", "asked", code.alias("code"), idf.alias("idf")))
+
+
 def _term_counts(texts: DataFrame, key: str) -> DataFrame:
     """Per ``id`` and ``term``: its ``count``. Shuffling whole texts first is cheaper than shuffling their terms."""
     placed = texts.select(F.col(key).alias("id"), "text").repartition(task_count(texts.sparkSession), "id")
@@ -63,17 +73,10 @@ def retrieve(documents: DataFrame, questions: DataFrame, k: int) -> DataFrame:
     and ties go to the smaller id. Documents that share no term with a question are never returned.
     """
     sizes = questions.count(), documents.count()
-    in_documents, in_questions = _term_counts(documents, "doc_id"), _term_counts(questions, "item_id")
-    mentions = in_documents.selectExpr("term", "false AS asked").union(in_questions.selectExpr("term", "true"))
-    counted = mentions.groupBy("term").agg(F.expr("count_if(NOT asked) AS holders"), F.expr("max(asked) AS asked"))
-    vocabulary = materialize(
-        counted.where("holders > 0").selectExpr(
-            "term", "asked", "monotonically_increasing_id() AS code", f"ln({1 + sizes[1]} / (1 + holders)) + 1 AS idf"
-        )
-    )
+    vocabulary = _vocabulary(documents, questions, sizes[1])
     hits = map_tiles(
-        _vectors(in_questions, vocabulary.where("asked")),
-        _vectors(in_documents, vocabulary),
+        _vectors(_term_counts(questions, "item_id"), vocabulary.where("asked")),
+        _vectors(_term_counts(documents, "doc_id"), vocabulary),
         {0: sizes},
         partial(_best_in_tile, k),
         "item_id bigint, doc_id bigint, similarity double",

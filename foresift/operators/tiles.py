@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foresift.limits import TILE_ROWS
@@ -15,6 +15,8 @@ from foresift.runtime import ship_with_tasks, small_table, task_count
 
 ship_with_tasks(__name__)
 
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 # Rows of a block that are worked on at a time, so that their results stay in the processor's cache.
 _CHUNK_ROWS = 128
 # A code that joins more than this share of a block's pairs is cheaper to handle by a dense product.
@@ -82,36 +84,46 @@ def sparse_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[slice, np
         yield chunk, products
 
 
+def reduce_tiles(
+    left: DataFrame, right: DataFrame, tile: Sequence[str], tile_count: int, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Apply ``kernel`` to the left and the right rows of each ``tile`` that has both.
+
+    The caller keeps tiles to a bounded size. The kernel is expected to reduce its tile, not to emit the pairs.
+    """
+    spark = left.sparkSession
+    tasks = max(1, min(task_count(spark), tile_count))
+    empty = small_table(spark, [], schema).toArrow()
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # Fresh column identities let both sides derive from the same table.
+        own = side.selectExpr(*(f"`{name}` AS `{name}`" for name in side.columns))
+        return own.repartition(tasks, *tile).groupBy(*tile)
+
+    def on_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return kernel(left_rows, right_rows).cast(empty.schema) if len(left_rows) and len(right_rows) else empty
+
+    return grouped(left).cogroup(grouped(right)).applyInArrow(on_tile, schema)
+
+
 def map_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    sizes: Mapping[int, tuple[int, int]],
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    left: DataFrame, right: DataFrame, sizes: Mapping[int, tuple[int, int]], kernel: Kernel, schema: str
 ) -> DataFrame:
     """Apply ``kernel`` to blocks of rows such that each left row meets each right row of its ``cell`` once.
 
     Both sides have the columns ``cell`` and ``id``. ``sizes`` gives every cell's left and right row counts.
     A cell is cut by a hash of ``id`` into as many tiles as its size calls for, so a crowded cell simply
-    becomes more tasks. The kernel is expected to reduce its block, not to emit the pairs.
+    becomes more tasks.
     """
     spark = left.sparkSession
     tile_rows = TILE_ROWS.of(spark)
     cuts = [(cell, *(math.ceil(rows / tile_rows) for rows in both)) for cell, both in sizes.items() if all(both)]
     grid = F.broadcast(small_table(spark, cuts, "cell int, _rows int, _columns int"))
-    tasks = max(1, min(task_count(spark), sum(rows * columns for _, rows, columns in cuts)))
-
-    def place(side: DataFrame, row: str, column: str):
-        # Fresh column identities let both sides derive from the same table.
-        own = (f"`{name}` AS `{name}`" for name in side.columns)
-        placed = side.join(grid, "cell").selectExpr(*own, f"{row} AS _row", f"{column} AS _column")
-        return placed.repartition(tasks, "cell", "_row", "_column").groupBy("cell", "_row", "_column")
-
-    empty = small_table(spark, [], schema).toArrow()
 
-    def on_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        return kernel(left_rows, right_rows).cast(empty.schema) if len(left_rows) and len(right_rows) else empty
+    def place(side: DataFrame, row: str, column: str) -> DataFrame:
+        return side.join(grid, "cell").select(*side.columns, F.expr(row).alias("_row"), F.expr(column).alias("_column"))
 
     rows = place(left, "int(pmod(xxhash64(id, 1), _rows))", "explode(sequence(0, _columns - 1))")
     columns = place(right, "explode(sequence(0, _rows - 1))", "int(pmod(xxhash64(id, 2), _columns))")
-    return rows.cogroup(columns).applyInArrow(on_tile, schema)
+    tile_count = sum(down * across for _, down, across in cuts)
+    return reduce_tiles(rows, columns, ["cell", "_row", "_column"], tile_count, kernel, schema)

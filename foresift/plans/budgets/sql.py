@@ -1,6 +1,6 @@
 """The exact budget queries in DuckDB SQL, written for clarity and not for scale."""
 
-from foresift.timeseries.sql import decomposition_sql, snapped_sql
+from foresift.timeseries.sql import boxcox_sql, decomposition_sql, snapped_sql
 
 
 def _half_even_mean(column: str) -> str:
@@ -68,3 +68,15 @@ WITH {_MONTHS},
 long_enough AS (FROM series QUALIFY count(*) OVER (PARTITION BY company_id) >= 24),
 {decomposition_sql("long_enough", "company_id", "month_end", "actual")}
 """
+
+BUDGET_BOXCOX_DIFFERENCES_SQL = f"""
+WITH {_MONTHS},
+admitted AS (
+    SELECT company_id, month_end, actual FROM series WINDOW whole AS (PARTITION BY company_id)
+    QUALIFY count(*) OVER whole >= 24 AND min(actual) OVER whole >= 0 AND count(DISTINCT actual) OVER whole > 1
+),
+{boxcox_sql("admitted", "company_id", "(actual + 1)")}
+SELECT *, transformed - lag(transformed) OVER w AS first_diff,
+    transformed - lag(transformed, 12) OVER w AS seasonal_diff
+FROM stabilized WINDOW w AS (PARTITION BY company_id ORDER BY month_end)
+"""

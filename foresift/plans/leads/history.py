@@ -29,6 +29,9 @@ RECENT_EVENTS = 3
 DISTINCT_COUNTS = {"type_count": "type", "active_days": "day", "source_count": "source", "context_count": "context"}
 ENTROPIES = {"type_entropy": "type", "context_entropy": "context", "source_entropy": "source"}
 
+# These are 0 for a lead without history, whose other statistics are null.
+HISTORY_COUNTS = ["event_count", *DISTINCT_COUNTS]
+
 _TIME_ORDER = ("event_ts", "event_id")
 
 
@@ -77,9 +80,12 @@ class LeadHistory:
 
     def stats(self) -> DataFrame:
         """Per lead: :meth:`volume`, and how many different types, days, sources and contexts it has."""
-        counts = ["event_count", *DISTINCT_COUNTS]
         stats = self._for_every_lead(self.volume(), self._variety().select(KEY, *DISTINCT_COUNTS))
-        return stats.select(KEY, *counts, *stats.drop(KEY, *counts).columns).fillna(0, counts)
+        return stats.select(KEY, *HISTORY_COUNTS, *stats.drop(KEY, *HISTORY_COUNTS).columns).fillna(0, HISTORY_COUNTS)
+
+    def categories(self, dimensions: Sequence[str]) -> DataFrame:
+        """Each ``dimension`` and ``category`` that occurs in the history of any lead."""
+        return point_in_time.by_category(self.events, [], _dimensions(dimensions)).distinct()
 
     def activity(self, dimensions: Sequence[str], windows: Mapping[str, timedelta] | None = None) -> DataFrame:
         """Per lead, dimension and category that occurs: events, their ages and their counts in ``windows``."""
@@ -98,17 +104,16 @@ class LeadHistory:
         return self._for_every_lead(self.gaps(), self._variety().drop(*DISTINCT_COUNTS))
 
     def ends(self) -> DataFrame:
-        """Per lead: its first event as the struct ``earliest`` and its last ones as ``latest_<n>``."""
+        """Per lead with history: its first event as the struct ``earliest`` and its last ones as ``latest_<n>``."""
         details = ["event_type", "ctx_seq", "src_slot", "event_price", "assignment_price"]
-        return self._for_every_lead(
-            point_in_time.last_events(self.events, KEY, _TIME_ORDER, details, RECENT_EVENTS),
-            point_in_time.first_event(self.events, KEY, _TIME_ORDER, ["event_price"]),
-        )
+        latest = point_in_time.last_events(self.events, KEY, _TIME_ORDER, details, RECENT_EVENTS)
+        return latest.join(point_in_time.first_event(self.events, KEY, _TIME_ORDER, ["event_price"]), KEY)
 
     def last_events(self) -> DataFrame:
         """Per lead: its last actions, the latest transition, and how the price it looked at has moved."""
         numbers, texts = last_event_numbers(), last_event_texts()
-        described = self.ends().withColumns({"last_type": F.col("latest_1.event_type"), **numbers, **texts})
+        ends = self._for_every_lead(self.ends())
+        described = ends.withColumns({"last_type": F.col("latest_1.event_type"), **numbers, **texts})
         return described.select(
             KEY, "last_type", "last_price", "last_source", *texts, "price_change", "price_vs_assignment"
         )

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from foresift.operators.distributions import MEDIAN, Distribution
 from foresift.operators.ordering import top_k
+from foresift.operators.overlap import shared_items
 from foresift.operators.reshape import pivot_values
 from foresift.plans.job import output
 from foresift.plans.pharmacy.catalog import Catalog
 from foresift.runtime import materialize, small_table
 
 _WIDEST_SPREADS = 15
+_SPREAD_BINS = 25
 
 
 class PriceComparison(Catalog):
@@ -62,6 +64,24 @@ class PriceComparison(Catalog):
         measured = self.spreads.dropna(subset=["spread_percent"])
         return top_k(measured, [F.desc("spread_percent"), "product_key"], _WIDEST_SPREADS)
 
+    @output
+    def spread_histogram(self) -> DataFrame:
+        """How many products have a spread of so many percent."""
+        bins = Distribution.of(self.spreads, "spread_percent").histogram(_SPREAD_BINS)
+        return bins.withColumnRenamed("value_count", "product_count")
+
+    @output
+    def shared_price_boxes(self) -> DataFrame:
+        """Per pharmacy: box-plot figures of its prices for the shared products."""
+        boxes = Distribution.of(self._shared_prices, "price", ["pharmacy"]).box_stats()
+        return boxes.withColumnRenamed("value_count", "priced_products")
+
+    @output
+    def common_offers(self) -> DataFrame:
+        """Every line and store that lists a product of the common basket, to check the matches by eye."""
+        lines = shared_items(materialize(self.lines), "product_key", "pharmacy", len(self.pharmacies))
+        return lines.select("product_key", "pharmacy", "layout", "row_id", "product_name", F.inline("cells"))
+
     @output
     def median_prices(self) -> DataFrame:
         """The shared products with one price column per pharmacy."""
@@ -116,3 +136,18 @@ def cheapest_pharmacy_leaderboard(spark: SparkSession, folder: str) -> DataFrame
 def basket_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Price one basket, of the products that every pharmacy lists, at each of them."""
     return PriceComparison.load(spark, folder).basket
+
+
+def price_spread_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the shared products in 25 bins of their price spread in percent."""
+    return PriceComparison.load(spark, folder).spread_histogram
+
+
+def shared_price_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the pharmacies' price levels on shared products only, so that their assortments matter less."""
+    return PriceComparison.load(spark, folder).shared_price_boxes
+
+
+def common_product_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """List all offers of the products that every pharmacy carries, under their original names."""
+    return PriceComparison.load(spark, folder).common_offers

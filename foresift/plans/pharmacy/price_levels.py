@@ -56,6 +56,12 @@ class PriceLevels(Catalog):
         """Each pharmacy's smoothed price distribution on a common grid."""
         return self._by_pharmacy.density(_GRID_POINTS).withColumnRenamed("grid_value", "grid_price")
 
+    @output
+    def store_density(self) -> DataFrame:
+        """Each single store's smoothed price distribution on that grid."""
+        prices = Distribution.of(self.cells, "price", ["pharmacy", "store"])
+        return prices.density(_GRID_POINTS).withColumnRenamed("grid_value", "grid_price")
+
     @output
     def curve(self) -> DataFrame:
         """All prices in ascending order, overall and per pharmacy, with a centred five-point mean."""
@@ -94,6 +100,11 @@ def price_density(spark: SparkSession, folder: str) -> DataFrame:
     return PriceLevels.load(spark, folder).density
 
 
+def store_price_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the price density of every store, to see whether a pharmacy prices them alike."""
+    return PriceLevels.load(spark, folder).store_density
+
+
 def smoothed_price_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the prices and smooth the resulting curve, overall and per pharmacy."""
     return PriceLevels.load(spark, folder).curve

@@ -5,6 +5,7 @@ from foresift.sources.tables import STORES
 
 _DOSE = "'[0-9]+ *(?:мг|мкг|г|мл)'"
 _COUNT = "'[0-9]+ *(?:шт|таб|капс|доз|пакетиков)?'"
+_QUARTILES = "quantile_cont(price, 0.25) AS q1, median(price) AS median, quantile_cont(price, 0.75) AS q3"
 
 
 def _ungrouped(text: str) -> str:
@@ -20,6 +21,36 @@ def _grams(name: str, length: str) -> str:
     return f"list_distinct([substr(' ' || {name} || ' ', i, {length}) FOR i IN {starts}])"
 
 
+def _box_stats(table: str, group: str, count: str) -> str:
+    return f"""
+boxes AS (SELECT {group}, count(*) AS {count}, {_QUARTILES} FROM {table} GROUP BY ALL),
+fenced AS (
+    SELECT *, price BETWEEN round(q1 - 1.5 * (q3 - q1), 6) AND round(q3 + 1.5 * (q3 - q1), 6) AS inside
+    FROM boxes JOIN {table} USING ({group})
+)
+SELECT {group}, {count}, q1, median, q3, min(price) FILTER (inside) AS whisker_low,
+    max(price) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outlier_count
+FROM fenced GROUP BY ALL"""
+
+
+def _density(group: str) -> str:
+    return f"""
+grid AS (
+    SELECT n::INT AS point_no, low + (high - low) * (n - 1) / 199 AS grid_price
+    FROM (SELECT min(price) AS low, max(price) AS high, unnest(range(1, 201)) AS n FROM priced)
+),
+widths AS (
+    SELECT {group}, stddev_samp(price) * pow(count(*), -0.2) AS bandwidth
+    FROM priced GROUP BY {group} HAVING count(DISTINCT price) > 1
+),
+estimates AS (
+    SELECT {group}, point_no, grid_price, bandwidth,
+        avg(exp(-pow((grid_price - price) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))) AS density
+    FROM priced JOIN widths USING ({group}), grid GROUP BY ALL
+)
+SELECT * REPLACE (IF(density < 1e-12, 0, density) AS density) FROM estimates"""
+
+
 _CATALOG = f"""
 catalog AS (
     SELECT 'offer' AS layout, row_id, pharmacy AS store, pharmacy, product_name, maker,
@@ -88,8 +119,6 @@ pairs AS (
     FROM common JOIN listings a ON a.id = id_a JOIN listings b ON b.id = id_b
 )"""
 
-_QUARTILES = "quantile_cont(price, 0.25) AS q1, median(price) AS median, quantile_cont(price, 0.75) AS q3"
-
 CATALOG_UNIFY_SQL = f"WITH {_CATALOG} FROM catalog"
 
 PRODUCT_KEYS_SQL = f"WITH {_KEYED} FROM named"
@@ -216,14 +245,27 @@ FROM priced, bins GROUP BY ALL
 STORE_PRICE_BOX_STATS_SQL = f"""
 WITH {_CATALOG},
 both_levels AS (SELECT pharmacy, unnest([store, '*']) AS store, price FROM priced),
-boxes AS (SELECT pharmacy, store, count(*) AS price_count, {_QUARTILES} FROM both_levels GROUP BY ALL),
-fenced AS (
-    SELECT *, price BETWEEN round(q1 - 1.5 * (q3 - q1), 6) AND round(q3 + 1.5 * (q3 - q1), 6) AS inside
-    FROM boxes JOIN both_levels USING (pharmacy, store)
+{_box_stats("both_levels", "pharmacy, store", "price_count")}
+"""
+
+SHARED_PRICE_BOX_STATS_SQL = f"WITH {_MEDIANS}, {_box_stats('shared', 'pharmacy', 'priced_products')}"
+
+PRICE_SPREAD_HISTOGRAM_SQL = f"""
+WITH {_MEDIANS},
+measured AS (SELECT spread_percent AS x FROM spreads WHERE x IS NOT NULL),
+ends AS (SELECT IF(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS low, max(x) + pad AS high FROM measured),
+bins AS (
+    SELECT n::INT AS bin_no, low + (high - low) * (n - 1) / 25 AS bin_low, low + (high - low) * n / 25 AS bin_high
+    FROM (SELECT *, unnest(range(1, 26)) AS n FROM ends)
 )
-SELECT pharmacy, store, price_count, q1, median, q3, min(price) FILTER (inside) AS whisker_low,
-    max(price) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outlier_count
-FROM fenced GROUP BY ALL
+SELECT bin_no, bin_low, bin_high, count(*) FILTER (x >= bin_low AND (x < bin_high OR bin_no = 25)) AS product_count
+FROM measured, bins GROUP BY ALL
+"""
+
+COMMON_PRODUCT_OFFERS_SQL = f"""
+WITH {_KEYED}
+SELECT product_key, pharmacy, layout, row_id, product_name, store, price FROM keyed
+QUALIFY count(DISTINCT pharmacy) OVER (PARTITION BY product_key) = (SELECT count(*) FROM pharmacies)
 """
 
 TOP_MAKER_PRICES_SQL = f"""
@@ -233,23 +275,9 @@ SELECT maker, (row_number() OVER (ORDER BY count(*) DESC, maker))::INT AS place,
 FROM priced WHERE maker IS NOT NULL GROUP BY maker QUALIFY place <= 15
 """
 
-PRICE_DENSITY_SQL = f"""
-WITH {_CATALOG},
-grid AS (
-    SELECT n::INT AS point_no, low + (high - low) * (n - 1) / 199 AS grid_price
-    FROM (SELECT min(price) AS low, max(price) AS high, unnest(range(1, 201)) AS n FROM priced)
-),
-widths AS (
-    SELECT pharmacy, stddev_samp(price) * pow(count(*), -0.2) AS bandwidth
-    FROM priced GROUP BY pharmacy HAVING count(DISTINCT price) > 1
-),
-estimates AS (
-    SELECT pharmacy, point_no, grid_price, bandwidth,
-        avg(exp(-pow((grid_price - price) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))) AS density
-    FROM priced JOIN widths USING (pharmacy), grid GROUP BY ALL
-)
-SELECT * REPLACE (IF(density < 1e-12, 0, density) AS density) FROM estimates
-"""
+PRICE_DENSITY_SQL = f"WITH {_CATALOG}, {_density('pharmacy')}"
+
+STORE_PRICE_DENSITY_SQL = f"WITH {_CATALOG}, {_density('pharmacy, store')}"
 
 SMOOTHED_PRICE_CURVE_SQL = f"""
 WITH {_CATALOG},

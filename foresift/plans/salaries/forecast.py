@@ -17,11 +17,18 @@ from foresift.runtime import materialize, task_count
 from foresift.sources.tables import SALARY_REPORTS
 from foresift.timeseries.arima import Arima, Order, best_first
 from foresift.timeseries.diagnostics import autocorrelations, stationarity_tests, with_residual_tests
+from foresift.timeseries.evaluation import Backtest
 from foresift.timeseries.transforms import YEAR, fit_boxcox, seasonal_decompose
 
 CANDIDATES = tuple(Order(*orders) for orders in product(range(3, 7), range(3), range(2), range(2)))
 
 
+def _stabilized(salaries: DataFrame) -> DataFrame:
+    # All later steps work series by series on this one partitioning.
+    placed = salaries.repartition(task_count(salaries.sparkSession), *SALARIES.keys)
+    return fit_boxcox(placed, SALARIES, "salary")
+
+
 @dataclass
 class SalaryForecast(Job):
     """Forecast each usable series with the seasonal ARIMA candidate of lowest AIC. Series never mix."""
@@ -34,15 +41,13 @@ class SalaryForecast(Job):
     @output
     def forecast(self) -> DataFrame:
         """Whole-number salaries for the months ahead; null where no model fits or the transform has no inverse."""
-        ahead = self._arima.forecast(self._winners, self.horizon)
-        return ahead.select(
-            "series_id",
-            "step",
-            F.add_months("last_time", "step").alias("month_start"),
-            "boxcox_lambda",
-            *Order._fields,
-            F.rint(inverse_boxcox(F.col("forecast"), F.col("boxcox_lambda"))).alias("forecast"),
-        )
+        return self._ahead(self._winners, self.horizon)
+
+    @output
+    def backtest(self) -> DataFrame:
+        """The errors on each series' last year, when power, orders and coefficients come from the months before."""
+        test = Backtest.of(self._usable, SALARIES, "salary")
+        return test.errors({"arima": self._ahead(self._choose(_stabilized(test.past)), YEAR)}).drop("method")
 
     @output
     def models(self) -> DataFrame:
@@ -111,9 +116,7 @@ class SalaryForecast(Job):
 
     @cached_property
     def _transformed(self) -> DataFrame:
-        # All later steps work series by series on this one partitioning.
-        placed = self._usable.repartition(task_count(self.reports.sparkSession), *SALARIES.keys)
-        return fit_boxcox(placed, SALARIES, "salary")
+        return _stabilized(self._usable)
 
     @property
     def _arima(self) -> Arima:
@@ -121,16 +124,34 @@ class SalaryForecast(Job):
 
     @cached_property
     def _winners(self) -> DataFrame:
-        best = self._arima.best(self._arima.fit(self._transformed, keep=["salary", "boxcox_lambda"]))
+        return self._choose(self._transformed)
+
+    def _choose(self, transformed: DataFrame) -> DataFrame:
+        best = self._arima.best(self._arima.fit(transformed, keep=["salary", "boxcox_lambda"]))
         orders = {name: F.when(F.col("aic").isNotNull(), F.col(name)) for name in Order._fields}
         return materialize(best.withColumns({"boxcox_lambda": F.col("boxcox_lambda")[0], **orders}))
 
+    def _ahead(self, winners: DataFrame, horizon: int) -> DataFrame:
+        return self._arima.forecast(winners, horizon).select(
+            "series_id",
+            "step",
+            F.add_months("last_time", "step").alias("month_start"),
+            "boxcox_lambda",
+            *Order._fields,
+            F.rint(inverse_boxcox(F.col("forecast"), F.col("boxcox_lambda"))).alias("forecast"),
+        )
+
 
 def salary_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast every usable salary series three years ahead."""
     return SalaryForecast.load(spark, folder).forecast
 
 
+def salary_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure the salary forecast on the last year of each series, which no step of the method has seen."""
+    return SalaryForecast.load(spark, folder).backtest
+
+
 def salary_seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Separate the growth of each salary series from its yearly pattern."""
     return SalaryForecast.load(spark, folder).seasons

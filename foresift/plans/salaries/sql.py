@@ -1,6 +1,6 @@
 """The exact salary queries in DuckDB SQL, written for clarity and not for scale."""
 
-from foresift.timeseries.sql import decomposition_sql
+from foresift.timeseries.sql import boxcox_sql, decomposition_sql
 
 _SERIES = """
 dated AS (
@@ -20,21 +20,8 @@ verdicts AS (
 loaded AS (FROM latest JOIN verdicts USING (series_id)),
 series AS (SELECT series_id, month_start, salary FROM loaded WHERE usable)"""
 
-# Every power is tried. Each series is divided by its geometric mean, which shifts all likelihoods alike.
 _DIFFERENCES = f"""{_SERIES},
-relative AS (
-    SELECT series_id, salary / exp(avg(ln(salary)) OVER (PARTITION BY series_id)) AS x FROM series
-),
-likelihoods AS (
-    SELECT series_id, power,
-        (power - 1) * sum(ln(x)) - count(*) / 2 * ln(var_pop(IF(power = 0, ln(x), (pow(x, power) - 1) / power))) AS fit
-    FROM (SELECT *, unnest(range(-2000, 2001)) / 1000 AS power FROM relative) GROUP BY series_id, power
-),
-powers AS (SELECT series_id, first(power ORDER BY fit DESC, power) AS boxcox_lambda FROM likelihoods GROUP BY ALL),
-stabilized AS (
-    SELECT *, IF(boxcox_lambda = 0, ln(salary), (pow(salary, boxcox_lambda) - 1) / boxcox_lambda) AS transformed
-    FROM series JOIN powers USING (series_id)
-),
+{boxcox_sql("series", "series_id", "salary")},
 differences AS (
     SELECT *, transformed - lag(transformed) OVER w AS first_diff,
         transformed - lag(transformed, 12) OVER w AS seasonal_diff,

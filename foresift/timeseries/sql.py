@@ -22,3 +22,22 @@ phases AS (
 SELECT {key}, {time}, {value}, {snapped_sql("smooth")} AS trend, {snapped_sql("effect")} AS seasonal,
     {snapped_sql(f"{value} - smooth - effect")} AS residual
 FROM trends JOIN phases USING ({key}, phase)"""
+
+
+def boxcox_sql(table: str, key: str, value: str) -> str:
+    """``WITH`` clauses that end in ``stabilized``: ``table`` with ``boxcox_lambda`` and ``transformed``.
+
+    Every power is tried. Each series is divided by its geometric mean, which shifts all likelihoods alike.
+    """
+    return f"""
+relative AS (SELECT {key}, {value} / exp(avg(ln({value})) OVER (PARTITION BY {key})) AS x FROM {table}),
+likelihoods AS (
+    SELECT {key}, power,
+        (power - 1) * sum(ln(x)) - count(*) / 2 * ln(var_pop(IF(power = 0, ln(x), (pow(x, power) - 1) / power))) AS fit
+    FROM (SELECT *, unnest(range(-2000, 2001)) / 1000 AS power FROM relative) GROUP BY {key}, power
+),
+powers AS (SELECT {key}, first(power ORDER BY fit DESC, power) AS boxcox_lambda FROM likelihoods GROUP BY ALL),
+stabilized AS (
+    SELECT *, IF(boxcox_lambda = 0, ln({value}), (pow({value}, boxcox_lambda) - 1) / boxcox_lambda) AS transformed
+    FROM {table} JOIN powers USING ({key})
+)"""

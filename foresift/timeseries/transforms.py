@@ -26,13 +26,14 @@ def _spread_at(power: str) -> str:
     )
 
 
-def fit_boxcox(df: DataFrame, series: Series, column: str) -> DataFrame:
-    """The positive series with its maximum-likelihood ``boxcox_lambda`` and its ``transformed`` values.
+def fit_boxcox(df: DataFrame, series: Series, column: str, shift: float = 0) -> DataFrame:
+    """The series with its maximum-likelihood ``boxcox_lambda`` and its ``transformed`` values.
 
+    What is transformed is the column plus ``shift``, which must be positive.
     The likelihood is concave in the power (Kouider and Chen, 1995), so bisection on its slope finds the best
     of the 4,001 candidates in twelve steps.
     """
-    packed = series.pack(df, [column]).withColumn("_logs", F.transform(column, lambda value: F.log(value)))
+    packed = series.pack(df, [column]).withColumn("_logs", F.transform(column, lambda value: F.log(value + shift)))
     mean = "aggregate(_logs, 0D, (total, x) -> total + x) / size(_logs)"
     centred = packed.withColumn("_logs", F.expr(f"zip_with(_logs, array_repeat({mean}, size(_logs)), (x, m) -> x - m)"))
     steps = ", ".join(str(1 << bit) for bit in reversed(range((2 * _POWER_LIMIT).bit_length())))
@@ -40,7 +41,7 @@ def fit_boxcox(df: DataFrame, series: Series, column: str) -> DataFrame:
     search = f"aggregate(array({steps}), -{_POWER_LIMIT}, (best, step) -> IF({improves}, best + step, best))"
     fitted = centred.withColumn("boxcox_lambda", F.expr(f"{search} / {_POWER_UNIT}"))
     rows = fitted.select(*series.keys, F.inline(F.arrays_zip(series.time, column)), "boxcox_lambda")
-    return rows.withColumn("transformed", boxcox(F.col(column), F.col("boxcox_lambda")))
+    return rows.withColumn("transformed", boxcox(F.col(column) + shift, F.col("boxcox_lambda")))
 
 
 def seasonal_decompose(df: DataFrame, series: Series, column: str) -> DataFrame:

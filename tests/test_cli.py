@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from foresift.cli import JOBS, main, parse_settings
+from foresift.cli import JOBS, main
+from foresift.plans.leads.trees import CONTENDERS, LeadTrees
 from foresift.plans.pharmacy.matching import ProductMatching
+from foresift.plans.settings import describe_settings, parse_settings
 from foresift.sources.files import write_csv
 from foresift.sources.tables import LEADS, PHARMACY_OFFERS, STORE_PRICE_SHEETS
 from tests.support import assert_same_rows, fetch, sample_folder
@@ -36,6 +39,23 @@ def test_settings_take_the_type_of_their_default():
         parse_settings(ProductMatching, ["offers=x"])
 
 
+def test_dotted_settings_change_one_model_and_leave_the_others():
+    assignments = ["contenders.boosting.depth=9", "contenders.boosting.balanced=true", "depths=2,4"]
+    boosting = replace(CONTENDERS["boosting"], depth=9, balanced=True)
+    expected = {"contenders": CONTENDERS | {"boosting": boosting}, "depths": (2, 4)}
+    assert parse_settings(LeadTrees, assignments) == expected
+    for faulty in ("contenders.boosting.balanced=yes", "contenders.boosting=1", "depths"):
+        with pytest.raises(ValueError):
+            parse_settings(LeadTrees, [faulty])
+
+
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+def test_every_listed_default_can_be_given_as_text(job):
+    listed = describe_settings(job)
+    settings = parse_settings(job, [f"{name}={default}" for name, default in listed.items()])
+    assert settings.keys() == {name.split(".")[0] for name in listed}
+
+
 def test_a_job_reads_csv_and_writes_all_its_outputs(spark, tmp_path):
     for source in (PHARMACY_OFFERS, STORE_PRICE_SHEETS):
         write_csv(source.load(spark, sample_folder("sf0.001")), f"{tmp_path}/data/{source.name}.csv")

@@ -13,9 +13,10 @@ from foresift.ml.encoding import ALL_ROWS, Encoder, Preparation
 from foresift.ml.learners import Boosting, Forest, Logistic, bagged_trees, decision_tree, fit_all, score_all
 from foresift.ml.oversampling import balanced, synthetic_rows
 from foresift.ml.regression import Penalty, PolynomialModels
+from foresift.ml.sweeps import out_of_bag_curve, predict_by_forest_size, score_by_depth
 from foresift.ml.topics import Corpus, fit_topics
 from foresift.ml.training import TrainingSet
-from foresift.ml.validation import cross_validate, draw_settings, out_of_bag_curve
+from foresift.ml.validation import cross_validate, draw_settings
 from tests.support import assert_same_rows, fetch, limits
 
 POINTS = np.random.default_rng(0).normal(size=(600, 4))
@@ -104,6 +105,28 @@ def test_held_out_rows_cannot_be_memorized(examples):
     assert curve.oob_error.between(0.4, 0.6).all()
 
 
+def test_the_top_of_a_deep_tree_equals_a_shallow_tree(examples):
+    rows = examples(POINTS, POINTS[:, 0] * POINTS[:, 1] + POINTS[:, 2] > 0.3)
+    data, test = TrainingSet.of(rows.where("id < 400"), 2), rows.where("id >= 400")
+    depths = [1, 3, 6, 25]
+    separate = fetch(score_all(test, fit_all(data, {f"d{depth}": decision_tree(depth) for depth in depths})))
+    truncated = fetch(score_by_depth(data, test, depths)).pivot(index="id", columns="max_depth", values="chance")
+    for depth in depths:
+        assert truncated[depth][separate.id].tolist() == pytest.approx(np.stack(separate[f"d{depth}"])[:, 1])
+    assert score_by_depth(TrainingSet.of(rows.limit(0), 2), test, [2]).where("chance = 0").count() == 200
+
+
+def test_a_larger_forest_adds_its_votes_to_those_of_the_smaller_ones(examples):
+    rows = examples(POINTS, np.digitize(POINTS.sum(1), [-1, 1]))
+    data, test = TrainingSet.of(rows.where("id < 400"), 3), rows.where("id >= 400")
+    found = fetch(predict_by_forest_size(data, test, Forest(99, 5, seed=0), [30, 2]))
+    predicted = found.pivot(index="id", columns="tree_count", values="predicted")
+    parts = fetch(score_all(test, fit_all(data, {"few": Forest(2, 5, seed=2), "more": Forest(28, 5, seed=30)})))
+    assert predicted[2][parts.id].tolist() == np.stack(parts.few).argmax(1).tolist()
+    assert predicted[30][parts.id].tolist() == (2 * np.stack(parts.few) + 28 * np.stack(parts.more)).argmax(1).tolist()
+    assert (found.predicted == found.label).groupby(found.tree_count).mean().is_monotonic_increasing
+
+
 def test_random_settings_are_different_and_repeatable():
     grid = {"a": [1, 2, 3], "b": "xy"}
     assert draw_settings(grid, 4) == draw_settings(grid, 4) != draw_settings(grid, 4, seed=1)

@@ -51,6 +51,12 @@ def test_a_single_group_is_numbered_by_many_tasks(spark, split_everything):
     assert _largest_task_share(spark, ordering.with_position(spark.range(2_000), [], ["id"])) < 0.3
 
 
+def test_small_groups_of_a_large_table_need_only_the_plain_window(spark, split_everything, capsys):
+    ordering.with_position(spark.range(2_000).withColumn("key", F.col("id") % 200), ["key"], ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_positions_in_an_empty_table(skewed, either_strategy):
     assert ordering.with_position(skewed.limit(0), ["key"], ["id"], size="size").count() == 0
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from foresift.limits import TILE_ROWS
+from foresift.operators.match_tuning import threshold_sweep
 from foresift.operators.neighbours import APPROXIMATE, nearest_neighbours, vote
 from foresift.operators.retrieval import assemble_contexts, retrieve
 from foresift.operators.similarity import similar_texts, similar_texts_approx
@@ -75,7 +76,21 @@ def test_hashed_name_matching_keeps_all_equal_names(spark):
     assert len(found & unequal) >= 0.95 * len(unequal)
 
 
-def test_probed_false_matches_stay_within_their_tolerance(spark):
+@pytest.mark.parametrize("tolerance", [0, 0.3])
+def test_the_threshold_sweep_counts_what_comparing_all_pairs_counts(table, texts, tolerance):
+    items = {text: (f"shop{number % 3}", f"key{number // 3}") for number, text in enumerate(texts)}
+    rows = table(((*labels, text) for text, labels in items.items()), "shop string, product string, name string")
+    with limits(rows.sparkSession, {TILE_ROWS: 20}):
+        found = threshold_sweep(rows, "shop", "product", "name", [1, 4], [5, 50], tolerance).collect()
+    assert len(found) == 4
+    for row in found:
+        similar = all_similar(texts, row.gram_length, Fraction(row.threshold_percent, 100))
+        is_true = [items[a][1] == items[b][1] for a, b in similar if items[a][0] != items[b][0]]
+        assert row.true_positives == is_true.count(True)
+        assert abs(row.false_positives - is_true.count(False)) <= tolerance * len(is_true)
+
+
+def test_estimated_false_matches_stay_within_their_tolerance(spark):
     folder, setting = sample_folder("sf0.01"), ["gram_length", "threshold_percent"]
     exact = run_sql(sql.MATCH_THRESHOLD_SWEEP_SQL, folder).set_index(setting).sort_index()
     with limits(spark, {TILE_ROWS: 80}):
@@ -101,6 +116,16 @@ def test_exact_neighbours_with_copies_and_tiny_spaces(table, either_strategy):
         assert neighbours.distance.tolist() == pytest.approx(distances[nearest], abs=1e-12)
 
 
+def test_exact_neighbours_where_single_precision_cannot_tell_them_apart(table, either_strategy):
+    draw = np.random.default_rng(3)
+    points = 1e6 + draw.integers(0, 2, (300, 1)) * 1e3 + draw.normal(size=(300, 5)) * 1e-5
+    points[-1] = 1e12
+    rows = table(((0, i, 0, vector) for i, vector in enumerate(points.tolist())), VECTORS)
+    found = fetch(nearest_neighbours(rows.where("id < 50"), rows.where("id >= 50"), 3).orderBy("id", "place"))
+    distances = np.linalg.norm(points[:50, None] - points[50:], axis=2)
+    assert found.neighbour_id.tolist() == (50 + np.argsort(distances, kind="stable")[:, :3]).ravel().tolist()
+
+
 def test_approximate_neighbours_are_mostly_the_true_ones(table, split_everything):
     points = np.random.default_rng(4).normal(size=(1_500, 12))
     rows = table(((0, i, 0, vector) for i, vector in enumerate(points.tolist())), VECTORS)
