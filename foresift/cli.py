@@ -104,7 +104,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a data folder and write its outputs as Parquet tables."""
     job = JOBS[args.job]
-    job.load(spark, args.data, **parse_settings(job, args.set)).write(args.out, args.only)
+    job.load(spark, args.data, **parse_settings(job, args.set)).write(args.out, args.only, resume=args.resume)
 
 
 def _rank_leads(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,12 +154,13 @@ def _parser() -> argparse.ArgumentParser:
         "inbox": {"help": "folder in which Parquet files arrive"},
         "--only": {"nargs": "+", "default": [], "metavar": "OUTPUT", "help": "write just these outputs"},
         "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "change a setting of the job"},
+        "--resume": {"action": "store_true", "help": "skip the outputs that an earlier run has finished"},
         "--validate": {"action": "store_true", "help": "first measure the ranking on the last labelled days"},
         "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; default: catch up and stop"},
         "--files-per-batch": {"type": int, "metavar": "N", "help": "most files in one batch"},
     }
     commands = {
-        "run": (_run, "job data out --only --set"),
+        "run": (_run, "job data out --only --set --resume"),
         "query": (_query, "query data out"),
         "rank-leads": (_rank_leads, "data out --validate --set"),
         "check-scores": (_check_scores, "data scores"),

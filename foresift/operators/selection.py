@@ -1,27 +1,32 @@
 """Greedy selection under a budget: walk the rows in order, take each one that still fits, skip the others.
 
-The walk is sequential, yet no task has to see a large group. Small groups are folded as one array. A large
-group is first shortened by passes of distributed prefix sums. Call a row *light* if it costs at most half
-of what is left. Up to the first light row that does not fit, or the first heavy row that does, exactly the
-light rows are taken; and after that row less than half of the money is left. So the number of passes is at
-most the number of binary digits of the budget, and is usually one or two.
+The walk is sequential, yet no task has to see a large group. Small groups are folded as one array. Large
+groups are first shortened by two kinds of distributed pass:
+
+- Folding only a group's first rows usually spends so much that hardly any later row is still affordable.
+- Where the budget reaches far, prefix sums help. Call a row *light* if it costs at most half of what is left.
+  Up to the first light row that does not fit, or the first heavy row that does, exactly the light rows are
+  taken, and after that row less than half of the money is left. So even the worst input needs no more of
+  these passes than the budget has binary digits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.numeric import to_cents
 from foresift.limits import WALK_ROWS
 from foresift.operators.joins import group_key, join_balanced
-from foresift.operators.ordering import Order, running_sums
+from foresift.operators.ordering import Order, running_sums, top_k
 from foresift.operators.reshape import union_all
 from foresift.runtime import materialize
 
 _NO_CAP = 2**62
+# Up to this many first rows per group, Spark discards the others before it shuffles.
+_HEAD_ROWS = 1_000
 
 
 def select_under_budget(
@@ -43,23 +48,35 @@ def select_under_budget(
         F.lit(cents).cast("bigint").alias("free"),
         F.lit(0).cast("bigint").alias("picked"),
     )
-    taken = []
+    taken, by_heads = [], False
     while True:
         waiting = materialize(waiting.where(f"cost BETWEEN 0 AND free AND picked < {cap}"))
-        sizes = waiting.groupBy("walk").count()
-        long_walks = sizes.where(F.col("count") > WALK_ROWS.of(df.sparkSession)).select("walk")
-        if long_walks.isEmpty():
+        long_walks = _long_walks(waiting)
+        likely_picks = long_walks.agg(F.max("likely_picks")).first()[0]
+        if likely_picks is None:
             break
-        long_walks = materialize(long_walks)
-        taken.append(_fold(join_balanced(waiting, long_walks, ["walk"], "left_anti"), cap))
-        settled, waiting = _halve_budget(join_balanced(waiting, long_walks, ["walk"], "left_semi"))
-        taken.append(settled)
+        # Only halving is sure to make headway, so at least every second pass is of that kind.
+        by_heads = not by_heads and min(likely_picks, cap) <= _head_rows(df.sparkSession)
+        marked, is_long = join_balanced(waiting, long_walks, ["walk"], "left"), F.col("likely_picks").isNotNull()
+        settled, waiting = _fold_heads(marked.where(is_long), cap) if by_heads else _halve_budget(marked.where(is_long))
+        taken += [settled, _fold(marked.where(~is_long), cap)]
     picks = union_all([*taken, _fold(waiting, cap)]).where(F.col("picked") <= cap)
     return picks.select("item.*", F.col("picked").alias("pick_order"), ((cents - F.col("free")) / 100).alias("spent"))
 
 
+def _head_rows(spark: SparkSession) -> int:
+    return min(_HEAD_ROWS, WALK_ROWS.of(spark))
+
+
+def _long_walks(waiting: DataFrame) -> DataFrame:
+    """The walks that are too long for one array, with the ``likely_picks`` that their money buys at their mean cost."""
+    sizes = waiting.groupBy("walk", "free").agg(F.count("*").alias("length"), F.avg("cost").alias("mean_cost"))
+    too_long = sizes.where(F.col("length") > WALK_ROWS.of(waiting.sparkSession))
+    return materialize(too_long.selectExpr("walk", "coalesce(try_divide(free, mean_cost), length) AS likely_picks"))
+
+
 def _fold(waiting: DataFrame, cap: int) -> DataFrame:
-    """Finish walks of bounded length. Returns each taken ``item`` with the state after it."""
+    """Finish walks of bounded length. Returns each taken ``item`` with its ``walk`` and the state after it."""
     queues = waiting.groupBy("walk", "free", "picked").agg(
         F.sort_array(F.collect_list(F.struct("turn", "cost", "item"))).alias("queue")
     )
@@ -73,7 +90,21 @@ def _fold(waiting: DataFrame, cap: int) -> DataFrame:
     start = F.array(F.struct(F.lit(-1).alias("index"), "free", "picked"))
     picks = F.aggregate(F.sequence(F.lit(0), F.size("queue") - 1), start, step)
     taken = "transform(slice(picks, 2, size(picks)), p -> struct(queue[p.index].item, p.free, p.picked))"
-    return queues.withColumn("picks", picks).selectExpr(f"inline({taken}) AS (item, free, picked)")
+    return queues.withColumn("picks", picks).selectExpr("walk", f"inline({taken}) AS (item, free, picked)")
+
+
+def _behind_stop(marked: DataFrame) -> DataFrame:
+    """The rows after their walk's ``stop``, with the state that the walk has there."""
+    return marked.where("turn > stop.turn").select("walk", "turn", "cost", "item", "stop.free", "stop.picked")
+
+
+def _fold_heads(waiting: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
+    """One pass over long walks: the rows taken among the first of each, and the rows that wait behind those."""
+    heads = materialize(top_k(waiting, ["turn"], _head_rows(waiting.sparkSession), ["walk"]))
+    taken = materialize(_fold(heads, cap))
+    stop = F.struct(F.max("turn").alias("turn"), F.min("free").alias("free"), F.max("picked").alias("picked"))
+    stops = materialize(union_all([heads, taken]).groupBy("walk").agg(stop.alias("stop")))
+    return taken, _behind_stop(join_balanced(waiting, stops, ["walk"]))
 
 
 def _halve_budget(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +129,5 @@ def _halve_budget(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
     state = F.when(fits, F.struct(turn, free, picked)).otherwise(skipped)
     stops = materialize(walked.where(light != fits).groupBy("walk").agg(F.min(state).alias("stop")))
     marked = join_balanced(walked, stops, ["walk"], "left")
-    behind = F.coalesce(turn > F.col("stop.turn"), F.lit(False))
-    return (
-        marked.where(~behind & fits).select("item", "free", "picked"),
-        marked.where(behind).select("walk", "turn", "cost", "item", "stop.free", "stop.picked"),
-    )
+    reached = F.coalesce(turn <= F.col("stop.turn"), F.lit(True))
+    return marked.where(reached & fits).select("walk", "item", "free", "picked"), _behind_stop(marked)

@@ -62,13 +62,13 @@ class CostRegression(Job):
             train["rmse"].alias("train_rmse"),
             *(measure.alias(f"test_{name}") for name, measure in test.items()),
         )
-        models = small_table(self.projects.sparkSession, ([name] for name in PENALTIES), "model string")
+        models = small_table(self.spark, ([name] for name in PENALTIES), "model string")
         return models.join(measured, "model", "left").fillna(0, ["train_rows", "test_rows"])
 
     @output
     def coefficients(self) -> DataFrame:
         """Each model's weight for each polynomial term."""
-        return self._models.coefficients(self.projects.sparkSession)
+        return self._models.coefficients(self.spark)
 
     @output
     def test_residuals(self) -> DataFrame:

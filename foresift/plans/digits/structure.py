@@ -52,13 +52,13 @@ class DigitStructure(Job):
     @output
     def variance_profile(self) -> DataFrame:
         """What each component of the standardized pixels keeps, and what stopping there loses."""
-        profile = self._components.variance_profile(self.images.sparkSession, VARIANCE_KEPT)
+        profile = self._components.variance_profile(self.spark, VARIANCE_KEPT)
         return profile.withColumnRenamed("needed", "needed_for_95")
 
     @output
     def loadings(self) -> DataFrame:
         """Each pixel's weight in the first two components."""
-        return self._components.loadings(self.images.sparkSession, 2).withColumnRenamed("position", "pixel_no")
+        return self._components.loadings(self.spark, 2).withColumnRenamed("position", "pixel_no")
 
     @output
     def projection(self) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
+from dataclasses import fields
 from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import SparkSession
 
+from foresift.sources.filesystem import finished_folders, require_new
 from foresift.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,10 +35,23 @@ class Job:
     def output_names(cls) -> list[str]:
         return [name for base in cls.__mro__ for name, member in vars(base).items() if isinstance(member, output)]
 
-    def write(self, folder: str, names: Sequence[str] = ()) -> None:
-        """Write the named outputs, or all of them, as new Parquet tables ``<folder>/<name>``."""
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the job's inputs."""
+        return getattr(self, fields(self)[0].name).sparkSession
+
+    def write(self, folder: str, names: Sequence[str] = (), *, resume: bool = False) -> None:
+        """Write the named outputs, or all of them, as new Parquet tables ``<folder>/<name>``.
+
+        With ``resume``, outputs that an earlier run has finished are left as they are and not computed.
+        """
         if unknown := set(names) - set(self.output_names()):
             raise ValueError(f"Unknown outputs {sorted(unknown)}; choose from {self.output_names()}")
-        for name in names or self.output_names():
+        finished = finished_folders(self.spark, folder) if resume else []
+        pending = [name for name in names or self.output_names() if name not in finished]
+        for name in pending:
+            require_new(self.spark, f"{folder}/{name}")
+        for name in pending:
+            started = time.perf_counter()
             getattr(self, name).write.parquet(f"{folder}/{name}")
-            log.info("Wrote %s/%s", folder, name)
+            log.info("Wrote %s/%s in %.1f seconds", folder, name, time.perf_counter() - started)

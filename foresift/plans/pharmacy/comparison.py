@@ -109,7 +109,7 @@ class PriceComparison(Catalog):
             F.expr(f"count_if({comparable}) AS comparable_products"),
             F.expr(f"round(sum(price) FILTER (WHERE {comparable}), 4) AS comparable_total"),
         )
-        pharmacies = small_table(self.offers.sparkSession, ([name] for name in self.pharmacies), "pharmacy string")
+        pharmacies = small_table(self.spark, ([name] for name in self.pharmacies), "pharmacy string")
         return pharmacies.join(totals, "pharmacy", "left").fillna(0)
 
 

@@ -62,7 +62,7 @@ class Maturity(Job):
     def recommendations(self) -> DataFrame:
         """The standard initiatives for each department of low or medium maturity."""
         ranges = "cost_min bigint, cost_max bigint, gain_min double, gain_max double"
-        initiatives = small_table(self.answers.sparkSession, INITIATIVES, f"band string, initiative string, {ranges}")
+        initiatives = small_table(self.spark, INITIATIVES, f"band string, initiative string, {ranges}")
         return self.assessment.join(F.broadcast(initiatives), "band").select(
             "company_id", "department", "initiative", "maturity", "band", *initiatives.columns[2:]
         )

@@ -16,6 +16,9 @@ from foresift.sources.filesystem import exists
 
 Columns = Mapping[str, str]
 
+# Set this to false if no CSV field holds a line break: several tasks can then share one large file.
+MULTILINE_CSV_SETTING = "spark.foresift.multilineCsv"
+
 # What a blank header cell is called after Spark, or an earlier pandas export, has read it.
 _BLANK_HEADER = re.compile(r"_c\d+|Unnamed.*|\s*")
 
@@ -84,7 +87,8 @@ def read_table(spark: SparkSession, path: str, columns: Columns, *, sep: str = "
     """Read a file, or a folder of part files, in the format that its suffix names; Parquet by default."""
     suffix = path.rstrip("/").rpartition(".")[2].lower()
     if suffix == "csv":
-        return read_csv(spark, path, columns, sep=sep)
+        multiline = spark.conf.get(MULTILINE_CSV_SETTING, "true").lower() != "false"
+        return read_csv(spark, path, columns, sep=sep, multiline=multiline)
     if suffix in ("json", "jsonl"):
         return read_json(spark, path, columns, multiline=suffix == "json")
     _require_path(spark, path)

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` now, rather than let Spark refuse the write after hours of work."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in ``parent`` that a Spark write has completed."""
     system, markers = _locate(spark, f"{parent}/*/_SUCCESS")

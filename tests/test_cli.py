@@ -6,7 +6,6 @@ from dataclasses import replace
 from fractions import Fraction
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from foresift.cli import JOBS, main
 from foresift.plans.leads.trees import CONTENDERS, LeadTrees
@@ -73,8 +72,22 @@ def test_outputs_follow_the_settings_and_are_never_replaced(spark, tmp_path):
     command = ["run", "portfolio", sample_folder("sf0.001"), str(tmp_path), *options]
     main(command)
     assert 0 < fetch(spark.read.parquet(f"{tmp_path}/company_totals")).total_spend.max() <= 1e6
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         main(command)
+    with pytest.raises(FileExistsError, match="already exists"):
+        main(["rank-leads", sample_folder("sf0.001"), str(tmp_path)])
+
+
+def test_a_resumed_run_adds_only_what_is_missing(spark, tmp_path):
+    command = ["run", "maturity", sample_folder("sf0.001"), str(tmp_path)]
+    main([*command, "--only", "rating_check"])
+    first_files = set((tmp_path / "rating_check").iterdir())
+    with pytest.raises(FileExistsError):
+        main(command)
+    assert [path.name for path in tmp_path.iterdir()] == ["rating_check"]
+    main([*command, "--resume"])
+    assert {path.name for path in tmp_path.iterdir()} == set(JOBS["maturity"].output_names())
+    assert set((tmp_path / "rating_check").iterdir()) == first_files
 
 
 def test_the_exit_status_tells_whether_a_score_file_is_sound(spark, tmp_path):

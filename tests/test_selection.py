@@ -47,6 +47,13 @@ def test_random_groups_equal_the_walk(table, either_strategy, most):
     assert select(table, groups, 100, most) == {key: walk(costs, 100, most) for key, costs in groups.items()}
 
 
+def test_a_budget_that_reaches_far_equals_the_walk(table, split_everything):
+    draw = random.Random(8)
+    sizes = {"runs_out": 500, "all_fit": 60}
+    groups = {key: [round(draw.paretovariate(1.2), 2) for _ in range(rows)] for key, rows in sizes.items()}
+    assert select(table, groups, 600) == {key: walk(costs, 600) for key, costs in groups.items()}
+
+
 def test_alternating_tiny_and_barely_too_large_rows_need_few_passes(table, split_everything):
     # Taking the longest affordable prefix again and again would need a pass for every second row here.
     costs = [cost for taken in range(1, 200) for cost in (1.0, 1000.0 - taken + 0.01)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from foresift import runtime
-from foresift.sources.files import ddl, read_csv, read_table, write_csv
+from foresift.sources.files import MULTILINE_CSV_SETTING, ddl, read_csv, read_table, write_csv
 from foresift.sources.keyed_table import KeyedTable
 from foresift.sources.scores import check_scores, read_scores, write_scores
 from foresift.sources.tables import RECIPES, SALARY_REPORTS
@@ -22,6 +22,16 @@ def write(path: Path, content: str) -> str:
     return str(path)
 
 
+def test_one_csv_file_is_shared_by_tasks_once_line_breaks_are_ruled_out(spark, tmp_path):
+    path = write(tmp_path / "numbers.csv", "\n".join(["id", *map(str, range(2_000))]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    assert read_table(session, path, {"id": "int"}).rdd.getNumPartitions() == 1
+    session.conf.set(MULTILINE_CSV_SETTING, "false")
+    rows = read_table(session, path, {"id": "int"})
+    assert rows.rdd.getNumPartitions() > 1 and rows.count() == 2_000
+
+
 def test_csv_keeps_awkward_text_and_microseconds(spark, table, tmp_path):
     columns = {"id": "int", "name": "string", "at": "timestamp_ntz", "x": "double"}
     names = ['a, "b"', " Мебель ", "two\nlines", "back\\slash\\", "#1", "null", None]

@@ -13,7 +13,9 @@ from foresift.ml.learners import Boosting
 from foresift.timeseries.arima import Arima, Order
 from foresift.timeseries.boosted import recursive_forecast
 from foresift.timeseries.diagnostics import autocorrelations, stationarity_tests, with_residual_tests
+from foresift.timeseries.evaluation import blend_forecasts
 from foresift.timeseries.frames import Series, resample_monthly
+from foresift.timeseries.identification import choose_orders
 from foresift.timeseries.least_squares import fit_orders
 from foresift.timeseries.transforms import fit_boxcox, seasonal_decompose, trend_forecast
 from tests.support import fetch
@@ -184,6 +186,26 @@ def test_regressors_are_weighed_and_carried_into_the_forecast(monthly):
     assert ahead[ahead.key == "constant"].regression.iloc[0] == [0]
 
 
+def test_walks_are_differenced_and_a_stationary_series_is_not(monthly):
+    noise = np.random.default_rng(8).normal(size=(60, 300))
+    walks = {f"walk{number}": steps.cumsum() for number, steps in enumerate(noise)}
+    others = {"cycling": 50 + run_filter([1], [1, -0.9, 0.6], noise[0]), "flat": [2] * 30, "single": [1]}
+    chosen = choose_orders(monthly(walks | others), SERIES, "x", [Order(0, 0), Order(2, 0)]).collect()
+    found = {row.key: (row.difference_order, row.ar_order) for row in chosen}
+    assert [found[key] for key in others] == [(0, 2), (1, None), (1, None)]
+    # One walk in twenty falls below the test's critical value by chance, and must then be left undifferenced.
+    for key, walk in walks.items():
+        assert found[key][0] == (dickey_fuller_by_separate_regressions(walk)[1] > -2.8616)
+    assert np.mean([found[key] == (1, 0) for key in walks]) > 0.7
+
+
+def test_a_blend_needs_every_weighted_method(table):
+    forecasts = {"shown": [(1, 7.0), (2, 7.0)], "a": [(1, 10.0), (2, 10.0), (3, 10.0)], "b": [(1, 20.0)]}
+    methods = {name: table(rows, "step int, forecast double") for name, rows in forecasts.items()}
+    blended = blend_forecasts(methods, ["step"], {"a": 0.75, "b": 0.25})
+    assert blended.orderBy("step").collect() == [(1, 7, 10, 20, 12.5), (2, 7, 10, None, None)]
+
+
 def test_recursive_forecasts_feed_their_lags_and_follow_the_season(monthly):
     pattern = np.resize([1, 1, 1, 1, 1, 1, 3, 3, 3, 3, 3, 3], 48)
     series = {f"size{size}": size * pattern for size in (1, 10, 1_000)} | {"zeros": [0] * 30, "young": [5] * 12}
