@@ -35,3 +35,6 @@ MAX_CATEGORIES = Limit("spark.foresift.maxCategories", 10_000)
 
 # Most term columns in a topic model; beyond it, rare terms share columns.
 TOPIC_COLUMNS = Limit("spark.foresift.topicColumns", 1 << 18)
+
+# Independent fits or folds that one step runs at a time. Each one caches its own training rows.
+CONCURRENT_JOBS = Limit("spark.foresift.concurrentJobs", 8)

@@ -86,12 +86,12 @@ def _false_matches_at(
         "codes",
         F.explode(F.sequence(F.lit(offsets[0]), F.lit(offsets[-1]))).alias("offset"),
     )
-    moved = placed.withColumn("block", F.pmod(F.col("block") + F.col("offset"), F.lit(blocks)))
+    length_no = F.array_position(F.lit(lengths), F.col("gram_length")) - 1
+    first_tile = (F.col("offset") * len(lengths) + length_no) * blocks
     counts = reduce_tiles(
-        placed,
-        moved,
-        ["gram_length", "block", "offset"],
-        len(lengths) * blocks * len(offsets),
+        placed.withColumn("tile", first_tile + F.col("block")),
+        placed.withColumn("tile", first_tile + (F.col("block") + F.col("offset")) % blocks),
+        len(offsets) * len(lengths) * blocks,
         partial(_count_in_tile, thresholds),
         "gram_length int, threshold_percent int, seen bigint",
     )

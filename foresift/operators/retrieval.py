@@ -27,8 +27,8 @@ _DECIMALS = 9
 
 def _vocabulary(documents: DataFrame, questions: DataFrame, document_count: int) -> DataFrame:
     """Per ``term`` of the documents: a unique ``code``, its smoothed ``idf``, and whether any question ``asked`` it."""
-    texts = documents.selectExpr("text", "false AS asked").union(questions.selectExpr("text", "true"))
-    mentions = spread(texts).select("asked", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+    texts = spread(documents).selectExpr("text", "false AS asked").union(questions.selectExpr("text", "true"))
+    mentions = texts.select("asked", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
     counted = mentions.groupBy("term").agg(F.expr("count_if(NOT asked) AS holders"), F.max("asked").alias("asked"))
     idf = F.log((1 + document_count) / (1 + F.col("holders"))) + 1
     code = F.monotonically_increasing_id()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -84,12 +84,11 @@ def sparse_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[slice, np
         yield chunk, products
 
 
-def reduce_tiles(
-    left: DataFrame, right: DataFrame, tile: Sequence[str], tile_count: int, kernel: Kernel, schema: str
-) -> DataFrame:
+def reduce_tiles(left: DataFrame, right: DataFrame, tile_count: int, kernel: Kernel, schema: str) -> DataFrame:
     """Apply ``kernel`` to the left and the right rows of each ``tile`` that has both.
 
-    The caller keeps tiles to a bounded size. The kernel is expected to reduce its tile, not to emit the pairs.
+    Tiles are numbered consecutively and dealt to the tasks in turn. The caller keeps them to a bounded size.
+    The kernel is expected to reduce its tile, not to emit the pairs.
     """
     spark = left.sparkSession
     tasks = max(1, min(task_count(spark), tile_count))
@@ -97,8 +96,8 @@ def reduce_tiles(
 
     def grouped(side: DataFrame) -> GroupedData:
         # Fresh column identities let both sides derive from the same table.
-        own = side.selectExpr(*(f"`{name}` AS `{name}`" for name in side.columns))
-        return own.repartition(tasks, *tile).groupBy(*tile)
+        own = side.selectExpr(*(f"`{name}` AS `{name}`" for name in side.columns), f"int(tile % {tasks}) AS _task")
+        return own.repartitionById(tasks, "_task").groupBy("_task", "tile")
 
     def on_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return kernel(left_rows, right_rows).cast(empty.schema) if len(left_rows) and len(right_rows) else empty
@@ -112,18 +111,28 @@ def map_tiles(
     """Apply ``kernel`` to blocks of rows such that each left row meets each right row of its ``cell`` once.
 
     Both sides have the columns ``cell`` and ``id``. ``sizes`` gives every cell's left and right row counts.
-    A cell is cut by a hash of ``id`` into as many tiles as its size calls for, so a crowded cell simply
-    becomes more tasks.
+    A cell is cut by a hash of ``id`` into a grid of as many tiles as its size calls for, so a crowded cell
+    simply becomes more tasks.
     """
     spark = left.sparkSession
-    tile_rows = TILE_ROWS.of(spark)
-    cuts = [(cell, *(math.ceil(rows / tile_rows) for rows in both)) for cell, both in sizes.items() if all(both)]
-    grid = F.broadcast(small_table(spark, cuts, "cell int, _rows int, _columns int"))
+    tile_rows, tile_count, grids = TILE_ROWS.of(spark), 0, []
+    for cell, both in sizes.items():
+        if all(both):
+            rows, columns = (math.ceil(count / tile_rows) for count in both)
+            grids.append((cell, tile_count, rows, columns))
+            tile_count += rows * columns
+    lookup = small_table(spark, grids, "cell int, _first bigint, _rows bigint, _columns bigint")
+
+    def with_grid(side: DataFrame) -> DataFrame:
+        if len(grids) != 1:
+            return side.join(F.broadcast(lookup), "cell")
+        cell, *grid = grids[0]
+        return side.where(F.col("cell") == cell).withColumns(dict(zip(lookup.columns[1:], map(F.lit, grid))))
 
     def place(side: DataFrame, row: str, column: str) -> DataFrame:
-        return side.join(grid, "cell").select(*side.columns, F.expr(row).alias("_row"), F.expr(column).alias("_column"))
+        placed = with_grid(side).selectExpr("*", f"{row} AS _row", f"{column} AS _column")
+        return placed.select(*side.columns, F.expr("_first + _row * _columns + _column AS tile"))
 
-    rows = place(left, "int(pmod(xxhash64(id, 1), _rows))", "explode(sequence(0, _columns - 1))")
-    columns = place(right, "explode(sequence(0, _rows - 1))", "int(pmod(xxhash64(id, 2), _columns))")
-    tile_count = sum(down * across for _, down, across in cuts)
-    return reduce_tiles(rows, columns, ["cell", "_row", "_column"], tile_count, kernel, schema)
+    by_row = place(left, "pmod(xxhash64(id, 1), _rows)", "explode(sequence(0, _columns - 1))")
+    by_column = place(right, "explode(sequence(0, _rows - 1))", "pmod(xxhash64(id, 2), _columns)")
+    return reduce_tiles(by_row, by_column, tile_count, kernel, schema)

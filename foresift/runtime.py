@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foresift.limits import CONCURRENT_JOBS
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SEED = 42
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_CONCURRENT_JOBS = 8
 _folder_lock = threading.Lock()
 
 
@@ -75,10 +76,18 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``work``, which starts Spark jobs, to several items at once. Results keep the items' order."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+    """Apply ``work``, which starts Spark jobs, to several items at once. Results keep the items' order.
+
+    After a failure, the items that have not begun are given up.
+    """
+    # Each call gets its own copy of the caller's job group and scheduler pool.
+    calls = [(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(CONCURRENT_JOBS.of(spark)) as pool:
+        futures = [pool.submit(*call) for call in calls]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -7,13 +7,16 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from foresift.limits import TILE_ROWS
 from foresift.operators.match_tuning import threshold_sweep
 from foresift.operators.neighbours import APPROXIMATE, nearest_neighbours, vote
 from foresift.operators.retrieval import assemble_contexts, retrieve
 from foresift.operators.similarity import similar_texts, similar_texts_approx
+from foresift.operators.tiles import map_tiles
 from foresift.plans.digits.recognition import DigitRecognition, knn_neighbours_approx
 from foresift.plans.pharmacy import sql
 from foresift.plans.pharmacy.matching import match_threshold_sweep, similar_name_pairs_approx
@@ -100,6 +103,18 @@ def test_estimated_false_matches_stay_within_their_tolerance(spark):
     assert (errors <= 0.05 * (exact.true_positives + exact.false_positives)).all()
 
 
+@pytest.mark.parametrize("cells", [1, 4])
+def test_tiles_cover_each_pair_of_a_cell_once_and_load_the_tasks_evenly(spark, split_everything, capsys, cells):
+    rows = spark.range(1_024).selectExpr("id", f"int(id % {cells}) AS cell")
+    sizes = dict.fromkeys(range(cells), (1_024 // cells,) * 2)
+    tiles = map_tiles(rows, rows, sizes, lambda a, b: pa.table({"pairs": [len(a) * len(b)]}), "pairs bigint")
+    tiles.explain()
+    found = fetch(tiles.withColumn("task", F.spark_partition_id()))
+    assert capsys.readouterr().out.count("- Exchange") == 2
+    assert found.pairs.sum() == 1_024**2 // cells
+    assert found.task.nunique() > 1 and np.ptp(found.task.value_counts()) <= 1
+
+
 def test_exact_neighbours_with_copies_and_tiny_spaces(table, either_strategy):
     draw = np.random.default_rng(2)
     clustered = draw.normal(size=(500, 6)) + 4 * draw.integers(0, 3, (500, 6))

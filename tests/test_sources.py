@@ -133,3 +133,16 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
         runtime.shared_folder(cluster)
+
+
+def test_concurrent_work_keeps_its_order_and_stops_at_a_failure(spark):
+    assert runtime.concurrently(spark, lambda rows: spark.range(rows).count(), [30, 1, 20]) == [30, 1, 20]
+    begun = []
+
+    def count_unless_zero(rows):
+        begun.append(rows)
+        return spark.range(10 // rows).count()
+
+    with pytest.raises(ZeroDivisionError):
+        runtime.concurrently(spark, count_unless_zero, range(1_000))
+    assert len(begun) < 1_000

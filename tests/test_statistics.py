@@ -12,6 +12,7 @@ from foresift.operators import metrics, profiling, splits
 from foresift.operators.distributions import Distribution
 from foresift.operators.scaling import min_max_scale
 from foresift.plans.quality.profiles import lead_event_profile_approx
+from tests import built
 from tests.support import assert_same_rows, fetch, run_sql, sample_folder
 
 VALUES = {
@@ -150,14 +151,22 @@ def test_periods_end_on_the_latest_day(table):
     ]
 
 
-def test_the_sketched_event_profile_is_close_to_the_exact_one(spark):
-    folder = sample_folder("sf0.01")
+@pytest.fixture(params=["sample", "built"])
+def event_folder(request, spark, tmp_path):
+    if request.param == "sample":
+        return sample_folder("sf0.01")
+    built.leads_and_events(spark)[1].write.parquet(f"{tmp_path}/lead_events.parquet")
+    return str(tmp_path)
+
+
+def test_the_sketched_event_profile_is_close_to_the_exact_one(spark, event_folder):
     exact = run_sql(
         "SELECT event_ts::DATE, event_type, count(*), count(DISTINCT lead_id), list(item_price_log)"
         " FROM lead_events GROUP BY ALL",
-        folder,
+        event_folder,
     )
-    found = {(row.event_day, row.event_type): row for row in lead_event_profile_approx(spark, folder).collect()}
+    profile = lead_event_profile_approx(spark, event_folder)
+    found = {(row.event_day, row.event_type): row for row in profile.collect()}
     assert len(found) == len(exact)
     for day, kind, events, leads, prices in exact.itertuples(index=False):
         row, prices = found[day, kind], np.array([price for price in prices if price is not None])
