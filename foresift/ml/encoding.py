@@ -92,6 +92,15 @@ class Encoder:
             parts += [array_of(block.sql for block in blocks)] if is_number else map(_indicators, blocks)
         return F.concat(array_of([]), *parts)
 
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The dot product of :meth:`array` with ``weights``. A category costs one lookup, not one term per value."""
+        weight = dict(zip(self.names, weights, strict=True))
+        total = F.expr(" + ".join(["0D", *(f"{double_sql(weight[one.names[0]])} * {one.sql}" for one in self.numbers)]))
+        for category in self.categories:
+            by_value = {value: weight[name] for value, name in zip(category.values, category.names)}
+            total += F.nvl(F.try_element_at(constant(by_value, "map<string, double>"), category.filled), F.lit(0.0))
+        return total
+
     def long_form(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, ``feature`` and ``feature_value`` for every number and for the indicators that are 1."""
         names = F.concat(
