@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,14 +29,25 @@ def array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>)")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even if ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def array_sum(values: Column | str) -> Column:
     """The sum of an array; null if any element is."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def dot(values: Column, weights: Iterable[float]) -> Column:
-    """The dot product of an array with fixed weights."""
-    return array_sum(F.zip_with(values, constant(list(weights), "array<double>"), lambda value, weight: value * weight))
+def running_totals(values: Column) -> Column:
+    """The sums of the first 1, 2, ... whole numbers of an array. Each pass doubles the span that is summed."""
+    passes = F.ceil(F.log2(F.size(values) + 1)).cast("int")
+    spans = F.transform(F.sequence(F.lit(0), passes), lambda step: F.pow(2, step).cast("int"))
+    return F.aggregate(
+        spans,
+        values.cast("array<bigint>"),
+        lambda sums, span: F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - span), F.lit(0))),
+    )
 
 
 def dominant(shares: Column) -> Column:

@@ -61,6 +61,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame, label: str) -> DataFrame:
+    """:func:`materialize` as a Parquet table, for later passes that each read only some of its columns."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage, which adaptive execution would otherwise shrink by its small input.
 

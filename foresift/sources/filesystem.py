@@ -16,6 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and the root that Spark would give it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def require_new(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` now, rather than let Spark refuse the write after hours of work."""
     if exists(spark, path):

@@ -147,7 +147,10 @@ def test_array_helpers(apply):
     shares = [[0.25, 0.5, 0.25], [0.5, 0.5, 0.0]]
     assert apply(arrays.dominant, "array<double>", shares) == [1, 0]
     assert apply(arrays.array_entropy, "array<double>", shares) == pytest.approx([1.5 * math.log(2), math.log(2)])
-    assert apply(lambda x: arrays.dot(x, [4, 2, 8]), "array<double>", shares) == [4, 3]
+    assert apply(lambda x: arrays.let(F.array_max(x), lambda top: top + top), "array<double>", shares) == [
+        2 * max(row) for row in shares
+    ]
+    assert apply(arrays.running_totals, "array<int>", [[], [4], [1, 2, 3, 4, 5]]) == [[], [4], [1, 3, 6, 10, 15]]
 
 
 def test_any_text_survives_as_a_sql_literal(spark):
