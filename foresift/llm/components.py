@@ -1,0 +1,52 @@
+"""Connected components of a graph of any size, by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foresift.operators.joins import join_balanced
+from foresift.runtime import materialize
+
+
+def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the values of ``column`` that are a ``node`` of the stored table ``labels`` by their ``label``."""
+    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    joined = join_balanced(df, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
+
+
+def compose(first: DataFrame, then: DataFrame) -> DataFrame:
+    """The labels that have the effect of :func:`relabel` by ``first`` and ``then`` in turn."""
+    only_later = then.join(first, "node", "left_anti")
+    return materialize(relabel(first, "label", then).unionByName(only_later))
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one that comes first in a seeded order among those up to two edges away."""
+    arcs = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, label)")
+
+    def first_label(offers: DataFrame) -> DataFrame:
+        first = F.min(F.struct(F.xxhash64("label", F.lit(seed)), "label"))["label"]
+        return materialize(offers.groupBy("node").agg(first.alias("label")))
+
+    return first_label(relabel(arcs, "label", first_label(arcs)))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the edges between ``a`` and ``b``, with one node of its component as its ``label``.
+
+    Every step merges the nodes that have the same leader. Stars and cliques take one step, and the longest paths
+    a logarithmic number. No step needs the neighbours of a node in one task.
+    """
+    edges = materialize(edges.select("a", "b"))
+    labels = edges.selectExpr("a AS node", "b AS label")
+    for step in count():
+        if edges.isEmpty():
+            return labels
+        leaders = _leaders(edges, step)
+        labels = materialize(relabel(labels, "label", leaders)) if step else leaders
+        merged = relabel(relabel(edges, "a", leaders), "b", leaders).where("a != b")
+        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
