@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from foresift.limits import Limit
 
@@ -37,6 +37,28 @@ def fetch(df: DataFrame) -> pd.DataFrame:
     return pd.DataFrame([tuple(row) for row in df.collect()], columns=df.columns)
 
 
+def by_key(df: DataFrame, key: str, values: str) -> dict:
+    """The columns named in ``values`` by the unique ones named in ``key``, with numbers rounded to six decimals."""
+
+    def cells(row: Row, names: str):
+        found = [round(row[name], 6) if isinstance(row[name], float) else row[name] for name in names.split()]
+        return tuple(found) if len(found) > 1 else found[0]
+
+    pairs = [(cells(row, key), cells(row, values)) for row in df.collect()]
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
+def component_labels(count: int, pairs: list[tuple[int, int]]) -> list[int]:
+    """For each of ``count`` nodes, the smallest one that it is connected with."""
+    labels = list(range(count))
+    for pair in pairs:
+        low, high = sorted(labels[node] for node in pair)
+        if low != high:
+            labels = [low if label == high else label for label in labels]
+    return labels
+
+
 def _in_order(table: pd.DataFrame) -> pd.DataFrame:
     """Sorted by the exact columns first, so that rounding noise cannot change the order."""
     floats = [name for name in table.columns if table[name].dtype.kind == "f"]
