@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.llm import token_groups
-from foresift.llm.components import compose, connected_components, relabel
 from foresift.llm.corpus import row_key, whole_row, whole_text
+from foresift.operators.components import compose, connected_components, relabel
 from foresift.operators.joins import join_balanced
 from foresift.operators.ordering import dedupe_first, running_sums
 from foresift.runtime import materialize, materialize_columns
@@ -195,8 +195,7 @@ class JaccardJoin:
         That is null only if no row of the component has an id.
         """
         rows = join_balanced(self._rows, self._component_ids, ["set_id"], "left")
-        own = F.col("key.doc_id")
-        return rows.select(own, F.col("size").alias("n_shingles"), F.coalesce("component_id", own).alias("component_id"))
+        return rows.selectExpr("key.doc_id", "size AS n_shingles", "coalesce(component_id, key.doc_id) AS component_id")
 
     def apply(self) -> DataFrame:
         """One row of each component: that with the smallest id, and just one if it is repeated.
@@ -212,7 +211,8 @@ class JaccardJoin:
         packed = self.docs.select(whole_row(), row_key(whole_text()))
         kept = join_balanced(packed, surplus.select("key"), ["key"], "left_anti")
         if not (repeated := surplus.where("stays").select("key")).isEmpty():
-            kept = kept.unionByName(dedupe_first(join_balanced(packed, repeated, ["key"], "left_semi"), ["key"], ["key"]))
+            copies = join_balanced(packed, repeated, ["key"], "left_semi")
+            kept = kept.unionByName(dedupe_first(copies, ["key"], ["key"]))
         return kept.select("row.*")
 
     def classes(self) -> DataFrame:

@@ -35,11 +35,13 @@ def repeated_words(tokens: Column) -> Column:
     """How many of the words lie in a window of three that occurs twice or more. Windows compare by 64-bit hash."""
 
     def window_at(at: Column) -> Column:
-        return F.struct(F.xxhash64(*(F.get(tokens, at + step) for step in range(_WINDOW))).alias("hash"), at.alias("at"))
+        window = (F.get(tokens, at + step) for step in range(_WINDOW))
+        return F.struct(F.xxhash64(*window).alias("hash"), at.alias("at"))
 
     def covered(windows: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return (one["hash"] == F.get(windows, place - 1)["hash"]) | (one["hash"] == F.get(windows, place + 1)["hash"])
+            before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
+            return (one["hash"] == before) | (one["hash"] == after)
 
         spans = F.transform(F.filter(windows, has_twin), lambda one: F.sequence(one["at"], one["at"] + (_WINDOW - 1)))
         return F.size(F.array_distinct(F.flatten(spans)))

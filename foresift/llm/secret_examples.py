@@ -50,7 +50,8 @@ class _Draws:
 
     def text(self, alphabet: str, least: int, most: int) -> Column:
         """Characters of Base64 that belong to the regular-expression class ``alphabet``."""
-        return F.left(F.regexp_replace(F.base64(F.unhex(self._digest())), f"[^{alphabet}]", ""), self.number(least, most))
+        chars = F.regexp_replace(F.base64(F.unhex(self._digest())), f"[^{alphabet}]", "")
+        return F.left(chars, self.number(least, most))
 
     def digits(self, least: int, most: int) -> Column:
         return F.left(F.regexp_replace(self._digest(), "[a-f]", ""), self.number(least, most))
@@ -66,7 +67,7 @@ def _kinds(draw: _Draws) -> list[tuple[bool, Column, Sequence[str], Sequence[str
     key_id = F.concat(draw.pick(["AKIA", "ASIA"]), F.upper(draw.text("A-Za-z2-7", 16, 16)))
     prefixed = F.concat(draw.pick(KEY_PREFIXES[2:-1]), draw.text("A-Za-z0-9", 20, 64))
     key_lines = (draw.text("A-Za-z0-9+/", 64, 64) for _ in range(3))
-    private_key = F.concat_ws("\n", F.lit("-----BEGIN PRIVATE KEY-----"), *key_lines, F.lit("-----END PRIVATE KEY-----"))
+    private_key = F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n%s\n%s\n-----END PRIVATE KEY-----", *key_lines)
     password = F.translate(draw.text("A-Za-z0-9+/", 8, 24), "+/QZ", "!#$%")
     uuid = F.regexp_replace(draw.hexadecimal(32, 32), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     joined = F.replace(F.array_join(draw.words(), " "), F.lit(" "), draw.pick(["_", "-", ".", "/", ""]))

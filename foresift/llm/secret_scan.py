@@ -101,10 +101,13 @@ class SecretScanner:
         features = F.transform(
             values, lambda value, at: _feature_array(value, F.get(gaps, at), F.get(gaps, at + 1), F.col("path"))
         )
-        return cut.withColumn("features", features).withColumn("scores", F.expr(f"transform(features, x -> {self.votes})"))
+        scores = F.expr(f"transform(features, x -> {self.votes})")
+        return cut.withColumn("features", features).withColumn("scores", scores)
 
     def _redacted(self) -> Column:
-        shown = F.zip_with("values", "scores", lambda one, score: F.when(score > self.threshold, self.mask).otherwise(one))
+        shown = F.zip_with(
+            "values", "scores", lambda value, score: F.when(score > self.threshold, self.mask).otherwise(value)
+        )
         rebuilt = F.concat_ws("", F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)))
         return F.when(F.size("values") > 0, rebuilt).otherwise(F.col("text"))
 
@@ -119,7 +122,7 @@ class SecretScanner:
             return F.transform(
                 "values",
                 lambda value, at: F.struct(
-                    (F.get(ends, at) - F.length(value)).alias("start"),
+                    (F.get(ends, at) - F.length(value)).cast("bigint").alias("start"),
                     F.length(value).cast("bigint").alias("length"),
                     F.get("scores", at).alias("score"),
                 ),

@@ -81,10 +81,8 @@ def _parcels(keys: np.ndarray, values: np.ndarray, limit: int, parts: int) -> pa
     """Sorted ``keys`` up to ``limit`` and their ``values``, as one row for each of the equal ranges that has any."""
     part = keys // -(-limit // parts)
     starts = run_starts(part)
-    bounds = np.append(starts, len(keys))
-    return pa.record_batch(
-        {"part": part[starts].astype(np.int32), "keys": binary_runs(keys, bounds), "values": binary_runs(values, bounds)}
-    )
+    packed = (binary_runs(numbers, np.append(starts, len(keys))) for numbers in (keys, values))
+    return pa.record_batch([part[starts].astype(np.int32), *packed], ["part", "keys", "values"])
 
 
 def _unwrap(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
@@ -225,9 +223,6 @@ def open_groups(threshold: Fraction, every_link: bool, batches: Iterator[pa.Reco
     No set of the target shares more with a query than their union does. The target is opened only for the queries
     whose overlap with that union reaches the threshold.
     """
-    schema = pa.schema(
-        dict.fromkeys(("a", "b", "set_a", "set_b"), pa.binary()) | dict.fromkeys(("n_shared", "n_union"), pa.int64())
-    )
     for batch in batches:
         for (queries, query_ids), (target, ids) in zip(map(_stored, batch["queries"]), map(_stored, batch["target"])):
             place = np.searchsorted(target.tokens[:-1], queries.tokens)
@@ -237,6 +232,14 @@ def open_groups(threshold: Fraction, every_link: bool, batches: Iterator[pa.Reco
                 continue
             shared, union = _compare(queries.only(qualifies), common, target, place[common])
             rows, columns = (at[: None if every_link else 1] for at in np.nonzero(_reaches(shared, union, threshold)))
-            ends = [query_ids[:1].repeat(len(rows)), ids[:1].repeat(len(rows)), query_ids[qualifies][rows], ids[columns]]
             if len(rows):
-                yield pa.record_batch([*(end.tolist() for end in ends), shared[rows, columns], union[rows, columns]], schema)
+                yield pa.record_batch(
+                    {
+                        "a": query_ids[:1].tolist() * len(rows),
+                        "b": ids[:1].tolist() * len(rows),
+                        "set_a": query_ids[qualifies][rows].tolist(),
+                        "set_b": ids[columns].tolist(),
+                        "n_shared": shared[rows, columns],
+                        "n_union": union[rows, columns],
+                    }
+                )
