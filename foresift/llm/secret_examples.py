@@ -25,6 +25,8 @@ _OTHER_LEADS = ("name = ", 'href="', "import ", "class ", "file: ")
 _ILLUSTRATION_LEADS = ('dummy_token = "', "fake_password=", 'mock_api_key: "', "an example token: ")
 _TAILS = ("", '"', '",\n', "\n", " and so on", ".", "@db.internal/app")
 
+_PRIVATE_KEY = "-----BEGIN %1$sPRIVATE KEY-----\n%2$s-----END %1$sPRIVATE KEY-----"
+
 _PLAIN_PATHS = ("", "web", "forum/thread", "src/client.py", "notes/setup.md", "app/.env", "config/production.yml")
 _FIXTURE_PATHS = ("tests/test_login.py", "spec/fixtures/users.json", "examples/quickstart.md", "package-lock.json")
 
@@ -66,8 +68,9 @@ def _kinds(draw: _Draws) -> list[tuple[bool, Column, Sequence[str], Sequence[str
     harmless = _IDENTIFIER_LEADS + _PROSE_LEADS + _OTHER_LEADS
     key_id = F.concat(draw.pick(["AKIA", "ASIA"]), F.upper(draw.text("A-Za-z2-7", 16, 16)))
     prefixed = F.concat(draw.pick(KEY_PREFIXES[2:-1]), draw.text("A-Za-z0-9", 20, 64))
-    key_lines = (draw.text("A-Za-z0-9+/", 64, 64) for _ in range(3))
-    private_key = F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n%s\n%s\n-----END PRIVATE KEY-----", *key_lines)
+    key_lines = F.repeat(F.concat(draw.text("A-Za-z0-9+/", 64, 64), F.lit("\n")), draw.number(0, 4))
+    key_type = draw.pick(["", "RSA ", "EC ", "OPENSSH "])
+    private_key = F.format_string(_PRIVATE_KEY, key_type, key_lines)
     password = F.translate(draw.text("A-Za-z0-9+/", 8, 24), "+/QZ", "!#$%")
     uuid = F.regexp_replace(draw.hexadecimal(32, 32), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     joined = F.replace(F.array_join(draw.words(), " "), F.lit(" "), draw.pick(["_", "-", ".", "/", ""]))
