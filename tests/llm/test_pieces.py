@@ -97,7 +97,7 @@ def test_a_full_word_cache_changes_no_result():
 
 def test_odd_rows_and_no_rows_pass_through_both_operators(spark, odd_docs, no_docs):
     model = SentencePieces(spark, vocabulary_file(PIECE_VOCABULARY))
-    assert [tuple(row) for row in model.decode(model.encode(odd_docs)).collect()] == [row[:2] for row in odd_documents()]
+    assert model.decode(model.encode(odd_docs)).collect() == [row[:2] for row in odd_documents()]
     assert model.decode(model.encode(no_docs)).collect() == []
 
 

@@ -109,8 +109,8 @@ def test_findings_of_one_kind_are_refused(spark):
 
 
 def test_odd_rows_and_no_rows_pass_unchanged(scanner, odd_docs, no_docs):
-    assert list(map(tuple, scanner.apply(odd_docs).collect())) == [(*row, *CLASHING) for row in odd_documents()]
-    assert list(map(tuple, scanner.report(odd_docs).collect())) == [(row[0], 0, 0, [], row[1]) for row in odd_documents()]
+    assert scanner.apply(odd_docs).collect() == [(*row, *CLASHING) for row in odd_documents()]
+    assert scanner.report(odd_docs).collect() == [(row[0], 0, 0, [], row[1]) for row in odd_documents()]
     assert scanner.report(no_docs).collect() == scanner.apply(no_docs).collect() == []
 
 
