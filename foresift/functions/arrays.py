@@ -40,12 +40,12 @@ def array_sum(values: Column | str) -> Column:
 
 
 def running_totals(values: Column) -> Column:
-    """The sums of the first 1, 2, ... whole numbers of an array. Each pass doubles the span that is summed."""
+    """The sums of the first 1, 2, ... numbers of an array. Each pass doubles the span that is summed."""
     passes = F.ceil(F.log2(F.size(values) + 1)).cast("int")
     spans = F.transform(F.sequence(F.lit(0), passes), lambda step: F.pow(2, step).cast("int"))
     return F.aggregate(
         spans,
-        values.cast("array<bigint>"),
+        values,
         lambda sums, span: F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - span), F.lit(0))),
     )
 

@@ -12,8 +12,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericT
 from foresift.limits import BROADCAST_BYTES, SLAB_ROWS
 from foresift.runtime import SEED, materialize, task_count
 
-# The heaviest keys are salted; any other key then holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
+# So many of the heaviest keys are salted that any other key holds less than a quarter of a task's rows.
+_HOT_KEYS_PER_TASK = 4
 _SAMPLES_PER_HOT_KEY = 50
 
 
@@ -43,6 +43,11 @@ def _extra_bytes(value: str, kind: DataType) -> str:
     return f"coalesce({size}, 0)"
 
 
+def table_bytes(df: DataFrame) -> int:
+    """Roughly what ``df`` takes up as a broadcast hash table."""
+    return df.agg(F.sum(_row_bytes(df))).first()[0] or 0
+
+
 def require_unique(df: DataFrame, key: Sequence[str]) -> int:
     """Raise :class:`DuplicateKeyError` if a key is repeated. Returns the table's size in bytes, from the same pass."""
     per_key = df.groupBy(*key).agg(F.count("*").alias("_rows"), F.sum(_row_bytes(df)).alias("_bytes"))
@@ -54,16 +59,22 @@ def require_unique(df: DataFrame, key: Sequence[str]) -> int:
 
 
 def join_balanced(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, hot_rows: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_rows: int | None = None,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to ``lookup`` (inner, left, left_semi or left_anti).
 
-    The lookup is measured first, so it should be a scan or materialized. A small one is broadcast.
-    Otherwise the facts of keys with more than ``hot_rows`` rows are dealt out over all tasks, and each of
-    those tasks gets a copy of the matching lookup rows.
+    The lookup is measured first, unless its ``lookup_bytes`` are known, so it should be a scan or materialized.
+    A small one is broadcast. Otherwise the facts of keys with more than ``hot_rows`` rows are dealt out over all
+    tasks, and each of those tasks gets a copy of the matching lookup rows.
     """
-    size = lookup.agg(F.sum(_row_bytes(lookup))).first()[0]
-    return _join_by_size(facts, lookup, list(on), how, size or 0, hot_rows)
+    size = table_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    return _join_by_size(facts, lookup, list(on), how, size, hot_rows)
 
 
 def join_many_to_one(
@@ -93,7 +104,7 @@ def _join_by_size(
     spark = facts.sparkSession
     if lookup_bytes <= BROADCAST_BYTES.of(spark):
         return facts.join(F.broadcast(lookup), on, how)
-    is_hot = _hot_key_test(facts, on, hot_rows or SLAB_ROWS.of(spark))
+    is_hot = None if facts.isStreaming else _hot_key_test(facts, on, hot_rows or SLAB_ROWS.of(spark))
     if is_hot is None:
         return facts.join(lookup.hint("merge"), on, how)
     salts = task_count(spark)
@@ -109,7 +120,8 @@ def _hot_key_test(facts: DataFrame, on: list[str], hot_rows: int) -> Column | No
     key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
     rate = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     sampled = facts.selectExpr(f"{key} AS key").sample(rate, SEED).groupBy("key").count()
-    hot = sampled.where(F.col("count") >= rate * hot_rows).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    most = _HOT_KEYS_PER_TASK * task_count(facts.sparkSession)
+    hot = sampled.where(F.col("count") >= rate * hot_rows).orderBy(F.desc("count")).take(most)
     return F.expr(f"{key} IN ({', '.join(f'{row.key}L' for row in hot)})") if hot else None
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foresift.operators.events import window_counts
-from foresift.plans.leads.history import LOOKBACK, LeadHistory
+from foresift.operators.events import window_counts, with_age
+from foresift.operators.joins import join_balanced, require_unique
+from foresift.plans.leads.history import LOOKBACK
 from foresift.plans.leads.inputs import KEY
 from foresift.sources.keyed_table import KeyedTable
 from foresift.streaming.files import start
@@ -33,10 +34,14 @@ class LeadActivity:
         """Start counting the stream ``events`` against the table ``leads``, or resume after a stop.
 
         A batch that is replayed because the stop came just after its write is recognized and skipped.
+        The leads are checked for repeated ids once, before the stream starts.
         """
+        cutoffs = leads.select(KEY, "assignment_ts")
+        size = require_unique(cutoffs, [KEY])
 
         def merge(batch: DataFrame, number: int) -> None:
-            per_lead = LeadHistory.of(leads, batch).events.groupBy(KEY).agg(
+            matched = join_balanced(batch, cutoffs, [KEY], lookup_bytes=size)
+            per_lead = with_age(matched, "event_ts", "assignment_ts").groupBy(KEY).agg(
                 F.count("*").alias("event_count"),
                 *window_counts(_WINDOWS),
                 F.max(F.struct("event_ts", "event_id", "event_type")).alias("latest"),
