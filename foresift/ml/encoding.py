@@ -2,6 +2,7 @@
 
 MLlib's own stages fill by approximate medians and scale by the sample deviation. Here medians are exact,
 scaling uses the population deviation, and the encoders of all folds are fitted in the same passes.
+The features are dense, as trees and distances need them; see :mod:`foresift.ml.categories` for sparse ones.
 """
 
 from __future__ import annotations
@@ -93,26 +94,15 @@ class Encoder:
         return F.concat(array_of([]), *parts)
 
     def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The dot product of :meth:`array` with ``weights``. A category costs one lookup, not one term per value."""
-        weight = dict(zip(self.names, weights, strict=True))
-        total = F.expr(" + ".join(["0D", *(f"{double_sql(weight[one.names[0]])} * {one.sql}" for one in self.numbers)]))
-        for category in self.categories:
-            by_value = {value: weight[name] for value, name in zip(category.values, category.names)}
-            total += F.nvl(F.try_element_at(constant(by_value, "map<string, double>"), category.filled), F.lit(0.0))
-        return total
+        """The dot product of :meth:`array` with ``weights``, for an encoder of numbers only."""
+        terms = (f"{double_sql(weight)} * {one.sql}" for weight, one in zip(weights, self._blocks, strict=True))
+        return F.expr(" + ".join(["0D", *terms]))
 
     def long_form(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep``, ``feature`` and ``feature_value`` for every number and for the indicators that are 1."""
-        names = F.concat(
-            constant([number.names[0] for number in self.numbers], "array<string>"),
-            *(
-                F.array(F.when(F.array_contains(one.known, one.filled), F.concat(F.lit(f"{one.column}="), one.filled)))
-                for one in self.categories
-            ),
-        )
-        values = array_of([*(number.sql for number in self.numbers), *("1D" for _ in self.categories)])
-        rows = df.select(*keep, F.inline(F.arrays_zip(names, values)).alias("feature", "feature_value"))
-        return rows.where("feature IS NOT NULL")
+        """``keep``, ``feature`` and ``feature_value`` for every number."""
+        names = constant([number.names[0] for number in self.numbers], "array<string>")
+        values = array_of(number.sql for number in self.numbers)
+        return df.select(*keep, F.inline(F.arrays_zip(names, values)).alias("feature", "feature_value"))
 
     def for_trees(self, vocabulary: dict[str, list[str]]) -> Encoder:
         """The same fill values without scaling, and indicators for ``vocabulary`` and for its nulls."""
@@ -188,7 +178,8 @@ class Preparation:
         numbers = _number_statistics(count_values(array_of(f"`{name}`" for name in self.numeric)))
         frequencies = defaultdict(dict)
         if self.categorical:
-            for row in collect_categories(count_values(F.array(*self.categorical)).dropna()):
+            counts = count_values(F.array(*self.categorical)).dropna()
+            for row in collect_categories(counts, len(sets) * len(self.categorical)):
                 frequencies[row.set, row.column][row.value] = row.copies
         return {
             key: Encoder(

@@ -41,13 +41,18 @@ class TrainingSet:
 
     @classmethod
     def of(cls, examples: DataFrame, classes: int, fits: int = 1, width: int | None = None) -> TrainingSet:
-        """Ready ``examples`` (``id``, ``vector`` and a ``label`` below ``classes``) for ``fits`` fits at a time."""
+        """Ready ``examples`` (``id``, ``vector`` and a ``label`` below ``classes``) for ``fits`` fits at a time.
+
+        In place of the array ``vector``, they may have MLlib ``features`` of the given ``width``. A column
+        ``stopping`` may mark the rows on which boosters stop early.
+        """
         counts = dict(examples.groupBy("label").count().collect())
         if width is None:
             width = examples.select(F.size("vector")).first()[0] if counts else 0
+        features = F.col("features") if "features" in examples.columns else array_to_vector("vector")
         # Stating the width spares MLlib a pass to find it before every fit.
-        features = array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": width}})
-        vectors = examples.select("id", features, F.col("label").cast("double"))
+        features = features.alias("features", metadata={"ml_attr": {"num_attrs": width}})
+        vectors = examples.select("id", features, F.col("label").cast("double"), *{"stopping"} & {*examples.columns})
         rows = laid_out(vectors, sum(counts.values()), width, fits)
         return cls(rows, width, [counts.get(label, 0) for label in range(classes)])
 

@@ -26,9 +26,9 @@ def stack(values: Mapping[object, Column], name: str, value: str) -> Column:
     return F.inline(F.array(*(F.struct(F.lit(key).alias(name), item.alias(value)) for key, item in values.items())))
 
 
-def collect_categories(df: DataFrame) -> list[Row]:
-    """Fetch a table that has one row per category, failing if it has too many to become columns or classes."""
-    limit = MAX_CATEGORIES.of(df.sparkSession)
+def collect_categories(df: DataFrame, lists: int = 1) -> list[Row]:
+    """Fetch a table with a row per category of some ``lists``, failing if they are too many to become columns."""
+    limit = MAX_CATEGORIES.of(df.sparkSession) * lists
     rows = df.orderBy(*df.columns).take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"More than {limit} categories in {df.columns}; group them or raise {MAX_CATEGORIES.key}")
@@ -42,7 +42,7 @@ def distinct_values(df: DataFrame, column: str) -> list:
 
 def vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The sorted non-null values of several text columns, found in one pass."""
-    found = collect_categories(df.unpivot([], list(columns), "name", "value").dropna().distinct())
+    found = collect_categories(df.unpivot([], list(columns), "name", "value").dropna().distinct(), len(columns))
     return {name: [row.value for row in found if row.name == name] for name in columns}
 
 

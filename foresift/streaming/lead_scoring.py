@@ -27,10 +27,10 @@ class LeadScoring:
     def follow(self, leads: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start scoring the streamed leads that have no target, or resume after a stop.
 
-        Scoring needs no state and no shuffle. The file sink's own log keeps a replayed batch from showing twice.
+        Scoring needs no state. The file sink's own log keeps a replayed batch from showing twice.
         """
-        probability = SuccessModel.restore(self.spark, f"{self.path}/model").probability()
-        scores = leads.where(F.col(TARGET).isNull()).select(KEY, DAY, probability.alias("probability"))
+        model = SuccessModel.restore(self.spark, f"{self.path}/model")
+        scores = model.score(leads.where(F.col(TARGET).isNull()), KEY, DAY)
         writer = scores.writeStream.format("parquet").option("path", f"{self.path}/scores")
         return start(writer, f"{self.path}/progress", interval)
 
