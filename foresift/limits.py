@@ -30,11 +30,11 @@ WALK_ROWS = Limit("spark.foresift.walkRows", 10_000)
 # Rows on each side of a block of distances or similarities computed in one piece.
 TILE_ROWS = Limit("spark.foresift.tileRows", 4_096)
 
-# Most distinct values that may become columns, classes or indicators; more is an error.
+# Most distinct values that of one column that may become columns, classes or dense indicators; more is an error.
 MAX_CATEGORIES = Limit("spark.foresift.maxCategories", 10_000)
 
-# Most term columns in a topic model; beyond it, rare terms share columns.
-TOPIC_COLUMNS = Limit("spark.foresift.topicColumns", 1 << 18)
+# Largest topic model, which MLlib holds in one piece; a larger one is an error.
+TOPIC_MODEL_BYTES = Limit("spark.foresift.topicModelBytes", 1024 * 1024 * 1024)
 
 # Independent fits or folds that one step runs at a time. Each one caches its own training rows.
 CONCURRENT_JOBS = Limit("spark.foresift.concurrentJobs", 8)
