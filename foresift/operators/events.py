@@ -48,11 +48,12 @@ def window_counts(windows: Mapping[str, timedelta]) -> list[Column]:
     return [F.expr(f"count_if(age <= {interval_sql(span)}) AS count_{name}") for name, span in windows.items()]
 
 
-def history_stats(history: DataFrame, key: str, measures: Mapping[str, str]) -> DataFrame:
-    """Per entity: events, their ages, and the mean, deviation and range of each column in ``measures``."""
+def history_stats(history: DataFrame, key: str, measures: Mapping[str, str], *counts: Column) -> DataFrame:
+    """Per entity: events, further ``counts``, ages, and the mean, deviation and range of each of the ``measures``."""
     summaries = {"mean": F.avg, "std": sample_std, "min": F.min, "max": F.max}
     return history.groupBy(key).agg(
         F.count("*").alias("event_count"),
+        *counts,
         F.min("age_days").alias("age_min"),
         F.avg("age_days").alias("age_mean"),
         F.max("age_days").alias("age_max"),
@@ -125,15 +126,15 @@ def gap_stats(history: DataFrame, key: str, time: str) -> DataFrame:
     )
 
 
-def last_events(history: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], n: int) -> DataFrame:
-    """Per entity: structs ``latest_1`` to ``latest_<n>`` of ``columns``, null where history is shorter."""
-    recent = top_k(history.select(key, *order, *columns), [F.desc(name) for name in order], n, [key])
-    event = F.struct(*columns)
-    return recent.groupBy(key).agg(
-        *(F.max(F.when(F.col("place") == place, event)).alias(f"latest_{place}") for place in range(1, n + 1))
-    )
-
+def end_events(history: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], n: int) -> DataFrame:
+    """Per entity: structs ``earliest`` and ``latest_1`` to ``latest_<n>`` of ``columns``, null beyond its history.
 
-def first_event(history: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per entity: the struct ``earliest`` of the first event's ``order`` and ``columns``, nulls included."""
-    return history.groupBy(key).agg(F.min(F.struct(*order, *columns)).alias("earliest"))
+    Each event competes for both ends, so one pass finds them all.
+    """
+    sides = history.select(key, *order, *columns, F.explode(F.lit([True, False])).alias("from_last"))
+    backwards = [F.when(F.col("from_last"), F.col(name)).desc() for name in order]
+    ends = top_k(sides, [*backwards, *order], n, [key, "from_last"])
+    wanted = {"earliest": "NOT from_last AND place = 1"}
+    wanted |= {f"latest_{place}": f"from_last AND place = {place}" for place in range(1, n + 1)}
+    event = F.struct(*columns)
+    return ends.groupBy(key).agg(*(F.max(F.when(F.expr(test), event)).alias(name) for name, test in wanted.items()))

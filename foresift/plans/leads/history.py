@@ -17,7 +17,7 @@ from foresift.functions.text import cross_category
 from foresift.operators import events as point_in_time
 from foresift.operators.joins import attach_features
 from foresift.plans.leads.inputs import KEY, load_leads_and_events
-from foresift.runtime import materialize
+from foresift.runtime import materialize_columns
 
 LOOKBACK = {
     **{f"{hours}h": timedelta(hours=hours) for hours in (6, 12)},
@@ -68,11 +68,11 @@ class LeadHistory:
 
     def materialized(self) -> LeadHistory:
         """The same history with the join done once, for when several summaries are needed."""
-        return LeadHistory(self.leads, materialize(self.events))
+        return LeadHistory(self.leads, materialize_columns(self.events, "lead-history"))
 
-    def volume(self) -> DataFrame:
-        """Per lead with history: its number of events, and their ages, prices and sources."""
-        return point_in_time.history_stats(self.events, KEY, {"price": "event_price", "source": "src_slot"})
+    def volume(self, *counts: Column) -> DataFrame:
+        """Per lead with history: its number of events, further ``counts``, and their ages, prices and sources."""
+        return point_in_time.history_stats(self.events, KEY, {"price": "event_price", "source": "src_slot"}, *counts)
 
     def gaps(self) -> DataFrame:
         """Per lead with history: the hours between its events."""
@@ -80,12 +80,14 @@ class LeadHistory:
 
     def stats(self) -> DataFrame:
         """Per lead: :meth:`volume`, and how many different types, days, sources and contexts it has."""
-        stats = self._for_every_lead(self.volume(), self._variety().select(KEY, *DISTINCT_COUNTS))
-        return stats.select(KEY, *HISTORY_COUNTS, *stats.drop(KEY, *HISTORY_COUNTS).columns).fillna(0, HISTORY_COUNTS)
+        categories = _dimensions(list(DISTINCT_COUNTS.values()))
+        counts = (F.count_distinct(categories[dimension]).alias(name) for name, dimension in DISTINCT_COUNTS.items())
+        return self._for_every_lead(self.volume(*counts)).fillna(0, HISTORY_COUNTS)
 
     def categories(self, dimensions: Sequence[str]) -> DataFrame:
         """Each ``dimension`` and ``category`` that occurs in the history of any lead."""
-        return point_in_time.by_category(self.events, [], _dimensions(dimensions)).distinct()
+        combinations = self.events.withColumns(_dimensions(dimensions)).select(*dimensions).distinct()
+        return point_in_time.by_category(combinations, [], {name: F.col(name) for name in dimensions}).distinct()
 
     def activity(self, dimensions: Sequence[str], windows: Mapping[str, timedelta] | None = None) -> DataFrame:
         """Per lead, dimension and category that occurs: events, their ages and their counts in ``windows``."""
@@ -106,8 +108,7 @@ class LeadHistory:
     def ends(self) -> DataFrame:
         """Per lead with history: its first event as the struct ``earliest`` and its last ones as ``latest_<n>``."""
         details = ["event_type", "ctx_seq", "src_slot", "event_price", "assignment_price"]
-        latest = point_in_time.last_events(self.events, KEY, _TIME_ORDER, details, RECENT_EVENTS)
-        return latest.join(point_in_time.first_event(self.events, KEY, _TIME_ORDER, ["event_price"]), KEY)
+        return point_in_time.end_events(self.events, KEY, _TIME_ORDER, details, RECENT_EVENTS)
 
     def last_events(self) -> DataFrame:
         """Per lead: its last actions, the latest transition, and how the price it looked at has moved."""

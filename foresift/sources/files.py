@@ -16,7 +16,7 @@ from foresift.sources.filesystem import exists
 
 Columns = Mapping[str, str]
 
-# Set this to false if no CSV field holds a line break: several tasks can then share one large file.
+# Whether any CSV field holds a line break. Unless this is set to true or false, a pass over the file finds out.
 MULTILINE_CSV_SETTING = "spark.foresift.multilineCsv"
 
 # What a blank header cell is called after Spark, or an earlier pandas export, has read it.
@@ -49,6 +49,13 @@ def csv_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
     return spark.read.csv(path, header=True, sep=sep, escape='"').columns
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. If none does, several tasks can share one large file."""
+    if (stated := spark.conf.get(MULTILINE_CSV_SETTING, None)) is not None:
+        return stated.lower() != "false"
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -56,14 +63,15 @@ def read_csv(
     *,
     sep: str = ",",
     date_format: str = "yyyy-MM-dd",
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read header CSV with quoted fields. Empty fields and NaN are null; columns with a blank header are dropped.
 
     ``columns`` maps names to types and is matched to the header by name; without it, types are inferred.
-    Turn ``multiline`` off when no field holds a line break, so that one large file can be split.
+    A large file is split between tasks unless a field holds a line break, which ``multiline`` may say beforehand.
     """
     header = csv_header(spark, path, sep)
+    multiline = _has_quoted_line_breaks(spark, path) if multiline is None else multiline
     blank = [name for name in header if _BLANK_HEADER.fullmatch(name)]
     reader = spark.read.options(
         header=True, sep=sep, escape='"', multiLine=multiline, dateFormat=date_format, mode="FAILFAST"
@@ -87,8 +95,7 @@ def read_table(spark: SparkSession, path: str, columns: Columns, *, sep: str = "
     """Read a file, or a folder of part files, in the format that its suffix names; Parquet by default."""
     suffix = path.rstrip("/").rpartition(".")[2].lower()
     if suffix == "csv":
-        multiline = spark.conf.get(MULTILINE_CSV_SETTING, "true").lower() != "false"
-        return read_csv(spark, path, columns, sep=sep, multiline=multiline)
+        return read_csv(spark, path, columns, sep=sep)
     if suffix in ("json", "jsonl"):
         return read_json(spark, path, columns, multiline=suffix == "json")
     _require_path(spark, path)

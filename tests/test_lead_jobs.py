@@ -211,3 +211,9 @@ def test_tree_models_are_compared_on_unseen_leads(spark):
     assert sweep.train_accuracy.is_monotonic_increasing
     assert sweep.validation_auc.idxmax() == 3
     assert fetch(job.out_of_bag).oob_error.between(0.12, 0.3).all()
+
+
+@pytest.mark.parametrize("summary", [LeadHistory.stats, LeadHistory.last_events])
+def test_a_summary_scans_the_event_log_once(spark, capsys, summary):
+    summary(LeadHistory.load(spark, sample_folder("sf0.001"))).explain()
+    assert capsys.readouterr().out.count("event_ts:timestamp_ntz") == 1
