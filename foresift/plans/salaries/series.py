@@ -57,34 +57,32 @@ def monthly_salaries(reports: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SalaryStore:
-    """:func:`monthly_salaries` as a stored table that takes reports in batches, in any order."""
+    """:func:`monthly_salaries` as a stored table that takes reports in batches, in any order.
+
+    Batches may overlap, as cumulative exports do: each ``line_id`` counts once.
+    """
 
     spark: SparkSession
     path: str
 
     def load(self, reports: DataFrame) -> bool:
-        """Add a batch of new lines. Returns false if the same lines were loaded before, which changes nothing."""
+        """Add a batch of lines. Returns false if the very same batch was loaded before, which writes nothing."""
         content = reports.selectExpr("count(*)", "bit_xor(xxhash64(line_id, series_id, month_text, salary))").first()
         batch = hashlib.sha256(repr(tuple(content)).encode()).hexdigest()[:32]
-        self._rejects.upsert(invalid_lines(reports), batch)
-        return self._months.upsert(_latest_reports(reports), batch)
+        return self._table.upsert(reports, batch)
 
     def series(self) -> DataFrame:
         """The salaries as they stand after all batches so far."""
-        return _judged(self._months.read())
+        return monthly_salaries(self._table.read())
 
     def rejected(self) -> DataFrame:
         """All lines that were set aside, with the reason."""
-        return self._rejects.read()
-
-    @property
-    def _months(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/months", _MONTH, {"latest": "max", "reports": "sum"})
+        return invalid_lines(self._table.read())
 
     @property
-    def _rejects(self) -> KeyedTable:
-        columns = dict.fromkeys(["series_id", "month_text", "salary", "reason"], "max")
-        return KeyedTable(self.spark, f"{self.path}/rejected", ["line_id"], columns)
+    def _table(self) -> KeyedTable:
+        columns = dict.fromkeys(["series_id", "month_text", "salary"], "max")
+        return KeyedTable(self.spark, f"{self.path}/lines", ["line_id"], columns)
 
 
 def salary_series_load(spark: SparkSession, folder: str) -> DataFrame:

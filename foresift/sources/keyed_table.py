@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.runtime import small_table
 from foresift.sources.filesystem import finished_folders
 
 _BATCH_NAME = re.compile(r"[\w-]+")
-_PART_NAME = re.compile(r"\d+\.(?P<kind>full|changes)\.(?P<batch>[\w-]+)\.\w+")
+_PART_NAME = re.compile(r"(?P<number>\d+)\.(?P<kind>full|changes)\.(?P<batch>[\w-]+)\.\w+")
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,8 @@ class KeyedTable:
     ``merge`` names an order-free SQL aggregate, such as ``sum`` or ``max``, for each value column.
     An upsert writes only its own batch, so it costs nothing per stored row; every ``compact_every``-th one
     writes the merged table instead, which keeps reads short. A batch counts once Spark has marked its
-    folder as finished: an interrupted write is ignored, and nothing is ever replaced or removed.
+    folder as finished, so an interrupted write is ignored. Nothing is ever replaced or removed here, but a
+    ledger remembers the merged batches, so that a retention rule may remove all that is :meth:`superseded`.
     One writer may work on a table at a time.
     """
 
@@ -38,20 +40,37 @@ class KeyedTable:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name may hold only letters, digits, '_' and '-': {batch!r}")
         parts = self._parts()
-        if any(part["batch"] == batch for part in parts):
+        if any(part["batch"] == batch for part in parts) or not self._ledger().where(F.col("batch") == batch).isEmpty():
             return False
         rows = rows.select(*self.key, *self.merge)
-        kind = "changes" if len(parts) % self.compact_every else "full"
+        number = int(parts[-1]["number"]) + 1 if parts else 0
+        kind = "changes" if number % self.compact_every else "full"
         if parts and kind == "full":
             rows = rows.unionByName(self._scan(self._current(parts)))
-        self._merged(rows).write.parquet(f"{self.path}/{len(parts):010d}.{kind}.{batch}.{uuid.uuid4().hex}")
+            merged = self._ledger().union(small_table(self.spark, ([part["batch"]] for part in parts), "batch string"))
+            merged.distinct().write.parquet(f"{self.path}/ledgers/{number:010d}.{uuid.uuid4().hex}")
+        self._merged(rows).write.parquet(f"{self.path}/{number:010d}.{kind}.{batch}.{uuid.uuid4().hex}")
         return True
 
+    def superseded(self) -> list[str]:
+        """The folders that no later read or upsert needs."""
+        parts = self._parts()
+        merged_parts = parts[: -len(self._current(parts))] if parts else []
+        return [f"{self.path}/{part.string}" for part in merged_parts] + self._ledgers()[:-1]
+
     def read(self) -> DataFrame:
         """The table as it is now."""
         current = self._current(self._parts())
         return self._scan(current) if len(current) == 1 else self._merged(self._scan(current))
 
+    def _ledgers(self) -> list[str]:
+        return [f"{self.path}/ledgers/{name}" for name in finished_folders(self.spark, f"{self.path}/ledgers")]
+
+    def _ledger(self) -> DataFrame:
+        """The name of every ``batch`` that has been merged into a full copy."""
+        ledgers = self._ledgers()
+        return self.spark.read.parquet(ledgers[-1]) if ledgers else small_table(self.spark, [], "batch string")
+
     def _parts(self) -> list[re.Match]:
         return [part for name in finished_folders(self.spark, self.path) if (part := _PART_NAME.fullmatch(name))]
 

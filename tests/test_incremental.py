@@ -63,6 +63,12 @@ def test_salary_batches_may_come_in_any_order_and_twice(spark, tmp_path):
     assert store.rejected().count() + store.series().agg(F.sum("reports")).first()[0] == reports.count()
 
 
+def test_a_cumulative_salary_export_counts_each_line_once(spark, tmp_path):
+    reports, store = SALARY_REPORTS.load(spark, sample_folder("sf0.01")), SalaryStore(spark, str(tmp_path))
+    assert store.load(reports.where("line_id % 2 = 0")) and store.load(reports)
+    assert_same_rows(store.series(), monthly_salaries(reports))
+
+
 def test_an_invalid_revision_does_not_replace_a_salary(spark, table, tmp_path):
     # The unreadable date is made up for the test.
     lines = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -26,10 +27,13 @@ def test_one_csv_file_is_shared_by_tasks_once_line_breaks_are_ruled_out(spark, t
     path = write(tmp_path / "numbers.csv", "\n".join(["id", *map(str, range(2_000))]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    assert read_table(session, path, {"id": "int"}).rdd.getNumPartitions() == 1
-    session.conf.set(MULTILINE_CSV_SETTING, "false")
     rows = read_table(session, path, {"id": "int"})
     assert rows.rdd.getNumPartitions() > 1 and rows.count() == 2_000
+    broken = write(tmp_path / "notes.csv", "\n".join(["note", *['"a ""b"""'] * 2_000, '"two\nlines"']))
+    notes = read_table(session, broken, {"note": "string"}).groupBy("note").count()
+    assert dict(notes.collect()) == {'a "b"': 2_000, "two\nlines": 1}
+    session.conf.set(MULTILINE_CSV_SETTING, "true")
+    assert read_table(session, path, {"id": "int"}).rdd.getNumPartitions() == 1
 
 
 def test_csv_keeps_awkward_text_and_microseconds(spark, table, tmp_path):
@@ -110,6 +114,18 @@ def test_upserts_merge_once_across_compactions(spark, table, tmp_path):
     assert sorted(map(tuple, store.read().collect())) == [("all", 10, 4), *((f"only{n}", 1, 1) for n in range(1, 5))]
 
 
+def test_storage_stays_bounded_once_superseded_folders_are_removed(spark, table, tmp_path):
+    store = KeyedTable(spark, str(tmp_path), ["key"], {"total": "sum"}, compact_every=2)
+    batch = table([("a", 1)], "key string, total bigint")
+    for number in range(7):
+        assert store.upsert(batch, f"batch-{number}")
+        for folder in store.superseded():
+            shutil.rmtree(folder)
+        assert len(list(tmp_path.rglob("_SUCCESS"))) <= 3
+    assert not any(store.upsert(batch, f"batch-{number}") for number in range(7))
+    assert store.read().collect() == [("a", 7)]
+
+
 def test_an_interrupted_upsert_leaves_no_trace(spark, table, tmp_path):
     store = KeyedTable(spark, str(tmp_path), ["key"], {"total": "sum"})
     batch = table([("a", 1)], "key string, total bigint")
