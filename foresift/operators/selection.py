@@ -35,7 +35,7 @@ def select_under_budget(
     """The rows that each group takes, with their ``pick_order`` from 1 and the money ``spent`` so far.
 
     ``order`` is ascending and must be unique within a group. Money adds exactly, in hundredths.
-    Rows with a null or negative cost are never taken. A group stops after ``max_picks`` rows.
+    Rows with a null, negative or absurdly high cost are never taken. A group stops after ``max_picks`` rows.
     """
     cents = round(budget * 100)
     cap = _NO_CAP if max_picks is None else max_picks
@@ -43,7 +43,7 @@ def select_under_budget(
     waiting = df.select(
         group_key(by).alias("walk"),
         F.struct(*order).alias("turn"),
-        to_cents(F.col(cost)).alias("cost"),
+        to_cents(F.when(F.abs(cost) <= budget + 1, F.col(cost))).alias("cost"),
         F.struct("*").alias("item"),
         F.lit(cents).cast("bigint").alias("free"),
         F.lit(0).cast("bigint").alias("picked"),

@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.functions.numeric import money_sum, to_cents
 from foresift.functions.scores import risk_adjusted_score, roi, value_index
+from foresift.operators.joins import attach_features, attach_group_row
+from foresift.operators.knapsack import best_within_budget
 from foresift.operators.ordering import Order, descending
 from foresift.operators.scaling import min_max_scale
 from foresift.operators.selection import select_under_budget
 from foresift.plans.job import Job, output
+from foresift.runtime import materialize
 from foresift.sources.tables import PORTFOLIO_PROPOSALS
 
 _COMPANY = ["company_id"]
@@ -23,8 +27,8 @@ def _best_first(measure: str) -> Order:
     return [*descending(measure), "proposal_id"]
 
 
-def _totals(picks: DataFrame, by: Sequence[str]) -> DataFrame:
-    return picks.groupBy(*by).agg(F.expr("count(*) AS project_count"), F.expr("coalesce(max(spent), 0) AS total_spend"))
+def _totals() -> list[Column]:
+    return [F.expr("count(*) AS funded_count"), F.expr("coalesce(max(spent), 0) AS total_investment")]
 
 
 @dataclass
@@ -53,9 +57,28 @@ class Portfolio(Job):
 
     @output
     def company_totals(self) -> DataFrame:
-        """Per company: how many proposals it funds, and for how much."""
-        companies = self.proposals.select(_COMPANY).distinct()
-        return companies.join(_totals(self.selection, _COMPANY), _COMPANY, "left").fillna(0)
+        """Per company: how many proposals it has, how many it funds, for how much, and what is left."""
+        companies = self.proposals.groupBy(_COMPANY).agg(F.count("*").alias("proposal_count"))
+        totals = companies.join(self.selection.groupBy(_COMPANY).agg(*_totals()), _COMPANY, "left").fillna(0)
+        return totals.withColumn("remaining_budget", to_cents(self.budget - F.col("total_investment")) / 100)
+
+    @output
+    def optimal(self) -> DataFrame:
+        """Every affordable proposal with a positive score, and whether it is in its company's best set.
+
+        That set's ``total_score`` is within 1% of the highest possible; ``greedy_score`` is that of :attr:`selection`.
+        """
+        scored = self.scores.select("proposal_id", "company_id", "investment", "score")
+        candidates = materialize(scored.where((F.col("score") > 0) & F.col("investment").between(0, self.budget)))
+        best = best_within_budget(candidates, "proposal_id", "investment", "score", self.budget, _COMPANY)
+        flags = [best.withColumn("selected", F.lit(True)), self.selection.selectExpr("proposal_id", "true AS greedy")]
+        marked = materialize(attach_features(candidates, flags, "proposal_id").fillna(False))
+        totals = marked.groupBy(_COMPANY).agg(
+            money_sum(F.expr("IF(selected, investment, 0)")).alias("spent"),
+            F.expr("sum(IF(selected, score, 0)) AS total_score"),
+            F.expr("sum(IF(greedy, score, 0)) AS greedy_score"),
+        )
+        return attach_group_row(marked.drop("greedy"), totals, _COMPANY)
 
     @output
     def pooled_selection(self) -> DataFrame:
@@ -68,7 +91,7 @@ class Portfolio(Job):
     @output
     def pooled_totals(self) -> DataFrame:
         """How many proposals the pool funds, and for how much."""
-        return _totals(self.pooled_selection, [])
+        return self.pooled_selection.agg(*_totals())
 
     @output
     def short_list(self) -> DataFrame:
@@ -102,6 +125,16 @@ def portfolio_selection(spark: SparkSession, folder: str) -> DataFrame:
     return Portfolio.load(spark, folder).selection
 
 
+def portfolio_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Report what each company funds within 5,000,000, and what it has left."""
+    return Portfolio.load(spark, folder).company_totals
+
+
+def optimal_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each company's highest-scoring set of proposals within 5,000,000, beside the score of the greedy one."""
+    return Portfolio.load(spark, folder).optimal
+
+
 def pooled_portfolio_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Fund the best proposals of all companies from one pool of 5,000,000 per company."""
     return Portfolio.load(spark, folder).pooled_selection

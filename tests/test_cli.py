@@ -71,7 +71,7 @@ def test_outputs_follow_the_settings_and_are_never_replaced(spark, tmp_path):
     options = ["--only", "company_totals", "--set", "budget=1e6"]
     command = ["run", "portfolio", sample_folder("sf0.001"), str(tmp_path), *options]
     main(command)
-    assert 0 < fetch(spark.read.parquet(f"{tmp_path}/company_totals")).total_spend.max() <= 1e6
+    assert 0 < fetch(spark.read.parquet(f"{tmp_path}/company_totals")).total_investment.max() <= 1e6
     with pytest.raises(FileExistsError, match="already exists"):
         main(command)
     with pytest.raises(FileExistsError, match="already exists"):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from foresift.operators.knapsack import best_within_budget
 from foresift.operators.selection import select_under_budget
 
 
@@ -58,3 +60,25 @@ def test_alternating_tiny_and_barely_too_large_rows_need_few_passes(table, split
     # Taking the longest affordable prefix again and again would need a pass for every second row here.
     costs = [cost for taken in range(1, 200) for cost in (1.0, 1000.0 - taken + 0.01)]
     assert select(table, {"a": costs}, 1000) == {"a": walk(costs, 1000)}
+
+
+def test_the_best_set_comes_within_a_hundredth_of_the_exact_optimum(table, either_strategy):
+    draw, budget = random.Random(5), 1_000
+    groups = {
+        "mixed": [(draw.randint(0, 400), draw.lognormvariate(0, 2)) for _ in range(300)],
+        "proportional": [(cost, cost + draw.random()) for cost in draw.choices(range(150, 600), k=60)],
+        "slight": [(draw.randint(0, 3), draw.uniform(1, 2)) for _ in range(2_000)] + [(700, 1_000.0)],
+        "copies": [(300, 5.0)] * 40 + [(100, 1.0)],
+        "trap": [(1, 2.0), (1_000, 1_000.0)],
+        "all fit": [(0, 1e-6), (400, 3.0), (600, 9.0)],
+    }
+    items = [(name, float(cost), value) for name, own in groups.items() for cost, value in own]
+    numbered = ((number, *item) for number, item in enumerate(items))
+    rows = table(numbered, "id int, name string, cost double, value double")
+    taken = [items[row.id] for row in best_within_budget(rows, "id", "cost", "value", budget, ["name"]).collect()]
+    for name, own in groups.items():
+        best = np.zeros(budget + 1)
+        for cost, value in own:
+            best[cost:] = np.maximum(best[cost:], best[: budget + 1 - cost] + value)
+        spent, gained = np.sum([item[1:] for item in taken if item[0] == name], axis=0)
+        assert spent <= budget and 0.99 * best[-1] <= gained <= best[-1] + 1e-6
