@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.products import dosage_form, product_key, product_parameters
+from foresift.operators.components import connected_components, relabel
+from foresift.operators.distributions import MEDIAN, Distribution
+from foresift.operators.joins import attach_group_row, join_balanced
 from foresift.operators.match_tuning import threshold_sweep
 from foresift.operators.ordering import dedupe_first
 from foresift.operators.overlap import source_overlap, venn_regions
@@ -19,6 +22,7 @@ from foresift.plans.job import output
 from foresift.plans.pharmacy.catalog import Catalog
 from foresift.runtime import materialize
 
+_LISTING = ["pharmacy", "normalized_name"]
 _PAIR = ["pharmacy_a", "name_a", "pharmacy_b", "name_b"]
 _CONFIRMING = ["doses", "counts", "form"]
 
@@ -76,6 +80,29 @@ class ProductMatching(Catalog):
             *_PAIR, *(f"{part}_a AS {part}" for part in _CONFIRMING), "similarity", "key_a = key_b AS same_key"
         )
 
+    @output
+    def master_catalog(self) -> DataFrame:
+        """Every listing with its product: all listings that chains of equal keys and confirmed matches lead to.
+
+        A product bears the first of its names. A pharmacy's price for it is the median of all its prices there.
+        """
+        ends = (product_key(F.col(f"name_{end}")).alias(end) for end in "ab")
+        merged_keys = connected_components(self.confirmed_matches.where("NOT same_key").select(*ends))
+        keyed = self._listings.withColumns(dict.fromkeys(("key", "product"), product_key(F.col("name"))))
+        listings = materialize(relabel(keyed, "product", merged_keys).withColumnRenamed("name", "normalized_name"))
+        products = listings.groupBy("product").agg(
+            F.min("normalized_name").alias("master_name"),
+            F.count("*").alias("listing_count"),
+            F.count_distinct("pharmacy").alias("pharmacy_count"),
+            F.count_distinct("key").alias("key_count"),
+        )
+        priced = join_balanced(self.cells.select(*_LISTING, "price"), listings.drop("key"), _LISTING)
+        medians = Distribution.of(priced, "price", ["product", "pharmacy"]).quantiles(MEDIAN)
+        offer = "struct(round(median, 4) AS min_price, pharmacy AS cheapest_pharmacy)"
+        cheapest = medians.groupBy("product").agg(F.expr(f"min({offer}) AS best")).select("product", "best.*")
+        described = products.join(cheapest, "product", "left")
+        return attach_group_row(listings, described, ["product"]).drop("key", "product")
+
     @output
     def tuning(self) -> DataFrame:
         """How well each gram length and threshold finds the pairs with equal keys.
@@ -112,6 +139,11 @@ def hybrid_product_match(spark: SparkSession, folder: str) -> DataFrame:
     return ProductMatching.load(spark, folder).confirmed_matches
 
 
+def product_master_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all pharmacies' listings into products, and show where each product is cheapest."""
+    return ProductMatching.load(spark, folder).master_catalog
+
+
 def match_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the gram length and similarity threshold that best reproduce matching by key."""
     return ProductMatching.load(spark, folder).tuning
