@@ -57,7 +57,7 @@ def test_the_spending_backtest_equals_a_line_fitted_to_the_earlier_months(budget
 def test_orders_are_sought_for_the_series_that_have_a_boxcox_transform(budgets):
     orders = fetch(budgets.orders).set_index("company_id").sort_index()
     assert orders.index.tolist() == [1, 2, 3, 4]
-    assert (orders.seasonal_ar_order + orders.seasonal_ma_order)[[1, 2, 3]].min() >= 1
+    assert orders.filter(regex="^seasonal_.*_order").sum(axis=1)[[1, 2, 3]].min() >= 1
     tests = fetch(budgets.stationarity)
     assert tests[tests.company_id == 5].p_value.isna().all() and tests[tests.company_id <= 3].p_value.notna().all()
 

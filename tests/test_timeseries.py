@@ -186,6 +186,14 @@ def test_regressors_are_weighed_and_carried_into_the_forecast(monthly):
     assert ahead[ahead.key == "constant"].regression.iloc[0] == [0]
 
 
+def test_only_a_strong_season_of_three_years_is_differenced_away(monthly):
+    noise, season = np.random.default_rng(9).normal(size=96), 10 * np.sin(np.arange(96) * np.pi / 6)
+    series = {"seasonal": season + noise, "noise": noise, "short": (season + noise)[:30]}
+    chosen = {row.key: row for row in choose_orders(monthly(series), SERIES, "x", [Order(0, 0)]).collect()}
+    assert [chosen[key].seasonal_difference_order for key in series] == [1, 0, 0]
+    assert chosen["seasonal"].noise_variance == pytest.approx(np.var(noise[12:] - noise[:-12]))
+
+
 def test_walks_are_differenced_and_a_stationary_series_is_not(monthly):
     noise = np.random.default_rng(8).normal(size=(60, 300))
     walks = {f"walk{number}": steps.cumsum() for number, steps in enumerate(noise)}
