@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from foresift.limits import TILE_ROWS
 from foresift.operators.ordering import top_k
+from foresift.operators.profiling import group_centroids
 from foresift.operators.reshape import collect_categories
-from foresift.operators.splits import uniform
-from foresift.operators.tiles import as_lists, as_matrix, chunks, first_per_row, map_tiles
-from foresift.runtime import materialize, ship_with_tasks, small_table
+from foresift.operators.tiles import as_matrix, chunks, first_per_row, map_tiles
+from foresift.runtime import concurrently, materialize, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
@@ -35,10 +35,7 @@ EXACT = 1.0
 # in a dozen dimensions and up, and visits a small part of the cells.
 APPROXIMATE = 0.4
 
-# Bounds the centres that every task holds, and the sample that they are fitted on.
-_MAX_CELLS = 16_384
-_SAMPLES_PER_CELL = 24
-_CENTRE_PASSES = 6
+_NAMES = ["space", "id", "label", "vector"]
 _COLUMNS = "space int, id bigint, label int, vector array<double>"
 _FOUND = "space int, id bigint, label int, neighbour_id bigint, neighbour_label int, distance double"
 
@@ -47,18 +44,6 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * left).sum(1)[:, None] - 2 * left @ right.T + (right * right).sum(1)
 
 
-def _fit_centres(sample: pa.Table) -> pa.Table:
-    """A few passes of k-means over one space's sample."""
-    vectors = as_matrix(sample.sort_by("draw")["vector"])
-    centres = vectors[: sample["cells"][0].as_py()]
-    for _ in range(_CENTRE_PASSES):
-        home = np.concatenate([_squared_distances(vectors[rows], centres).argmin(1) for rows in chunks(len(vectors))])
-        sums, members = np.zeros_like(centres), np.bincount(home, minlength=len(centres))
-        np.add.at(sums, home, vectors)
-        centres = sums[members > 0] / members[members > 0, None]
-    return pa.table({"space": sample["space"][: len(centres)], "centre": as_lists(centres)})
-
-
 def _cells_within(vectors: np.ndarray, centres: np.ndarray, reach: np.ndarray | None) -> np.ndarray:
     """Which cells each vector lies in or, given a ``reach``, lies at most that far from."""
     to_centres = _squared_distances(vectors, centres)
@@ -135,20 +120,38 @@ def _search_tile(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
     return pa.table({**columns, "distance": distance})
 
 
-def _choose_centres(points: DataFrame, sizes: dict[int, int], cell_rows: float) -> Broadcast:
+def _cell_count(rows: int, tile_rows: int) -> int:
+    """Cells of half a tile, until the cells and the points in each of them grow alike, with the root of the rows."""
+    return math.ceil(min(2 * rows / tile_rows, math.sqrt(rows)))
+
+
+def _share_centres(centres: DataFrame) -> Broadcast:
     """For each space: the number of its first cell and the centres of its cells."""
+    fitted = centres.toArrow().sort_by([("space", "ascending"), ("cell", "ascending")])
+    spaces, first_cells, counts = np.unique(fitted["space"].to_numpy(), return_index=True, return_counts=True)
+    by_space = {
+        space: (first, as_matrix(fitted["centre"].slice(first, count)))
+        for space, first, count in zip(spaces.tolist(), first_cells.tolist(), counts.tolist())
+    }
+    return centres.sparkSession.sparkContext.broadcast(by_space)
+
+
+def _in_own_cells(rows: DataFrame, centres: Broadcast) -> DataFrame:
+    routed = rows.select(_NAMES).mapInArrow(partial(_route, centres), f"{_COLUMNS}, cells array<int>")
+    return routed.selectExpr(*_NAMES, "cells[0] AS cell")
+
+
+def _choose_centres(points: DataFrame, sizes: dict[int, int]) -> Broadcast:
+    """Draw a point for each cell, and move it to the mean of the points that lie nearest to it."""
     spark = points.sparkSession
-    plan = [(space, math.ceil(rows / cell_rows), rows) for space, rows in sizes.items()]
-    drawn = points.join(F.broadcast(small_table(spark, plan, "space int, cells int, size bigint")), "space")
-    sample = drawn.withColumn("draw", uniform("id")).where(f"draw * size < cells * {_SAMPLES_PER_CELL}")
-    fitted = sample.groupBy("space").applyInArrow(_fit_centres, "space int, centre array<double>").toArrow()
-    spaces, matrix = fitted["space"].to_numpy(), as_matrix(fitted["centre"])
-    centres, cell_count = {}, 0
-    for space in sizes:
-        own = matrix[spaces == space] if space in spaces else matrix[:1]
-        centres[space] = (cell_count, own)
-        cell_count += len(own)
-    return spark.sparkContext.broadcast(centres)
+    plan = [(space, _cell_count(rows, TILE_ROWS.of(spark))) for space, rows in sizes.items()]
+    dealt = points.join(F.broadcast(small_table(spark, plan, "space int, cells int")), "space")
+    lots = dealt.groupBy("space", F.expr("pmod(xxhash64(id), cells) AS cell"))
+    drawn = lots.agg(F.min_by("vector", "id").alias("centre"))
+    placed = _in_own_cells(points, _share_centres(drawn))
+    means = group_centroids(placed, ["space", "cell"], "vector", "axis", "mean")
+    centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    return _share_centres(means.groupBy("space", "cell").agg(centre.alias("centre")))
 
 
 def _rows_per(df: DataFrame, column: str) -> dict[int, int]:
@@ -161,40 +164,33 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, reach: flo
     Returns ``space``, ``id``, ``label``, ``neighbour_id``, ``neighbour_label``, ``distance`` and ``place``.
     With a ``reach`` below 1, a few of the neighbours are not the nearest, but every distance is true.
     """
-    names = ["space", "id", "label", "vector"]
+    spark = points.sparkSession
     # Of many copies of one vector, only the first k can be anyone's neighbours.
     hashed = points.withColumn("_hash", F.xxhash64("space", "vector"))
-    points = materialize(top_k(hashed, ["id"], k, ["_hash", "space", "vector"]).select(names))
+    points = materialize(top_k(hashed, ["id"], k, ["_hash", "space", "vector"]).select(_NAMES))
     sizes = dict(collect_categories(points.groupBy("space").count()))
-    queries = queries.select(names).where(F.col("space").isin(list(sizes)))
-    cell_rows = max(TILE_ROWS.of(points.sparkSession) / 2, sum(sizes.values()) / _MAX_CELLS)
+    queries = queries.select(_NAMES).where(F.col("space").isin(list(sizes)))
     unbounded = F.lit(math.inf)
 
     def search(visits: DataFrame, placed: DataFrame, placed_rows: dict[int, int]) -> DataFrame:
         tiles = {cell: (rows, placed_rows.get(cell, 0)) for cell, rows in _rows_per(visits, "cell").items()}
-        return map_tiles(visits.select(*names, "cell", "radius"), placed, tiles, partial(_search_tile, k), _FOUND)
+        return map_tiles(visits.select(*_NAMES, "cell", "radius"), placed, tiles, partial(_search_tile, k), _FOUND)
 
     def nearest(found: DataFrame) -> DataFrame:
         return top_k(found, ["distance", "neighbour_id"], k, ["space", "id"])
 
-    if max(sizes.values(), default=0) <= 2 * cell_rows:
-        visits = materialize(queries.withColumns({"cell": F.col("space"), "radius": unbounded}))
-        return nearest(search(visits, points.withColumn("cell", F.col("space")), sizes))
-
-    route = partial(_route, _choose_centres(points, sizes, cell_rows))
-    points, queries = (
-        materialize(side.mapInArrow(route, f"{_COLUMNS}, cells array<int>").selectExpr(*names, "cells[0] AS cell"))
-        for side in (points, queries)
-    )
+    centres = _choose_centres(points, sizes)
+    points, queries = concurrently(spark, lambda side: materialize(_in_own_cells(side, centres)), (points, queries))
     cell_sizes = _rows_per(points, "cell")
     at_home = materialize(nearest(search(queries.withColumn("radius", unbounded), points, cell_sizes)))
 
     kth = at_home.where(F.col("place") == k).select("space", "id", "distance")
     radius = F.coalesce("distance", unbounded)
     bounded = queries.join(kth, ["space", "id"], "left").select(
-        *names, "cell", radius.alias("radius"), (radius * reach).alias("reach")
+        *_NAMES, "cell", radius.alias("radius"), (radius * reach).alias("reach")
     )
-    routed = bounded.mapInArrow(route, f"{_COLUMNS}, cell int, radius double, reach double, cells array<int>")
+    schema = f"{_COLUMNS}, cell int, radius double, reach double, cells array<int>"
+    routed = bounded.mapInArrow(partial(_route, centres), schema)
     visits = materialize(routed).withColumn("cell", F.explode(F.array_remove("cells", F.col("cell"))))
     return nearest(at_home.drop("place").unionByName(search(visits, points, cell_sizes)))
 
