@@ -24,6 +24,7 @@ from foresift.plans.job import Job
 from foresift.plans.leads.inputs import KEY, TARGET, LeadFiles, load_leads_and_events
 from foresift.plans.leads.logistic import LeadLogistic, LeadTreeMatrix
 from foresift.plans.leads.ranking import LeadRanking, rank_leads
+from foresift.plans.leads.stopping import LeadStopping
 from foresift.plans.leads.trees import LeadTrees
 from foresift.plans.pharmacy.catalog import Catalog
 from foresift.plans.pharmacy.comparison import PriceComparison
@@ -49,6 +50,7 @@ log = logging.getLogger(__name__)
 JOBS: dict[str, type[Job]] = {
     "lead-files": LeadFiles,
     "lead-ranking": LeadRanking,
+    "lead-stopping": LeadStopping,
     "lead-logistic": LeadLogistic,
     "lead-tree-matrix": LeadTreeMatrix,
     "lead-trees": LeadTrees,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -14,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.functions.arrays import array_of, double_sql
+from foresift.functions.arrays import array_of, array_sum, constant, double_sql
 from foresift.ml.ensembles import BoostedClassifier, BoostedRegressor, ForestClassifier, ForestRegressor
 from foresift.ml.training import TrainingSet
 from foresift.operators.splits import uniform
@@ -22,6 +23,11 @@ from foresift.runtime import SEED, concurrently, small_table
 
 # Above this rate, gradient steps overshoot instead of making up for fewer trees.
 _HIGHEST_RATE = 0.3
+# MLlib's own limit. Before a tree gets this deep, it normally runs out of rows to split.
+DEEPEST = 30
+# Beyond this depth it is cheaper to remember each row's nodes than to ship all trees with every pass.
+_SHALLOW = 10
+_LEAF = re.compile(r"Predict: (\S+)")
 
 
 def _class_label(label: Column, classes: int) -> Column:
@@ -39,6 +45,15 @@ class Classifier(ABC):
     def importances(self) -> np.ndarray:
         """Each feature's share of the split gains of a tree model."""
 
+    @property
+    def rounds(self) -> int | None:
+        """The rounds that a booster has grown."""
+        return None
+
+    def first(self, rounds: int) -> Classifier:
+        """A booster as it was after ``rounds`` rounds."""
+        return self
+
 
 @dataclass(frozen=True)
 class Fitted(Classifier):
@@ -55,6 +70,36 @@ class Fitted(Classifier):
         return self.model.featureImportances.toArray()
 
 
+@dataclass(frozen=True)
+class Boosted(Fitted):
+    """The first ``trees`` of a binary booster. Its importances are those of all trees that were grown."""
+
+    trees: int
+
+    @property
+    def rounds(self) -> int:
+        return self.trees
+
+    def first(self, rounds: int) -> Boosted:
+        return replace(self, trees=min(rounds, self.trees))
+
+    def with_steps(self, df: DataFrame, output: str) -> DataFrame:
+        """Add ``output``: an array with what each tree adds to a row's log-odds."""
+        # The description lists each tree's leaves in the order in which MLlib numbers them.
+        described = zip(self.model.treeWeights[: self.trees], self.model.toDebugString.split("  Tree ")[1:])
+        steps = [[2 * weight * float(leaf) for leaf in _LEAF.findall(tree)] for weight, tree in described]
+        placed = self.model.transform(df, {self.model.leafCol: "_leaves"})
+        leaves = F.slice(vector_to_array("_leaves"), 1, self.trees).cast("array<int>")
+        reached = F.zip_with(constant(steps, "array<array<double>>"), leaves, lambda own, leaf: F.get(own, leaf))
+        return placed.select(*df.columns, reached.alias(output))
+
+    def score(self, df: DataFrame, output: str) -> DataFrame:
+        if self.trees == self.model.getNumTrees:
+            return super().score(df, output)
+        chance = self.with_steps(df, output).withColumn(output, 1 / (1 + F.exp(-array_sum(output))))
+        return chance.withColumn(output, F.array(1 - F.col(output), output))
+
+
 @dataclass(frozen=True)
 class ClassShares(Classifier):
     """What is left of any model when training has only one class, or no features: the class shares."""
@@ -88,6 +133,13 @@ class OneAgainstRest(Classifier):
         gains = sum(member.importances() for member in self.members.values())
         return gains / (gains.sum() or 1)
 
+    @property
+    def rounds(self) -> int:
+        return max(member.rounds for member in self.members.values())
+
+    def first(self, rounds: int) -> Classifier:
+        return replace(self, members={label: member.first(rounds) for label, member in self.members.items()})
+
 
 def _with_cut(cut: Column) -> Column:
     """The features, extended by the number of the cut between two classes that a row is asked about."""
@@ -115,6 +167,13 @@ class Ordinal(Classifier):
         gains = self.above.importances()[:-1]
         return gains / (gains.sum() or 1)
 
+    @property
+    def rounds(self) -> int:
+        return self.above.rounds
+
+    def first(self, rounds: int) -> Classifier:
+        return replace(self, above=self.above.first(rounds))
+
 
 class Learner(ABC):
     """The settings of a model that is yet to be fitted."""
@@ -154,11 +213,12 @@ class Logistic(Learner):
 class Forest(Learner):
     """Bootstrap trees that split by Gini impurity among ``features`` (``sqrt`` or ``all``).
 
-    One tree is grown on all rows, without a bootstrap.
+    Unless a ``depth`` is given, only ``min_leaf`` ends their growth. One tree is grown on all rows, without a
+    bootstrap.
     """
 
     trees: int
-    depth: int
+    depth: int = DEEPEST
     min_leaf: int = 1
     features: str = "sqrt"
     bins: int = 32
@@ -171,6 +231,7 @@ class Forest(Learner):
             "maxDepth": self.depth,
             "minInstancesPerNode": self.min_leaf,
             "featureSubsetStrategy": self.features,
+            "cacheNodeIds": self.trees > 1 and self.depth > _SHALLOW,
             "maxBins": self.bins,
             "seed": self.seed,
         }
@@ -206,7 +267,8 @@ class Boosting(Learner):
     """Gradient-boosted trees. Many classes take a model each or, if they are ``ordered``, share a single one.
 
     Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of the features. With a
-    ``stopping_share``, that part of the training rows is set aside to stop once more trees no longer help.
+    ``stopping_share``, the rows marked as ``stopping``, or else that part of all training rows, are set aside.
+    Growth then ends with the first tree that does not lower their loss by the share ``stopping_gain``.
     """
 
     rounds: int
@@ -218,17 +280,19 @@ class Boosting(Learner):
     balanced: bool = False
     ordered: bool = False
     stopping_share: float = 0.0
+    stopping_gain: float = 0.0
     bins: int = 32
     seed: int = SEED
 
-    def shortened(self, share: float) -> Boosting:
-        """The same model with ``share`` of the trees, at a rate that is higher to match.
+    def condensed(self, share: float = 1.0) -> Boosting:
+        """The same rounds times rate, in the fewest steps that do not overshoot.
 
         Every level of every tree is a pass over the data, so a few large steps are far cheaper than many small.
+        For a quick trial, ``share`` cuts the model off at that part of its original rounds.
         """
-        rounds = max(1, math.ceil(self.rounds * share))
-        rate = max(self.rate, min(self.rate * self.rounds / rounds, _HIGHEST_RATE))
-        return replace(self, rounds=rounds, rate=rate)
+        length = self.rounds * self.rate
+        rounds = min(self.rounds, math.ceil(length / _HIGHEST_RATE))
+        return replace(self, rounds=min(rounds, math.ceil(self.rounds * share)), rate=length / rounds)
 
     def _settings(self) -> dict:
         return {
@@ -247,13 +311,24 @@ class Boosting(Learner):
         # MLlib's squared loss has no factor of one half, so its steps are twice as long.
         return BoostedRegressor(**self._settings() | {"stepSize": self.rate / 2})
 
+    def _set_aside(self, rows: DataFrame) -> Column | None:
+        """Which rows to stop on; None without stopping, or if no choice leaves rows on both sides."""
+        if not self.stopping_share:
+            return None
+        drawn = uniform("id", seed=self.seed) < self.stopping_share
+        choices = [F.col("stopping"), drawn] if "stopping" in rows.columns else [drawn]
+        divides = rows.agg(*(F.min(choice) < F.max(choice) for choice in choices)).first()
+        return next((choice for choice, usable in zip(choices, divides) if usable), None)
+
     def _fit(self, data: TrainingSet) -> Classifier:
-        rows = data.weighted(self.balanced).withColumn("stopping", uniform("id", seed=self.seed) < self.stopping_share)
-        stopping = {"validationIndicatorCol": "stopping", "validationTol": 0.0} if self.stopping_share else {}
+        aside = self._set_aside(data.rows)
+        rows = data.weighted(self.balanced).withColumn("stopping", F.lit(False) if aside is None else aside)
+        stopping = {} if aside is None else {"validationIndicatorCol": "stopping", "validationTol": self.stopping_gain}
 
         def binary(examples: DataFrame, is_positive: Column) -> Classifier:
             labelled = examples.select("features", "weight", "stopping", _class_label(is_positive, 2))
-            return Fitted(BoostedClassifier(weightCol="weight", **self._settings(), **stopping).fit(labelled))
+            model = BoostedClassifier(weightCol="weight", **self._settings(), **stopping).fit(labelled)
+            return Boosted(model, model.getNumTrees)
 
         classes, label = len(data.class_rows), F.col("label")
         if classes == 2:
@@ -266,9 +341,22 @@ class Boosting(Learner):
 
 
 def fit_all(data: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Classifier]:
-    """Fit several learners to the same rows, side by side."""
-    models = concurrently(data.rows.sparkSession, lambda learner: learner.fit(data), learners.values())
-    return dict(zip(learners, models))
+    """Fit several learners to the same rows, side by side. Boosters that differ only in rounds share one fit."""
+
+    def longest_of_kind(learner: Learner) -> Learner:
+        if not isinstance(learner, Boosting):
+            return learner
+        boosters = (other for other in learners.values() if isinstance(other, Boosting))
+        same = (other for other in boosters if replace(other, rounds=learner.rounds) == learner)
+        return max(same, key=lambda other: other.rounds)
+
+    sources = {name: longest_of_kind(learner) for name, learner in learners.items()}
+    needed = list(dict.fromkeys(sources.values()))
+    fitted = dict(zip(needed, concurrently(data.rows.sparkSession, lambda learner: learner.fit(data), needed)))
+    return {
+        name: fitted[source] if source == learners[name] else fitted[source].first(learners[name].rounds)
+        for name, source in sources.items()
+    }
 
 
 def score_all(df: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numeric import ratio_or_zero
 from foresift.operators.joins import attach_group_row
-from foresift.operators.ordering import running_sums
+from foresift.operators.ordering import running_sums, with_position
 from foresift.operators.reshape import distinct_values
 from foresift.runtime import materialize
 
@@ -137,6 +137,6 @@ def classification_report(df: DataFrame, actual: str, predicted: str, by: Sequen
     return rows.withColumn("accuracy", correct.over(same_kind) / support.over(same_kind)).drop("correct")
 
 
-def misclassified(df: DataFrame, actual: str, predicted: str, key: str, n: int = 12) -> DataFrame:
-    """The first ``n`` wrong predictions by ``key``, for a look at what goes wrong."""
-    return df.where(F.col(actual) != F.col(predicted)).orderBy(key).limit(n)
+def misclassified(df: DataFrame, actual: str, predicted: str, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """The wrong predictions, with their ``place`` from 1 by ``key`` in their group."""
+    return with_position(df.where(F.col(actual) != F.col(predicted)), by, [key], "place")

@@ -42,7 +42,7 @@ class ScoreBands(Job):
     @output
     def first_errors(self) -> DataFrame:
         """The first twelve applicants that the rule gets wrong."""
-        return misclassified(self._outcomes, "actual", "predicted", KEY)
+        return misclassified(self._outcomes, "actual", "predicted", KEY).where("place <= 12")
 
 
 def credit_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:

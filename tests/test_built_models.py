@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foresift.ml.learners import Boosting, Forest, decision_tree
+from foresift.plans.credit.applicants import Applicants
 from foresift.plans.credit.scoring import CreditScoring
 from foresift.plans.digits.learning_curve import LearningCurve
 from foresift.plans.digits.recognition import DigitRecognition
@@ -15,6 +16,7 @@ from foresift.plans.digits.structure import DigitStructure
 from foresift.plans.leads.features import ENHANCED
 from foresift.plans.leads.logistic import LeadLogistic
 from foresift.plans.leads.ranking import LeadRanking
+from foresift.plans.leads.stopping import LeadStopping, Trial
 from foresift.plans.leads.trees import LeadTrees
 from foresift.plans.pharmacy.comparison import PriceComparison
 from foresift.plans.pharmacy.matching import ProductMatching
@@ -71,6 +73,34 @@ def test_the_logistic_model_scores_unseen_days_and_channels(leads_and_events):
     assert job.coefficients.orderBy(F.desc("coefficient")).first().feature == "user_contacts_30d"
 
 
+def test_fifty_thousand_area_codes_each_get_a_weight(spark, leads_and_events):
+    own = {"lead_id": "string(id)", "area_code": "string(id % 50000)", "target": "IF(id < 50000, int(id % 2), NULL)"}
+    columns = (f"CAST({own.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in leads_and_events[0].dtypes)
+    job = LeadLogistic(spark.range(50_100).selectExpr(*columns))
+    assert job.coefficients.where("feature LIKE 'area_code=%' AND coefficient != 0").count() == 50_000
+    assert job.probabilities.where("target IS NULL AND (probability > 0.5) = (lead_id % 2 = 1)").count() == 100
+
+
+def test_fifty_thousand_products_are_encoded_and_unseen_ones_left_out(spark):
+    accounts = spark.range(1, 62_501).selectExpr("id AS prospect_id", "id % 7 AS loans")
+    profiles = accounts.selectExpr("prospect_id", "string(prospect_id) AS last_product", "'P1' AS approved_flag")
+    job = Applicants(accounts, profiles)
+    indicators = job.features.where("feature = concat('last_product=', prospect_id)")
+    assert dict(indicators.groupBy("subset").count().collect()) == {"train": 50_000}
+    assert (job.features.count(), job.encoding.count()) == (112_500, 50_001)
+
+
+def test_growth_ends_when_patience_runs_out_on_the_stopping_days(leads_and_events):
+    leads, events = leads_and_events
+    job = LeadStopping(leads, events, {"quick": Trial(Boosting(40, 0.3, 2), patience=3)})
+    found, curve = job.rounds.first(), fetch(job.curves).stop_ap
+    assert found.fit_leads + found.stop_leads + found.test_leads == leads.where("target IS NOT NULL").count()
+    assert found.test_leads == leads.where(f"target IS NOT NULL AND {IS_HELD_OUT}").count()
+    assert (found.best_round, found.stop_ap) == (curve.argmax() + 1, curve.max())
+    assert found.rounds_grown == len(curve) == found.best_round + 3 and found.mean_daily_ap > 0.45
+    assert {row[-4:] for row in LeadStopping(leads.where(IS_HELD_OUT), events).rounds.collect()} == {(None,) * 4}
+
+
 def test_tree_models_find_the_one_counter_that_is_filled(leads_and_events):
     contenders = {"tree": decision_tree(2), "forest": Forest(20, 3), "boosting": Boosting(2, 0.3, 2)}
     job = LeadTrees(leads_and_events[0], contenders, depths=(2, 20), forest_sizes=(1, 8))
@@ -79,6 +109,11 @@ def test_tree_models_find_the_one_counter_that_is_filled(leads_and_events):
     assert sweep.validation_auc[2] == pytest.approx(folds[folds.model == "tree"].roc_auc.mean())
     assert sweep.train_accuracy[20] > sweep.train_accuracy[2] and sweep.validation_auc[20] < sweep.validation_auc[2]
     assert job.top_features.where("place = 1").first().feature == "user_contacts_30d"
+    importances, calls = fetch(job.importances), fetch(job.best_confusion)
+    assert (len(importances), importances.in_top_12.sum(), importances.importance.sum()) == (55, 12, pytest.approx(1))
+    assert calls.groupby("actual").lead_count.transform("sum").tolist() == calls.support.tolist()
+    assert calls.mean_auc.tolist() == [folds.mean_auc.max()] * 4
+    assert calls.query("actual == predicted").lead_count.sum() > 0.7 * calls.lead_count.sum()
     for _, curve in fetch(job.holdout_curves.orderBy(F.desc("threshold"))).groupby("model"):
         area = np.trapezoid([0, *curve.true_positive_rate], [0, *curve.false_positive_rate])
         assert curve.roc_auc.max() == pytest.approx(area)
@@ -105,6 +140,10 @@ def test_digit_recognizers_against_brute_force(images):
     assert found.image_id.tolist() == rows.image_id[is_test].tolist()
     assert found.nearest_prediction.tolist() == nearest_labels(rows, ~is_test)[is_test].tolist()
     assert fetch(job.report).accuracy.min() > 0.9
+    cells = fetch(job.confusion_side_by_side).set_index(["actual", "predicted"])
+    for model in ("nearest", "forest"):
+        counts = found.groupby(["label", f"{model}_prediction"]).size()
+        assert cells[f"{model}_count"].to_dict() == dict.fromkeys(np.ndindex(10, 10), 0) | counts.to_dict()
     assert job.forest_size_sweep.where("tree_count = 15").first().accuracy > 0.9
     assert fetch(job.pixel_importances).importance[:2].tolist() == [0, 0]
     assert job.approximate_neighbours.count() == 5 * is_test.sum()

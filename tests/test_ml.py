@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.limits import TOPIC_COLUMNS
+from foresift.limits import TOPIC_MODEL_BYTES
 from foresift.ml.clustering import kmeans_elbow
 from foresift.ml.components import Components
 from foresift.ml.encoding import ALL_ROWS, Encoder, Preparation
@@ -87,6 +89,29 @@ def test_boosting_stops_early_on_noise(examples):
     assert len(Boosting(50, 0.5, 5, stopping_share=0.3).fit(data).model.trees) < 50
 
 
+def test_boosting_stops_on_the_marked_rows_and_never_fits_them(examples):
+    rows = examples(POINTS, (POINTS[:, 0] > 0) != (np.arange(600) >= 200)).withColumn("stopping", F.col("id") >= 200)
+    model = Boosting(20, 0.3, 1, stopping_share=0.1).fit(TrainingSet.of(rows, 2))
+    scored = fetch(score_all(rows.where("NOT stopping"), {"chances": model}))
+    assert model.rounds == 1 and (np.stack(scored.chances).argmax(1) == scored.label).mean() > 0.9
+
+
+def test_a_condensed_booster_keeps_its_rounds_times_rate():
+    condensed = Boosting(1600, 0.02, 4).condensed()
+    assert (condensed.rounds, condensed.rounds * condensed.rate) == (107, pytest.approx(32))
+    assert Boosting(10, 0.5, 4).condensed() == Boosting(10, 0.5, 4)
+
+
+def test_the_first_rounds_of_a_shared_fit_equal_a_shorter_booster(examples):
+    rows = examples(POINTS, np.digitize(POINTS[:, 0] * POINTS[:, 1] + POINTS[:, 2], [-0.5, 0.5]))
+    short, long = (Boosting(rounds, 0.3, 3, row_share=0.8, ordered=True) for rounds in (2, 4))
+    data = TrainingSet.of(rows, 3)
+    shared = fit_all(data, {"short": short, "long": long})
+    scored = fetch(score_all(rows, {"shared": shared["short"], "alone": short.fit(data)}))
+    assert shared["short"].above.model is shared["long"].above.model
+    assert np.stack(scored.shared) == pytest.approx(np.stack(scored.alone))
+
+
 def test_a_single_class_is_predicted_without_a_fit(examples):
     rows = examples(POINTS[:5], [1] * 5)
     models = fit_all(TrainingSet.of(rows, 3), {"linear": Logistic(), "boosted": Boosting(5, 0.1, 3)})
@@ -197,17 +222,43 @@ def test_penalized_regressions_meet_their_optimality_conditions(spark, table):
     assert {row.term for row in lasso.collect()} == {"intercept", "a", "a*b"}
 
 
-@pytest.mark.parametrize("columns", [TOPIC_COLUMNS.default, 40], ids=["a column per term", "rare terms share columns"])
-def test_topics_separate_two_vocabularies(spark, table, columns):
+def variational_bound(documents: list[list[int]], topics: np.ndarray, prior: float) -> float:
+    """The evidence lower bound of documents given as term numbers, under one row of Dirichlet weights per topic."""
+    log_gamma = np.vectorize(math.lgamma)
+
+    def expected_log(weights):
+        def digamma(x):
+            return (log_gamma(x * (1 + 1e-6)) - log_gamma(x * (1 - 1e-6))) / (2e-6 * x)
+
+        return digamma(weights) - digamma(weights.sum(-1, keepdims=True))
+
+    def against_prior(weights):
+        gaps = (prior - weights) * expected_log(weights) + log_gamma(weights) - log_gamma(prior)
+        return gaps.sum() + (log_gamma(prior * weights.shape[-1]) - log_gamma(weights.sum(-1))).sum()
+
+    bound, chances = against_prior(topics), np.exp(expected_log(topics))
+    for terms in documents:
+        mix = np.ones(len(topics))
+        for _ in range(20):
+            joint = np.exp(expected_log(mix))[:, None] * chances[:, terms]
+            mix = prior + (joint / joint.sum(0)).sum(1)
+        bound += np.log(np.exp(expected_log(mix)) @ chances[:, terms]).sum() + against_prior(mix)
+    return bound
+
+
+def test_topics_separate_two_vocabularies_and_bound_the_likelihood_of_all_terms(spark, table):
     draw = np.random.default_rng(3)
     words = [[f"{kind}{number}" for number in range(10)] for kind in ("sweet", "salty")]
     rows = [(i, [*draw.choice(words[i % 2], 6, replace=False).tolist(), f"rare{i}"]) for i in range(200)]
-    with limits(spark, {TOPIC_COLUMNS: columns}):
-        corpus = Corpus(table([*rows, (200, [])], "id bigint, terms array<string>"))
-        (model,) = fit_topics(corpus, [2], steps=10, starts=2)
-        mixes, top = np.stack(fetch(model.mixes().orderBy("id")).mix), fetch(model.top_terms(10))
-    assert len(corpus.column_names) <= columns
+    corpus = Corpus(table([*rows, (200, [])], "id bigint, terms array<string>"))
+    (model,) = fit_topics(corpus, [2], steps=10, starts=2)
+    mixes, top = np.stack(fetch(model.mixes().orderBy("id")).mix), fetch(model.top_terms(10))
     assert mixes[200].tolist() == [0.5, 0.5] and mixes.sum(1) == pytest.approx(1)
     assert len(set((mixes[:200].argmax(1) + np.arange(200)) % 2)) == 1
     assert sorted(sorted(topic.term) for _, topic in top.groupby("topic_no")) == sorted(words)
-    assert model.log_likelihood < 0
+
+    topics, numbered = model.model.topicsMatrix().toArray().T, [[*map(corpus.vocabulary.index, row[1])] for row in rows]
+    assert topics.shape == (2, 220)
+    assert model.log_likelihood == pytest.approx(variational_bound(numbered, topics, 0.5), rel=1e-4)
+    with limits(spark, {TOPIC_MODEL_BYTES: 1_000}), pytest.raises(ValueError, match=TOPIC_MODEL_BYTES.key):
+        fit_topics(corpus, [2], steps=1)

@@ -101,6 +101,12 @@ def test_credit_models_beat_chance_without_the_credit_score(spark, folder):
     search = fetch(job.search)
     assert search.is_best.tolist() == (search.mean_f1 == search.groupby("model").mean_f1.transform("max")).tolist()
     assert job.tuned_predictions.count() == 2 * job.split.where("subset = 'test'").count()
+    macro = fetch(job.model_report.where("class_name = 'macro'")).set_index("model")
+    winners, settings = search[search.is_best].set_index("model"), ["max_depth", "learning_rate", "rounds"]
+    assert macro.f1.between(0.5, 0.85).to_dict() == dict.fromkeys(("logistic", "boosted", "tuned"), True)
+    assert macro.loc["tuned", settings].tolist() == winners.loc["boosted", settings].tolist()
+    assert (macro.c_value["logistic"], macro.top_feature["logistic"]) == (winners.c_value["logistic"], None)
+    assert macro.top_importance["tuned"] == fetch(job.boosted_importances).tuned_importance.max()
     importances = fetch(job.importances).set_index("feature")
     assert importances.filter(like="importance").sum().tolist() == pytest.approx([1, 1, 1])
     assert importances.in_top_12["card_utilization"] and importances.mean_importance["report_version"] == 0
@@ -112,6 +118,11 @@ def test_digits_are_recognized_and_more_images_help(spark, folder):
     assert fetch(job.report).accuracy.min() > 0.88
     assert job.confusion.agg(F.sum("row_count")).first()[0] == 2 * job.predictions.count()
     assert 0 < job.forest_errors.count() <= 12
+    predictions, errors = fetch(job.predictions.orderBy("image_id")), fetch(job.errors.orderBy("place"))
+    for model in ("nearest", "forest"):
+        wrong = predictions[predictions.label != predictions[f"{model}_prediction"]]
+        assert errors[errors.model == model].image_id.tolist() == wrong.image_id.tolist()
+    assert set(errors.test_rows) == {len(predictions)} and set(errors.pixels.map(len)) == {64}
     assert fetch(job.pixel_importances).importance.sum() == pytest.approx(1)
 
     curve = fetch(LearningCurve(job.images, folds=2, forest=forest).curve).set_index(["size_no", "model"]).sort_index()

@@ -30,8 +30,10 @@ STATED_QUERIES = list(_stated_queries())
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_on_the_smallest_sample_without_cross_joins_or_row_udfs(spark, capsys, query, statement):
-    folder = sample_folder("sf0.001")
+def test_on_the_smallest_sample_without_cross_joins_or_row_udfs(spark, capsys, monkeypatch, query, statement):
+    folder, frame = sample_folder("sf0.001"), type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: df.explain() or checkpoint(df))
     result = query(spark, folder)
     assert_same_rows(result, run_sql(statement, folder))
     result.explain()
