@@ -138,7 +138,7 @@ class JaccardJoin:
         return materialize(join_balanced(marked, probed, ["token"], "left_semi"))
 
     def _sizes_allow(self, one: str, other: str) -> Column:
-        """Whether the sizes of two different groups leave room for a link."""
+        """Whether two groups, or two sides, differ and have sizes that leave room for a link."""
         overlap = F.least(*(F.col(f"{side}.{bound}") for side in (one, other) for bound in ("n_shared", "largest")))
         sizes = F.col(f"{one}.smallest") + F.col(f"{other}.smallest")
         return (F.col(f"{one}.id") != F.col(f"{other}.id")) & self._reaches(overlap, sizes - overlap)
@@ -149,14 +149,24 @@ class JaccardJoin:
         return join_balanced(self._matrix.where("is_probe"), hubs, ["token"])
 
     def _pairs_across(self, labels: DataFrame | None) -> DataFrame:
-        """Each probing ``group`` with every ``other`` that has the token, unless they bear the same label."""
-        entries = self._matrix.withColumn("side", F.col("group.id"))
+        """Each probing ``group`` with every ``other`` that has the token, unless they bear the same label.
+
+        The groups of one label first meet the others as one side, so a family counts once however large it is.
+        Only sides whose sizes leave room for a link are taken apart into their groups.
+        """
+        entries = self._matrix.withColumn("label", F.col("group.id"))
         if labels is not None:
-            entries = materialize(relabel(entries, "side", labels))
-        others = entries.selectExpr("token", "side AS other_side", "group AS other")
-        sides = materialize(others.drop("other").distinct())
-        foreign = join_balanced(entries.where("is_probe"), sides, ["token"], hot_rows=_PAIRS_PER_TASK)
-        return join_balanced(foreign.where("side != other_side"), others, ["token", "other_side"])
+            entries = materialize(relabel(entries, "label", labels))
+        bounds = "min(group.smallest) AS smallest, max(group.largest) AS largest, max(group.n_shared) AS n_shared"
+        outline = F.expr(f"struct(label AS id, {bounds}) AS side")
+        sides = materialize(entries.groupBy("token", "label").agg(outline, F.max("is_probe").alias("is_probe")))
+        join = partial(join_balanced, hot_rows=_PAIRS_PER_TASK)
+
+        met = join(sides.where("is_probe"), sides.selectExpr("token", "side AS other_side"), ["token"])
+        possible = materialize(met.where(self._sizes_allow("side", "other_side")).drop("side", "is_probe"))
+        probes = join(possible, entries.where("is_probe"), ["token", "label"])
+        aimed = probes.where(self._sizes_allow("group", "other_side")).withColumn("label", F.col("other_side.id"))
+        return join(aimed, entries.selectExpr("token", "label", "group AS other"), ["token", "label"])
 
     def _open(self, hits: DataFrame, *, every_link: bool = False) -> DataFrame:
         """The links between the groups of the ``hits``. The smaller group of a pair supplies the queries."""
