@@ -4,13 +4,15 @@ True pairs come from an equi-join on the key and are counted exactly. False matc
 low threshold nearly every pair is one. To count them, all items are hashed into a ring of blocks, and each
 block is compared with itself and its next neighbours on the ring. Every pair is then seen with the same known
 chance, independently of any other pair, so the error of the scaled-up count is known whatever the data.
-The reach along the ring grows until that error is small enough, or until the count is exact.
+The reach along the ring grows until that error is small enough, or until the count is exact. A high threshold
+may predict too few pairs for any sample. Those are listed by the exact similarity join instead.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -24,6 +26,7 @@ from foresift.limits import TILE_ROWS
 from foresift.operators.metrics import f1_score
 from foresift.operators.overlap import cross_source_pairs
 from foresift.operators.reshape import distinct_values, stack
+from foresift.operators.similarity import cross_source_matches, similar_texts
 from foresift.operators.tiles import reduce_tiles, sparse_products
 from foresift.runtime import SEED, materialize, ship_with_tasks, small_table, task_count
 
@@ -32,6 +35,8 @@ ship_with_tasks(__name__)
 _STANDARD_ERRORS = 5
 # Added to a count when judging its error, so that seeing no pair is not taken as proof that there is none.
 _UNSEEN_PAIRS = 5
+# From this threshold on, the exact join prunes well enough to list all matches.
+_JOINABLE_PERCENT = 50
 _SETTING = ["gram_length", "threshold_percent"]
 
 
@@ -101,7 +106,7 @@ def _false_matches_at(
 def _with_false_matches(
     exact: DataFrame, grammed: DataFrame, gram_lengths: Sequence[int], thresholds: list[int], tolerance: float
 ) -> DataFrame:
-    """Add ``false_positives``, reaching further for each gram length until all its settings are within tolerance."""
+    """Add ``false_positives``, reaching further until no setting ``is_vague`` that the exact join cannot settle."""
     block_rows = TILE_ROWS.of(grammed.sparkSession) / 2
     # On a ring of odd length, any two blocks are exactly one offset of at most half the ring apart.
     blocks = math.ceil(grammed.count() / len(gram_lengths) / block_rows) | 1
@@ -119,8 +124,24 @@ def _with_false_matches(
             "chance": F.when(F.col("gram_length").isin(lengths), (2 * furthest + 1) / blocks).otherwise(chance),
         }
         counts = materialize(counts.join(found, _SETTING, "left").withColumns(updates).drop("newly_seen"))
-        lengths, nearest = distinct_values(counts.where(is_vague), "gram_length"), furthest + 1
-    return counts.withColumn("false_positives", F.round(seen / chance).cast("bigint"))
+        unsettled = counts.where(is_vague & (F.col("threshold_percent") < _JOINABLE_PERCENT))
+        lengths, nearest = distinct_values(unsettled, "gram_length"), furthest + 1
+    return counts.withColumns({"false_positives": F.round(seen / chance).cast("bigint"), "is_vague": is_vague})
+
+
+def _settle_by_join(counts: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace the vague ``false_positives`` by exact ones, from one join per gram length at its lowest such setting."""
+    for length, lowest in counts.where("is_vague").groupBy("gram_length").min("threshold_percent").collect():
+        pairs = similar_texts(items, "text", length, Fraction(lowest, 100))
+        false = cross_source_matches(pairs, items, "source", "text").where("NOT key_a <=> key_b")
+        grams = [char_ngrams(F.col(f"text_{side}"), length) for side in "ab"]
+        percent = F.floor(100 * F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams)))
+        reached = F.explode(F.sequence(F.lit(lowest), percent.cast("int"))).alias("threshold_percent")
+        is_settled = (F.col("gram_length") == length) & (F.col("threshold_percent") >= lowest)
+        exact = F.when(is_settled, F.coalesce("count", F.lit(0))).otherwise(F.col("false_positives"))
+        listed = counts.join(false.select(reached).groupBy("threshold_percent").count(), "threshold_percent", "left")
+        counts = listed.withColumn("false_positives", exact).drop("count")
+    return counts
 
 
 def threshold_sweep(
@@ -143,6 +164,7 @@ def threshold_sweep(
     grammed = _with_grams(items, source, key, text, gram_lengths)
     exact = _true_matches(grammed, settings)
     counts = _with_false_matches(exact, grammed, gram_lengths, list(threshold_percents), tolerance)
+    counts = _settle_by_join(counts, items.select(source, key, text).toDF("source", "key", "text"))
 
     right = F.col("true_positives")
     predicted, actual = right + F.col("false_positives"), right + F.col("false_negatives")

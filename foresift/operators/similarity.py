@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions.text import char_ngrams, jaccard
 from foresift.limits import TILE_ROWS
-from foresift.operators.joins import group_key, join_balanced
+from foresift.operators.joins import group_key, join_balanced, table_bytes
 from foresift.runtime import SEED, materialize, task_count
 
 # A text may miss this many of its grams and still be signed by pairs of grams, whose number is quadratic.
@@ -34,9 +34,10 @@ def _number_texts(df: DataFrame, text: str, gram_length: int, within: Sequence[s
 
 def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ids that reach the threshold, as ``text_a``, ``text_b`` and ``similarity``."""
-    pairs = candidates.select("id_a", "id_b").distinct()
+    pairs, size = materialize(candidates.select("id_a", "id_b").distinct()), table_bytes(texts)
     for side in "ab":
-        pairs = pairs.join(texts.toDF(*(f"{name}_{side}" for name in texts.columns)), f"id_{side}")
+        own = texts.toDF(*(f"{name}_{side}" for name in texts.columns))
+        pairs = join_balanced(pairs, own, [f"id_{side}"], lookup_bytes=size)
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     sizes = F.size("grams_a") + F.size("grams_b")
     reaches = shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator

@@ -13,6 +13,7 @@ from foresift.operators.ordering import centred_mean, with_position
 from foresift.operators.profiling import keep_top_categories, with_share
 from foresift.plans.job import output
 from foresift.plans.pharmacy.catalog import WHOLE, Catalog
+from foresift.runtime import materialize
 
 _BINS, _GRID_POINTS, _TOP_MAKERS, _SMOOTHING_REACH = 35, 200, 15, 2
 
@@ -66,7 +67,8 @@ class PriceLevels(Catalog):
     def curve(self) -> DataFrame:
         """All prices in ascending order, overall and per pharmacy, with a centred five-point mean."""
         origin = F.xxhash64("layout", "row_id", "store").alias("origin")
-        prices = _also_as_whole(self.cells.select("pharmacy", "price", origin).dropna(subset=["price"]), "pharmacy")
+        parsed = materialize(self.cells.select("pharmacy", "price", origin))
+        prices = _also_as_whole(parsed.dropna(subset=["price"]), "pharmacy")
         placed = with_position(prices, ["pharmacy"], ["price", "origin"], "place").select("pharmacy", "place", "price")
         return centred_mean(placed, ["pharmacy"], "place", "price", _SMOOTHING_REACH, "smoothed_price")
 

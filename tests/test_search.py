@@ -80,11 +80,12 @@ def test_hashed_name_matching_keeps_all_equal_names(spark):
 
 
 @pytest.mark.parametrize("tolerance", [0, 0.3])
-def test_the_threshold_sweep_counts_what_comparing_all_pairs_counts(table, texts, tolerance):
+@pytest.mark.parametrize("percents", [[5, 50], [60, 90]], ids=["by blocks", "by the exact join"])
+def test_the_threshold_sweep_counts_what_comparing_all_pairs_counts(table, texts, tolerance, percents):
     items = {text: (f"shop{number % 3}", f"key{number // 3}") for number, text in enumerate(texts)}
     rows = table(((*labels, text) for text, labels in items.items()), "shop string, product string, name string")
     with limits(rows.sparkSession, {TILE_ROWS: 20}):
-        found = threshold_sweep(rows, "shop", "product", "name", [1, 4], [5, 50], tolerance).collect()
+        found = threshold_sweep(rows, "shop", "product", "name", [1, 4], percents, tolerance).collect()
     assert len(found) == 4
     for row in found:
         similar = all_similar(texts, row.gram_length, Fraction(row.threshold_percent, 100))
