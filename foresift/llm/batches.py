@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 600_000
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
@@ -104,10 +104,12 @@ class WordCache:
         if len(self._known) > self._limit:
             # The words that were met first tend to be the frequent ones.
             self._known = dict(islice(self._known.items(), self._limit // 2))
-        known, distinct = self._known, as_list(words.distinct)
-        if new := [word for word in distinct if word not in known]:
-            known.update(zip(new, self._encode(new), strict=True))
-        encoded = pa.array([known[word] for word in distinct], pa.large_binary())
+        encoded = pa.array(list(map(self._known.get, as_list(words.distinct))), pa.large_binary())
+        if encoded.null_count:
+            new = as_list(words.distinct.filter(encoded.is_null()))
+            added = self._encode(new)
+            self._known.update(zip(new, added, strict=True))
+            encoded = pc.replace_with_mask(encoded, encoded.is_null(), pa.array(added, pa.large_binary()))
         data, offsets = raw_bytes(encoded.take(words.codes))
         return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
 

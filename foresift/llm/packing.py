@@ -59,7 +59,8 @@ def difference(sizes: Sequence[int], windows: int) -> list[tuple[int, tuple[int,
 def fill_windows(sizes: Sequence[int], capacity: int) -> list[tuple[int, ...]]:
     """The items of each window, for sizes up to ``capacity``.
 
-    The window count starts at its lower bound. While any window overflows, it rises by what the excess needs.
+    The window count starts at its lower bound. While any window overflows, it rises by what the excess needs, or
+    by the number of failures so far if that is more.
     """
     count = max(math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
     failures = 0
@@ -69,7 +70,7 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[tuple[int, ...]]:
         if not excess:
             return sorted(items for _, items in windows)
         failures += 1
-        count += max(math.ceil(excess / capacity), failures // 4)
+        count += max(math.ceil(excess / capacity), failures)
 
 
 def _cut(doc_tokens: Iterable[int], capacity: int, piece_tokens: int) -> Iterator[tuple[int, int, int]]:

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, filterfalse
 from pathlib import Path
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from foresift.llm.batches import ID_TYPE, PerWorker, WordCache, as_list, binary_runs, offsets_of, split_words
+from foresift.llm.batches import ID_TYPE, PerWorker, WordCache, as_list, binary_runs, offsets_of, raw_bytes, split_words
 
 # Words whose ids a tokenizer that looks across white space would change.
-_PROBE = ("It's", "12", "o'clock,", "ΟΔΟΣ", "́e", "(naïve)", "漢字", "--", "'s", "end.")
-_TEXTS_PER_CALL = 256
+_PROBE = ("It's", "12", "o'clock,", "ΟΔΟΣ", "\u0301e", "(naïve)", "漢字", "--", "'s", "end.")
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_PER_CALL = 256
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -28,6 +31,7 @@ class DocumentEncoder:
     """Encodes whole texts without special tokens and ends each with ``end_id``.
 
     If the tokenizer drops white space, a text's ids are those of its words, and each distinct word is encoded once.
+    Punctuation marks that it always parts from a preceding letter start a word of their own.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
@@ -37,25 +41,54 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache = WordCache(self._encode_words) if self._ignores_white_space() else None
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self._cache = WordCache(self._encode_words) if self._ignores_white_space() else None
+        self._starts_word = np.isin(np.arange(256), [*map(ord, filter(self._parts_from_letters, punctuation))])
+        self._ends_word = np.zeros(self.id_limit, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[at for token, at in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [one.ids for some in batched(texts, _TEXTS_PER_CALL) for one in encode(list(some))]
+        ids = [one.ids for some in batched(texts, _PER_CALL) for one in encode(list(some))]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return as_list(binary_runs(*self._encode(words)))
+    def _encodes_apart(self, text: str, parts: Sequence[str]) -> bool:
+        return np.array_equal(self._encode([text])[0], self._encode(parts)[0])
 
     def _ignores_white_space(self) -> bool:
-        apart = self._encode(list(_PROBE))[0]
-        spaced = (gap + gap.join(_PROBE) + gap for gap in (*" \t\n\v\f\r", " \n "))
-        return all(np.array_equal(self._encode([text])[0], apart) for text in spaced)
+        return all(self._encodes_apart(gap + gap.join(_PROBE) + gap, _PROBE) for gap in (*whitespace, " \n "))
+
+    def _parts_from_letters(self, mark: str) -> bool:
+        is_special = any(mark in token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        endings = (mark + rest for rest in ("", mark, *_PROBE))
+        return not is_special and all(self._encodes_apart(f"word{ending}", ["word", ending]) for ending in endings)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        # Many words encode faster as one text, if the ids show where each of them ends.
+        encoded = {}
+        for some in batched(filter(str.isalpha, words), _PER_CALL) if self._ends_word.any() else ():
+            ids = self._encode([" ".join(some)])[0]
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(some):
+                encoded.update(zip(some, as_list(binary_runs(ids, np.append(0, ends)))))
+        others = list(filterfalse(encoded.__contains__, words))
+        encoded.update(zip(others, as_list(binary_runs(*self._encode(others)))))
+        return list(map(encoded.get, words))
+
+    def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(texts)
+        marks = np.flatnonzero(self._starts_word.take(data))
+        gaps = marks[_IS_LETTER[data[marks - 1]]]
+        return binary_runs(np.insert(data, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)).view(pa.string())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of them null, end to end, and the texts' offsets in them."""
-        ids, offsets = self._cache.ids(split_words(texts)) if self._cache else self._encode(as_list(texts))
+        if self._cache:
+            ids, offsets = self._cache.ids(split_words(self._with_marks_apart(texts)))
+        else:
+            ids, offsets = self._encode(as_list(texts))
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
