@@ -44,7 +44,7 @@ class PieceCodec:
 
     def __init__(self, segmenter: Segmenter, spellings: list[bytes], byte_ids: np.ndarray, prefix: str):
         self._segmenter, self._byte_ids, self._prefix = segmenter, byte_ids, prefix
-        self._spellings = pa.array([*spellings, "�".encode()], pa.large_binary())
+        self._spellings = pa.array([*spellings, "\ufffd".encode()], pa.large_binary())
         self._cache = WordCache(self._encode_words)
 
         data, offsets = raw_bytes(self._spellings)

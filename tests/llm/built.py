@@ -48,7 +48,7 @@ def odd_documents() -> list[tuple]:
         (4, ""),
         (5, " \n\t "),
         (6, "12 34 ?!"),
-        (7, "Ünï ÇODE 漢字 😀 é ΟΔΟΣ\x00 <|endoftext|>"),
+        (7, "Ünï ÇODE\u00a0漢字 😀 e\u0301 ΟΔΟΣ\x00 <|endoftext|>"),
         (8, prose(3, 60_000)),
         (9, other),
         (9, prose(4, 70)),

@@ -49,7 +49,7 @@ def test_the_split_changes_no_result(table, counters, heavy):
 
 
 def test_case_outer_space_and_other_spaces_make_a_difference(table):
-    docs = table(enumerate(["a b", "a \r\n\v\fb", " a b", "\t a b", "A b", "a b"]), TEXTS)
+    docs = table(enumerate(["a b", "a \r\n\v\fb", " a b", "\t a b", "A b", "a\u00a0b"]), TEXTS)
     assert [row.keep_id for row in sorted(ExactDuplicates(docs).report().collect())] == [0, 0, 2, 2, 4, 5]
 
 

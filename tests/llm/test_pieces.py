@@ -77,7 +77,7 @@ def test_every_text_is_restored(codec, texts):
 def test_faulty_ids_decode_to_the_replacement_character(codec, library):
     word, half_a_character = library.encode("word"), library.piece_to_id("<0xE6>")
     lists = pa.array([[1, *word, 2], [*word, 10**6, -3, None], [half_a_character], [], None], pa.list_(pa.int32()))
-    assert codec.decode(lists).to_pylist() == ["word", "word���", "�", "", None]
+    assert codec.decode(lists).to_pylist() == ["word", "word\ufffd\ufffd\ufffd", "\ufffd", "", None]
 
 
 def test_a_model_that_rewrites_text_is_refused(tmp_path):

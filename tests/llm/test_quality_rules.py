@@ -21,7 +21,7 @@ MEASURED = {
     "a b\nc d a\tb c d e": (9, 9, 0, 0, 8),
     "ab c d a bc d A b c": (9, 11, 0, 0, 0),
     "x\n\n \nx\n \nx \nx": (4, 4, 0, 2, 4),
-    "#*$%&|<>!? 😀 é": (2, 13, 8, 0, 0),
+    "#*$%&|<>!? 😀\u00a0é": (2, 13, 8, 0, 0),
 }
 
 
