@@ -135,6 +135,9 @@ def attach_group_row(df: DataFrame, per_group: DataFrame, by: Sequence[str]) ->
 
     This does the work of an aggregate over a window, without bringing any group together in one task.
     """
+    if not by:
+        only = materialize(per_group)
+        return attach_row(df.limit(0) if only.isEmpty() else df, only)
     lookup = materialize(per_group.withColumn("_group", group_key(by)).drop(*by))
     return join_balanced(df.withColumn("_group", group_key(by)), lookup, ["_group"]).drop("_group")
 
