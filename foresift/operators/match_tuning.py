@@ -124,8 +124,10 @@ def _with_false_matches(
             "chance": F.when(F.col("gram_length").isin(lengths), (2 * furthest + 1) / blocks).otherwise(chance),
         }
         counts = materialize(counts.join(found, _SETTING, "left").withColumns(updates).drop("newly_seen"))
-        unsettled = counts.where(is_vague & (F.col("threshold_percent") < _JOINABLE_PERCENT))
-        lengths, nearest = distinct_values(unsettled, "gram_length"), furthest + 1
+        nearest = furthest + 1
+        # If one more step closes the ring, it settles every setting at once, and no join is needed.
+        is_joinable = (F.col("threshold_percent") >= _JOINABLE_PERCENT) & F.lit(2 * nearest + 1 < blocks // 2)
+        lengths = distinct_values(counts.where(is_vague & ~is_joinable), "gram_length")
     return counts.withColumns({"false_positives": F.round(seen / chance).cast("bigint"), "is_vague": is_vague})
 
 
