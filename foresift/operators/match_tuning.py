@@ -127,7 +127,8 @@ def _with_false_matches(
         nearest = furthest + 1
         # If one more step closes the ring, it settles every setting at once, and no join is needed.
         is_joinable = (F.col("threshold_percent") >= _JOINABLE_PERCENT) & F.lit(2 * nearest + 1 < blocks // 2)
-        lengths = distinct_values(counts.where(is_vague & ~is_joinable), "gram_length")
+        is_under_way = F.col("gram_length").isin(lengths)
+        lengths = distinct_values(counts.where(is_under_way & is_vague & ~is_joinable), "gram_length")
     return counts.withColumns({"false_positives": F.round(seen / chance).cast("bigint"), "is_vague": is_vague})
 
 
