@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -62,9 +61,9 @@ class PieceCodec:
         coded = binary_runs(data, cuts).dictionary_encode()
         return Words(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
-    def _encode_equally_long(self, words: list[str]) -> list[bytes]:
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1)
-        ends, pieces = self._segmenter.segment(chars)
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        chars, offsets = np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, words)))
+        ends, pieces = self._segmenter.segment_words(chars, offsets)
         is_unknown = pieces == UNKNOWN
         unknown_chars = chars[ends][is_unknown]
         widths = np.ones(len(pieces), np.int64)
@@ -72,14 +71,7 @@ class PieceCodec:
         ids = np.repeat(pieces, widths)
         spelled = unknown_chars.tobytes().decode("utf-32-le").encode()
         ids[ids == UNKNOWN] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
-        return as_list(binary_runs(ids.astype(ID_TYPE), offsets_of(widths)[offsets_of(ends.sum(axis=1))]))
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = {}
-        for _, group in groupby(sorted(words, key=len), len):
-            equally_long = list(group)
-            encoded.update(zip(equally_long, self._encode_equally_long(equally_long)))
-        return [encoded[word] for word in words]
+        return as_list(binary_runs(ids.astype(ID_TYPE), offsets_of(widths)[offsets_of(ends)[offsets]]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         filled = texts.cast(pa.string()).fill_null("")

@@ -6,6 +6,7 @@ the sorted keys of the pieces, and a maximum over the hits stores each word's ba
 For a unigram vocabulary, the best path has the highest sum of scores. The scores of a byte-pair vocabulary are
 merge priorities, whose sum means nothing. Its segmentation is the only one in which no two neighbours would have
 merged across their border (Berglund and van der Merwe, 2023), so every other transition scores minus infinity.
+The same rule proves a cut inside a very long word right, so that its parts can advance together like short words.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from itertools import pairwise
 
 import numpy as np
 
+from foresift.llm.batches import offsets_of
+
 # The piece id of a character that the vocabulary lacks. As an index, it reaches the spare last entry of each table.
 UNKNOWN = -1
 
@@ -22,6 +25,12 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _FILTER_BITS = 20
 _NEVER = 1 << 30
 _UNKNOWN_PENALTY = 10.0
+# Stands for the piece at a character where none ends.
+_INSIDE = -2
+# A long word is cut about this often. The pieces that tile a run of one character divide it.
+_STRETCH = 48
+_CUT_ATTEMPTS = 8
+_CHARS_AT_ONCE = 1 << 18
 
 
 def _hash(piece: str) -> int:
@@ -132,3 +141,66 @@ class Segmenter:
             ends[at, words] = True
             at = back[at, words]
         return ends[1:].T, last_piece[1:].T[ends[1:].T]
+
+    def _endings(self, chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The piece that ends at each character, if the stretches from ``starts`` on are taken for words."""
+        ending = np.full(len(chars), _INSIDE, np.int32)
+        for length in np.unique(lengths).tolist():
+            equally_long, step = starts[lengths == length], max(_CHARS_AT_ONCE // length, 1)
+            for first in range(0, len(equally_long), step):
+                places = equally_long[first : first + step, None] + np.arange(length)
+                ends, pieces = self.segment(chars[places])
+                ending[places[ends]] = pieces
+        return ending
+
+    def _likely_cuts(self, chars: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """In the wide gaps between ``anchors``: the first border past the middle of each stretch, segmented alone."""
+        gaps = np.diff(anchors)
+        counts = np.where(gaps > 2 * _STRETCH, gaps // _STRETCH, 0)
+        starts = np.repeat(anchors[:-1] - _STRETCH * offsets_of(counts)[:-1], counts)
+        starts += _STRETCH * np.arange(len(starts))
+        borders = np.flatnonzero(self._endings(chars, starts, np.full(len(starts), _STRETCH)) != _INSIDE) + 1
+        return borders[np.searchsorted(borders, starts + _STRETCH // 2)]
+
+    def _wrong_cuts(self, ending: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The ``cuts`` across which the two neighbouring pieces would have merged."""
+        ends = np.flatnonzero(ending != _INSIDE)
+        left, right = ending[cuts - 1], ending[ends[np.searchsorted(ends, cuts)]]
+        meet = (left != UNKNOWN) & (right != UNKNOWN)
+        return cuts[meet][self._would_merge(left[meet], right[meet])]
+
+    def _endings_by_parts(self, chars: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """:meth:`_endings` of whole words, from parts between cuts that are guessed and then verified.
+
+        After a wrong cut, guessing starts anew from the border before it. A word that stays wrong is taken whole.
+        """
+        ending, borders = np.empty(len(chars), np.int32), offsets[:0]
+
+        def move_borders(new: np.ndarray) -> None:
+            nonlocal borders
+            before, after = np.searchsorted(borders, new[:-1]), np.searchsorted(borders, new[1:], "right")
+            is_old = np.isin(new, borders)
+            changed, lengths = ~(is_old[:-1] & is_old[1:] & (after - before == 2)), np.diff(new)
+            redone = self._endings(chars, new[:-1][changed], lengths[changed])
+            np.copyto(ending, redone, where=np.repeat(changed, lengths))
+            borders = new
+
+        anchors = offsets
+        for _ in range(_CUT_ATTEMPTS):
+            move_borders(np.union1d(anchors, self._likely_cuts(chars, anchors)))
+            cuts = np.setdiff1d(borders, offsets)
+            if not len(wrong := self._wrong_cuts(ending, cuts)):
+                return ending
+            anchors = np.setdiff1d(np.union1d(anchors, borders[np.searchsorted(borders, wrong) - 1]), wrong)
+        in_wrong_word = np.isin(np.searchsorted(offsets, cuts), np.searchsorted(offsets, wrong))
+        move_borders(np.union1d(offsets, cuts[~in_wrong_word]))
+        return ending
+
+    def segment_words(self, chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`segment` for words of any lengths, none empty, that lie end to end between the ``offsets``."""
+        lengths = np.diff(offsets)
+        if self._by_merges and (lengths > 2 * _STRETCH).any():
+            ending = self._endings_by_parts(chars, offsets)
+        else:
+            ending = self._endings(chars, offsets[:-1], lengths)
+        return ending != _INSIDE, ending[ending != _INSIDE]

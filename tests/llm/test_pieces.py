@@ -68,6 +68,29 @@ def test_ids_equal_those_of_the_library_on_runs_and_mixed_scripts(codec, library
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def long_words(length: int) -> list[str]:
+    """Texts without a break: runs of one character or syllable, noise, and runs of uneven lengths."""
+    draw = random.Random(3)
+    runs = [lead + unit * (length // len(unit)) for unit in ("a", "=", " ", "ha", "abc", "hello") for lead in ("", "in")]
+    noise = ["".join(draw.choices(parts, k=length // 2)) for parts in ("ACGT", "aeinrst", ["the", "tion", "er", "a"])]
+    uneven = "".join(draw.choice("aeox") * draw.randrange(1, 300) for _ in range(length // 150))
+    return [*runs, *noise, uneven]
+
+
+def test_very_long_words_get_the_ids_of_the_library_in_few_steps(codec, library, monkeypatch):
+    steps, segment = [], Segmenter.segment
+    monkeypatch.setattr(Segmenter, "segment", lambda self, chars: steps.append(chars.shape[1]) or segment(self, chars))
+    texts = long_words(20_000)
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert max(steps) < 200
+
+
+def test_a_long_word_whose_cuts_stay_wrong_is_segmented_whole(codec, library, monkeypatch):
+    monkeypatch.setattr("foresift.llm.viterbi._CUT_ATTEMPTS", 1)
+    texts = long_words(700)
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text() | st.text(" ▁a\n"), max_size=6))
 def test_every_text_is_restored(codec, texts):
