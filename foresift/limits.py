@@ -30,7 +30,7 @@ WALK_ROWS = Limit("spark.foresift.walkRows", 10_000)
 # Rows on each side of a block of distances or similarities computed in one piece.
 TILE_ROWS = Limit("spark.foresift.tileRows", 4_096)
 
-# Most distinct values that of one column that may become columns, classes or dense indicators; more is an error.
+# Most distinct values of one column that may become columns, classes or dense indicators; more is an error.
 MAX_CATEGORIES = Limit("spark.foresift.maxCategories", 10_000)
 
 # Largest topic model, which MLlib holds in one piece; a larger one is an error.

@@ -3,6 +3,7 @@
 The points are divided into cells around k-means centres. A query first searches its own cell, which bounds
 the distance to its k-th neighbour. It then visits only the cells whose border lies within that distance,
 so the result is exact. Visiting only those within a fraction of it gives the approximate search.
+Within a visited cell, pivot directions rule out the points that lie too far from the query's side.
 Distances are computed in blocks of bounded size, and only each block's best ``k`` leave the task.
 
 Queries and points have the columns ``space`` (int), ``id`` (bigint), ``label`` (int) and ``vector``.
@@ -35,6 +36,10 @@ EXACT = 1.0
 # in a dozen dimensions and up, and visits a small part of the cells.
 APPROXIMATE = 0.4
 
+# Directions in which the queries of a block are sorted, and how many of them then share one choice of points.
+_PIVOTS = 16
+_PARTY_ROWS = 48
+
 _NAMES = ["space", "id", "label", "vector"]
 _COLUMNS = "space int, id bigint, label int, vector array<double>"
 _FOUND = "space int, id bigint, label int, neighbour_id bigint, neighbour_label int, distance double"
@@ -72,6 +77,35 @@ def _route(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
 
 
+def _pivot_directions(vectors: np.ndarray) -> np.ndarray:
+    """A few directions in which many of the ``vectors`` point, as rows that are no longer than 1."""
+
+    def directions(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=1e-100)
+
+    pivots = directions(vectors[:_PIVOTS])
+    for _ in range(2):
+        side = (vectors @ pivots.T).argmax(1)
+        pivots = directions((side == np.unique(side)[:, None]) @ vectors)
+    return pivots
+
+
+def parties(sought: np.ndarray, known: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the indices of a few queries at a time, and of the only points that can lie within their ``radius``.
+
+    No distance is shorter than its projection onto a pivot direction. Queries that lie far out in one direction
+    therefore need only the points that reach far enough that way. Coordinates must lie between -1 and 1.
+    """
+    pivots = _pivot_directions(sought)
+    heights = sought @ pivots.T
+    side, floor = heights.argmax(1), heights.max(1) - radius - 1e-9
+    for pivot, point_heights in enumerate(pivots @ known.T):
+        own = np.flatnonzero((side == pivot) & (floor <= point_heights.max()))
+        own = own[np.argsort(floor[own])]
+        for first in range(0, len(own), _PARTY_ROWS):
+            yield np.sort(own[first : first + _PARTY_ROWS]), np.flatnonzero(point_heights >= floor[own[first]])
+
+
 def _shortlists(
     sought: np.ndarray, known: np.ndarray, radius: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -81,23 +115,23 @@ def _shortlists(
     """
     origin, single = known.mean(0), np.finfo(np.float32)
     unit = max(np.abs(side - origin).max(initial=0) for side in (sought, known)) or 1.0
-    sought, known = (((side - origin) / unit).astype(np.float32) for side in (sought, known))
+    scaled = [(side - origin) / unit for side in (sought, known)]
+    sought, known = (side.astype(np.float32) for side in scaled)
     query_norms, point_norms = np.square(sought).sum(1), np.square(known).sum(1)
-    reach, last = np.square(radius / unit), min(k, len(known)) - 1
-    error = 8 * (known.shape[1] + 4) * single.eps
+    reach, error = np.square(radius / unit), 8 * (known.shape[1] + 4) * single.eps
 
-    def with_margin(squared_distance: np.ndarray, query: np.ndarray | slice) -> np.ndarray:
+    def with_margin(squared_distance: np.ndarray, query: np.ndarray) -> np.ndarray:
         bound = squared_distance * (1 + error) - query_norms[query] * (1 - error) + single.tiny
         return bound.clip(max=single.max).astype(np.float32)
 
-    for chunk in chunks(len(sought)):
+    for party, near in parties(*scaled, radius / unit):
         # Squared distances, less the query's own norm, which does not affect their order.
-        rough = point_norms + (-2 * sought[chunk]) @ known.T
-        hopeful = np.flatnonzero(rough.min(1) <= with_margin(reach[chunk], chunk))
-        rough, query = rough[hopeful], hopeful + chunk.start
+        rough = point_norms[near] + (-2 * sought[party]) @ known[near].T
+        hopeful = np.flatnonzero(rough.min(1) <= with_margin(reach[party], party))
+        rough, query, last = rough[hopeful], party[hopeful], min(k, len(near)) - 1
         kth = np.partition(rough, last)[:, last] + query_norms[query]
         row, point = (rough <= with_margin(np.minimum(kth, reach[query]), query)[:, None]).nonzero()
-        yield query[row], point
+        yield query[row], near[point]
 
 
 def _search_tile(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
@@ -108,7 +142,7 @@ def _search_tile(k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
     """
     points = points.sort_by("id")
     sought, known, radius = as_matrix(queries["vector"]), as_matrix(points["vector"]), queries["radius"].to_numpy()
-    found = []
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for query, point in _shortlists(sought, known, radius, k):
         distance = np.sqrt(np.square(sought[query] - known[point]).sum(1))
         best = first_per_row(query, distance, k)
