@@ -1,54 +1,121 @@
 """Exact top-k search of documents by TF-IDF cosine.
 
 Joining questions to documents on their terms would pair everything with everything through words like
-"the". Instead, Spark builds one sparse vector per text, blocks of questions are multiplied with blocks of
+"the". Instead, Spark builds one sparse vector per distinct text, blocks of questions are multiplied with blocks of
 documents, and only each block's best few leave the task.
+
+Questions that fit one block simply pass by every document once. More of them skip the blocks of documents that
+provably hold none of their best, by the block-max bound (Ding and Suel, 2011). The result is the same.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.functions.text import terms
+from foresift.limits import TILE_ROWS
 from foresift.operators.joins import join_balanced
-from foresift.operators.ordering import top_k
-from foresift.operators.tiles import first_per_row, map_tiles, sparse_products
-from foresift.runtime import materialize, ship_with_tasks, spread, task_count
+from foresift.operators.ordering import top_k, with_position
+from foresift.operators.tiles import first_per_row, map_tiles, reduce_tiles, sparse_products
+from foresift.runtime import concurrently, materialize, materialize_columns, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
 _DECIMALS = 9
+_HITS = "item_id bigint, doc_id bigint, similarity double"
+# The texts in which a term weighs most. They tell what similarity a question's best documents reach at least.
+_CHAMPIONS = 128
 
 
-def _vocabulary(documents: DataFrame, questions: DataFrame, document_count: int) -> DataFrame:
-    """Per ``term`` of the documents: a unique ``code``, its smoothed ``idf``, and whether any question ``asked`` it."""
-    texts = spread(documents).selectExpr("text", "false AS asked").union(questions.selectExpr("text", "true"))
-    mentions = texts.select("asked", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
-    counted = mentions.groupBy("term").agg(F.expr("count_if(NOT asked) AS holders"), F.max("asked").alias("asked"))
-    idf = F.log((1 + document_count) / (1 + F.col("holders"))) + 1
-    code = F.monotonically_increasing_id()
-    return materialize(counted.where("holders > 0").select("term", "asked", code.alias("code"), idf.alias("idf")))
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """One row for each ``term`` of each ``text``, with its ``count``.
 
+    Shuffling whole texts first is cheaper than shuffling their terms.
+    """
+    placed = texts.repartition(task_count(texts.sparkSession), "id")
+    found = placed.withColumn("term", F.explode(terms(F.col("text")))).drop("text")
+    return materialize_columns(found.groupBy(found.columns).count(), "term-counts")
 
-def _term_counts(texts: DataFrame, key: str) -> DataFrame:
-    """Per ``id`` and ``term``: its ``count``. Shuffling whole texts first is cheaper than shuffling their terms."""
-    placed = texts.select(F.col(key).alias("id"), "text").repartition(task_count(texts.sparkSession), "id")
-    return placed.select("id", F.explode(terms(F.col("text"))).alias("term")).groupBy("id", "term").count()
+
+def _vocabulary(held: DataFrame, asked: DataFrame, document_count: int) -> DataFrame:
+    """Per ``term`` that documents hold: a unique ``code``, its ``holders`` and ``idf``, and whether it is ``asked``."""
+    mentions = held.selectExpr("term", "copies", "false AS asked").union(asked.selectExpr("term", "0L", "true"))
+    counted = mentions.groupBy("term").agg(F.sum("copies").alias("holders"), F.max("asked").alias("asked"))
+    idf = F.log((1 + document_count) / (1 + F.col("holders"))) + 1
+    return materialize(counted.where("holders > 0").withColumns({"code": F.monotonically_increasing_id(), "idf": idf}))
 
 
 def _vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per text: the ``codes`` and ``weights`` of the terms that any question has, and the whole vector's ``length``."""
     weighted = join_balanced(counts, vocabulary, ["term"]).withColumn("weight", F.expr("count * idf"))
     packed = weighted.groupBy("id").agg(
         F.expr("collect_list(IF(asked, struct(code, weight), NULL)) AS entries"),
         F.expr("sqrt(sum(weight * weight)) AS length"),
+        F.expr("max_by(code, count * holders) AS theme"),
     )
-    return packed.selectExpr("0 AS cell", "id", "entries.code AS codes", "entries.weight AS weights", "length")
+    return packed.selectExpr("id", "entries.code AS codes", "entries.weight AS weights", "length", "theme")
+
+
+def _first_copies(documents: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` values of ``doc_id`` of each text, with the very first as ``id``."""
+    firsts = top_k(documents.select("doc_id", F.sha2("text", 256).alias("digest")), ["doc_id"], k, ["digest"])
+    return firsts.select(F.min("doc_id").over(Window.partitionBy("digest")).alias("id"), "doc_id")
+
+
+def text_vectors(
+    documents: DataFrame, questions: DataFrame, document_count: int, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """The vectors of the questions, and of the first ``k`` documents with each text; later copies lose every tie.
+
+    A vector has its ``id``, the ``codes`` and ``weights`` of the terms that any question has, the ``length`` of all
+    its weights, and a ``theme``: a common term that it repeats, which texts of one language or kind tend to share.
+    Each distinct text is split into terms once.
+    """
+    distinct = documents.groupBy("text").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    sides = distinct, questions.selectExpr("text", "item_id AS id")
+    held, asked = concurrently(documents.sparkSession, _term_counts, sides)
+    vocabulary = _vocabulary(held, asked, document_count)
+    copies = _vectors(held, vocabulary).join(_first_copies(documents, k).hint("merge"), "id")
+    return _vectors(asked, vocabulary.where("asked")), copies.drop("id").withColumnRenamed("doc_id", "id")
+
+
+def in_blocks(texts: DataFrame) -> DataFrame:
+    """The vectors of ``texts`` with their ``block``, from 0. A block holds texts of like theme and length."""
+    ranked = with_position(materialize_columns(texts, "vectors"), [], ["theme", "length", "id"])
+    block = F.expr(f"(position - 1) DIV {TILE_ROWS.of(texts.sparkSession)}")
+    return materialize_columns(ranked.withColumn("block", block).drop("position", "theme"), "blocks")
+
+
+def _unit_weights(vectors: DataFrame, *keys: str) -> DataFrame:
+    entries = vectors.select(*keys, "length", F.inline(F.arrays_zip("codes", "weights")))
+    return entries.selectExpr(*keys, "codes AS code", "weights / length AS weight")
+
+
+def promising_blocks(questions: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """Each question's ``id`` with every ``block`` of ``texts`` that may hold one of its ``k`` best.
+
+    The weights of its terms in their champions add up to similarities that ``k`` texts reach at least. The peak
+    weights of its terms in a block add up to a similarity that no text there exceeds.
+    """
+    asked, held = _unit_weights(questions, "id"), _unit_weights(texts, "id", "block")
+
+    def products(weights: DataFrame, owner: str) -> DataFrame:
+        lookup = materialize(weights.selectExpr("code", f"{owner} AS owner", "weight AS other"))
+        met = join_balanced(asked, lookup, ["code"], hot_rows=TILE_ROWS.of(asked.sparkSession))
+        return met.groupBy("id", "owner").agg(F.expr("sum(weight * other) AS product"))
+
+    champions = top_k(held, [F.desc("weight"), "id"], max(k, _CHAMPIONS), ["code"])
+    floors = top_k(products(champions, "id"), [F.desc("product")], k, ["id"]).where(F.col("place") == k)
+    ceilings = products(held.groupBy("code", "block").agg(F.max("weight").alias("weight")), "block")
+    bounded = ceilings.join(floors.selectExpr("id", "product AS least"), "id", "left")
+    # A similarity just below the floor may still tie with it once both are rounded.
+    may_reach = F.col("product") + 2 * 10**-_DECIMALS >= F.coalesce("least", F.lit(0))
+    return bounded.where(may_reach).selectExpr("id", "owner AS block")
 
 
 def _best_in_tile(k: int, questions: pa.Table, documents: pa.Table) -> pa.Table:
@@ -66,6 +133,23 @@ def _best_in_tile(k: int, questions: pa.Table, documents: pa.Table) -> pa.Table:
     return pa.table({**ids, "similarity": similarity})
 
 
+def _search_promising_blocks(questions: DataFrame, texts: DataFrame, sizes: tuple[int, int], k: int) -> DataFrame:
+    """The best of each visit. A block's visitors are dealt into lots, so a popular block becomes several tiles."""
+    tile_rows = TILE_ROWS.of(texts.sparkSession)
+    most_lots, most_blocks = (math.ceil(rows / tile_rows) for rows in sizes)
+    questions, texts = materialize_columns(questions.drop("theme"), "questions"), in_blocks(texts)
+    visits = materialize(promising_blocks(questions, texts, k))
+    lots = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / tile_rows).alias("lots")))
+
+    visitors = join_balanced(join_balanced(visits, lots, ["block"]), questions, ["id"])
+    sides = (
+        visitors.withColumn("lot", F.expr("pmod(xxhash64(id), lots)")),
+        join_balanced(texts, lots, ["block"]).withColumn("lot", F.expr("explode(sequence(0, lots - 1))")),
+    )
+    tiled = (side.withColumn("tile", F.col("lot") * most_blocks + F.col("block")) for side in sides)
+    return reduce_tiles(*tiled, most_lots * most_blocks, partial(_best_in_tile, k), _HITS)
+
+
 def retrieve(documents: DataFrame, questions: DataFrame, k: int) -> DataFrame:
     """For each question (``item_id``, ``text``), the ``k`` most similar documents (``doc_id``, ``text``).
 
@@ -73,14 +157,12 @@ def retrieve(documents: DataFrame, questions: DataFrame, k: int) -> DataFrame:
     and ties go to the smaller id. Documents that share no term with a question are never returned.
     """
     sizes = questions.count(), documents.count()
-    vocabulary = _vocabulary(documents, questions, sizes[1])
-    hits = map_tiles(
-        _vectors(_term_counts(questions, "item_id"), vocabulary.where("asked")),
-        _vectors(_term_counts(documents, "doc_id"), vocabulary),
-        {0: sizes},
-        partial(_best_in_tile, k),
-        "item_id bigint, doc_id bigint, similarity double",
-    )
+    sides = text_vectors(documents, questions, sizes[1], k)
+    if sizes[0] <= TILE_ROWS.of(documents.sparkSession):
+        in_one_cell = (side.drop("theme").withColumn("cell", F.lit(0)) for side in sides)
+        hits = map_tiles(*in_one_cell, {0: sizes}, partial(_best_in_tile, k), _HITS)
+    else:
+        hits = _search_promising_blocks(*sides, sizes, k)
     best = top_k(hits, [F.round("similarity", _DECIMALS).desc(), "doc_id"], k, ["item_id"])
     return best.select("item_id", "place", "doc_id", "similarity")
 

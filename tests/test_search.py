@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from foresift.limits import TILE_ROWS
 from foresift.operators.match_tuning import threshold_sweep
-from foresift.operators.neighbours import APPROXIMATE, nearest_neighbours, vote
-from foresift.operators.retrieval import assemble_contexts, retrieve
+from foresift.operators.neighbours import APPROXIMATE, nearest_neighbours, parties, vote
+from foresift.operators.retrieval import assemble_contexts, in_blocks, promising_blocks, retrieve, text_vectors
 from foresift.operators.similarity import similar_texts, similar_texts_approx
 from foresift.operators.tiles import map_tiles
 from foresift.plans.digits.recognition import DigitRecognition, knn_neighbours_approx
@@ -142,6 +142,18 @@ def test_exact_neighbours_where_single_precision_cannot_tell_them_apart(table, e
     assert found.neighbour_id.tolist() == (50 + np.argsort(distances, kind="stable")[:, :3]).ravel().tolist()
 
 
+def test_pivot_directions_rule_out_most_pairs_but_none_within_the_radius():
+    draw = np.random.default_rng(5)
+    known = draw.normal(size=(400, 16)) / 30
+    sought = draw.normal(size=(900, 16)) / 30 + draw.normal(size=(6, 16)).repeat(150, axis=0) / 10
+    distances = np.linalg.norm(sought[:, None] - known, axis=2)
+    radius, compared = distances.min(1) * draw.choice([0, 0.5, 1], 900), np.zeros(distances.shape, int)
+    for party, near in parties(sought, known, radius):
+        compared[np.ix_(party, near)] += 1
+    assert (compared[distances <= radius[:, None]] == 1).all()
+    assert compared.mean() < 0.5
+
+
 def test_approximate_neighbours_are_mostly_the_true_ones(table, split_everything):
     points = np.random.default_rng(4).normal(size=(1_500, 12))
     rows = table(((0, i, 0, vector) for i, vector in enumerate(points.tolist())), VECTORS)
@@ -178,3 +190,46 @@ def test_retrieval_breaks_ties_by_id_and_needs_a_shared_term(table, either_strat
     hits = retrieve(documents, questions, 3)
     assert sorted(row[:3] for row in hits.collect()) == [(1, 1, 101), (1, 2, 102), (1, 3, 103), (2, 1, 4), (2, 2, 1)]
     assert dict(assemble_contexts(hits, documents).collect())[2] == "red whale\n\nblue whale"
+
+
+@pytest.fixture(scope="module")
+def tongues():
+    """600 documents, some of them copies, and 90 questions, in three made-up languages that share one word."""
+    draw = random.Random(7)
+
+    def text(number: int, longest: int) -> str:
+        words = [f"{'xyz'[number % 3]}{rank}" for rank in range(60)] + ["ok"]
+        return " ".join(draw.choices(words, [1 / rank for rank in range(1, 62)], k=draw.randint(1, longest)))
+
+    documents = [text(number, 60) for number in range(500)]
+    return documents + 5 * documents[:20], [text(number, 8) for number in range(85)] + documents[:5]
+
+
+def numbered(table, texts: list[str], key: str):
+    return table(enumerate(texts), f"{key} bigint, text string")
+
+
+def test_retrieval_finds_what_comparing_all_pairs_finds(table, tongues, either_strategy):
+    documents, questions = tongues
+    words = sorted({word for text in documents for word in text.split()})
+    held, asked = (np.array([[text.split().count(word) for word in words] for text in side]) for side in tongues)
+    idf = np.log((1 + len(held)) / (1 + (held > 0).sum(0))) + 1
+    held, asked = (side * idf / np.linalg.norm(side * idf, axis=1, keepdims=True) for side in (held, asked))
+    cosines = asked @ held.T
+
+    hits = retrieve(numbered(table, documents, "doc_id"), numbered(table, questions, "item_id"), 3)
+    found = fetch(hits).sort_values(["item_id", "place"])
+    assert found.doc_id.tolist() == np.argsort(-cosines.round(9), kind="stable")[:, :3].ravel().tolist()
+    assert found.similarity.tolist() == pytest.approx(cosines[found.item_id, found.doc_id], abs=1e-12)
+
+
+def test_questions_skip_most_blocks_of_other_languages(table, tongues, split_everything):
+    documents, questions = numbered(table, tongues[0], "doc_id"), numbered(table, tongues[1], "item_id")
+    asked, held = text_vectors(documents, questions, len(tongues[0]), 3)
+    visits = fetch(promising_blocks(asked, in_blocks(held), 3))
+    assert visits.id.nunique() == 90
+    assert len(visits) < 0.6 * 90 * visits.block.nunique()
+
+
+def test_retrieval_without_documents_finds_nothing(table, tongues, either_strategy):
+    assert retrieve(numbered(table, [], "doc_id"), numbered(table, tongues[1], "item_id"), 3).isEmpty()
