@@ -71,7 +71,8 @@ def test_ids_equal_those_of_the_library_on_runs_and_mixed_scripts(codec, library
 def long_words(length: int) -> list[str]:
     """Texts without a break: runs of one character or syllable, noise, and runs of uneven lengths."""
     draw = random.Random(3)
-    runs = [lead + unit * (length // len(unit)) for unit in ("a", "=", " ", "ha", "abc", "hello") for lead in ("", "in")]
+    units = ("a", "=", " ", "ha", "abc", "hello")
+    runs = [lead + unit * (length // len(unit)) for unit in units for lead in ("", "in")]
     noise = ["".join(draw.choices(parts, k=length // 2)) for parts in ("ACGT", "aeinrst", ["the", "tion", "er", "a"])]
     uneven = "".join(draw.choice("aeox") * draw.randrange(1, 300) for _ in range(length // 150))
     return [*runs, *noise, uneven]
