@@ -93,3 +93,9 @@ def test_rare_levels_are_kept_apart_and_repeated_rows_are_each_scored(table):
 def test_constant_pixels_have_no_importance(digits):
     importances = fetch(digits.pixel_importances).importance
     assert importances[:2].tolist() == [0, 0] and importances.sum() == pytest.approx(1)
+
+
+def test_the_credit_forest_relies_on_card_utilization(spark):
+    job = CreditScoring(*built.accounts_and_profiles(spark), importance_models={"forest": Forest(20, min_leaf=5)})
+    found = fetch(job.importances.orderBy("place"))
+    assert found.feature[0] == "card_utilization" and found.forest_importance.sum() == pytest.approx(1)
