@@ -99,3 +99,9 @@ def test_the_credit_forest_relies_on_card_utilization(spark):
     job = CreditScoring(*built.accounts_and_profiles(spark), importance_models={"forest": Forest(20, min_leaf=5)})
     found = fetch(job.importances.orderBy("place"))
     assert found.feature[0] == "card_utilization" and found.forest_importance.sum() == pytest.approx(1)
+
+
+def test_confused_digits_add_up_to_their_support(digits):
+    cells = fetch(digits.confusion_side_by_side)
+    assert cells.groupby("actual").nearest_count.transform("sum").tolist() == cells.support.tolist()
+    assert len(cells) == 100 and cells.query("actual == predicted").forest_count.sum() > 0.9 * cells.forest_count.sum()
