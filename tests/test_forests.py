@@ -105,3 +105,8 @@ def test_confused_digits_add_up_to_their_support(digits):
     cells = fetch(digits.confusion_side_by_side)
     assert cells.groupby("actual").nearest_count.transform("sum").tolist() == cells.support.tolist()
     assert len(cells) == 100 and cells.query("actual == predicted").forest_count.sum() > 0.9 * cells.forest_count.sum()
+
+
+def test_every_misclassified_digit_is_listed(digits):
+    wrong = fetch(digits.predictions.where("label != forest_prediction"))
+    assert sorted(fetch(digits.errors.where("model = 'forest'")).image_id) == sorted(wrong.image_id)
