@@ -110,3 +110,8 @@ def test_confused_digits_add_up_to_their_support(digits):
 def test_every_misclassified_digit_is_listed(digits):
     wrong = fetch(digits.predictions.where("label != forest_prediction"))
     assert sorted(fetch(digits.errors.where("model = 'forest'")).image_id) == sorted(wrong.image_id)
+
+
+def test_every_forest_size_judges_all_held_out_digits(digits):
+    sweep = fetch(digits.forest_size_sweep.orderBy("tree_count"))
+    assert sweep.test_rows.tolist() == [digits.predictions.count()] * 2 and sweep.accuracy[1] > 0.9
