@@ -115,3 +115,9 @@ def test_every_misclassified_digit_is_listed(digits):
 def test_every_forest_size_judges_all_held_out_digits(digits):
     sweep = fetch(digits.forest_size_sweep.orderBy("tree_count"))
     assert sweep.test_rows.tolist() == [digits.predictions.count()] * 2 and sweep.accuracy[1] > 0.9
+
+
+def test_each_held_out_digit_gets_one_prediction(digits):
+    images, found = fetch(digits.images.orderBy("image_id")), fetch(digits.predictions.orderBy("image_id"))
+    assert found.image_id.tolist() == images.image_id[images.groupby("label").cumcount() % 4 == 3].tolist()
+    assert (found.forest_prediction == found.label).mean() > 0.9
