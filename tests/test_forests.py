@@ -121,3 +121,10 @@ def test_each_held_out_digit_gets_one_prediction(digits):
     images, found = fetch(digits.images.orderBy("image_id")), fetch(digits.predictions.orderBy("image_id"))
     assert found.image_id.tolist() == images.image_id[images.groupby("label").cumcount() % 4 == 3].tolist()
     assert (found.forest_prediction == found.label).mean() > 0.9
+
+
+@pytest.mark.slow
+def test_the_learning_curve_has_a_forest_of_every_size(digits):
+    curve = fetch(LearningCurve(digits.images, folds=2, forest=digits.forest).curve.orderBy("size_no"))
+    forests = curve[curve.model == "forest"]
+    assert len(forests) == 7 and forests.train_accuracy.min() > 0.9 and forests.validation_accuracy.iloc[-1] > 0.88
