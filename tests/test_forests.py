@@ -128,3 +128,14 @@ def test_the_learning_curve_has_a_forest_of_every_size(digits):
     curve = fetch(LearningCurve(digits.images, folds=2, forest=digits.forest).curve.orderBy("size_no"))
     forests = curve[curve.model == "forest"]
     assert len(forests) == 7 and forests.train_accuracy.min() > 0.9 and forests.validation_accuracy.iloc[-1] > 0.88
+
+
+def test_out_of_bag_votes_cannot_memorize_noise(spark, table):
+    draw = np.random.default_rng(2)
+    noise = table(zip(range(600), draw.integers(0, 2, 600).tolist(), draw.normal(size=(600, 4)).tolist()), EXAMPLES)
+    data = TrainingSet.of(noise, 2)
+    curve = fetch(out_of_bag_curve(data, Forest(60), [1, 6, 60]).orderBy("tree_count"))
+    assert (curve.scored_rows / curve.row_count).tolist() == pytest.approx([0.368, 0.936, 1], abs=0.05)
+    assert curve.oob_error.between(0.4, 0.6).all() and set(curve.row_count) == {600}
+    with limits(spark, {SUBTREE_BYTES: 11_000}):
+        assert_same_rows(out_of_bag_curve(data, Forest(60), [1, 6, 60]), curve)
