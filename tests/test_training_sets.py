@@ -52,3 +52,11 @@ def test_large_fits_take_turns_and_small_ones_run_together(spark, counters):
     with limits(spark, {TRAINING_CELLS: 1}):
         assert concurrently(spark, Scripted(count_running).fit, [data] * 3) == [1, 1, 1]
     assert sorted(concurrently(spark, Scripted(threading.Barrier(3, timeout=30).wait).fit, [data] * 3)) == [0, 1, 2]
+
+
+def test_a_failed_fit_gives_up_its_turn(spark, counters):
+    with limits(spark, {TRAINING_CELLS: 1}):
+        data = TrainingSet.of(counters, 2)
+        with pytest.raises(ZeroDivisionError):
+            Scripted(lambda: 1 / 0).fit(data)
+        assert Scripted(lambda: "fitted").fit(data) == "fitted"
