@@ -60,3 +60,13 @@ def test_a_failed_fit_gives_up_its_turn(spark, counters):
         with pytest.raises(ZeroDivisionError):
             Scripted(lambda: 1 / 0).fit(data)
         assert Scripted(lambda: "fitted").fit(data) == "fitted"
+
+
+def test_models_learn_the_same_from_a_compressed_set(spark, counters):
+    learners = {"linear": Logistic(balanced=True, passes=5), "boosted": Boosting(2, 0.3, 2, stopping_share=0.1)}
+    rows = counters.selectExpr("id", "int(vector[0] + vector[1] > 3) AS label", "vector", "id >= 1200 AS stopping")
+    with limits(spark, {TRAINING_CELLS: 1}):
+        compressed = fetch(score_all(rows, fit_all(TrainingSet.of(rows, 2), learners)))
+    plain = fetch(score_all(rows, fit_all(TrainingSet.of(rows, 2), learners)))
+    for name in learners:
+        assert np.stack(compressed[name]) == pytest.approx(np.stack(plain[name]))
