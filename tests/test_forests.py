@@ -139,3 +139,14 @@ def test_out_of_bag_votes_cannot_memorize_noise(spark, table):
     assert curve.oob_error.between(0.4, 0.6).all() and set(curve.row_count) == {600}
     with limits(spark, {SUBTREE_BYTES: 11_000}):
         assert_same_rows(out_of_bag_curve(data, Forest(60), [1, 6, 60]), curve)
+
+
+@pytest.fixture(scope="module")
+def leads(spark):
+    return LeadTrees(built.leads_and_events(spark)[0], {"forest": Forest(20, 3, features="all")})
+
+
+def test_lead_importances_are_shares_of_the_features_that_vary(leads):
+    found = fetch(leads.importances.orderBy("place"))
+    assert (len(found), found.feature[0], found.importance.iloc[-1]) == (55, "user_contacts_30d", 0)
+    assert found.importance.sum() == pytest.approx(1)
