@@ -150,3 +150,8 @@ def test_lead_importances_are_shares_of_the_features_that_vary(leads):
     found = fetch(leads.importances.orderBy("place"))
     assert (len(found), found.feature[0], found.importance.iloc[-1]) == (55, "user_contacts_30d", 0)
     assert found.importance.sum() == pytest.approx(1)
+
+
+def test_cross_validation_scores_each_lead_once(leads):
+    folds = fetch(leads.comparison)
+    assert folds.test_rows.sum() == leads.leads.where("target IS NOT NULL").count() and folds.mean_auc.min() > 0.7
