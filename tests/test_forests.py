@@ -155,3 +155,9 @@ def test_lead_importances_are_shares_of_the_features_that_vary(leads):
 def test_cross_validation_scores_each_lead_once(leads):
     folds = fetch(leads.comparison)
     assert folds.test_rows.sum() == leads.leads.where("target IS NOT NULL").count() and folds.mean_auc.min() > 0.7
+
+
+def test_the_holdout_curve_encloses_its_area(leads):
+    curve = fetch(leads.holdout_curves).sort_values("threshold", ascending=False)
+    area = np.trapezoid([0, *curve.true_positive_rate], [0, *curve.false_positive_rate])
+    assert curve.roc_auc.max() == pytest.approx(area) and area > 0.7
