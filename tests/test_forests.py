@@ -161,3 +161,9 @@ def test_the_holdout_curve_encloses_its_area(leads):
     curve = fetch(leads.holdout_curves).sort_values("threshold", ascending=False)
     area = np.trapezoid([0, *curve.true_positive_rate], [0, *curve.false_positive_rate])
     assert curve.roc_auc.max() == pytest.approx(area) and area > 0.7
+
+
+def test_the_winner_calls_most_held_out_leads_right(leads):
+    calls = fetch(leads.best_confusion)
+    assert calls.groupby("actual").lead_count.transform("sum").tolist() == calls.support.tolist()
+    assert calls.query("actual == predicted").lead_count.sum() > 0.7 * calls.lead_count.sum()
