@@ -35,3 +35,16 @@ def test_queries_are_not_copied_to_the_many_cells_that_they_visit(table, split_e
     assert found.neighbour_id.tolist() == (200 + distances.argsort()[:, :25]).ravel().tolist()
     assert found.distance.tolist() == pytest.approx(np.sort(distances)[:, :25].ravel(), abs=1e-12)
     assert (found.neighbour_label == found.neighbour_id % 3).all() and sum(copied_queries) == 200
+
+
+def test_streamed_points_keep_ties_spaces_and_missing_labels(table, split_everything, copied_queries):
+    draw = np.random.default_rng(1)
+    spaces = {space: draw.integers(0, 2, (size, 12)).astype(float) for space, size in {0: 700, 3: 400, 4: 2}.items()}
+    rows = [(space, i, i % 2 or None, one) for space, own in spaces.items() for i, one in enumerate(own.tolist())]
+    found = fetch(neighbours.nearest_neighbours(table(rows[::5], VECTORS), table(rows, VECTORS), 5))
+    per_query = found.sort_values("place").groupby(["space", "id"])
+    assert len(per_query) == sum(copied_queries) == len(rows[::5])
+    assert (found.neighbour_label.isna() == (found.neighbour_id % 2 == 0)).all()
+    for (space, query), own in per_query:
+        distances = np.linalg.norm(spaces[space] - spaces[space][query], axis=1)
+        assert own.neighbour_id.tolist() == np.argsort(distances, kind="stable")[:5].tolist()
