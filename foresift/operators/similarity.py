@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from foresift.functions.text import char_ngrams, jaccard
 from foresift.limits import TILE_ROWS
 from foresift.operators.joins import group_key, join_balanced, table_bytes
+from foresift.operators.ordering import with_position
 from foresift.runtime import SEED, materialize, task_count
 
 # A text may miss this many of its grams and still be signed by pairs of grams, whose number is quadratic.
 _MAX_PAIRED_SLACK = 22
+# Each gram flips one of the 64 bits in one of these columns, so two texts differ in no more bits than grams.
+_BITMAP = ("bits_0", "bits_1")
 
 
 def _number_texts(df: DataFrame, text: str, gram_length: int, within: Sequence[str]) -> DataFrame:
@@ -71,6 +74,7 @@ def _prefix_signatures(ordered: DataFrame, share: Fraction, paired: str, single:
         f"id AS id_{side}",
         f"size AS size_{side}",
         f"size - second + int(first < second) AS reach_{side}",
+        *(f"{word} AS {word}_{side}" for word in _BITMAP),
     )
 
 
@@ -81,14 +85,23 @@ def similar_texts(
 
     This is prefix and position filtering (Xiao, Wang, Lin and Yu, 2008) on pairs of rare grams. A small
     alphabet has few distinct grams, so in a large table none is rare, but two of them together still are.
+    Texts that meet by chance are told apart by bitmaps of their grams (Sandes, Teodoro and Melo, 2020) within the
+    join, so those pairs, whose number is quadratic, are never shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must lie above 0 and at most 1, not {threshold}")
     texts = _number_texts(df, text, gram_length, within)
     grams = texts.select("id", F.xxhash64("block").alias("block"), F.explode("grams").alias("gram"))
-    counted = join_balanced(grams, materialize(grams.groupBy("gram").count()), ["gram"])
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("gram").alias("code"))))["code"]
-    ordered = counted.groupBy("id", "block").agg(by_rarity.alias("rarest"), F.expr("int(count(*)) AS size"))
+    counts = materialize(grams.groupBy("gram").count())
+    code = F.col("position").cast("int" if counts.count() < 2**31 else "bigint").alias("code")
+    numbered = materialize(with_position(counts, [], ["count", "gram"]).select("gram", code))
+    counted, by_rarity = join_balanced(grams, numbered, ["gram"]), F.sort_array(F.collect_list("code"))
+    bit = f"int(pmod(xxhash64(gram), {64 * len(_BITMAP)}))"
+    bitmap = (
+        F.expr(f"bit_xor(IF({bit} DIV 64 = {place}, shiftleft(1L, {bit} % 64), 0L)) AS {word}")
+        for place, word in enumerate(_BITMAP)
+    )
+    ordered = counted.groupBy("id", "block").agg(by_rarity.alias("rarest"), F.expr("int(count(*)) AS size"), *bitmap)
     ordered = materialize(ordered)
 
     # The smaller text of a pair decides on the kind of signature; the larger one offers all that may apply.
@@ -103,7 +116,10 @@ def similar_texts(
     needed = _ceil_times(threshold / (1 + threshold), "(size_a + size_b)")
     met = join_balanced(larger, smaller, ["signature"], hot_rows=TILE_ROWS.of(df.sparkSession))
     candidates = met.where(f"IF(size_a = size_b, id_a < id_b, size_a < size_b) AND least(reach_a, reach_b) >= {needed}")
-    return _verify(candidates, texts, threshold)
+    differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _BITMAP)
+    # The grams' numbers are smaller to shuffle and quicker to intersect than their letters.
+    coded = materialize(texts.drop("grams").join(ordered.selectExpr("id", "rarest AS grams").hint("merge"), "id"))
+    return _verify(candidates.where(f"{differing} <= size_a + size_b - 2 * {needed}"), coded, threshold)
 
 
 def similar_texts_approx(

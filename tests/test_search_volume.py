@@ -48,3 +48,20 @@ def test_streamed_points_keep_ties_spaces_and_missing_labels(table, split_everyt
     for (space, query), own in per_query:
         distances = np.linalg.norm(spaces[space] - spaces[space][query], axis=1)
         assert own.neighbour_id.tolist() == np.argsort(distances, kind="stable")[:5].tolist()
+
+
+def test_texts_that_share_rare_grams_by_chance_are_not_shuffled(table, monkeypatch):
+    # Random letters, made up for the test; so small an alphabet makes many texts share their rarest grams.
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("абвгд", k=40)) for _ in range(800)]
+    texts += [f"{text}е" for text in texts[:20]]
+    verify, candidates = similarity._verify, []
+
+    def counting(pairs, *rest):
+        candidates.append(pairs.select("id_a", "id_b").distinct().count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_verify", counting)
+    found = similarity.similar_texts(table(([text] for text in texts), "name string"), "name", 3, Fraction(4, 5))
+    expected = all_similar(texts, 3, Fraction(4, 5))
+    assert as_pairs(found) == expected and 20 <= sum(candidates) <= 2 * len(expected)
