@@ -9,11 +9,14 @@ import numpy as np
 import pytest
 
 from foresift.limits import BOOSTING_ROWS
-from foresift.ml import boosting
+from foresift.ml import boosting, training
 from foresift.ml.binning import bin_edges
 from foresift.ml.ensembles import BoostedClassifier
 from foresift.ml.learners import Boosting, fit_all, score_all
 from foresift.ml.training import TrainingSet
+from foresift.plans.leads.features import ENHANCED
+from foresift.plans.leads.ranking import LeadRanking
+from tests import built
 from tests.support import fetch, limits
 
 EXAMPLES = "id bigint, label int, vector array<double>"
@@ -89,3 +92,15 @@ def test_summarized_edges_keep_rare_levels_and_lie_near_the_quantiles(spark):
     spread, levels, mostly_zero = bin_edges(data.rows, 3, 8, steps=64)
     assert (values[:, :1] <= spread).mean(0) == pytest.approx(np.arange(1, 8) / 8, abs=1 / 64)
     assert levels.tolist() == list(range(7)) and mostly_zero[0] == 0
+
+
+@pytest.mark.slow
+def test_the_enhanced_ranking_stores_only_the_matrix_of_its_linear_member(spark, monkeypatch):
+    stored, laid_out = [], training.laid_out
+    monkeypatch.setattr(training, "laid_out", lambda *given: stored.append(given) or laid_out(*given))
+    job = LeadRanking(*built.leads_and_events(spark), variant=ENHANCED, tree_share=0.0005)
+    with as_if_large(spark) as passes:
+        scores = fetch(job.scores)
+    assert (len(stored), max(passes), len(scores)) == (1, 7, job.leads.where("target IS NULL").count())
+    for _, day in scores.groupby("assignment_date"):
+        assert sorted(day.score) == [place / len(day) for place in range(1, len(day) + 1)]
