@@ -9,8 +9,10 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foresift.limits import TRAINING_CELLS
+from foresift.ml.encoding import Preparation
 from foresift.ml.learners import Boosting, Learner, Logistic, fit_all, score_all
 from foresift.ml.training import TrainingSet
 from foresift.runtime import concurrently
@@ -70,3 +72,16 @@ def test_models_learn_the_same_from_a_compressed_set(spark, counters):
     plain = fetch(score_all(rows, fit_all(TrainingSet.of(rows, 2), learners)))
     for name in learners:
         assert np.stack(compressed[name]) == pytest.approx(np.stack(plain[name]))
+
+
+def test_a_linear_model_learns_the_same_from_rare_counters_that_stay_zero(spark):
+    rare = {f"count_{n}": f"IF(id % 11 = {n}, NULL, greatest(pmod(xxhash64(id, {n}), 20) - 15, 0))" for n in range(5)}
+    rows = spark.range(1_000).withColumns({name: F.expr(sql) for name, sql in rare.items()})
+    encoder = Preparation(list(rare), standardize=True, flag_missing=True).fit(rows)
+    label, filled, chances = F.expr("int(coalesce(count_0, 0) + id % 3 > 1) AS label"), [], []
+    for one in (encoder, encoder.for_intercept()):
+        examples = rows.select("id", label, one.array().alias("vector"))
+        model = Logistic(c=0.03, balanced=True).fit(TrainingSet.of(examples, 2))
+        filled.append((np.stack(fetch(examples).vector) != 0).mean())
+        chances.append(np.stack(fetch(score_all(examples, {"chances": model})).chances))
+    assert filled[0] == 1 and filled[1] < 0.2 and chances[1] == pytest.approx(chances[0], abs=1e-9)
