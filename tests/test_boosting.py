@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foresift.limits import BOOSTING_ROWS
 from foresift.ml import boosting, training
@@ -16,6 +17,7 @@ from foresift.ml.learners import Boosting, fit_all, score_all
 from foresift.ml.training import TrainingSet
 from foresift.plans.leads.features import ENHANCED
 from foresift.plans.leads.ranking import LeadRanking
+from foresift.plans.leads.stopping import LeadStopping, Trial, _precision_by_round, best_round
 from tests import built
 from tests.support import fetch, limits
 
@@ -104,3 +106,18 @@ def test_the_enhanced_ranking_stores_only_the_matrix_of_its_linear_member(spark,
     assert (len(stored), max(passes), len(scores)) == (1, 7, job.leads.where("target IS NULL").count())
     for _, day in scores.groupby("assignment_date"):
         assert sorted(day.score) == [place / len(day) for place in range(1, len(day) + 1)]
+
+
+def test_stopping_trials_grow_no_round_twice_and_none_beyond_their_patience(spark, table, monkeypatch):
+    rows = noisy_rows(table, 2)
+    data, stop = (TrainingSet.of(rows.where(part), 2) for part in ("id < 300", "stopping"))
+    test = stop.rows.withColumn("assignment_date", F.lit(1))
+    monkeypatch.setattr(LeadStopping, "_examples", lambda _: (data, stop.rows, test))
+    trials = {"long": Trial(Boosting(30, 0.5, 2, row_share=0.8), 2), "short": Trial(Boosting(2, 0.3, 2), 5)}
+    job = LeadStopping(*built.leads_and_events(spark), trials)
+    with as_if_large(spark) as passes:
+        long, short = job.rounds.orderBy("model").collect()
+        assert (len(passes), sum(passes)) == (2 * long.rounds_grown, 2 * long.rounds_grown + 4)
+        expected = _precision_by_round(replace(trials["long"].booster, rounds=long.rounds_grown).fit(data), test, 0)
+    assert fetch(job.curves.where("model = 'long'")).stop_ap.tolist() == expected
+    assert 3 < long.rounds_grown == best_round(expected, 2) + 2 and short.rounds_grown == 2
