@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.limits import BOOSTING_ROWS
+from foresift.limits import BOOSTING_ROWS, FOREST_LEAVES
 from foresift.ml import boosting, training
 from foresift.ml.binning import bin_edges
 from foresift.ml.ensembles import BoostedClassifier
-from foresift.ml.learners import Boosting, fit_all, score_all
+from foresift.ml.learners import Boosting, Forest, fit_all, score_all
 from foresift.ml.training import TrainingSet
+from foresift.plans.credit.scoring import IMPORTANCE_MODELS, CreditScoring
 from foresift.plans.leads.features import ENHANCED
 from foresift.plans.leads.ranking import LeadRanking
 from foresift.plans.leads.stopping import LeadStopping, Trial, _precision_by_round, best_round
@@ -121,3 +122,21 @@ def test_stopping_trials_grow_no_round_twice_and_none_beyond_their_patience(spar
         expected = _precision_by_round(replace(trials["long"].booster, rounds=long.rounds_grown).fit(data), test, 0)
     assert fetch(job.curves.where("model = 'long'")).stop_ap.tolist() == expected
     assert 3 < long.rounds_grown == best_round(expected, 2) + 2 and short.rounds_grown == 2
+
+
+@pytest.mark.parametrize("ordered", [True, False])
+def test_boosters_of_several_classes_rely_on_the_features_that_mllib_relies_on(spark, table, ordered):
+    rows, boosters = noisy_rows(table, 3), {"boosted": Boosting(3, 0.3, 2, 100, balanced=True, ordered=ordered)}
+    data = TrainingSet.of(rows, 3)
+    with as_if_large(spark):
+        found = fit_all(data, boosters)
+    assert_same_models(rows, found, fit_all(data, boosters), 1e-4)
+
+
+def test_credit_importances_come_from_binned_rows_alone(spark, monkeypatch):
+    monkeypatch.setattr(training, "laid_out", lambda *_: pytest.fail("The rows were copied"))
+    models = {"forest": Forest(10, min_leaf=5), "boosted": replace(IMPORTANCE_MODELS["boosted"], rounds=3)}
+    with as_if_large(spark), limits(spark, {FOREST_LEAVES: 0}):
+        found = fetch(CreditScoring(*built.accounts_and_profiles(spark), importance_models=models).importances)
+    assert found.feature[found.boosted_importance.idxmax()] == "card_utilization"
+    assert found[["forest_importance", "boosted_importance"]].sum().tolist() == pytest.approx([1, 1])
