@@ -167,3 +167,9 @@ def test_the_winner_calls_most_held_out_leads_right(leads):
     calls = fetch(leads.best_confusion)
     assert calls.groupby("actual").lead_count.transform("sum").tolist() == calls.support.tolist()
     assert calls.query("actual == predicted").lead_count.sum() > 0.7 * calls.lead_count.sum()
+
+
+def test_the_images_are_not_broadcast_to_their_errors(digits, capsys):
+    digits.errors.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [image_id" in plan and "BroadcastExchange" not in plan
