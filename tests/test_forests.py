@@ -173,3 +173,15 @@ def test_the_images_are_not_broadcast_to_their_errors(digits, capsys):
     digits.errors.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin [image_id" in plan and "BroadcastExchange" not in plan
+
+
+@pytest.fixture
+def no_copy_of_the_rows(monkeypatch):
+    monkeypatch.setattr("foresift.ml.training.laid_out", lambda *_: pytest.fail("The rows were copied"))
+
+
+def test_the_digit_forest_is_the_same_without_a_sorted_copy_of_the_images(digits, request):
+    expected = digits.forest.fit(TrainingSet.of(digits._subset("train"), 10)).importances()
+    request.getfixturevalue("no_copy_of_the_rows")
+    found = fetch(DigitRecognition(digits.images, forest=digits.forest).pixel_importances)
+    assert found.importance.tolist() == pytest.approx(expected, abs=1e-12)
