@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from foresift.limits import FOREST_LEAVES, SUBTREE_BYTES
+from foresift.ml.binning import bin_edges
 from foresift.ml.ensembles import ForestClassifier, ForestRegressor
-from foresift.ml.learners import Forest, score_all
+from foresift.ml.learners import Forest, fit_all, score_all
 from foresift.ml.subtrees import Growth, Rows
 from foresift.ml.sweeps import out_of_bag_curve
 from foresift.ml.training import TrainingSet
@@ -185,3 +186,12 @@ def test_the_digit_forest_is_the_same_without_a_sorted_copy_of_the_images(digits
     request.getfixturevalue("no_copy_of_the_rows")
     found = fetch(DigitRecognition(digits.images, forest=digits.forest).pixel_importances)
     assert found.importance.tolist() == pytest.approx(expected, abs=1e-12)
+
+
+def test_forests_of_several_sizes_bin_their_rows_once(digits, monkeypatch):
+    data, binnings = TrainingSet.of(digits._subset("train"), 10), []
+    forests = {"few": Forest(2, bins=17, seed=1), "more": Forest(5, bins=17, seed=2)}
+    monkeypatch.setattr("foresift.ml.forests.bin_edges", lambda *given: binnings.append(given) or bin_edges(*given))
+    together = fit_all(data, forests)
+    assert len(binnings) == 1
+    assert together["more"].importances() == pytest.approx(forests["more"].fit(data).importances(), abs=1e-12)
