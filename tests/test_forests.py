@@ -195,3 +195,8 @@ def test_forests_of_several_sizes_bin_their_rows_once(digits, monkeypatch):
     together = fit_all(data, forests)
     assert len(binnings) == 1
     assert together["more"].importances() == pytest.approx(forests["more"].fit(data).importances(), abs=1e-12)
+
+
+def test_lead_importances_need_no_copy_of_the_leads(leads, no_copy_of_the_rows):
+    found = fetch(LeadTrees(leads.leads, leads.contenders).top_features.orderBy("place"))
+    assert (len(found), found.feature[0]) == (12, "user_contacts_30d")
