@@ -16,6 +16,7 @@ from foresift.plans.credit.scoring import CreditScoring
 from foresift.plans.digits.learning_curve import LearningCurve
 from foresift.plans.digits.recognition import DigitRecognition
 from foresift.plans.leads.trees import LeadTrees
+from foresift.runtime import materialize
 from tests import built
 from tests.support import assert_same_rows, fetch, limits
 
@@ -200,3 +201,12 @@ def test_forests_of_several_sizes_bin_their_rows_once(digits, monkeypatch):
 def test_lead_importances_need_no_copy_of_the_leads(leads, no_copy_of_the_rows):
     found = fetch(LeadTrees(leads.leads, leads.contenders).top_features.orderBy("place"))
     assert (len(found), found.feature[0]) == (12, "user_contacts_30d")
+
+
+def test_the_trials_of_a_learning_curve_share_one_stored_row_per_image(digits, table, monkeypatch):
+    stored, images = [], digits.images.union(digits.images.where("image_id % 50 = 0"))
+    monkeypatch.setattr(f"{LearningCurve.__module__}.materialize", lambda df: stored.append(df) or materialize(df))
+    plan = table([(1, 2, 1, 2), (2, 2, 1, 1)], "space int, unseen_fold int, numerator int, denominator int")
+    half, whole = (rows for _, rows in fetch(LearningCurve(images)._trial_rows(plan)).groupby("space"))
+    assert {df.count() for df in stored} == {len(whole)} and sorted(whole.id) == sorted(fetch(images).image_id)
+    assert half.trains.sum() == whole.trains.sum() // 2 and {*half.id[half.trains]} < {*whole.id[whole.trains]}
