@@ -210,3 +210,8 @@ def test_the_trials_of_a_learning_curve_share_one_stored_row_per_image(digits, t
     half, whole = (rows for _, rows in fetch(LearningCurve(images)._trial_rows(plan)).groupby("space"))
     assert {df.count() for df in stored} == {len(whole)} and sorted(whole.id) == sorted(fetch(images).image_id)
     assert half.trains.sum() == whole.trains.sum() // 2 and {*half.id[half.trains]} < {*whole.id[whole.trains]}
+
+
+def test_a_forest_table_neither_waits_for_cached_fits_nor_holds_them_up(digits, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "room_to_fit", lambda _: pytest.fail("The forest took a turn"))
+    assert Forest(2).fit(TrainingSet.of(digits._subset("train"), 10)).importances().sum() == pytest.approx(1)
