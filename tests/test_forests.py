@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from foresift.limits import FOREST_LEAVES, SUBTREE_BYTES
+from foresift.limits import FOREST_LEAVES, FOREST_ROWS, SUBTREE_BYTES
 from foresift.ml.binning import bin_edges
 from foresift.ml.ensembles import ForestClassifier, ForestRegressor
-from foresift.ml.learners import Forest, fit_all, score_all
+from foresift.ml.learners import Forest, bagged_trees, fit_all, score_all
 from foresift.ml.subtrees import Growth, Rows
 from foresift.ml.sweeps import out_of_bag_curve
 from foresift.ml.training import TrainingSet
@@ -215,3 +215,12 @@ def test_the_trials_of_a_learning_curve_share_one_stored_row_per_image(digits, t
 def test_a_forest_table_neither_waits_for_cached_fits_nor_holds_them_up(digits, monkeypatch):
     monkeypatch.setattr(TrainingSet, "room_to_fit", lambda _: pytest.fail("The forest took a turn"))
     assert Forest(2).fit(TrainingSet.of(digits._subset("train"), 10)).importances().sum() == pytest.approx(1)
+
+
+def test_shallow_bagged_trees_on_many_rows_are_grown_as_a_table(spark, leads):
+    job = LeadTrees(leads.leads, {"bagging": bagged_trees(10, depth=2)})
+    try:
+        with limits(spark, {FOREST_LEAVES: FOREST_LEAVES.default, FOREST_ROWS: 10}):
+            assert job.holdout_curves.first().roc_auc > 0.7
+    finally:
+        spark.conf.set(FOREST_LEAVES.key, "0")
