@@ -224,3 +224,14 @@ def test_shallow_bagged_trees_on_many_rows_are_grown_as_a_table(spark, leads):
             assert job.holdout_curves.first().roc_auc > 0.7
     finally:
         spark.conf.set(FOREST_LEAVES.key, "0")
+
+
+@pytest.mark.parametrize("tried", [3, 6])
+def test_counts_follow_the_order_of_each_node_s_candidates(tried):
+    draw, growth = np.random.default_rng(4), Growth(1, 5, 1, tried, 9, 1, 6, 2)
+    rows = Rows(np.arange(500), draw.integers(0, 2, 500, np.uint8), draw.integers(0, 9, (500, 6), np.uint8))
+    weights, at, candidates = draw.integers(1, 4, 500), draw.integers(0, 4, 500), growth.candidates(0, np.arange(4, 8))
+    expected = np.zeros((9, 2, tried, 4))
+    for (_, label, codes), weight, node in zip(zip(*rows), weights, at):
+        expected[codes[candidates[:, node]], label, np.arange(tried), node] += weight
+    assert (growth.count(rows, weights, at, candidates) == expected).all()
